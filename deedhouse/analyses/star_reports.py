@@ -1,0 +1,72 @@
+"""The standard questions asked of the star schema, stored or not."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from deedhouse.functions.prices import PLAUSIBLE_EUR_M2, plausible_median
+from deedhouse.model.star import Star, flag_resolved_keys, join_dimensions
+
+
+def price_m2_by_region(star: Star) -> DataFrame:
+    """Regions by their mean price per square metre, highest first. All property types count."""
+    regions = join_dimensions(star, "dim_location").groupBy("region").agg(_mean_eur_m2())
+    return regions.orderBy(F.desc_nulls_last("avg_eur_m2"), F.asc_nulls_last("region"))
+
+
+def top_communes_median(star: Star, top: int = 10, min_sales: int = 3) -> DataFrame:
+    """The dearest commune names by median plausible price per square metre. Namesakes merge."""
+    return (
+        join_dimensions(star, "dim_location")
+        .where(F.col("prix_m2").between(*PLAUSIBLE_EUR_M2))
+        .groupBy("nom_commune")
+        .agg(plausible_median(), F.count("*").alias("sales"))
+        .where(F.col("sales") >= min_sales)
+        .orderBy(F.desc("median_eur_m2"), F.asc_nulls_last("nom_commune"))
+        .limit(top)
+    )
+
+
+def top_communes_mean(star: Star, top: int = 10) -> DataFrame:
+    """The dearest commune names by mean price per square metre. Nothing is filtered, so errors show."""
+    names = join_dimensions(star, "dim_location").groupBy("nom_commune").agg(_mean_eur_m2())
+    return names.orderBy(F.desc_nulls_last("avg_eur_m2"), F.asc_nulls_last("nom_commune")).limit(top)
+
+
+def price_by_type(star: Star) -> DataFrame:
+    """Houses against flats: number of sales and mean price."""
+    return (
+        join_dimensions(star, "dim_property_type")
+        .where("is_residential")
+        .groupBy("type_local")
+        .agg(F.count("*").alias("sales"), F.round(F.avg("valeur_fonciere")).alias("avg_price_eur"))
+    )
+
+
+def monthly_trend(star: Star, year: int) -> DataFrame:
+    """Number and value of the sales of each month of `year`. Of stored facts, only that year is read."""
+    return (
+        join_dimensions(star, "dim_date")
+        .where(F.col("year") == year)
+        .groupBy("year", "month")
+        .agg(F.count("*").alias("sales"), F.sum("valeur_fonciere").alias("total_eur"))
+        .orderBy("month")
+    )
+
+
+def weekend_effect(star: Star) -> DataFrame:
+    """Mean price per square metre at weekends and on weekdays, for houses and for flats."""
+    return (
+        join_dimensions(star, "dim_date", "dim_property_type")
+        .where("is_residential")
+        .groupBy("type_local", "is_weekend")
+        .agg(_mean_eur_m2(), F.count("*").alias("sales"))
+    )
+
+
+def resolved_fact_count(star: Star) -> DataFrame:
+    """All facts, against those that resolve in all three dimensions."""
+    return flag_resolved_keys(star).agg(F.count("*").alias("facts"), F.count_if("resolved").alias("resolved"))
+
+
+def _mean_eur_m2() -> Column:
+    return F.round(F.avg("prix_m2")).alias("avg_eur_m2")
