@@ -19,3 +19,6 @@ class InvalidArgumentError(DeedhouseError, ValueError):
 
 class EmptyWarehouseError(DeedhouseError):
     """The warehouse folder holds no table."""
+
+    def __init__(self, path: str):
+        super().__init__(f"no tables in {path}: build the warehouse first")

@@ -13,7 +13,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes.
     """
     links = snapshot(links)
-    acyclic = links.join(_cycle_heads(links), "node", "left_anti")
+    heads = _cycle_heads(links)
+    acyclic = links.join(heads, "node", "left_anti")
     paths = snapshot(acyclic.selectExpr("node", "successor AS destination", "1L AS hops", "true AS moving"))
     while not paths.where("moving").isEmpty():
         paths = snapshot(
@@ -24,7 +25,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "coalesce(onward.moving, false) AS moving",
             )
         )
-    return paths.drop("moving")
+    return paths.drop("moving").union(heads.selectExpr("node", "node AS destination", "0L AS hops"))
 
 
 def _cycle_heads(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ and add columns, so the header of every file is checked first and each layout ge
 """
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -96,5 +97,6 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _scan_layout(spark: SparkSession, layout: Sequence[str], paths: list[str]) -> DataFrame:
     schema = schema_of(**dict.fromkeys(layout, T.StringType()))
-    cells = spark.read.csv(paths, schema=schema, header=True, escape='"')
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    cells = spark.read.csv(literal_paths, schema=schema, header=True, escape='"')
     return cells.selectExpr("_metadata.file_name", *REQUIRED.names)

@@ -1,7 +1,18 @@
-"""The Parquet tables of a data folder."""
+"""Raw rows at a path, and the Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedhouse.errors import SourceNotFoundError
+from deedhouse.sources.csv_files import scan_csv
+from deedhouse.storage import files
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Raw rows from one CSV file, if the name says so, or else from a Parquet table."""
+    if not files.exists(spark, path):
+        raise SourceNotFoundError(f"no such file or folder: {path}")
+    return scan_csv(spark, path) if path.endswith((".csv", ".gz")) else spark.read.parquet(path)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as `<data_dir>/<name>.parquet`, be that a file or a folder."""

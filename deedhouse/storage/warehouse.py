@@ -49,12 +49,19 @@ class Warehouse:
         """Where one of the four tables is stored."""
         return f"{self.path}/{name}.parquet" if name in DIMENSIONS else f"{self.path}/{name}"
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table has been stored, even if without rows."""
+        path = self.table_path(name)
+        return files.has_data(self.spark, path) or files.exists(self.spark, f"{path}/_SUCCESS")
+
     def dimension(self, name: str) -> DataFrame:
         """One stored dimension."""
         return read_or_empty(self.spark, self.table_path(name), DIMENSIONS[name])
 
     def star(self) -> Star:
-        """The four stored tables."""
+        """The four stored tables. Fails if there is none, which usually means a mistyped path."""
+        if not any(map(self.has_table, Star._fields)):
+            raise EmptyWarehouseError(self.path)
         return Star(*map(self.dimension, DIMENSIONS), self.facts.read().selectExpr(*FACTS.names))
 
     def partition(self, year: int, departement: str) -> DataFrame:
@@ -83,7 +90,7 @@ class Warehouse:
 
     def register_views(self) -> int:
         """Offer each stored table as a temporary view of its name, and return how many there are."""
-        stored = [name for name in Star._fields if files.has_data(self.spark, self.table_path(name))]
+        stored = [name for name in Star._fields if self.has_table(name)]
         for name in Star._fields:
             if name not in stored:
                 self.spark.catalog.dropTempView(name)
@@ -97,7 +104,7 @@ class Warehouse:
     def sql(self, statement: str) -> DataFrame:
         """Answer a Spark SQL statement over the views."""
         if not self.register_views():
-            raise EmptyWarehouseError(f"no tables in {self.path}: build the warehouse first")
+            raise EmptyWarehouseError(self.path)
         return self.spark.sql(statement)
 
     def _facts_of(self, sales: DataFrame, *keep: str) -> DataFrame:
