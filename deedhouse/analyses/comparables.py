@@ -1,6 +1,6 @@
 """Valuing each home sale from sales close to it in time or in space."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.functions.geo import is_located
@@ -12,18 +12,22 @@ from deedhouse.schema import SALE_KEY
 def recent_comparables(homes: DataFrame, days: int = 365) -> DataFrame:
     """Value each sale from those of its commune and type in the `days` days before its own.
 
-    The window slides over one row of totals per day, so sales are never paired with each other.
+    The windows run over one row of totals per day, so sales are never paired with each other.
     """
     market_day = ["code_commune", "type_local", "date_mutation"]
     daily = homes.groupBy(*market_day).agg(F.count("*").alias("sales"), F.sum("prix_m2").alias("sum_eur_m2"))
-    before = (
-        Window.partitionBy("code_commune", "type_local").orderBy(F.unix_date("date_mutation")).rangeBetween(-days, -1)
-    )
-    trailing = daily.select(
+    in_time = Window.partitionBy("code_commune", "type_local").orderBy("day")
+
+    def trailing_sum(name: str) -> Column:
+        # Spark adds up a sliding frame anew for every row, but carries a running total forward.
+        recent, older = (F.sum(name).over(in_time.rangeBetween(Window.unboundedPreceding, -n)) for n in (1, days + 1))
+        return F.zeroifnull(recent) - F.zeroifnull(older)
+
+    trailing = daily.withColumn("day", F.unix_date("date_mutation")).select(
         *market_day,
-        F.coalesce(F.sum("sales").over(before), F.lit(0)).alias("comparables"),
-        F.sum("sum_eur_m2").over(before).alias("sum_eur_m2"),
-        F.max("date_mutation").over(before).alias("latest_date"),
+        trailing_sum("sales").alias("comparables"),
+        trailing_sum("sum_eur_m2").alias("sum_eur_m2"),
+        F.lag("date_mutation").over(in_time).alias("previous_date"),
     )
     mean = F.try_divide("sum_eur_m2", "comparables")
     return attach(homes, trailing, market_day).select(
@@ -32,7 +36,7 @@ def recent_comparables(homes: DataFrame, days: int = 365) -> DataFrame:
         "comparables",
         mean.alias("avg_eur_m2"),
         (mean * F.col("surface_reelle_bati")).alias("estimate_eur"),
-        "latest_date",
+        F.when(F.col("comparables") > 0, F.col("previous_date")).alias("latest_date"),
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from deedhouse.model.cleaning import typed_rows
 from deedhouse.operators.joins import attach
-from deedhouse.operators.quantiles import exact_quantiles
+from deedhouse.operators.quantiles import Quantile, exact_quantiles
 from deedhouse.schema import PARTITION, SALE_KEY
+from deedhouse.storage.scratch import snapshot
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -17,15 +18,17 @@ _SKETCH_BITS = 14
 def price_outliers(homes: DataFrame, spread: float = 1.5, min_peers: int = 10) -> DataFrame:
     """The sales more than `spread` interquartile ranges outside the quartiles of their commune and type."""
     peers = ["code_commune", "type_local"]
-    quartiles = exact_quantiles(homes, peers, {"q1": ("prix_m2", 0.25), "q3": ("prix_m2", 0.75)}, count="peers")
+    prices = snapshot(homes.select(*SALE_KEY, *peers, "prix_m2"))
+    wanted = {"q1": Quantile("prix_m2", 0.25), "q3": Quantile("prix_m2", 0.75)}
+    quartiles = exact_quantiles(prices, peers, wanted, count="peers")
     margin = (F.col("q3") - F.col("q1")) * spread
     fences = quartiles.where(F.col("peers") >= min_peers).select(
         *peers, (F.col("q1") - margin).alias("low_fence"), (F.col("q3") + margin).alias("high_fence")
     )
     price = F.col("prix_m2")
     side = F.when(price < F.col("low_fence"), "low").when(price > F.col("high_fence"), "high")
-    flagged = attach(homes, fences, peers).withColumn("side", side).where(F.col("side").isNotNull())
-    return flagged.select(*SALE_KEY, *peers, "prix_m2", "low_fence", "high_fence", "side")
+    flagged = prices.join(snapshot(fences), peers).withColumn("side", side).where(F.col("side").isNotNull())
+    return flagged.select(*prices.columns, "low_fence", "high_fence", "side")
 
 
 def price_percentiles(homes: DataFrame) -> DataFrame:

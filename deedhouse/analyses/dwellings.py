@@ -7,8 +7,9 @@ from deedhouse.analyses.geography import median_prices
 from deedhouse.functions.prices import is_residential
 from deedhouse.model.cleaning import has_area, has_price, with_finite_numbers
 from deedhouse.operators.joins import attach
-from deedhouse.operators.quantiles import exact_quantiles
+from deedhouse.operators.quantiles import Quantile, exact_quantiles
 from deedhouse.schema import ORDINARY_SALE, SALE_KEY
+from deedhouse.storage.scratch import snapshot
 
 
 def price_by_rooms(homes: DataFrame) -> DataFrame:
@@ -17,11 +18,12 @@ def price_by_rooms(homes: DataFrame) -> DataFrame:
     rooms = F.when(count >= 6, "6+").when(count >= 1, count.cast("string")).otherwise("unknown")
     market = ["code_departement", "type_local"]
     medians = {
-        "median_price_eur": ("valeur_fonciere", 0.5),
-        "median_area_m2": ("surface_reelle_bati", 0.5),
-        "median_eur_m2": ("prix_m2", 0.5),
+        "median_price_eur": Quantile("valeur_fonciere", 0.5),
+        "median_area_m2": Quantile("surface_reelle_bati", 0.5),
+        "median_eur_m2": Quantile("prix_m2", 0.5),
     }
-    groups = exact_quantiles(homes.withColumn("rooms", rooms), [*market, "rooms"], medians, count="sales")
+    measures = snapshot(homes.select(*market, rooms.alias("rooms"), *[median.column for median in medians.values()]))
+    groups = exact_quantiles(measures, [*market, "rooms"], medians, count="sales")
     share = F.col("sales") / F.sum("sales").over(Window.partitionBy(*market))
     return groups.select(*market, "rooms", "sales", share.alias("share"), *medians)
 
@@ -35,9 +37,9 @@ def price_gap_by_nature(homes: DataFrame, min_sales: int = 3) -> DataFrame:
     ordinary = F.col("nature_mutation") == ORDINARY_SALE
     benchmarks = median_prices(homes.where(ordinary), *market, min_sales=min_sales)
     compared = attach(homes.where(~ordinary), benchmarks, market)
-    ratios = compared.withColumn("ratio", F.col("prix_m2") / F.col("median_eur_m2"))
     key = ["code_departement", "year", "nature_mutation"]
-    return exact_quantiles(ratios, key, {"median_ratio": ("ratio", 0.5)}, count="sales")
+    ratios = snapshot(compared.selectExpr(*key, "prix_m2 / median_eur_m2 AS ratio"))
+    return exact_quantiles(ratios, key, {"median_ratio": Quantile("ratio", 0.5)}, count="sales")
 
 
 def whole_sale_areas(raw: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.functions.geo import is_located
-from deedhouse.functions.ordering import most_frequent
 from deedhouse.functions.prices import plausible_median
 from deedhouse.functions.regions import OTHER_REGION
-from deedhouse.operators.quantiles import exact_quantiles
+from deedhouse.operators.quantiles import Quantile, exact_quantiles
+from deedhouse.storage.scratch import snapshot
 
 
 def market_rollup(sales: DataFrame, regions: DataFrame) -> DataFrame:
@@ -50,14 +50,15 @@ def market_rollup(sales: DataFrame, regions: DataFrame) -> DataFrame:
 
 def commune_quartiles(homes: DataFrame, min_sales: int = 3) -> DataFrame:
     """Exact quartiles of the price per square metre, and the median price, by commune, year and type."""
+    market = ["code_commune", "year", "type_local"]
     quantiles = {
-        "q1_eur_m2": ("prix_m2", 0.25),
-        "median_eur_m2": ("prix_m2", 0.5),
-        "q3_eur_m2": ("prix_m2", 0.75),
-        "median_price_eur": ("valeur_fonciere", 0.5),
+        "q1_eur_m2": Quantile("prix_m2", 0.25),
+        "median_eur_m2": Quantile("prix_m2", 0.5),
+        "q3_eur_m2": Quantile("prix_m2", 0.75),
+        "median_price_eur": Quantile("valeur_fonciere", 0.5),
     }
-    markets = exact_quantiles(homes, ["code_commune", "year", "type_local"], quantiles, count="sales")
-    return markets.where(F.col("sales") >= min_sales)
+    prices = snapshot(homes.select(*market, "prix_m2", "valeur_fonciere"))
+    return exact_quantiles(prices, market, quantiles, count="sales").where(F.col("sales") >= min_sales)
 
 
 def median_prices(homes: DataFrame, *key: str, min_sales: int = 3) -> DataFrame:
@@ -68,17 +69,15 @@ def median_prices(homes: DataFrame, *key: str, min_sales: int = 3) -> DataFrame:
 
 def top_communes_per_departement(homes: DataFrame, top: int = 10, min_sales: int = 3) -> DataFrame:
     """The dearest communes of every departement and year by median price, under their usual name."""
-    commune = ["code_departement", "year", "code_commune"]
     dearest_first = Window.partitionBy("code_departement", "year").orderBy(F.desc("median_eur_m2"), "code_commune")
-    leaders = (
-        median_prices(homes, *commune, min_sales=min_sales)
+    usual_name = F.mode("nom_commune", deterministic=True)
+    return (
+        homes.groupBy("code_departement", "year", "code_commune")
+        .agg(usual_name.alias("nom_commune"), plausible_median(), F.count("*").alias("sales"))
+        .where(F.col("sales") >= min_sales)
         .withColumn("place", F.row_number().over(dearest_first))
         .where(F.col("place") <= top)
-    )
-    votes = homes.groupBy(*commune, "nom_commune").count()
-    names = votes.groupBy(*commune).agg(most_frequent(F.col("nom_commune"), F.col("count")).alias("nom_commune"))
-    return leaders.join(names, commune).select(
-        "code_departement", "year", "place", "code_commune", "nom_commune", "median_eur_m2", "sales"
+        .select("code_departement", "year", "place", "code_commune", "nom_commune", "median_eur_m2", "sales")
     )
 
 

@@ -2,45 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedhouse.analyses import comparables, distribution, dwellings, geography, histories, star_reports, trends
+from deedhouse.analyses import comparables, distribution, dwellings, geography, histories, overview, trends
 from deedhouse.model.cleaning import priced_homes
-from deedhouse.model.queries import read_home_sales, read_sales, read_star
+from deedhouse.model.queries import read_home_sales, read_sale_columns, read_sales
 from deedhouse.sources.tables import read_history, read_table
 
 
 def price_m2_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by their mean price per square metre."""
-    return star_reports.price_m2_by_region(read_star(spark, data_dir))
+    return overview.price_m2_by_region(read_sales(spark, data_dir))
 
 
 def top_communes_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten dearest communes by median price per square metre."""
-    return star_reports.top_communes_median(read_star(spark, data_dir))
+    return overview.top_communes_median(read_sales(spark, data_dir))
 
 
 def top_communes_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten dearest communes by unfiltered mean price per square metre."""
-    return star_reports.top_communes_mean(read_star(spark, data_dir))
+    return overview.top_communes_mean(read_sales(spark, data_dir))
 
 
 def price_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Houses against flats, by number of sales and mean price."""
-    return star_reports.price_by_type(read_star(spark, data_dir))
+    return overview.price_by_type(read_sales(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Number and value of sales for each month of one year."""
-    return star_reports.monthly_trend(read_star(spark, data_dir), year)
+    return overview.monthly_trend(read_sale_columns(spark, data_dir, "year", "month", "valeur_fonciere"), year)
 
 
 def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether houses and flats sold at weekends are cheaper."""
-    return star_reports.weekend_effect(read_star(spark, data_dir))
+    return overview.weekend_effect(read_sales(spark, data_dir))
 
 
 def star_join_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facts resolve in all three dimensions, against all facts."""
-    return star_reports.resolved_fact_count(read_star(spark, data_dir))
+    return overview.resolved_fact_count(read_sales(spark, data_dir))
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

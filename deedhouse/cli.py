@@ -7,17 +7,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedhouse.analyses import queries as analyses
+from deedhouse.analyses.overview import monthly_trend
+from deedhouse.catalogue import ANALYSES, REPORTS
 from deedhouse.errors import DeedhouseError
-from deedhouse.estimation import queries as estimation
-from deedhouse.model import queries as model
 from deedhouse.model.cleaning import clean_sales, home_sales
 from deedhouse.plans import backfill, build, compact, ingest, land, reload, sales_table
-from deedhouse.quality import queries as quality
-from deedhouse.quality.extracts import bad_cells
+from deedhouse.quality import extracts
 from deedhouse.quality.integrity import warehouse_violations
+from deedhouse.quality.source import quarantine
 from deedhouse.session import build_session
+from deedhouse.sources.landing import scan_landing
 from deedhouse.sources.tables import read_raw
+from deedhouse.storage.ledger import Ledger
 from deedhouse.storage.warehouse import Warehouse
 from deedhouse.streaming.landing import stream_landing
 from deedhouse.streaming.monitoring import stream_daily_quality, stream_price_alerts
@@ -27,13 +28,6 @@ from deedhouse.streaming.sales import stream_sales, stream_warehouse
 
 log = logging.getLogger("deedhouse")
 
-REPORTS = {
-    name: query
-    for module in (model, quality, analyses, estimation)
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and not name.startswith("read_")
-}
-
 STREAMS = {
     "sales": stream_sales,
     "warehouse": stream_warehouse,
@@ -58,6 +52,7 @@ _ARGUMENTS = {
     "since": {"type": datetime.fromisoformat, "help": "an ISO date or time, UTC unless it has an offset"},
     "statement": {"help": "Spark SQL over dim_date, dim_location, dim_property_type and fact_transactions"},
     "report": {"choices": sorted(REPORTS), "metavar": "report", "help": "one of %(choices)s"},
+    "analysis": {"choices": sorted(ANALYSES), "metavar": "analysis", "help": "one of %(choices)s"},
     "job": {"choices": list(STREAMS)},
     "--interval": {"help": 'keep running, with a batch every so often ("5 minutes"); by default catch up and end'},
 }
@@ -140,6 +135,18 @@ def _sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     return Warehouse(spark, warehouse).sql(statement)
 
 
+@_command("analyse", "analysis", "warehouse")
+def _analyse(spark: SparkSession, analysis: str, warehouse: str) -> DataFrame:
+    """Run a market analysis on the stored warehouse."""
+    return ANALYSES[analysis](Warehouse(spark, warehouse).sales())
+
+
+@_command("trend", "warehouse", "year")
+def _trend(spark: SparkSession, warehouse: str, year: int) -> DataFrame:
+    """Show the number and value of the stored sales of each month of a year."""
+    return monthly_trend(Warehouse(spark, warehouse).sales(), year)
+
+
 @_command("check-warehouse", "warehouse")
 def _check_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     """Count bad values, repeated keys and unresolved keys in the stored warehouse."""
@@ -149,7 +156,31 @@ def _check_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
 @_command("check-cells", "landing")
 def _check_cells(spark: SparkSession, landing: str) -> DataFrame:
     """Count the cells of each extract that do not parse."""
-    return bad_cells(spark, landing)
+    return extracts.bad_cells(spark, landing)
+
+
+@_command("check-headers", "landing")
+def _check_headers(spark: SparkSession, landing: str) -> DataFrame:
+    """Find the extracts that are unusable or whose columns have drifted."""
+    return extracts.check_headers(spark, landing)
+
+
+@_command("check-filing", "landing")
+def _check_filing(spark: SparkSession, landing: str) -> DataFrame:
+    """Count the rows of each extract that belong to another year or departement."""
+    return extracts.misfiled_rows(scan_landing(spark, landing))
+
+
+@_command("status", "landing", "ledger")
+def _status(spark: SparkSession, landing: str, ledger: str) -> DataFrame:
+    """Show which extracts are loaded, pending, blocked or missing."""
+    return extracts.load_status(extracts.check_headers(spark, landing), Ledger(spark, ledger).entries())
+
+
+@_command("quarantine", "raw", "table")
+def _quarantine(spark: SparkSession, raw: str, table: str) -> DataFrame:
+    """Store the rows that cleaning rejects, and count them by reason."""
+    return quarantine(read_raw(spark, raw), table).groupBy("reason").count()
 
 
 @_command("report", "report", "data")

@@ -21,6 +21,7 @@ from deedhouse.storage.scratch import snapshot
 _PLACE = ["code_departement", "code_commune"]
 _YEARS_OF_HISTORY = 5
 _RIDGE = 1e-3
+_SKETCH_ACCURACY = 200
 
 # The level above counts as this many sales of a commune, and as this many communes of a departement.
 _PRIOR_SALES = 1.0
@@ -54,12 +55,10 @@ def fit_valuation(training: DataFrame) -> Valuation | None:
         return None
     home_effect = _fit_home_effect(training, _features(last_year))
 
-    # Medians, because a price with a slipped digit can still lie in the plausible range.
-    communes = snapshot(
-        training.groupBy(*_PLACE).agg(
-            F.count("*").alias("sales"), F.percentile_approx(F.log("prix_m2") - home_effect, [0.4, 0.5, 0.6], 200).alias("middle")
-        ).withColumn("level", F.expr("(middle[0] + middle[1] + middle[2]) / 3"))
-    )
+    # Middle quantiles, because a price with a slipped digit can still lie in the plausible range.
+    middle = F.percentile_approx(F.log("prix_m2") - home_effect, [0.4, 0.5, 0.6], _SKETCH_ACCURACY)
+    level = (middle[0] + middle[1] + middle[2]) / 3
+    communes = snapshot(training.groupBy(*_PLACE).agg(F.count("*").alias("sales"), level.alias("level")))
     national = communes.agg(F.avg("level")).first()[0]
     departements = communes.groupBy("code_departement").agg(
         _blend(F.avg("level"), F.count("*"), F.lit(national), _PRIOR_COMMUNES).alias("departement_level")
@@ -101,7 +100,7 @@ def _fit_home_effect(training: DataFrame, features: list[Column]) -> Column:
     rows = training.select(*_PLACE, *[column.alias(name) for name, column in variables.items()])
     means = rows.groupBy(*_PLACE).agg(*[F.avg(name).alias(f"mean_{name}") for name in variables])
     *inputs, label = (F.expr(f"{name} - mean_{name}") for name in variables)
-    centred = attach(rows, means, _PLACE).select(
+    centred = rows.join(snapshot(means), _PLACE).select(
         array_to_vector(F.array(*inputs)).alias("features"), label.alias("label")
     )
     slopes = LinearRegression(solver="normal", regParam=_RIDGE).fit(centred).coefficients

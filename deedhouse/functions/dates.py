@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
+_SATURDAY = 6
 
 
 def date_key(day: Column) -> Column:
@@ -16,6 +17,11 @@ def iso_weekday(day: Column) -> Column:
     return F.weekday(day) + 1
 
 
+def is_weekend(day: Column) -> Column:
+    """Whether the day is a Saturday or a Sunday."""
+    return iso_weekday(day) >= _SATURDAY
+
+
 def month_number(day: Column) -> Column:
     """Months since the start of year 0, so that successive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

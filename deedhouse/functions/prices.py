@@ -21,6 +21,11 @@ def is_residential(property_type: Column) -> Column:
     return property_type.isin(HOUSE, FLAT)
 
 
+def is_plausible(eur_m2: Column) -> Column:
+    """Whether a price per square metre is one that a buyer could really have paid."""
+    return eur_m2.between(*PLAUSIBLE_EUR_M2)
+
+
 def price_per_m2(price: Column, area: Column, rounding: Rounding = "half_even") -> Column:
     """Whole euros per square metre; null if the area is null or 0, or if the result overflows."""
     rounded = _ROUND[rounding](F.try_divide(price, area))

@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedhouse.errors import MissingColumnsError
+from deedhouse.functions.nulls import present
 from deedhouse.functions.parsing import finite, parse_date
-from deedhouse.functions.prices import PLAUSIBLE_EUR_M2, Rounding, is_residential, price_per_m2
+from deedhouse.functions.prices import Rounding, is_plausible, is_residential, price_per_m2
 from deedhouse.operators.dedupe import first_per_key
 from deedhouse.schema import RAW, REQUIRED, SALE_KEY, SALES
 
 # Of the valid rows of a sale key, the one kept is the first in the order of these columns.
 TIE_BREAK = tuple(name for name in REQUIRED.names if name not in SALE_KEY)
 
+# The last source column, in table order, that each derived column depends on.
+_DERIVED_FROM = {"year": "date_mutation", "month": "date_mutation", "prix_m2": "surface_reelle_bati"}
+
 
 def require_columns(raw: DataFrame, names: Sequence[str] = tuple(REQUIRED.names)) -> None:
     """Fail before any work is done if a column is absent."""
-    missing = [name for name in names if name not in raw.columns]
+    missing = [name for name in dict.fromkeys(names) if name not in raw.columns]
     if missing:
         raise MissingColumnsError(f"the source lacks the columns {', '.join(missing)}")
 
@@ -42,14 +46,12 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 
 def has_price() -> Column:
     """Whether a row with finite numbers has a price above 0. Never null."""
-    price = F.col("valeur_fonciere")
-    return price.isNotNull() & (price > 0)
+    return F.expr("coalesce(valeur_fonciere > 0, false)")
 
 
 def has_area() -> Column:
     """Whether a row with finite numbers has a built area above 0. Never null."""
-    area = F.col("surface_reelle_bati")
-    return area.isNotNull() & (area > 0)
+    return F.expr("coalesce(surface_reelle_bati > 0, false)")
 
 
 def is_valid() -> Column:
@@ -77,46 +79,43 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 
 def clean_sales(
     raw: DataFrame,
+    columns: Sequence[str] = tuple(SALES.names),
     *,
-    details: Sequence[str] = (),
     within: Sequence[str] = (),
     rounding: Rounding = "half_even",
     **totals: Column,
 ) -> DataFrame:
-    """One row per sale: the twelve required columns, `year`, `month` and `prix_m2`.
+    """One row per sale, by default with the twelve required columns, `year`, `month` and `prix_m2`.
 
     Takes one shuffle, and works on batches and streams alike.
 
     Args:
         raw: Rows with at least the required columns.
-        details: Further source columns to return from the kept row. The source columns up to the last
-            of them settle ties, so the kept row is the same whichever details are asked for.
+        columns: The source and derived columns to return. Source columns after the last one needed could
+            only settle ties between rows that agree in all of these, so they are not read or shuffled.
         within: Columns that split the input into parts to clean separately, such as the extract.
         rounding: How a price per square metre that ends in one half is rounded.
         totals: Aggregates over all valid rows of the sale, by output name.
     """
-    require_columns(raw, [*REQUIRED.names, *details, *within])
-    last = max((RAW.names.index(name) for name in details), default=0)
-    further = [name for name in RAW.names[len(REQUIRED) : last + 1] if name in raw.columns]
-    kept = first_per_key(valid_rows(raw), [*within, *SALE_KEY], [*TIE_BREAK, *further], **totals)
-    return kept.select(
-        *REQUIRED.names,
-        F.year("date_mutation").alias("year"),
-        F.month("date_mutation").cast(SALES["month"].dataType).alias("month"),
-        price_per_m2(F.col("valeur_fonciere"), F.col("surface_reelle_bati"), rounding).alias("prix_m2"),
-        *within,
-        *details,
-        *totals,
-    )
+    needed = [*SALE_KEY, *(_DERIVED_FROM.get(name, name) for name in columns)]
+    require_columns(raw, [*REQUIRED.names, *needed, *within])
+    last = max(map(RAW.names.index, needed))
+    order = [name for name in RAW.names[: last + 1] if name in raw.columns and name not in SALE_KEY]
+    derived = {
+        "year": F.year("date_mutation"),
+        "month": F.month("date_mutation").cast("tinyint"),
+        "prix_m2": price_per_m2(F.col("valeur_fonciere"), F.col("surface_reelle_bati"), rounding),
+    }
+    kept = first_per_key(valid_rows(raw), [*within, *SALE_KEY], order, **totals)
+    return kept.select(*[derived[name].alias(name) if name in derived else name for name in columns], *within, *totals)
 
 
 def home_sales(sales: DataFrame) -> DataFrame:
     """The sales fit for market statistics: dated, placed houses and flats at a plausible price."""
-    return sales.where(
-        is_residential(F.col("type_local")) & F.col("prix_m2").between(*PLAUSIBLE_EUR_M2)
-    ).dropna(subset=["date_mutation", "code_commune", "code_departement"])
+    homes = sales.where(is_residential(F.col("type_local")) & is_plausible(F.col("prix_m2")))
+    return homes.where(present("date_mutation", "code_commune", "code_departement"))
 
 
 def priced_homes(sales: DataFrame) -> DataFrame:
     """Houses and flats with a commune and any price per square metre, for the jobs that hunt errors."""
-    return sales.where(is_residential(F.col("type_local"))).dropna(subset=["code_commune", "prix_m2"])
+    return sales.where(is_residential(F.col("type_local")) & present("code_commune", "prix_m2"))

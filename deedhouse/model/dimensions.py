@@ -7,14 +7,13 @@ Each builder takes cleaned sales, or any table with the same dates, locations an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.functions.dates import date_key, iso_weekday
+from deedhouse.functions.dates import date_key, is_weekend, iso_weekday
 from deedhouse.functions.prices import is_residential
 from deedhouse.functions.regions import REGIONS, Regions, region_of
+from deedhouse.operators.joins import join_nulls_equal
 from deedhouse.operators.numbering import number_new_rows, number_rows
 from deedhouse.schema import LOCATION
 
-_SATURDAY = 6
-
 
 def build_calendar(sales: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every day from the first sale to the last. Without a dated sale there are no rows."""
@@ -34,7 +33,7 @@ def build_calendar(sales: DataFrame, known: DataFrame | None = None) -> DataFram
         F.month(day).cast("tinyint").alias("month"),
         F.dayofmonth(day).cast("tinyint").alias("day_of_month"),
         iso_weekday(day).cast("tinyint").alias("day_of_week"),
-        (iso_weekday(day) >= _SATURDAY).alias("is_weekend"),
+        is_weekend(day).alias("is_weekend"),
     )
 
 
@@ -57,6 +56,16 @@ def dimension_members(sales: DataFrame) -> DataFrame:
     return spans.select(*LOCATION, "type_local", F.explode("ends").alias("date_mutation"))
 
 
+def has_new_members(sales: DataFrame, name: str, known: DataFrame) -> bool:
+    """Whether `sales` has a member that the stored dimension `name` lacks. Cheaper than building it."""
+    members = {
+        "dim_date": sales.selectExpr("date_mutation AS full_date").dropna(),
+        "dim_location": sales.select(*LOCATION),
+        "dim_property_type": sales.select("type_local").dropna(),
+    }[name]
+    return not join_nulls_equal(members, known, members.columns, "left_anti").isEmpty()
+
+
 def _with_keys(members: DataFrame, known: DataFrame | None, key: str) -> DataFrame:
     if known is None:
         return number_rows(members, members.columns, key)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedhouse.functions.nulls import present
 from deedhouse.functions.ordering import most_frequent
 from deedhouse.model.star import LOCATION_LOOKUP
 from deedhouse.operators.chains import follow_chains
@@ -25,7 +26,7 @@ def fanout_audit(sales: DataFrame) -> DataFrame:
     `surplus_rows` is what a plain join on the pair would add. `resolved_name` is the name that the
     facts point to, and `usual_name` the one on most sales; where they differ, reports show an odd name.
     """
-    members = sales.dropna(subset=LOCATION_LOOKUP).groupBy(*LOCATION).agg(F.count("*").alias("sales"))
+    members = sales.where(present(*LOCATION_LOOKUP)).groupBy(*LOCATION).agg(F.count("*").alias("sales"))
     names = members.groupBy(*LOCATION_LOOKUP, "nom_commune").agg(
         F.count("*").alias("members"), F.sum("sales").alias("named")
     )
@@ -45,7 +46,7 @@ def repair_geography(sales: DataFrame) -> DataFrame:
 
     Each column is decided on its own, and `filled` counts the columns that got a value.
     """
-    placed = sales.dropna(subset=["code_commune"])
+    placed = sales.where(present("code_commune"))
     votes = (
         placed.groupBy(*LOCATION)
         .count()
@@ -76,7 +77,7 @@ def name_history(sales: DataFrame) -> DataFrame:
     reduced to one row per commune and month before any window runs.
     """
     votes = (
-        sales.dropna(subset=["date_mutation", "code_commune", "nom_commune"])
+        sales.where(present("date_mutation", "code_commune", "nom_commune"))
         .groupBy("code_commune", F.trunc("date_mutation", "month").alias("month_start"), "nom_commune")
         .count()
     )
@@ -116,7 +117,7 @@ def current_communes(mergers: DataFrame) -> DataFrame:
 
 def restate_on_current_communes(sales: DataFrame, mergers: DataFrame) -> DataFrame:
     """Each commune with sales: today's commune for it, its own sales, and those of today's commune."""
-    own = sales.dropna(subset=["code_commune"]).groupBy("code_commune").agg(F.count("*").alias("sales"))
+    own = sales.where(present("code_commune")).groupBy("code_commune").agg(F.count("*").alias("sales"))
     restated = own.join(current_communes(mergers), "code_commune", "left").select(
         "code_commune",
         F.coalesce("current_code", "code_commune").alias("current_code"),

@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from deedhouse.model import locations
 from deedhouse.model.cleaning import clean_sales, home_sales
 from deedhouse.model.dimensions import build_calendar, build_locations, build_property_types
-from deedhouse.model.star import Star, build_star, flatten
+from deedhouse.model.star import Star, build_star, flatten, row_counts
+from deedhouse.schema import LOCATION, SALES
 from deedhouse.sources.tables import read_history, read_table
 
 
 def read_sales(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """The cleaned sales of the whole history, with any further source columns."""
-    return clean_sales(read_history(spark, data_dir), details=details)
+    return clean_sales(read_history(spark, data_dir), [*SALES.names, *details])
+
+
+def read_sale_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Only the named columns of the cleaned sales, which takes a narrower scan and shuffle."""
+    return clean_sales(read_history(spark, data_dir), columns)
 
 
 def read_home_sales(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
@@ -20,7 +26,7 @@ def read_home_sales(spark: SparkSession, data_dir: str, *details: str) -> DataFr
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema of the whole history, computed on the fly from a single scan."""
+    """The star schema of the whole history, without a stored warehouse."""
     return build_star(read_sales(spark, data_dir))
 
 
@@ -31,17 +37,17 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar: every day from the first sale to the last."""
-    return build_calendar(read_sales(spark, data_dir))
+    return build_calendar(read_sale_columns(spark, data_dir, "date_mutation"))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations of the sales, with dense, repeatable keys and regions."""
-    return build_locations(read_sales(spark, data_dir))
+    return build_locations(read_sale_columns(spark, data_dir, *LOCATION))
 
 
 def dim_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property types of the sales, with dense keys and the residential flag."""
-    return build_property_types(read_sales(spark, data_dir))
+    return build_property_types(read_sale_columns(spark, data_dir, "type_local"))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +60,14 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(read_star(spark, data_dir))
 
 
+def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a rebuild would store in each of the four tables, without touching a warehouse."""
+    return row_counts(read_star(spark, data_dir))
+
+
 def location_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commune and postcode pairs whose several spellings would multiply sales in a plain join."""
-    return locations.fanout_audit(read_sales(spark, data_dir))
+    return locations.fanout_audit(read_sale_columns(spark, data_dir, *LOCATION))
 
 
 def repair_missing_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +83,4 @@ def commune_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_commune_mergers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales restated on today's communes, by following chains of mergers to their end."""
     mergers = read_table(spark, data_dir, "commune_mergers")
-    return locations.restate_on_current_communes(read_sales(spark, data_dir), mergers)
+    return locations.restate_on_current_communes(read_sale_columns(spark, data_dir, "code_commune"), mergers)

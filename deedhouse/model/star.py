@@ -10,7 +10,9 @@ from deedhouse.functions.dates import date_key
 from deedhouse.functions.regions import REGIONS, Regions
 from deedhouse.model.dimensions import build_calendar, build_locations, build_property_types
 from deedhouse.operators.joins import attach
-from deedhouse.schema import FACTS, PARTITION, SALE_KEY
+from deedhouse.schema import FACTS, PARTITION, SALE_KEY, SALES
+from deedhouse.session import concurrently
+from deedhouse.storage.scratch import snapshot
 
 # Facts find their location by these two codes alone.
 LOCATION_LOOKUP = ("code_commune", "code_postal")
@@ -36,33 +38,45 @@ def build_facts(sales: DataFrame, locations: DataFrame, property_types: DataFram
     looked up, since the calendar covers every sale.
     """
     location_keys = locations.groupBy(*LOCATION_LOOKUP).agg(F.min("location_sk").alias("location_sk"))
-    type_keys = property_types.groupBy("type_local").agg(F.min("property_type_sk").alias("property_type_sk"))
     located = attach(sales, location_keys, LOCATION_LOOKUP, "left")
-    typed = attach(located, type_keys, ["type_local"], "left")
+    typed = located.join(property_types.select("type_local", "property_type_sk"), "type_local", "left")
     return typed.withColumn("date_sk", date_key(F.col("date_mutation"))).select(*FACTS.names, *keep)
 
 
 def build_star(sales: DataFrame, regions: Regions = REGIONS) -> Star:
-    """The star schema of cleaned sales."""
-    locations = build_locations(sales, regions=regions)
-    property_types = build_property_types(sales)
+    """The star schema of cleaned sales.
+
+    The sales and the two keyed dimensions are written to scratch space. The sales are then cleaned once
+    for all four tables, and the planner sees how small the dimensions are before it shuffles any fact.
+    """
+    sales = snapshot(sales)
+    keyed = [build_locations(sales, regions=regions), build_property_types(sales)]
+    locations, property_types = concurrently(sales.sparkSession, snapshot, keyed)
     return Star(build_calendar(sales), locations, property_types, build_facts(sales, locations, property_types))
 
 
-def join_dimensions(star: Star, *names: str, how: str = "inner") -> DataFrame:
-    """Join the facts to the named dimensions, or to all three.
+def join_dimensions(star: Star, how: str = "inner") -> DataFrame:
+    """Join the facts to the three dimensions.
 
     With the default inner join, a fact with a null key drops out. Where a dimension has a column of
     the same name as the facts, the facts' own is kept.
     """
     joined = star.fact_transactions
-    for name in names or DIMENSION_KEYS:
-        dimension, key = getattr(star, name), DIMENSION_KEYS[name]
+    for name, key in DIMENSION_KEYS.items():
+        dimension = getattr(star, name)
         shadowed = set(dimension.columns) & set(joined.columns) - {key}
         joined = joined.join(dimension.drop(*shadowed), key, how)
     return joined
 
 
+def restore_sales(star: Star) -> DataFrame:
+    """The facts in the shape of cleaned sales, so that any analysis of sales runs on a stored warehouse.
+
+    A commune has the spelling that its key points to. A key that leads nowhere gives nulls.
+    """
+    return join_dimensions(star, "left").withColumnRenamed("full_date", "date_mutation").select(*SALES.names)
+
+
 def flatten(star: Star) -> DataFrame:
     """One wide row per fact that resolves in all three dimensions, for tools that cannot join."""
     return join_dimensions(star).select(
@@ -84,7 +98,7 @@ def flatten(star: Star) -> DataFrame:
 
 def resolve_facts(star: Star, *keys: str) -> DataFrame:
     """Every fact with the day, codes and type that its keys lead to, and with the `keys` asked for."""
-    return join_dimensions(star, how="left").select(
+    return join_dimensions(star, "left").select(
         *SALE_KEY, *PARTITION, *keys, "full_date", *LOCATION_LOOKUP, "type_local", "valeur_fonciere", "prix_m2"
     )
 

@@ -1,7 +1,8 @@
 """Joins for keys that may be hot or null.
 
 Nothing in the library forces a broadcast. Spark broadcasts a side when its measured size is under
-`spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles it and splits the hot keys.
+`spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles it and splits the hot keys. The size of
+a written table is known beforehand, and that of a computed one as soon as its own shuffle is done.
 """
 
 from collections.abc import Sequence

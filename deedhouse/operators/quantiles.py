@@ -1,70 +1,94 @@
 """Exact quantiles of columns that can take any number of distinct values.
 
 Spark's `percentile` holds all distinct values of a group in the memory of one task. That is right for
-a column of bounded range, but not for prices or ratios, which this module ranks in two levels.
+a column of bounded range, or for small groups. Prices and ratios of large groups are found in two
+passes instead: the first counts rows in narrow bands of values to find the bands that hold a wanted
+rank, and the second sorts only the distinct values of those bands. Neither shuffles the rows.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.operators.joins import join_nulls_equal
+from deedhouse.storage.scratch import snapshot
 
 # Bands are a tenth of a percent wide, so even the whole range of doubles has under 1.5 million.
 _BANDS_PER_LOG_UNIT = 1_000
 
 
+class Quantile(NamedTuple):
+    """The value below which a `fraction` of a `column` lies, interpolated linearly."""
+
+    column: str
+    fraction: float
+
+
 def exact_quantiles(
-    rows: DataFrame, key: Sequence[str], quantiles: Mapping[str, tuple[str, float]], count: str
+    rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile], count: str, max_in_memory: int = 250_000
 ) -> DataFrame:
-    """Per key, linearly interpolated quantiles given as `{output name: (column, fraction)}`.
+    """Per key, the `wanted` quantiles by output name. `rows` is read several times: pass a written table.
 
-    Equal values are counted before the shuffle. Running totals over narrow bands of values then find
-    the few bands that hold a wanted rank, and only those are sorted, each in its own window. Nulls are
-    skipped; `count` names the output column for the number of values, of the fullest column if several.
+    Nulls are skipped. `count` names the output column for the number of values, of the fullest column
+    if there are several. Bands are used if any group has over `max_in_memory` rows.
     """
-    columns = list(dict.fromkeys(column for column, _ in quantiles.values()))
+    largest = rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+    method = _in_memory if largest <= max_in_memory else _by_bands
+    return method(rows, key, wanted).withColumnRenamed("_total", count)
+
+
+def _in_memory(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
+    fractions = defaultdict(list)
+    for column, fraction in wanted.values():
+        fractions[column].append(fraction)
+    quantiles = [
+        F.percentile(column, fractions[column])[fractions[column].index(fraction)].alias(name)
+        for name, (column, fraction) in wanted.items()
+    ]
+    total = F.array_max(F.array(*map(F.count, fractions)))
+    return rows.groupBy(*key).agg(total.alias("_total"), *quantiles).where("_total > 0")
+
+
+def _by_bands(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
+    columns = sorted({quantile.column for quantile in wanted.values()})
     value = F.col("_value")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    series, bands = [*key, "_column"], [*key, "_column", "_band"]
-    histogram = (
+    cells = (
         rows.select(*key, *[F.col(name).cast("double") for name in columns])
         .unpivot(list(key), columns, "_column", "_value")
         .where(value.isNotNull())
-        .groupBy(*series, band.alias("_band"), "_value")
-        .agg(F.count("*").alias("_rows"))
+        .withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
     )
 
-    sized = histogram.groupBy(*bands).agg(F.sum("_rows").alias("_size"))
-    placed = sized.withColumns(
-        {
-            "_before": F.sum("_size").over(Window.partitionBy(*series).orderBy("_band")) - F.col("_size"),
-            "_total": F.sum("_size").over(Window.partitionBy(*series)),
-        }
+    band, series = [*key, "_column", "_band"], Window.partitionBy(*key, "_column")
+    bands = (
+        cells.groupBy(*band)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_before", F.sum("_size").over(series.orderBy("_band")) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(series))
     )
-    holds_a_rank = reduce(or_, (_band_holds(*wanted) for wanted in quantiles.values()))
-    needed = placed.where(holds_a_rank).drop("_size")
+    needed = snapshot(bands.where(reduce(or_, map(_band_holds, wanted.values()))).drop("_size"))
 
-    within_band = F.sum("_rows").over(Window.partitionBy(*bands).orderBy("_value"))
-    ranked = join_nulls_equal(histogram, needed, bands, "inner").withColumn("_upto", F.col("_before") + within_band)
-    return ranked.groupBy(*key).agg(
-        F.max("_total").alias(count), *[_interpolate(*wanted).alias(name) for name, wanted in quantiles.items()]
-    )
+    values = join_nulls_equal(cells, needed, band, "inner").groupBy(*needed.columns, value).count()
+    upto = F.col("_before") + F.sum("count").over(Window.partitionBy(*band).orderBy(value))
+    quantiles = [_interpolate(quantile).alias(name) for name, quantile in wanted.items()]
+    return values.withColumn("_upto", upto).groupBy(*key).agg(F.max("_total").alias("_total"), *quantiles)
 
 
-def _position(fraction: float) -> Column:
-    return (F.col("_total") - 1) * fraction
+def _position(quantile: Quantile) -> Column:
+    return F.when(F.col("_column") == quantile.column, (F.col("_total") - 1) * quantile.fraction)
 
 
-def _band_holds(column: str, fraction: float) -> Column:
-    offset = _position(fraction) - F.col("_before")
-    return (F.col("_column") == column) & (offset > -1) & (offset < F.col("_size"))
+def _band_holds(quantile: Quantile) -> Column:
+    offset = _position(quantile) - F.col("_before")
+    return (offset > -1) & (offset < F.col("_size"))
 
 
-def _interpolate(column: str, fraction: float) -> Column:
-    position = F.when(F.col("_column") == column, _position(fraction))
+def _interpolate(quantile: Quantile) -> Column:
+    position = _position(quantile)
     low, high = (F.min(F.when(F.col("_upto") > side(position), F.col("_value"))) for side in (F.floor, F.ceil))
     return low + (high - low) * F.max(position - F.floor(position))

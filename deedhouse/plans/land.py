@@ -7,17 +7,17 @@ from collections.abc import Collection, Iterator, Sequence
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedhouse.functions.parsing import parse_date
 from deedhouse.model.cleaning import require_columns
-from deedhouse.schema import FIRST_EXTRACT_YEAR, LAST_EXTRACT_YEAR, PUBLISHED, schema_of
+from deedhouse.schema import FIRST_EXTRACT_YEAR, LAST_EXTRACT_YEAR, PARTITION, PUBLISHED, schema_of
 from deedhouse.sources.headers import DEPARTEMENT_CODE, extract_name
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
-from deedhouse.storage.scratch import temporary_folder
+from deedhouse.storage.scratch import snapshot, temporary_folder
 
 UNPLACED = "unplaced"
 
@@ -26,7 +26,7 @@ _REPORT = schema_of(file_name=T.StringType(), status=T.StringType(), row_count=T
 _CSV = {"compression": "gzip", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def land_extracts(raw: DataFrame, landing: str, rows_per_task: int = 2_000_000) -> DataFrame:
+def land_extracts(raw: DataFrame, landing: str, rows_per_task: int = 500_000) -> DataFrame:
     """Write the raw rows, uncleaned, as the extracts that the landing folder does not have yet.
 
     A file gets its final name only when it is complete, so a run after a stop writes just what is still
@@ -35,30 +35,32 @@ def land_extracts(raw: DataFrame, landing: str, rows_per_task: int = 2_000_000)
     Returns each extract's `file_name`, `status` (`written` or `skipped`) and `row_count`. Rows without a
     usable year or departement are counted as `unplaced`.
     """
+    require_columns(raw, PUBLISHED.names)
     spark = raw.sparkSession
-    rows = _with_file_name(raw)
+    rows = raw.select(*PUBLISHED.names, F.year(parse_date(F.col("date_mutation"))).alias("year"))
+    partitions = snapshot(rows.groupBy(*PARTITION).count().withColumn("file_name", _file_name()))
     # The pattern of the names bounds their number, however many rows there are.
-    counts = dict(rows.groupBy("file_name").count().collect())
+    counts = dict(partitions.groupBy("file_name").sum("count").collect())
     landed = {file.name for file in files.list_files(spark, landing) if file.size}
     missing = counts.keys() - landed - {UNPLACED}
     large = {name for name in missing if counts[name] > rows_per_task}
 
     for write, names in ((_write_whole, missing - large), (_write_in_parts, large)):
         if names:
-            wanted = rows.join(literal_table(spark, zip(names), _NAMES), "file_name", "left_semi")
+            wanted = partitions.where(F.col("file_name").isin(names))
+            lines = rows.join(wanted, list(PARTITION)).select(*PUBLISHED.names, "file_name")
             with temporary_folder(spark, landing) as work:
-                for name, path in write(wanted, names, f"{work}/extracts").items():
+                for name, path in write(lines, names, f"{work}/extracts").items():
                     files.publish(spark, path, f"{landing}/{name}")
 
     status = dict.fromkeys(counts, "skipped") | dict.fromkeys(missing, "written") | {UNPLACED: UNPLACED}
     return literal_table(spark, [(name, status[name], count) for name, count in sorted(counts.items())], _REPORT)
 
 
-def _with_file_name(raw: DataFrame) -> DataFrame:
-    require_columns(raw, PUBLISHED.names)
-    year, code = F.year(parse_date(F.col("date_mutation"))), F.col("code_departement")
+def _file_name() -> Column:
+    year, code = map(F.col, PARTITION)
     placed = year.between(FIRST_EXTRACT_YEAR, LAST_EXTRACT_YEAR) & code.rlike(rf"^{DEPARTEMENT_CODE}\z")
-    return raw.select(*PUBLISHED.names, F.when(placed, extract_name(year, code)).otherwise(UNPLACED).alias("file_name"))
+    return F.when(placed, extract_name(year, code)).otherwise(UNPLACED)
 
 
 def _write_whole(rows: DataFrame, names: Collection[str], folder: str) -> dict[str, str]:

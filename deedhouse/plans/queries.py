@@ -48,6 +48,11 @@ def partition_slice(
     return history_warehouse(spark, data_dir, path).partition(year, departement)
 
 
+def warehouse_sales(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the warehouse and read its facts back as cleaned sales, the input of every analysis."""
+    return history_warehouse(spark, data_dir, path).sales()
+
+
 def reload_partitions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the warehouse, replace the partitions of the later publication, and resolve every fact."""
     warehouse = history_warehouse(spark, data_dir, path)

@@ -10,7 +10,7 @@ from deedhouse.model.cleaning import TIE_BREAK, clean_sales
 from deedhouse.operators.joins import join_nulls_equal
 from deedhouse.schema import PARTITION, SALE_KEY, SALES
 from deedhouse.storage.partitioned import PartitionedTable, folders_of
-from deedhouse.storage.scratch import snapshot
+from deedhouse.storage.scratch import snapshot, staged
 
 
 def store_sales(raw: DataFrame, path: str) -> PartitionedTable:
@@ -26,7 +26,8 @@ def upsert_sales(raw: DataFrame, path: str) -> DataFrame:
     Returns the table afterwards, with each sale's `action`: `inserted`, `updated` or `unchanged`.
     """
     table = PartitionedTable(raw.sparkSession, path, SALES)
-    changes = snapshot(table.changes(clean_sales(raw), SALE_KEY))
+    with staged(clean_sales(raw)) as published:
+        changes = snapshot(table.changes(published, SALE_KEY))
     table.apply(changes, SALE_KEY)
     actions = changes.select(*SALE_KEY, F.when(F.isnull("previous"), "inserted").otherwise("updated").alias("action"))
     merged = join_nulls_equal(table.read().drop("departement"), actions, SALE_KEY, "left")
@@ -43,9 +44,9 @@ def refresh_since(raw: DataFrame, path: str, since: datetime) -> DataFrame:
     """
     table = PartitionedTable(raw.sparkSession, path, SALES)
     moment = since if since.tzinfo else since.replace(tzinfo=timezone.utc)
-    late = clean_sales(raw.where(F.col("received_at") >= moment))
     wins = F.isnull("previous") | (sort_key(*TIE_BREAK) < sort_key(*TIE_BREAK, inside="previous"))
-    changes = snapshot(table.changes(late, SALE_KEY).where(wins))
+    with staged(clean_sales(raw.where(F.col("received_at") >= moment))) as late:
+        changes = snapshot(table.changes(late, SALE_KEY).where(wins))
     table.apply(changes, SALE_KEY)
 
     arrived = changes.selectExpr(*PARTITION, "1 AS growth")

@@ -1,34 +1,78 @@
-"""Checks on landed files: drifting headers and cells that do not parse."""
+"""Checks on landed files: drifting headers, cells that do not parse, misfiled rows and unfinished loads."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deedhouse.functions.nulls import present
 from deedhouse.functions.parsing import parse_cell, parse_date
-from deedhouse.schema import REQUIRED
-from deedhouse.sources.csv_files import check_files, read_cells
+from deedhouse.schema import PARTITION, REQUIRED
+from deedhouse.sources.csv_files import check_files, count_data_lines, read_cells, read_headers
 from deedhouse.sources.headers import inspect_headers, is_extract_name
-from deedhouse.sources.landing import list_extracts
+from deedhouse.sources.landing import EXTRACT, list_extracts, with_extract
+from deedhouse.storage.ledger import FAILED, LOADED
 
 
-def header_report(landed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file: whether it is `ignored`, `empty`, `refused` or `usable`, and how its columns have drifted.
+def check_headers(spark: SparkSession, landing: str) -> DataFrame:
+    """Per extract in the folder: whether it is `empty`, `refused` or `usable`, and how its columns have drifted."""
+    extracts = list_extracts(spark, landing)
+    return _header_report(read_headers(spark, extracts), count_data_lines(spark, extracts))
+
+
+def check_archived_headers(landed: DataFrame, lines: DataFrame) -> DataFrame:
+    """As `check_headers`, for a folder that is archived as tables. Files that are no extract are `ignored`.
 
     `landed` has `file_name` and `header_line`; `lines` has `file_name` and `line_text`.
     """
-    counts = lines.where(F.col("line_text").rlike(r"(?U)\S")).groupBy("file_name").count()
-    status = F.when(is_extract_name(F.col("file_name")), F.col("status")).otherwise("ignored")
-    was_read = status.isin("refused", "usable")
-    data_lines = F.coalesce(F.when(F.col("status") != "empty", F.col("count")), F.lit(0))
+    return _header_report(landed, lines.where(F.col("line_text").rlike(r"(?U)\S")).groupBy("file_name").count())
+
+
+def load_status(headers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where each extract stands, from a header check of the folder and the entries of the load ledger.
+
+    Its `state` is `loaded`; else `pending` if the next ingest will take it, `blocked` if its files are
+    empty or refused, and `missing` if the ledger knows it but no file is left.
+    """
+    usable = F.col("status") == "usable"
+    landed = (
+        with_extract(headers.where(F.col("status") != "ignored"))
+        .groupBy(*EXTRACT)
+        .agg(F.bool_or(usable).alias("usable"), F.sum(F.when(usable, F.col("data_lines"))).alias("data_lines"))
+    )
+    logged = ledger.groupBy("extract_year", F.col("code_departement").alias("extract_departement")).agg(
+        F.count_if(F.col("load_status") == LOADED).alias("loads"),
+        F.count_if(F.col("load_status") == FAILED).alias("failures"),
+        F.max_by("load_status", F.struct("logged_at", "entry_id")).alias("last_status"),
+    )
+    state = (
+        F.when(F.col("loads") > 0, "loaded")
+        .when(F.col("usable"), "pending")
+        .when(~F.col("usable"), "blocked")
+        .otherwise("missing")
+    )
+    counts = ["data_lines", "loads", "failures"]
+    extracts = landed.join(logged, list(EXTRACT), "full").fillna(0, counts)
+    return extracts.select(*EXTRACT, state.alias("state"), *counts, "last_status")
+
+
+def misfiled_rows(rows: DataFrame) -> DataFrame:
+    """Per extract, its scanned rows by whether they belong to the year and departement in its name.
+
+    A reload replaces every partition that it has a sale in. `other_partitions` counts those outside its
+    own that the `misfiled` rows of an extract would put at risk. `unplaced` rows lack a date or a code.
+    """
+    year = F.year(parse_date(F.col("date_mutation"))).alias("year")
+    placed = present(*PARTITION)
+    misfiled = placed & F.expr("year != extract_year OR code_departement != extract_departement")
     return (
-        inspect_headers(landed)
-        .join(counts, "file_name", "left")
-        .select(
-            "file_name",
-            status.alias("status"),
-            F.when(was_read, F.array_join("missing", ",")).alias("missing_columns"),
-            F.when(was_read, F.array_join("unknown", ",")).alias("unknown_columns"),
-            data_lines.alias("data_lines"),
+        rows.groupBy(*EXTRACT, year, "code_departement")
+        .count()
+        .groupBy(*EXTRACT)
+        .agg(
+            F.sum("count").alias("source_rows"),
+            F.sum(F.when(~placed, F.col("count")).otherwise(0)).alias("unplaced"),
+            F.sum(F.when(misfiled, F.col("count")).otherwise(0)).alias("misfiled"),
+            F.count_if(misfiled).alias("other_partitions"),
         )
     )
 
@@ -59,3 +103,19 @@ def bad_cells(spark: SparkSession, landing: str) -> DataFrame:
             F.min("bad_text").alias("example"),
         )
     )
+
+
+def _header_report(landed: DataFrame, line_counts: DataFrame) -> DataFrame:
+    status = F.when(is_extract_name(F.col("file_name")), F.col("status")).otherwise("ignored")
+    was_read = status.isin("refused", "usable")
+    return (
+        inspect_headers(landed)
+        .join(line_counts, "file_name", "left")
+        .select(
+            "file_name",
+            status.alias("status"),
+            F.when(was_read, F.array_join("missing", ",")).alias("missing_columns"),
+            F.when(was_read, F.array_join("unknown", ",")).alias("unknown_columns"),
+            F.zeroifnull(F.when(F.col("status") != "empty", F.col("count"))).alias("data_lines"),
+        )
+    )

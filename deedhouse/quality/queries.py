@@ -14,7 +14,12 @@ from deedhouse.storage.scratch import scratch_folder
 def check_extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files are unusable, and whose columns have drifted."""
     landed, lines = (read_table(spark, data_dir, name) for name in ("landing_files", "landing_lines"))
-    return extracts.header_report(landed, lines)
+    return extracts.check_archived_headers(landed, lines)
+
+
+def extract_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which extracts are loaded, which are waiting, and which need someone to step in."""
+    return extracts.load_status(check_extract_headers(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ def extended(base: T.StructType, **columns: T.DataType) -> T.StructType:
     return schema_of(**{**{field.name: field.dataType for field in base}, **columns})
 
 
+def picked(base: T.StructType, *names: str) -> T.StructType:
+    """The named columns of `base`, in the order given."""
+    return T.StructType([base[name] for name in names])
+
+
 SALE_KEY = ("id_mutation", "numero_disposition")
 LOCATION = ("code_commune", "code_postal", "nom_commune", "code_departement")
 PARTITION = ("year", "code_departement")

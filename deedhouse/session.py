@@ -1,31 +1,61 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session that suits these jobs, and running work in one."""
 
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Stream state is one row per sale, which must not have to fit on the heap.
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_MAX_THREADS = 8
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without a `master`, the one given to `spark-submit` applies.
 
-    The library gives the same results in any session; these settings only help speed and memory. They
-    yield to `settings` and to whatever the cluster's configuration sets.
+    The library gives the same results in any session; its own settings only help speed. They yield to
+    `settings` and to whatever the cluster's configuration sets.
     """
-    builder = SparkSession.builder.appName("deedhouse").config(map=settings or {})
+    builder = SparkSession.builder.appName("deedhouse").config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    preferred = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    if spark.sparkContext.master.startswith("local"):
+    preferred = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    if is_single_machine(spark):
         # On one machine, 200 shuffle partitions and a Spark job for each folder listing are pure overhead.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         preferred["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
-    configured = spark.sparkContext.getConf()
-    for name, value in preferred.items():
-        if not configured.contains(name):
-            spark.conf.set(name, value)
+    _set_if_unset(spark, preferred)
     return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Tune the session for the length of a block. A setting that the user has chosen is left alone."""
+    applied = _set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a small action on several items at once, since any one of them would leave the cluster idle."""
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [outcome.result() for outcome in running]
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -5,20 +5,21 @@ and add columns, so the header of every file is checked first and each layout ge
 """
 
 import logging
+import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedhouse.errors import MissingColumnsError, SourceNotFoundError
 from deedhouse.functions.parsing import parse_cell
 from deedhouse.schema import REQUIRED, schema_of
+from deedhouse.session import concurrently
 from deedhouse.sources.headers import inspect_headers
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
@@ -26,8 +27,16 @@ from deedhouse.storage.files import FileInfo
 
 log = logging.getLogger(__name__)
 
-_HEADER_READERS = 8
-_HEADERS = schema_of(path=T.StringType(), size=T.LongType(), header_line=T.StringType())
+# Gzip cannot be split. A file that holds over this share of a scan, and more bytes than one task should
+# parse, is only unzipped by its task, which deals the lines out to others. The share bounds their number.
+_OVERSIZED_SHARE = 1 / 16
+GZIP_BYTES_PER_TASK = 4 << 20
+
+# The lines that Spark's CSV reader keeps.
+_NOT_BLANK = r"[^\x00-\x20]"
+
+_DIALECT = {"escape": '"'}
+_HEADERS = schema_of(file_name=T.StringType(), path=T.StringType(), size=T.LongType(), header_line=T.StringType())
 _CELLS = schema_of(**dict.fromkeys(["file_name", *REQUIRED.names], T.StringType()))
 
 
@@ -43,6 +52,11 @@ class CsvFile(FileInfo):
     def usable(self) -> bool:
         return self.status == "usable"
 
+    @property
+    def layout(self) -> tuple[str, ...]:
+        """A distinct name for each column. Files with equal layouts can share a scan."""
+        return tuple(name if name in REQUIRED.names else f"_unused_{i}" for i, name in enumerate(self.header))
+
     @property
     def complaint(self) -> str:
         """Why an unusable file cannot be read."""
@@ -50,14 +64,18 @@ class CsvFile(FileInfo):
         return f"{self.name} {fault}"
 
 
+def read_headers(spark: SparkSession, candidates: Sequence[FileInfo]) -> DataFrame:
+    """`file_name`, `path`, `size` and `header_line` of each file. Only first lines are read."""
+    lines = concurrently(spark, lambda file: files.first_line(spark, file.path) if file.size else "", candidates)
+    headers = [(file.name, file.path, file.size, line) for file, line in zip(candidates, lines)]
+    return literal_table(spark, headers, _HEADERS)
+
+
 def check_files(spark: SparkSession, candidates: Sequence[FileInfo]) -> list[CsvFile]:
-    """Read the first line of each file, and log a warning for every file that is refused."""
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = pool.map(lambda file: files.first_line(spark, file.path) if file.size else "", candidates)
-        headers = [(file.path, file.size, line) for file, line in zip(candidates, lines)]
+    """Check the header of each file, and log a warning for every file that is refused."""
     checked = [
         CsvFile(row.path, row.size, row.status, tuple(row.header), tuple(row.missing))
-        for row in inspect_headers(literal_table(spark, headers, _HEADERS)).collect()
+        for row in inspect_headers(read_headers(spark, candidates)).collect()
     ]
     for file in checked:
         if file.status == "refused":
@@ -70,19 +88,29 @@ def read_cells(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
 
     Empty and missing cells are null, and surplus cells are ignored.
     """
-    layouts = defaultdict(list)
-    for file in checked:
-        if file.usable:
-            names = (name if name in REQUIRED.names else f"_unused_{i}" for i, name in enumerate(file.header))
-            layouts[tuple(names)].append(file.path)
-    scans = [_scan_layout(spark, layout, paths) for layout, paths in layouts.items()]
+    usable = [file for file in checked if file.usable]
+    oversized = max(GZIP_BYTES_PER_TASK, _OVERSIZED_SHARE * sum(file.size for file in usable))
+    scans, by_layout = [], defaultdict(list)
+    for file in usable:
+        if file.name.endswith(".gz") and file.size > oversized:
+            scans.append(_deal_and_parse(spark, file))
+        else:
+            by_layout[file.layout].append(file)
+    scans += [_scan_together(spark, alike) for alike in by_layout.values()]
     return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], _CELLS)
 
 
 def read_rows(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
     """As `read_cells`, with typed numbers. A bad cell becomes null; the date stays text."""
     typed = [parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in REQUIRED]
-    return read_cells(spark, checked).select("file_name", *typed)
+    return read_cells(spark, checked).select("file_name", _fields_once(F.struct(*typed)))
+
+
+def count_data_lines(spark: SparkSession, candidates: Sequence[FileInfo]) -> DataFrame:
+    """`file_name` and the `count` of non-blank lines below the header, usable or not. No cell is parsed."""
+    lines = spark.read.text([_unglobbed(file.path) for file in candidates if file.size])
+    names = lines.where(F.col("value").rlike(_NOT_BLANK)).select("_metadata.file_name")
+    return names.groupBy("file_name").agg((F.count("*") - 1).alias("count"))
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -95,8 +123,30 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_rows(spark, [file]).drop("file_name")
 
 
-def _scan_layout(spark: SparkSession, layout: Sequence[str], paths: list[str]) -> DataFrame:
-    schema = schema_of(**dict.fromkeys(layout, T.StringType()))
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    cells = spark.read.csv(literal_paths, schema=schema, header=True, escape='"')
+def _scan_together(spark: SparkSession, alike: Sequence[CsvFile]) -> DataFrame:
+    paths = [_unglobbed(file.path) for file in alike]
+    cells = spark.read.csv(paths, schema=_text_schema(alike[0]), header=True, **_DIALECT)
     return cells.selectExpr("_metadata.file_name", *REQUIRED.names)
+
+
+def _deal_and_parse(spark: SparkSession, file: CsvFile) -> DataFrame:
+    # The file is one partition, so these are its line numbers, and a retried task deals the same way.
+    lines = spark.read.text(_unglobbed(file.path)).withColumn("number", F.monotonically_increasing_id())
+    filled = lines.where((F.col("number") > 0) & F.col("value").rlike(_NOT_BLANK))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(file.size / GZIP_BYTES_PER_TASK))
+    cells = filled.repartition(tasks, "number").select(_fields_once(F.from_csv("value", _text_schema(file), _DIALECT)))
+    return cells.select(F.lit(file.name).alias("file_name"), *REQUIRED.names)
+
+
+def _fields_once(struct: Column) -> Column:
+    # Spark would copy a plain projection into every later filter on its columns, and so parse each cell
+    # many times. It cannot look into a generator.
+    return F.inline(F.array(struct))
+
+
+def _text_schema(file: CsvFile) -> str:
+    return ", ".join(f"{name} STRING" for name in file.layout)
+
+
+def _unglobbed(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedhouse.errors import SourceNotFoundError
-from deedhouse.schema import REQUIRED
 from deedhouse.sources.csv_files import CsvFile, check_files, read_rows
 from deedhouse.sources.headers import EXTRACT_NAME
 from deedhouse.storage import files
@@ -48,16 +47,20 @@ def list_extracts(
     ]
 
 
-def read_extracts(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
-    """The typed rows of the usable files, each with its file name, year and departement."""
-    return read_rows(spark, checked).select(
-        "file_name",
-        F.regexp_extract("file_name", EXTRACT_NAME, 1).cast("int").alias("extract_year"),
+def with_extract(rows: DataFrame) -> DataFrame:
+    """Put the year and departement that each row's `file_name` stands for before its columns."""
+    return rows.select(
+        F.regexp_extract("file_name", EXTRACT_NAME, 1).try_cast("int").alias("extract_year"),
         F.regexp_extract("file_name", EXTRACT_NAME, 2).alias("extract_departement"),
-        *REQUIRED.names,
+        "*",
     )
 
 
+def read_extracts(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
+    """The typed rows of the usable files, each with its year, departement and file name."""
+    return with_extract(read_rows(spark, checked))
+
+
 def scan_landing(
     spark: SparkSession,
     folder: str,

@@ -1,5 +1,6 @@
 """File names and sizes, through the same Hadoop file systems and credentials that Spark uses."""
 
+from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -39,6 +40,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those `names`, relative to `folder`, at which there is a file or folder."""
+    system, _ = resolve(spark, folder)
+    hadoop_path = _hadoop(spark, "fs.Path")
+    return [path for name in names if system.exists(hadoop_path(path := f"{folder}/{name}"))]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file at `path`."""
     system, target = resolve(spark, path)

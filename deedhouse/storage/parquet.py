@@ -8,6 +8,15 @@ from pyspark.sql import types as T
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
 
+_OPTIONS = {
+    "compression": "zstd",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # Parquet pages carry their own checksums. On a mounted disk, Hadoop would add a checksum file to every
+    # data file, which nearly doubles the time to write many small partitions. Other file systems ignore this.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def writer(rows: DataFrame) -> DataFrameWriter:
     """A zstd Parquet writer that is safe to use on a folder where an earlier write was killed.
@@ -16,7 +25,12 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     including those of a dead job, which would double their rows. A fresh number keeps them out.
     """
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-    return rows.write.format("parquet").options(compression="zstd", **attempt)
+    return rows.write.format("parquet").options(**_OPTIONS, **attempt)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder has run to its end."""
+    return files.exists(spark, f"{path}/_SUCCESS")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

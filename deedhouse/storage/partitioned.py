@@ -10,12 +10,13 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedhouse.operators.joins import join_nulls_equal
 from deedhouse.schema import extended, schema_of
+from deedhouse.session import preferring
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
 from deedhouse.storage.parquet import writer
@@ -29,6 +30,9 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_CODE = r"^[0-9A-Za-z]{1,16}\z"
 _ORIGIN = schema_of(file_path=T.StringType(), row_index=T.LongType())
 
+# A small load still opens hundreds of files, which should not be left to the one task that its bytes need.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 Arrange = Callable[[DataFrame], DataFrame]
 
 
@@ -81,8 +85,7 @@ class PartitionedTable:
 
     def read_folders(self, folders: Collection[str], with_origin: bool = False) -> DataFrame:
         """As `read`, for the named folders. No other folder is listed or opened."""
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return self._scan([path for path in paths if files.exists(self.spark, path)], with_origin)
+        return self._scan(files.existing(self.spark, self.path, sorted(folders)), with_origin)
 
     def read_partition(self, year: int, departement: str) -> DataFrame:
         """The rows of one year and departement code, from their folder alone."""
@@ -99,18 +102,17 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. No earlier partition remains."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+        self._save(rows, "overwrite")
 
     def overwrite_year(self, year: int, rows: DataFrame) -> None:
         """Replace all partitions of one year with `rows`, which must be of that year."""
         self.recover()
-        saver = self._writer(rows, ["departement"]).option("partitionOverwriteMode", "static")
-        saver.save(f"{self.path}/year={year:d}", mode="overwrite")
+        self._save(rows, "overwrite", year=year)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Existing files are not touched."""
         self.recover()
-        self._writer(rows).save(self.path, mode="append")
+        self._save(rows, "append")
 
     def rewrite(self, folders: Collection[str], rows: DataFrame, arrange: Arrange = _one_task_per_folder) -> None:
         """Make `rows` the whole content of `folders`, and leave every other folder untouched.
@@ -139,12 +141,14 @@ class PartitionedTable:
     def changes(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows, unique by `key`, that are not stored exactly so, for `apply`.
 
-        The struct `previous` holds the stored row with the same key, and is null for a new key.
+        The struct `previous` holds the stored row with the same key, and is null for a new key. `rows`
+        should be a written table: if it is small, its keys then thin out this table before any shuffle.
         """
         self.recover()
         whole = F.struct(*rows.columns)
-        stored = self.read().select(*key, whole.alias("previous"))
-        return join_nulls_equal(rows, stored, key, "left").where(~F.col("previous").eqNullSafe(whole))
+        matched = join_nulls_equal(self.read(), rows.select(*key), key, "left_semi")
+        compared = join_nulls_equal(rows, matched.select(*key, whole.alias("previous")), key, "left")
+        return compared.where(~F.col("previous").eqNullSafe(whole))
 
     def apply(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Store a written copy of `changes`. A row whose year or departement changes leaves its old folder.
@@ -174,17 +178,23 @@ class PartitionedTable:
         return rows.selectExpr(*schema.names, *origin)
 
     def _finish(self, change: str, rows: DataFrame, arrange: Arrange) -> None:
-        saver = self._writer(rows, arrange=arrange).option("partitionOverwriteMode", "dynamic")
-        saver.save(self.path, mode="overwrite")
+        self._save(rows, "overwrite", scope="dynamic", arrange=arrange)
         nothing = literal_table(self.spark, [], self.schema).drop("year")
         for emptied in set(files.read_text(self.spark, f"{change}/folders").split()) - folders_of(rows):
             writer(nothing).save(f"{self.path}/{emptied}", mode="overwrite")
         files.write_text(self.spark, f"{change}/done", "")
 
-    def _writer(
-        self, rows: DataFrame, keys: Sequence[str] = FOLDER_KEYS, arrange: Arrange = _one_task_per_folder
-    ) -> DataFrameWriter:
+    def _save(
+        self,
+        rows: DataFrame,
+        mode: str,
+        scope: str = "static",
+        year: int | None = None,
+        arrange: Arrange = _one_task_per_folder,
+    ) -> None:
+        path, keys = (self.path, FOLDER_KEYS) if year is None else (f"{self.path}/year={year:d}", ["departement"])
         data = [name for name in self.schema.names if name in rows.columns and name != "year"]
         arranged = arrange(rows.withColumn("departement", folder_departement(F.col("code_departement"))))
         saver = writer(arranged.selectExpr(*data, *keys)).partitionBy(*keys)
-        return saver.option("maxRecordsPerFile", self.max_rows_per_file)
+        with preferring(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            saver.save(path, mode=mode, partitionOverwriteMode=scope, maxRecordsPerFile=self.max_rows_per_file)

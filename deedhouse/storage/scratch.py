@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.errors import DeedhouseError
+from deedhouse.session import is_single_machine
 from deedhouse.storage import files
 
 
@@ -22,7 +23,7 @@ def scratch_root(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise DeedhouseError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="deedhouse-"))
     return context.getCheckpointDir()

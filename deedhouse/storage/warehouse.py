@@ -8,6 +8,7 @@
 
 import logging
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from pyspark.sql import types as T
 
 from deedhouse.errors import EmptyWarehouseError
 from deedhouse.functions.regions import REGIONS, Regions
-from deedhouse.model.dimensions import build_calendar, build_locations, build_property_types, dimension_members
-from deedhouse.model.star import Star, build_facts, row_counts
+from deedhouse.model import dimensions
+from deedhouse.model.star import Star, build_facts, restore_sales, row_counts
 from deedhouse.schema import DIM_DATE, DIM_LOCATION, DIM_PROPERTY_TYPE, FACTS, extended
+from deedhouse.session import concurrently
 from deedhouse.storage import files
-from deedhouse.storage.parquet import read_or_empty, writer
+from deedhouse.storage.parquet import is_complete, read_or_empty, writer
 from deedhouse.storage.partitioned import MAX_ROWS_PER_FILE, PartitionedTable
 from deedhouse.storage.scratch import staged
 
@@ -52,7 +54,7 @@ class Warehouse:
     def has_table(self, name: str) -> bool:
         """Whether a table has been stored, even if without rows."""
         path = self.table_path(name)
-        return files.has_data(self.spark, path) or files.exists(self.spark, f"{path}/_SUCCESS")
+        return files.has_data(self.spark, path) or is_complete(self.spark, path)
 
     def dimension(self, name: str) -> DataFrame:
         """One stored dimension."""
@@ -64,6 +66,10 @@ class Warehouse:
             raise EmptyWarehouseError(self.path)
         return Star(*map(self.dimension, DIMENSIONS), self.facts.read().selectExpr(*FACTS.names))
 
+    def sales(self) -> DataFrame:
+        """The stored facts as cleaned sales, for the analyses. Nothing is cleaned or shuffled again."""
+        return restore_sales(self.star())
+
     def partition(self, year: int, departement: str) -> DataFrame:
         """The facts of one year and departement. Nothing outside their folder is listed or read."""
         return self.facts.read_partition(year, departement).selectExpr(*FACTS.names, "departement")
@@ -112,17 +118,18 @@ class Warehouse:
 
     def _store_dimensions(self, sales: DataFrame, extend: bool) -> None:
         builders = {
-            "dim_date": build_calendar,
-            "dim_location": lambda members, known: build_locations(members, known, self.regions),
-            "dim_property_type": build_property_types,
+            "dim_date": dimensions.build_calendar,
+            "dim_location": partial(dimensions.build_locations, regions=self.regions),
+            "dim_property_type": dimensions.build_property_types,
         }
-        with staged(dimension_members(sales)) as members:
+        with staged(dimensions.dimension_members(sales)) as members:
             file_count = max(1, math.ceil(members.count() / _MEMBERS_PER_FILE))
-            for name, build in builders.items():
+
+            def store(name: str) -> None:
                 path = self.table_path(name)
-                if extend and files.has_data(self.spark, path):
-                    additions = build(members, self.dimension(name))
-                    if not additions.isEmpty():
-                        writer(additions.repartition(file_count)).save(path, mode="append")
-                else:
-                    writer(build(members, None).repartition(file_count)).save(path, mode="overwrite")
+                known = self.dimension(name) if extend and files.has_data(self.spark, path) else None
+                if known is None or dimensions.has_new_members(members, name, known):
+                    rows = builders[name](members, known).repartition(file_count)
+                    writer(rows).save(path, mode="overwrite" if known is None else "append")
+
+            concurrently(self.spark, store, builders)

@@ -11,15 +11,14 @@ from deedhouse.functions.prices import price_per_m2
 from deedhouse.model.cleaning import typed_rows, valid_rows
 from deedhouse.quality.source import rejection_counts
 from deedhouse.quality.timeliness import LATE_AFTER_DAYS
-from deedhouse.schema import SALE_KEY, SALES, extended, schema_of
-from deedhouse.storage import files
-from deedhouse.storage.parquet import read_or_empty, writer
+from deedhouse.schema import SALE_KEY, SALES, extended, picked, schema_of
+from deedhouse.storage.parquet import is_complete, read_or_empty, writer
 from deedhouse.streaming.runner import start
 from deedhouse.streaming.updates import UpdateLog
 
 _MARKET = ["code_commune", "type_local"]
 _ALERT_KEY = [*SALE_KEY, *_MARKET, "prix_m2"]
-_ALERTS = extended(T.StructType([SALES[name] for name in _ALERT_KEY]), median_eur_m2=T.DoubleType(), side=T.StringType())
+_ALERTS = extended(picked(SALES, *_ALERT_KEY), median_eur_m2=T.DoubleType(), side=T.StringType())
 _DAILY_COUNTS = schema_of(
     received_day=T.DateType(),
     **dict.fromkeys(["source_rows", "bad_price", "bad_area", "bad_date", "late_rows"], T.LongType()),
@@ -56,7 +55,7 @@ def stream_price_alerts(
     restart judges by the same figures. The job's state holds only the alerts raised, to raise each once.
     """
     spark, benchmarks = raw.sparkSession, f"{path}/_benchmarks/medians"
-    if not files.exists(spark, f"{benchmarks}/_SUCCESS"):
+    if not is_complete(spark, benchmarks):
         writer(median_prices(history, *_MARKET)).save(benchmarks, mode="overwrite")
     price, median = F.col("prix_m2"), F.col("median_eur_m2")
     side = F.when(price > median * factor, "high").when(price * float(factor) < median, "low")

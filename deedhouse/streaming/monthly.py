@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedhouse.model.cleaning import clean_sales
 from deedhouse.operators.joins import join_nulls_equal
-from deedhouse.schema import SALE_KEY, SALES, extended
+from deedhouse.schema import SALE_KEY, SALES, extended, picked
 from deedhouse.storage.scratch import staged
-from deedhouse.streaming.runner import start
+from deedhouse.streaming.runner import start_on_changed_sales
 from deedhouse.streaming.updates import UpdateLog
 
 _MONTH = ("year", "month", "code_departement")
-_COUNTED = T.StructType([SALES[name] for name in (*SALE_KEY, *_MONTH, "valeur_fonciere")])
-_TOTALS = extended(T.StructType([SALES[name] for name in _MONTH]), sales=T.LongType(), total_eur=T.DoubleType())
+_COUNTED = picked(SALES, *SALE_KEY, *_MONTH, "valeur_fonciere")
+_TOTALS = extended(picked(SALES, *_MONTH), sales=T.LongType(), total_eur=T.DoubleType())
 
 # Taking back a sum this many times larger than what remains would leave mostly rounding error.
 _MAX_CANCELLATION = 1_000
@@ -30,11 +30,11 @@ def stream_monthly_totals(raw: DataFrame, path: str, interval: str | None = None
     def count(batch: DataFrame, number: int) -> None:
         counted = UpdateLog(batch.sparkSession, f"{path}/counted", _COUNTED, SALE_KEY)
         totals = _totals(batch.sparkSession, path)
-        counted.write(batch, number)
-        with staged(_adjusted_totals(counted, totals, number)) as adjusted:
+        with staged(batch) as arrived, staged(_adjusted_totals(arrived, counted, totals, number)) as adjusted:
+            counted.write(arrived, number)
             totals.write(_recount_where_imprecise(adjusted, counted), number)
 
-    return start(clean_sales(raw).writeStream.outputMode("update").foreachBatch(count), path, interval)
+    return start_on_changed_sales(clean_sales(raw, _COUNTED.names), count, path, interval)
 
 
 def read_monthly_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -46,15 +46,20 @@ def _totals(spark: SparkSession, path: str) -> UpdateLog:
     return UpdateLog(spark, f"{path}/totals", _TOTALS, _MONTH)
 
 
-def _adjusted_totals(counted: UpdateLog, totals: UpdateLog, batch: int) -> DataFrame:
-    arrived = counted.entries().where(F.col("batch") == batch).drop("batch")
-    moves = arrived.withColumn("sign", F.lit(1)).unionByName(counted.before(batch, arrived).withColumn("sign", F.lit(-1)))
-    changes = moves.where(F.col("year").isNotNull()).groupBy(*_MONTH).agg(
-        F.expr("sum(sign) AS more_sales"),
-        F.expr("sum(sign * valeur_fonciere) AS more_eur"),
-        F.expr("sum(if(sign < 0, valeur_fonciere, 0)) AS taken_back_eur"),
+def _adjusted_totals(arrived: DataFrame, counted: UpdateLog, totals: UpdateLog, batch: int) -> DataFrame:
+    replaced = counted.look_up(arrived, before=batch)
+    changes = (
+        arrived.withColumn("sign", F.lit(1))
+        .unionByName(replaced.withColumn("sign", F.lit(-1)))
+        .where(F.col("year").isNotNull())
+        .groupBy(*_MONTH)
+        .agg(
+            F.expr("sum(sign) AS more_sales"),
+            F.expr("sum(sign * valeur_fonciere) AS more_eur"),
+            F.expr("sum(if(sign < 0, valeur_fonciere, 0)) AS taken_back_eur"),
+        )
     )
-    return join_nulls_equal(changes, totals.before(batch, changes), _MONTH, "left").selectExpr(
+    return join_nulls_equal(changes, totals.current(before=batch), _MONTH, "left").selectExpr(
         *_MONTH,
         "coalesce(sales, 0) + more_sales AS sales",
         "coalesce(total_eur, 0) + more_eur AS total_eur",
@@ -68,5 +73,6 @@ def _recount_where_imprecise(adjusted: DataFrame, counted: UpdateLog) -> DataFra
     doubtful = adjusted.where(imprecise).select(*_MONTH)
     if doubtful.isEmpty():
         return adjusted
-    exact = counted.current().groupBy(*_MONTH).agg(F.count("*").alias("sales"), F.sum("valeur_fonciere").alias("total_eur"))
-    return join_nulls_equal(exact, doubtful, _MONTH, "left_semi").union(adjusted.where(~imprecise).select(*_TOTALS.names))
+    sales = join_nulls_equal(counted.current(), doubtful, _MONTH, "left_semi")
+    recounted = sales.groupBy(*_MONTH).agg(F.count("*").alias("sales"), F.sum("valeur_fonciere").alias("total_eur"))
+    return recounted.union(adjusted.where(~imprecise).select(*_TOTALS.names))

@@ -1,9 +1,20 @@
 """Reading raw rows as a stream, and starting a job on it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deedhouse.schema import RAW
+from deedhouse.session import preferring
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_raw_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,3 +34,15 @@ def start(job: DataStreamWriter, target: str, interval: str | None) -> Streaming
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return job.option("checkpointLocation", f"{target}/_checkpoint").trigger(**trigger).start()
+
+
+def start_on_changed_sales(
+    sales: DataFrame, store: Callable[[DataFrame, int], None], target: str, interval: str | None
+) -> StreamingQuery:
+    """Start a job that hands the sales which each batch adds or touches, and its number, to `store`.
+
+    Cleaning a stream keeps one row per sale, which must not have to fit on the heap. So the state goes
+    to RocksDB unless the session names a state store.
+    """
+    with preferring(sales.sparkSession, _STATE_ON_DISK):
+        return start(sales.writeStream.outputMode("update").foreachBatch(store), target, interval)

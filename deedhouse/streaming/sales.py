@@ -14,7 +14,7 @@ from deedhouse.model.cleaning import clean_sales
 from deedhouse.schema import SALE_KEY, SALES, extended
 from deedhouse.storage.scratch import staged
 from deedhouse.storage.warehouse import Warehouse
-from deedhouse.streaming.runner import start
+from deedhouse.streaming.runner import start_on_changed_sales
 from deedhouse.streaming.updates import UpdateLog
 
 STREAMED_SALES = extended(SALES, valid_rows=T.LongType(), first_received_at=T.TimestampType())
@@ -24,7 +24,7 @@ def stream_sales(raw: DataFrame, path: str, interval: str | None = None) -> Stre
     """Keep the sales at `path` current, each with its number of `valid_rows` and `first_received_at`."""
     sales = clean_sales(raw, valid_rows=F.count("*"), first_received_at=F.min("received_at"))
     table = UpdateLog(raw.sparkSession, path, STREAMED_SALES, SALE_KEY)
-    return start(sales.writeStream.outputMode("update").foreachBatch(table.write), path, interval)
+    return start_on_changed_sales(sales, table.write, path, interval)
 
 
 def read_streamed_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -46,4 +46,4 @@ def stream_warehouse(
         with staged(batch) as sales, staged(warehouse.facts.changes(warehouse.admit(sales), SALE_KEY)) as changes:
             warehouse.facts.apply(changes, SALE_KEY)
 
-    return start(clean_sales(raw).writeStream.outputMode("update").foreachBatch(load), warehouse_path, interval)
+    return start_on_changed_sales(clean_sales(raw), load, warehouse_path, interval)

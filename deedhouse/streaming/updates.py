@@ -1,4 +1,4 @@
-"""A keyed table that a stream updates at a cost that depends on the batch, not on the table."""
+"""A keyed table to which a stream writes only the rows that each batch changes."""
 
 from collections.abc import Sequence
 
@@ -8,14 +8,20 @@ from pyspark.sql import types as T
 
 from deedhouse.operators.joins import join_nulls_equal
 from deedhouse.schema import extended
-from deedhouse.storage.parquet import read_or_empty, writer
+from deedhouse.sources.literals import literal_table
+from deedhouse.storage import files
+from deedhouse.storage.parquet import is_complete, writer
+
+# Part of the stored format: readers take every batch with a multiple of this number to hold the whole table.
+FULL_COPY_EVERY = 32
 
 
 class UpdateLog:
     """Parquet folders `batch=0`, `batch=1`, … that hold the rows each batch changed; the latest row wins.
 
     Late rows fall into nearly every year and departement, so rewriting partitions would rewrite nearly
-    the whole table for every batch. A batch that is run again after a stop replaces its own folder.
+    the whole table for every batch. Instead only an occasional batch stores a full copy, which bounds the
+    folders to read; those before it are no longer opened. A batch that is run again replaces its own folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
@@ -26,20 +32,35 @@ class UpdateLog:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the new rows, at most one per key, of a batch. Fits `foreachBatch`."""
-        writer(rows.selectExpr(*self.schema.names)).save(f"{self.path}/batch={batch:d}", mode="overwrite")
-
-    def entries(self) -> DataFrame:
-        """Every row ever written, with its `batch`."""
-        return read_or_empty(self.spark, self.path, extended(self.schema, batch=T.LongType()))
+        rows = rows.selectExpr(*self.schema.names)
+        if batch and batch % FULL_COPY_EVERY == 0:
+            rows = self._latest(rows.withColumn("batch", F.lit(batch)).union(self._entries(before=batch)))
+        writer(rows).save(self._folder(batch), mode="overwrite")
 
-    def current(self) -> DataFrame:
-        """The latest row of every key."""
-        return self._latest(self.entries())
+    def current(self, before: int | None = None) -> DataFrame:
+        """The latest row of every key, now or `before` a batch. A half-written batch is not seen."""
+        return self._latest(self._entries(before))
 
-    def before(self, batch: int, keys: DataFrame) -> DataFrame:
+    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows that `keys` had before a batch. Only their entries are aggregated."""
-        earlier = self.entries().where(F.col("batch") < batch)
-        return self._latest(join_nulls_equal(earlier, keys.select(*self.key), self.key, "left_semi"))
+        return self._latest(join_nulls_equal(self._entries(before), keys.select(*self.key), self.key, "left_semi"))
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch:d}"
+
+    def _entries(self, before: int | None) -> DataFrame:
+        names = files.list_names(self.spark, self.path)
+        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        folders = []
+        for batch in sorted(batches, reverse=True):
+            if (before is None or batch < before) and is_complete(self.spark, self._folder(batch)):
+                folders.append(self._folder(batch))
+                if batch % FULL_COPY_EVERY == 0:
+                    break
+        schema = extended(self.schema, batch=T.LongType())
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _latest(self, entries: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]

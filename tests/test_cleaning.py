@@ -110,7 +110,7 @@ def test_the_kept_row_is_whole_and_sorts_first_with_nulls_last(spark):
         raw_row(date_mutation="2023-9-30", adresse="B", longitude=2.0),
         raw_row(date_mutation="2023-9-30", adresse="A", longitude=3.0),
     )
-    [sale] = clean_sales(rows, details=["longitude"], copies=F.count("*")).collect()
+    [sale] = clean_sales(rows, [*SALES.names, "longitude"], copies=F.count("*")).collect()
     assert (sale.date_mutation, sale.valeur_fonciere, sale.longitude, sale.copies) == (date(2023, 9, 30), 200_000, 3, 5)
 
 

@@ -16,6 +16,7 @@ QUERIES = [
     model.dim_property_type,
     model.fact_transactions,
     model.star_join,
+    model.warehouse_summary,
     model.location_fanout_audit,
     model.repair_missing_geography,
     model.commune_name_history,
@@ -23,10 +24,12 @@ QUERIES = [
     plans.rebuild_warehouse,
     plans.query_warehouse_sql,
     plans.partition_slice,
+    plans.warehouse_sales,
     plans.reload_partitions,
     plans.upsert_reissued_sales,
     plans.extend_location_keys,
     quality.check_extract_headers,
+    quality.extract_load_status,
     quality.source_column_profile,
     quality.quarantine_rejected_rows,
     quality.cleaning_funnel,

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from deedhouse.analyses import star_reports
+from deedhouse.analyses import overview
 from deedhouse.errors import EmptyWarehouseError
 from deedhouse.model.cleaning import clean_sales
 from deedhouse.plans.build import rebuild
@@ -85,7 +85,7 @@ def test_one_partition_is_read_without_opening_any_other(warehouse):
 
 def test_the_monthly_trend_of_stored_facts_reads_one_year(warehouse):
     corrupt_all_but(warehouse, "year=2024/")
-    assert star_reports.monthly_trend(warehouse.star(), 2024).collect() == [(2024, 3, 7, 1_400_000.0)]
+    assert overview.monthly_trend(warehouse.sales(), 2024).collect() == [(2024, 3, 7, 1_400_000.0)]
 
 
 def test_views_are_offered_for_the_tables_that_exist(spark, built, tmp_path):
