@@ -4,25 +4,24 @@ Each gives what the same question in SQL over the star schema would, in one pass
 sales are totalled first, and only the totals are given the name and region that their key points to.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.functions.dates import is_weekend
 from deedhouse.functions.nulls import present
 from deedhouse.functions.prices import is_plausible, is_residential
-from deedhouse.functions.regions import REGIONS, Regions, region_of
 from deedhouse.model.star import LOCATION_LOOKUP
 from deedhouse.schema import LOCATION
 
 
-def price_m2_by_region(sales: DataFrame, regions: Regions = REGIONS) -> DataFrame:
-    """Regions by their mean price per square metre, highest first. All property types count."""
-    return _rank_by_mean_price(sales, "region", region_of(F.col("code_departement"), regions))
+def price_m2_by_region(sales: DataFrame) -> DataFrame:
+    """Regions by their mean price per square metre, of any type, highest first. `sales` needs a `region`."""
+    return _rank_by_mean_price(sales, "region")
 
 
 def top_communes_mean(sales: DataFrame, top: int = 10) -> DataFrame:
     """The dearest commune names by mean price per square metre. Nothing is filtered, so errors show."""
-    return _rank_by_mean_price(sales, "nom_commune", F.col("nom_commune")).limit(top)
+    return _rank_by_mean_price(sales, "nom_commune").limit(top)
 
 
 def top_communes_median(sales: DataFrame, top: int = 10, min_sales: int = 3) -> DataFrame:
@@ -30,7 +29,7 @@ def top_communes_median(sales: DataFrame, top: int = 10, min_sales: int = 3) ->
     # Sales at other prices are kept for a moment, since their spelling may be the one that keys point to.
     price = F.when(is_plausible(F.col("prix_m2")), F.col("prix_m2")).alias("price")
     return (
-        _as_keys_resolve(sales.groupBy(*LOCATION, price).count())
+        _as_keys_resolve(sales.groupBy(*LOCATION, price).count(), "nom_commune")
         .where(present("price"))
         .groupBy("nom_commune")
         .agg(F.percentile("price", 0.5, F.col("count")).alias("median_eur_m2"), F.sum("count").alias("sales"))
@@ -74,21 +73,20 @@ def resolved_fact_count(sales: DataFrame) -> DataFrame:
     return sales.agg(F.count("*").alias("facts"), F.count_if(complete).alias("resolved"))
 
 
-def _rank_by_mean_price(sales: DataFrame, name: str, place: Column) -> DataFrame:
-    totals = sales.groupBy(*LOCATION).agg(
+def _rank_by_mean_price(sales: DataFrame, label: str) -> DataFrame:
+    totals = sales.groupBy(*dict.fromkeys([*LOCATION, label])).agg(
         F.sum(F.col("prix_m2").cast("double")).alias("sum_eur_m2"), F.count("prix_m2").alias("priced")
     )
     return (
-        _as_keys_resolve(totals)
-        .groupBy(place.alias(name))
+        _as_keys_resolve(totals, label)
+        .groupBy(label)
         .agg(F.round(F.try_divide(F.sum("sum_eur_m2"), F.sum("priced"))).alias("avg_eur_m2"))
-        .orderBy(F.desc_nulls_last("avg_eur_m2"), F.asc_nulls_last(name))
+        .orderBy(F.desc_nulls_last("avg_eur_m2"), F.asc_nulls_last(label))
     )
 
 
-def _as_keys_resolve(totals: DataFrame) -> DataFrame:
+def _as_keys_resolve(totals: DataFrame, label: str) -> DataFrame:
     # A fact points to the first location row of its commune and postcode. Structs sort nulls first too.
-    spelling = [name for name in LOCATION if name not in LOCATION_LOOKUP]
-    first = F.min(F.struct(*spelling)).over(Window.partitionBy(*LOCATION_LOOKUP))
-    resolved = totals.where(present(*LOCATION_LOOKUP)).withColumn("first", first)
-    return resolved.withColumns({name: F.col("first")[name] for name in spelling})
+    location = F.struct("nom_commune", "code_departement", F.col(label).alias("label"))
+    first = F.min(location).over(Window.partitionBy(*LOCATION_LOOKUP))
+    return totals.where(present(*LOCATION_LOOKUP)).withColumn(label, first["label"])

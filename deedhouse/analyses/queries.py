@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.analyses import comparables, distribution, dwellings, geography, histories, overview, trends
 from deedhouse.model.cleaning import priced_homes
+from deedhouse.model.dimensions import with_region
 from deedhouse.model.queries import read_home_sales, read_sale_columns, read_sales
 from deedhouse.sources.tables import read_history, read_table
 
 
 def price_m2_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by their mean price per square metre."""
-    return overview.price_m2_by_region(read_sales(spark, data_dir))
+    return overview.price_m2_by_region(with_region(read_sales(spark, data_dir)))
 
 
 def top_communes_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ class TypeClassifier:
 def fit_type_classifier(training: DataFrame) -> TypeClassifier | None:
     """Learn from sales of houses and flats, which should be a written table. None if there are none."""
     labelled = training.withColumn("label", (F.col("type_local") == FLAT).cast("double"))
-    communes = snapshot(labelled.groupBy("code_commune").agg(F.sum("label").alias("flats"), F.count("*").alias("homes")))
+    counts = labelled.groupBy("code_commune").agg(F.sum("label").alias("flats"), F.count("*").alias("homes"))
+    communes = snapshot(counts)
     flats, homes = communes.agg(F.sum("flats"), F.sum("homes")).first()
     if not homes:
         return None

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedhouse.functions.prices import plausible_median
@@ -10,6 +10,7 @@ from deedhouse.schema import FLAT
 from deedhouse.storage.scratch import snapshot
 
 _MAX_STARTS = 10
+_POINTS_PER_TASK = 100_000
 
 
 def market_segments(homes: DataFrame, segments: int = 5, min_sales: int = 3, seed: int = 1) -> DataFrame:
@@ -28,9 +29,10 @@ def market_segments(homes: DataFrame, segments: int = 5, min_sales: int = 3, see
     if min(distinct, segments) < 2:
         return communes.withColumn("segment", F.lit(1))
 
-    scores = [(trait - mean) / spread if varies else F.lit(0.0) for trait, (mean, spread, varies) in zip(traits, moments)]
-    points = communes.withColumn("features", array_to_vector(F.array(*scores)))
-    model = _cluster(points, min(distinct, segments), seed)
+    points = communes.withColumn("features", array_to_vector(F.array(*map(_standardised, traits, moments))))
+    # The first centres are drawn task by task, so only a fixed layout gives the same segments every time.
+    arranged = points.repartition(1 + distinct // _POINTS_PER_TASK, "code_commune").sortWithinPartitions("code_commune")
+    model = _cluster(arranged, min(distinct, segments), seed)
     prices = [centre[0] for centre in model.clusterCenters()]
     cheapest_first = sorted(range(len(prices)), key=prices.__getitem__)
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
@@ -41,6 +43,11 @@ def _moments(trait: Column) -> Column:
     return F.struct(F.avg(trait), F.stddev_pop(trait), F.min(trait) < F.max(trait))
 
 
+def _standardised(trait: Column, moments: Row) -> Column:
+    mean, spread, varies = moments
+    return (trait - mean) / spread if varies else F.lit(0.0)
+
+
 def _cluster(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     # A start can leave a cluster empty; another start then fills it.
     for start in range(_MAX_STARTS):

@@ -39,8 +39,12 @@ def build_calendar(sales: DataFrame, known: DataFrame | None = None) -> DataFram
 
 def build_locations(sales: DataFrame, known: DataFrame | None = None, regions: Regions = REGIONS) -> DataFrame:
     """One keyed row per commune code, postcode, name and departement, with its region."""
-    keyed = _with_keys(sales.select(*LOCATION).distinct(), known, "location_sk")
-    return keyed.withColumn("region", region_of(F.col("code_departement"), regions))
+    return with_region(_with_keys(sales.select(*LOCATION).distinct(), known, "location_sk"), regions)
+
+
+def with_region(rows: DataFrame, regions: Regions = REGIONS) -> DataFrame:
+    """Add the `region` of each row's departement."""
+    return rows.withColumn("region", region_of(F.col("code_departement"), regions))
 
 
 def build_property_types(sales: DataFrame, known: DataFrame | None = None) -> DataFrame:

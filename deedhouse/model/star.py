@@ -72,9 +72,12 @@ def join_dimensions(star: Star, how: str = "inner") -> DataFrame:
 def restore_sales(star: Star) -> DataFrame:
     """The facts in the shape of cleaned sales, so that any analysis of sales runs on a stored warehouse.
 
-    A commune has the spelling that its key points to. A key that leads nowhere gives nulls.
+    The commune, its spelling and the added `region` are those that the location key points to. A key that
+    leads nowhere gives nulls, so a sale that had no postcode comes back without its commune.
     """
-    return join_dimensions(star, "left").withColumnRenamed("full_date", "date_mutation").select(*SALES.names)
+    # The keys are unique already. Once the planner knows it, it drops the joins that an analysis does not use.
+    unique = star._replace(**{name: getattr(star, name).dropDuplicates([key]) for name, key in DIMENSION_KEYS.items()})
+    return join_dimensions(unique, "left").withColumnRenamed("full_date", "date_mutation").select(*SALES.names, "region")
 
 
 def flatten(star: Star) -> DataFrame:

@@ -18,7 +18,7 @@ def compact(table: PartitionedTable) -> DataFrame:
     """
     table.recover()
     limit = table.max_rows_per_file
-    before = snapshot(_per_file(table))
+    before = snapshot(_per_file(table).drop("total_eur"))
     sizes = before.groupBy(*FOLDER_KEYS, "file_path").agg(F.sum("rows").alias("rows"))
     untidy = sizes.groupBy("year", F.col("departement").alias("code_departement")).agg(
         ((F.count("*") > F.ceil(F.sum("rows") / limit)) | (F.max("rows") > limit)).alias("untidy")

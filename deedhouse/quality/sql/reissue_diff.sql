@@ -23,7 +23,9 @@ matched AS (
        AND e.numero_disposition IS NOT DISTINCT FROM l.numero_disposition
 )
 SELECT id_mutation, numero_disposition,
-       CASE WHEN old_price IS NULL THEN 'added' WHEN new_price IS NULL THEN 'withdrawn' ELSE 'changed' END AS change_type,
+       CASE WHEN old_price IS NULL THEN 'added'
+            WHEN new_price IS NULL THEN 'withdrawn'
+            ELSE 'changed' END AS change_type,
        if(change_type = 'changed', differing, NULL) AS changed_columns, old_price, new_price
 FROM matched
 WHERE differing <> '' AND (new_price IS NOT NULL OR republished)

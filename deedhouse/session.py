@@ -24,9 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     spark = (builder.master(master) if master else builder).getOrCreate()
     preferred = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
     if is_single_machine(spark):
-        # On one machine, 200 shuffle partitions and a Spark job for each folder listing are pure overhead.
+        # On one machine, the default of 200 shuffle partitions is mostly overhead.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        preferred["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
     _set_if_unset(spark, preferred)
     return spark
 

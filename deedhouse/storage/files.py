@@ -34,6 +34,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().toASCIIString()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is on a local or network disk rather than in HDFS or an object store."""
+    system, _ = resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, target = resolve(spark, path)

@@ -33,6 +33,9 @@ _ORIGIN = schema_of(file_path=T.StringType(), row_index=T.LongType())
 # A small load still opens hundreds of files, which should not be left to the one task that its bytes need.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# Spark lists over 32 folders in a job of their own, which pays on an object store but not on a disk.
+_LIST_WITHOUT_JOBS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
+
 Arrange = Callable[[DataFrame], DataFrame]
 
 
@@ -171,7 +174,8 @@ class PartitionedTable:
         # Left to infer the folder key, Spark would read `departement=06` as the number 6.
         schema = extended(self.schema, departement=T.StringType())
         if paths:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            with preferring(self.spark, _LIST_WITHOUT_JOBS if files.is_mounted(self.spark, self.path) else {}):
+                rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         else:
             rows = literal_table(self.spark, [], extended(schema, _metadata=_ORIGIN))
         origin = [f"_metadata.{name}" for name in _ORIGIN.names] if with_origin else []

@@ -40,7 +40,7 @@ _ODD_VALUES = {
     "valeur_fonciere": [None, NAN, INF, -INF, 0.0, -0.0, -5.0, 1.0, 0.001, 3e9, 1e30],
     "code_postal": [None, "", "6000"],
     "code_commune": [None, "", "1", "\U0001f3e0", "～"],
-    "nom_commune": [None, "", "BOURG", "Bourg ", "Bourg, dit \"le Haut\"", "Étang", "Étang", "#Bourg", "a\\"],
+    "nom_commune": [None, "", "BOURG", "Bourg ", "Bourg, dit \"le Haut\"", "E\u0301tang", "Étang", "#Bourg", "a\\"],
     "code_departement": [None, "", "6", "75 ", "a/b=%", "é" * 300, "__HIVE_DEFAULT_PARTITION__", "null"],
     "type_local": [None, "", "maison", "Maison ", "APPARTEMENT"],
     "surface_reelle_bati": [None, NAN, INF, 0.0, -0.0, -40.0, 1e-300, 0.5],
@@ -189,7 +189,7 @@ def _odd_landing(rng: random.Random, history: list[dict]) -> dict[str, list[dict
         "extract_2023_dep75.csv.gz": usual,
         "extract_2023_dep75.csv": usual[::-1],
         "extract_2023_dep75.csv.gz.part": usual,
-        "extract_2023_dep06.csv": ["﻿id_mutation", *usual[1:]],
+        "extract_2023_dep06.csv": ["\ufeffid_mutation", *usual[1:]],
         "extract_2024_dep2A.csv.gz": ["note", *[f'"{name}"' for name in REQUIRED.names], "note", "", "ID_MUTATION"],
         "extract_2024_dep06.csv.gz": [name for name in usual if name not in ("code_postal", "type_local")],
         "extract_2024_dep75.csv.gz": [*usual, "valeur_fonciere"],
@@ -203,7 +203,8 @@ def _odd_landing(rng: random.Random, history: list[dict]) -> dict[str, list[dict
         landed_at = datetime(2025, 1, 1, hour, tzinfo=timezone.utc)
         files.append({"file_name": name, "landed_at": landed_at, "header_line": ",".join(header)})
         for row in rng.sample(history, 0 if "971" in name else 150):
-            cells = [str(value).replace("\n", "") if (value := row.get(column.strip('﻿"'))) is not None else "" for column in header]
+            values = [row.get(column.strip('\ufeff"')) for column in header]
+            cells = ["" if value is None else str(value).replace("\n", "") for value in values]
             cells = [rng.choice(_ODD_CELLS) if rng.random() < 0.04 else cell for cell in cells]
             cells = rng.choice([cells] * 20 + [cells[:5], [*cells, "surplus"], ["", ""]])
             text = rng.choice([csv_line(cells)] * 30 + ["", " \t", ",".join(header)])

@@ -77,12 +77,14 @@ def test_star_schema_of_the_edge_cases(edge_rows):
 
 def test_regions_can_be_replaced(edge_rows):
     locations = build_locations(clean_sales(edge_rows), regions={"Corse": ["2A", "2B"]})
-    assert {row.code_departement: row.region for row in locations.collect()} == {"06": "Other", "2A": "Corse", None: None}
+    regions = {row.code_departement: row.region for row in locations.collect()}
+    assert regions == {"06": "Other", "2A": "Corse", None: None}
 
 
 def test_only_real_days_in_the_published_form_parse(spark):
     good = {"2023-03-07": date(2023, 3, 7), "2024-2-29": date(2024, 2, 29), "0001-1-1": date(1, 1, 1)}
-    bad = ["2023-2-29", "2023", "2023-03", "0000-01-01", "07/03/2023", "2023-03-07T10", "2023-03-07\n", "12023-03-07", ""]
+    bad = ["2023-2-29", "2023", "2023-03", "0000-01-01", "07/03/2023"]
+    bad += ["2023-03-07T10", "2023-03-07\n", "12023-03-07", ""]
     rows = raw_frame(spark, *[raw_row(id_mutation=text, date_mutation=text) for text in [*good, *bad]])
     assert {row.id_mutation: row.date_mutation for row in typed_rows(rows).collect()} == good | dict.fromkeys(bad)
 

@@ -9,16 +9,47 @@ from tests.tables import arrow_table, raw_row, write_extract
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+@pytest.fixture
+def run(tmp_path_factory):
+    """Run a command that should succeed, and return the rows of its result."""
+
+    def rows_of(*arguments):
+        output = tmp_path_factory.mktemp("command") / "result"
+        assert main(["--output", str(output), *arguments]) == 0
+        return [tuple(row.values()) for row in pq.read_table(output).to_pylist()]
+
+    return rows_of
+
+
 def test_build_reload_and_query(tmp_path, capsys):
     warehouse = str(tmp_path / "warehouse")
     assert main(["build", str(write_extract(tmp_path / "first.csv", [raw_row()])), warehouse]) == 0
     assert f"{warehouse}/dim_location.parquet" in capsys.readouterr().out
 
-    second = write_extract(tmp_path / "second.csv.gz", [raw_row(id_mutation="M2", code_departement="75", code_commune="75001")])
-    assert main(["reload", str(second), warehouse]) == 0
+    capital = raw_row(id_mutation="M2", code_departement="75", code_commune="75001")
+    assert main(["reload", str(write_extract(tmp_path / "second.csv.gz", [capital])), warehouse]) == 0
     statement = "SELECT region FROM fact_transactions JOIN dim_location USING (location_sk)"
     assert main(["--output", str(tmp_path / "answer"), "sql", warehouse, statement]) == 0
-    assert set(pq.read_table(tmp_path / "answer")["region"].to_pylist()) == {"Provence-Alpes-Côte d'Azur", "Île-de-France"}
+    regions = pq.read_table(tmp_path / "answer")["region"].to_pylist()
+    assert set(regions) == {"Provence-Alpes-Côte d'Azur", "Île-de-France"}
+
+
+def test_land_check_ingest_and_analyse(run, tmp_path):
+    raw, landing, warehouse, ledger = (str(tmp_path / name) for name in ("raw", "landing", "warehouse", "ledger"))
+    pq.write_table(arrow_table([raw_row(), raw_row(id_mutation="M2", valeur_fonciere=0.0)]), raw)
+    name = "extract_2023_dep06.csv.gz"
+
+    assert run("quarantine", raw, str(tmp_path / "rejected")) == [("non_positive_price", 1)]
+    assert run("land", raw, landing) == [(name, "written", 2)]
+    assert run("check-headers", landing) == [(name, "usable", "", "", 2)]
+    assert run("check-filing", landing) == [(2023, "06", 2, 0, 0, 0)]
+    assert {row[2:] for row in run("check-cells", landing)} == {(2, 0, 0, None)}
+    assert run("status", landing, ledger) == [(2023, "06", "pending", 2, 0, 0, None)]
+    assert run("ingest", landing, warehouse, ledger) == [(2023, "06", 2, 1, 200_000.0)]
+    assert run("status", landing, ledger) == [(2023, "06", "loaded", 2, 1, 0, "loaded")]
+    assert {row[2] for row in run("check-warehouse", warehouse)} == {0}
+    assert run("analyse", "price_by_type", warehouse) == [("Maison", 1, 200_000.0)]
+    assert run("trend", warehouse, "2023") == [(2023, 3, 1, 200_000.0)]
 
 
 def test_a_report_is_run_by_name(odd_dir, capsys):

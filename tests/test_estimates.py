@@ -85,12 +85,14 @@ def test_hedonic_fits_match_numpy(spark, data_dir):
         if len(rows) >= 30:
             years = [(row["date_mutation"] - date(2023, 1, 1)).days / 365.25 for row in rows]
             features = [np.log(column(rows, "surface_reelle_bati")), column(rows, "type_local") == "Appartement", years]
-            expected.append((*key, len(rows), *brute_force.regression(features, np.log(column(rows, "valeur_fonciere")))))
+            fit = brute_force.regression(features, np.log(column(rows, "valeur_fonciere")))
+            expected.append((*key, len(rows), *fit))
     assert_same_rows(queries.hedonic_price_model(spark, data_dir).collect(), expected)
 
 
 def test_quarterly_index_matches_a_regression_on_all_dummies(spark, tmp_path):
-    isolated = [raw_row(id_mutation=day, date_mutation=day, code_commune="apart") for day in ("2015-01-01", "2016-01-01")]
+    days = ("2015-01-01", "2016-01-01")
+    isolated = [raw_row(id_mutation=day, date_mutation=day, code_commune="apart") for day in days]
     data_dir = write_tables(tmp_path, mutation_rows=odd_tables()["mutation_rows"] + isolated)
     homes = [row | {"quarter": (row["month"] + 2) // 3} for row in records("home_sales", data_dir)]
     markets, periods = grouped(homes, "code_commune", "type_local"), grouped(homes, "year", "quarter")
@@ -109,7 +111,8 @@ def test_quarterly_index_matches_a_regression_on_all_dummies(spark, tmp_path):
 
 
 def test_repeat_sales_index_matches_a_regression_on_all_pairs(spark, sample_dir):
-    pairs = [(row["previous_date"].year, row["date_mutation"].year, row["price_ratio"]) for row in records("repeat_sales", sample_dir)]
+    resales = records("repeat_sales", sample_dir)
+    pairs = [(row["previous_date"].year, row["date_mutation"].year, row["price_ratio"]) for row in resales]
     pairs = [pair for pair in pairs if pair[0] != pair[1]]
     counts = Counter(year for pair in pairs for year in pair[:2])
     free = [year for year in counts if year != 2023]
@@ -117,7 +120,8 @@ def test_repeat_sales_index_matches_a_regression_on_all_pairs(spark, sample_dir)
     levels = dict(zip(free, np.linalg.lstsq(design, np.log([ratio for *_, ratio in pairs]))[0])) | {2023: 0.0}
     expected = [(year, count, 100 * math.exp(levels[year])) for year, count in counts.items()]
     assert_same_rows(queries.repeat_sales_index(spark, sample_dir).collect(), expected)
-    assert {row.price_index for row in queries.repeat_sales_index(spark, sample_dir, base_year=1999).collect()} == {None}
+    without_base = queries.repeat_sales_index(spark, sample_dir, base_year=1999)
+    assert {row.price_index for row in without_base.collect()} == {None}
 
 
 def test_valuations_beat_the_departement_median_on_later_sales(spark, sample_dir, caplog):
@@ -146,7 +150,8 @@ def test_models_cover_odd_sales_and_never_see_what_they_predict(spark, odd_dir,
     later = [row for row in sales if row["type_local"] in HOMES and (row["year"] or 0) >= 2024]
     types = queries.impute_property_type(spark, odd_dir).collect()
     assert_same_rows(map(sale_key, types), map(sale_key, later + [row for row in sales if row["type_local"] is None]))
-    assert all(0 <= row.flat_probability <= 1 and row.predicted_type == HOMES[row.flat_probability >= 0.5] for row in types)
+    assert all(0 <= row.flat_probability <= 1 for row in types)
+    assert all(row.predicted_type == HOMES[row.flat_probability >= 0.5] for row in types)
     values = queries.estimate_home_values(spark, odd_dir).collect()
     assert values and all(0 < row.estimate_eur < math.inf for row in values)
 
@@ -164,22 +169,22 @@ def test_models_cover_odd_sales_and_never_see_what_they_predict(spark, odd_dir,
 
 
 def test_models_learn_from_a_single_sale(spark, tmp_path):
-    rows = [raw_row(), raw_row(id_mutation="later", date_mutation="2024-05-05", code_departement="75", code_commune="75001")]
-    data_dir = write_tables(tmp_path, mutation_rows=rows)
+    later = raw_row(id_mutation="later", date_mutation="2024-05-05", code_departement="75", code_commune="75001")
+    data_dir = write_tables(tmp_path, mutation_rows=[raw_row(), later])
     assert queries.estimate_home_values(spark, data_dir).first().estimate_eur == pytest.approx(200_000)
     assert queries.impute_property_type(spark, data_dir).first().predicted_type == "Maison"
 
 
 def test_segments_are_tight_and_numbered_by_price(spark, sample_dir):
     found = queries.commune_market_segments(spark, sample_dir).collect()
-    expected = [
-        (*key, len(rows), float(np.median(column(rows, "prix_m2"))), float(np.mean(column(rows, "type_local") == "Appartement")))
-        for key, rows in grouped(records("home_sales", sample_dir), "code_commune").items()
-        if len(rows) >= 3
-    ]
+    expected = []
+    for key, rows in grouped(records("home_sales", sample_dir), "code_commune").items():
+        if len(rows) >= 3:
+            flat_share = np.mean(column(rows, "type_local") == "Appartement")
+            expected.append((*key, len(rows), float(np.median(column(rows, "prix_m2"))), float(flat_share)))
     assert_same_rows([row[:4] for row in found], expected)
 
-    points = np.column_stack([np.log(column(found, "median_eur_m2")), column(found, "flat_share"), np.log(column(found, "sales"))])
+    points = np.array([(math.log(row.median_eur_m2), row.flat_share, math.log(row.sales)) for row in found])
     points, segment = (points - points.mean(axis=0)) / points.std(axis=0), column(found, "segment") - 1
     assert set(segment) == set(range(5))
     centres = np.array([points[segment == number].mean(axis=0) for number in range(5)])
@@ -219,7 +224,8 @@ def test_the_forecast_beats_repeating_last_year(spark, size):
 
 def test_the_forecast_uses_no_sale_of_its_own_year(spark, odd_dir):
     sales = read_sales(spark, odd_dir)
-    with_them, without = (forecast_sales(rows, 2024).drop("actual_sales") for rows in (sales, sales.where(F.col("year") < 2024)))
+    earlier = sales.where(F.col("year") < 2024)
+    with_them, without = (forecast_sales(rows, 2024).drop("actual_sales") for rows in (sales, earlier))
     assert_same_rows(with_them.collect(), without.collect())
 
 

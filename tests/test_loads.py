@@ -84,7 +84,8 @@ def test_landed_extracts_read_back_exactly(spark, tmp_path, configure, rows_per_
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
     names = [" padded ", 'Bourg, dit "le Haut"', "Étang", "a\\", None]
     big = [sale(f"M{i}", code="75", nom_commune=names[i % 5], valeur_fonciere=1e7 + i / 3) for i in range(2_000)]
-    others = [sale("small", code="2A"), sale("landed", code="06"), sale("no year", "2012-01-01"), sale("no code", code="6")]
+    others = [sale("small", code="2A"), sale("landed", code="06")]
+    others += [sale("no year", "2012-01-01"), sale("no code", code="6")]
     landed = write_extract(tmp_path / "extract_2023_dep06.csv.gz", []).read_bytes()
     (tmp_path / "extract_2023_dep75.csv.gz").touch()
 
@@ -108,7 +109,8 @@ def test_landing_again_after_a_stop_writes_only_what_is_missing(spark, tmp_path)
     raw = raw_frame(spark, *[sale(code, code=code) for code in ("06", "13", "75")])
     with stopped_at(files, "publish", call=2):
         land_extracts(raw, str(tmp_path))
-    assert sorted(row.status for row in land_extracts(raw, str(tmp_path)).collect()) == ["skipped", "written", "written"]
+    report = land_extracts(raw, str(tmp_path)).collect()
+    assert sorted(row.status for row in report) == ["skipped", "written", "written"]
     assert scan_landing(spark, str(tmp_path)).count() == 3
 
 
@@ -142,7 +144,8 @@ def test_ingest_loads_each_extract_once_even_after_a_stop(spark, tmp_path):
 
 @pytest.mark.parametrize("stop", [nullcontext, stopped_with_folders_dropped])
 def test_reload_replaces_its_partitions_and_keeps_every_key(spark, tmp_path, stop):
-    old = [sale("other", code="75"), sale("withdrawn"), sale("corrected"), sale("undated", None), sale("undated too", None)]
+    old = [sale("other", code="75"), sale("withdrawn"), sale("corrected")]
+    old += [sale("undated", None), sale("undated too", None)]
     warehouse = rebuild(raw_frame(spark, *old), str(tmp_path))
     members = [set(table.collect()) for table in warehouse.star()[:3]]
     untouched = data_files(tmp_path / "fact_transactions/year=2023/departement=75")
@@ -173,7 +176,8 @@ def test_reload_replaces_its_partitions_and_keeps_every_key(spark, tmp_path, sto
 
 
 def test_backfill_resumes_at_the_unfinished_year(spark, tmp_path):
-    rows = [sale("A", "2020-12-31", "75"), sale("B", "2022-01-01", "75"), sale("C", "2022-05-05"), sale("D", "2023-01-01", None)]
+    rows = [sale("A", "2020-12-31", "75"), sale("B", "2022-01-01", "75")]
+    rows += [sale("C", "2022-05-05"), sale("D", "2023-01-01", None)]
     raw = raw_frame(spark, *rows, sale("B", "2023-01-01"), sale("late", "2024-01-01"), sale("undated", None))
     stored = []
 
@@ -199,14 +203,14 @@ def test_backfill_refuses_impossible_ranges(spark, tmp_path, years):
 
 
 def test_upsert_moves_a_sale_and_spares_unchanged_partitions(spark, tmp_path):
-    table = store_sales(raw_frame(spark, sale("moves"), sale("same", code="75"), sale("absent", code="75")), str(tmp_path))
+    stored = raw_frame(spark, sale("moves"), sale("same", code="75"), sale("absent", code="75"))
+    table = store_sales(stored, str(tmp_path))
     untouched = data_files(tmp_path / "year=2023/departement=75")
-    reissue = raw_frame(
-        spark, sale("moves", "2024-01-01"), sale("same", code="75"), sale(None, code="13"), sale("absent", valeur_fonciere=0.0)
-    )
+    invalid = sale("absent", valeur_fonciere=0.0)
+    reissue = raw_frame(spark, sale("moves", "2024-01-01"), sale("same", code="75"), sale(None, code="13"), invalid)
     merged = upsert_sales(reissue, table.path).select("id_mutation", "year", "action").collect()
-    expected = [("moves", 2024, "updated"), ("same", 2023, "unchanged"), ("absent", 2023, "unchanged"), (None, 2023, "inserted")]
-    assert_same_rows(merged, expected)
+    unchanged = [("same", 2023, "unchanged"), ("absent", 2023, "unchanged")]
+    assert_same_rows(merged, [("moves", 2024, "updated"), (None, 2023, "inserted"), *unchanged])
     assert table.read_partition(2023, "06").isEmpty()
     assert data_files(tmp_path / "year=2023/departement=75") == untouched
     assert not list((tmp_path / "_pending").iterdir())
@@ -239,7 +243,8 @@ def test_a_recovered_rewrite_is_not_replayed_over_later_changes(spark, tmp_path)
 def test_refresh_ends_as_if_all_rows_had_been_cleaned_at_once(spark, tmp_path):
     since = datetime(2025, 1, 1, tzinfo=timezone.utc)
     early = [sale("displaced"), sale("holds", code="75"), sale("copied", code="2A")]
-    late = [sale("displaced", "2022-01-01"), sale("holds", "2024-01-01", "75"), sale("copied", code="2A"), sale("new", None)]
+    late = [sale("displaced", "2022-01-01"), sale("holds", "2024-01-01", "75")]
+    late += [sale("copied", code="2A"), sale("new", None)]
     raw = raw_frame(spark, *early, *[row | {"received_at": since} for row in late])
     table = store_sales(raw_frame(spark, *early), str(tmp_path))
     before = data_files(tmp_path)

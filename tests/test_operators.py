@@ -14,7 +14,7 @@ from deedhouse.operators.components import connected_components
 from deedhouse.operators.least_squares import grouped_regression, relative_levels
 from deedhouse.operators.neighbours import nearest_neighbours
 from deedhouse.operators.numbering import number_rows
-from deedhouse.operators.quantiles import exact_quantiles
+from deedhouse.operators.quantiles import Quantile, exact_quantiles
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -28,7 +28,8 @@ def test_numbers_follow_code_point_order_with_nulls_first(spark):
     assert sorted(numbered.collect()) == [(key, *member) for key, member in enumerate(members, 11)]
 
 
-def test_quantiles_are_exact_for_any_spread_of_values(spark):
+@pytest.mark.parametrize("max_in_memory", [699, 700], ids=["by bands", "in memory"])
+def test_quantiles_are_exact_for_any_spread_of_values(spark, max_in_memory):
     rng = random.Random(2)
     groups = {
         "single": [7.0],
@@ -39,8 +40,9 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark):
         None: [rng.choice([-1, 1]) * 10 ** rng.uniform(-20, 200) for _ in range(400)] + [5.0] * 300,
     }
     rows = [(name, value, -value) for name, values in groups.items() for value in values] + [("pair", None, None)]
-    wanted = {"least": ("x", 0.0), "q1": ("x", 0.25), "p90": ("x", 0.9), "most": ("x", 1.0), "mirrored": ("y", 0.5)}
-    found = exact_quantiles(spark.createDataFrame(rows, "name string, x double, y double"), ["name"], wanted, "size")
+    wanted = {name: Quantile("x", share) for name, share in {"least": 0.0, "q1": 0.25, "p90": 0.9, "most": 1.0}.items()}
+    frame = spark.createDataFrame([*rows, ("no values", None, None)], "name string, x double, y double")
+    found = exact_quantiles(frame, ["name"], wanted | {"mirrored": Quantile("y", 0.5)}, "size", max_in_memory)
     expected = [
         (name, len(values), *np.quantile(values, [0, 0.25, 0.9, 1]).tolist(), -float(np.median(values)))
         for name, values in groups.items()
@@ -110,10 +112,16 @@ def test_regression_matches_numpy_and_is_null_when_not_unique(spark):
     rng = np.random.default_rng(7)
     x, z = rng.normal(5, 1, (2, 200))
     y = 3 + 2 * x - z + rng.normal(0, 0.1, 200)
-    groups = {"noisy": (x, z, y), "exact": (x, z, x + z), "constant": (x, z * 0 + 0.1, y), "collinear": (x, 0.3 * x + 1, y)}
+    groups = {
+        "noisy": (x, z, y),
+        "exact": (x, z, x + z),
+        "constant": (x, z * 0 + 0.1, y),
+        "collinear": (x, 0.3 * x + 1, y),
+    }
     rows = [(name, *map(float, row)) for name, columns in groups.items() for row in zip(*columns)]
     frame = spark.createDataFrame(rows, "name string, x double, z double, y double")
-    fits = {row[0]: row[2:] for row in grouped_regression(frame, ["name"], F.col("y"), {"bx": F.col("x"), "bz": F.col("z")}).collect()}
+    found = grouped_regression(frame, ["name"], F.col("y"), {"bx": F.col("x"), "bz": F.col("z")})
+    fits = {row[0]: row[2:] for row in found.collect()}
     assert fits["noisy"] == pytest.approx(brute_force.regression([x, z], y))
     assert fits["exact"] == pytest.approx((0, 1, 1, 0), abs=1e-6)
     assert fits["constant"] == fits["collinear"] == (None,) * 4

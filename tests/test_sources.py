@@ -1,16 +1,18 @@
 """Reading CSV files and the landing folder."""
 
+import gzip
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedhouse.errors import MissingColumnsError, SourceNotFoundError
-from deedhouse.quality.extracts import bad_cells
 from deedhouse.schema import REQUIRED
+from deedhouse.sources import csv_files
 from deedhouse.sources.csv_files import scan_csv
 from deedhouse.sources.landing import scan_landing
 from tests.compare import assert_same_rows
-from tests.tables import raw_row, write_extract
+from tests.tables import odd_tables, raw_row, write_extract
 
 HEADER = ",".join(REQUIRED.names)
 
@@ -62,7 +64,8 @@ def test_numbers_parse_only_in_the_published_forms(spark, tmp_path):
     expected = {
         **{"000001": (1, 1.0), " +7 ": (7, 7.0), "-2147483648": (-(2**31), -(2.0**31))},
         **{"2147483648": (None, 2.0**31), "1.0": (None, 1.0), "2.45e5": (None, 245_000.0), ".5": (None, 0.5)},
-        **dict.fromkeys(["98000,00", "NaN", "Infinity", "1e999", "54 m²", "T3", "1d", "0x1p3", "\t4", "٣"], (None, None)),
+        **dict.fromkeys(["98000,00", "NaN", "Infinity", "1e999", "54 m²"], (None, None)),
+        **dict.fromkeys(["T3", "1d", "0x1p3", "\t4", "٣"], (None, None)),
     }
     rows = [raw_row(id_mutation=text, numero_disposition=text, valeur_fonciere=text) for text in expected]
     typed = scan_csv(spark, str(write_extract(tmp_path / "numbers.csv.gz", rows))).collect()
@@ -93,9 +96,16 @@ def test_a_single_file_must_exist_and_have_the_columns(spark, tmp_path):
         scan_csv(spark, str(tmp_path / "other.csv"))
 
 
-def test_bad_cells_are_counted_with_an_example(spark, tmp_path):
-    rows = [raw_row(valeur_fonciere=text) for text in ("1", "2e3", None, "98000,00", " ", "NaN")]
-    write_extract(tmp_path / "extract_2023_dep06.csv", rows)
-    report = {row.column_name: row[2:] for row in bad_cells(spark, str(tmp_path)).collect()}
-    assert report.pop("valeur_fonciere") == (2, 1, 3, " ")
-    assert list(report.values()) == [(6, 0, 0, None)] * 4
+def test_an_oversized_gzip_file_is_parsed_by_many_tasks_into_the_same_rows(spark, tmp_path, monkeypatch):
+    tables = odd_tables()
+    for landed in tables["landing_files"]:
+        lines = [line["line_text"] for line in tables["landing_lines"] if line["file_name"] == landed["file_name"]]
+        if landed["file_name"].endswith(".gz") and landed["header_line"]:
+            text = "\r\n".join([f"\ufeff{landed['header_line']}", *lines, "#no comment,2023-01-02"])
+            (tmp_path / landed["file_name"]).write_bytes(gzip.compress(text.encode()))
+    expected = scan_landing(spark, str(tmp_path)).collect()
+
+    monkeypatch.setattr(csv_files, "GZIP_BYTES_PER_TASK", 1_000)
+    assert_same_rows(scan_landing(spark, str(tmp_path)).collect(), expected)
+    one_file = scan_landing(spark, str(tmp_path), [2023], ["75"])
+    assert one_file.select(F.spark_partition_id()).distinct().count() > 3

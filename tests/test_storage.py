@@ -80,7 +80,8 @@ def test_one_partition_is_read_without_opening_any_other(warehouse):
     corrupt_all_but(warehouse, "year=2023/departement=06/")
     assert [fact.departement for fact in warehouse.partition(2023, "06").collect()] == ["06"]
     for column in ("code_departement", "departement"):
-        assert len(warehouse.sql(f"SELECT * FROM fact_transactions WHERE year = 2023 AND {column} = '06'").collect()) == 1
+        facts = warehouse.sql(f"SELECT * FROM fact_transactions WHERE year = 2023 AND {column} = '06'")
+        assert len(facts.collect()) == 1
 
 
 def test_the_monthly_trend_of_stored_facts_reads_one_year(warehouse):
@@ -101,10 +102,21 @@ def test_views_are_offered_for_the_tables_that_exist(spark, built, tmp_path):
 
 def test_the_integrity_checks_find_damage(warehouse):
     fact = warehouse.star().fact_transactions.where("id_mutation = '75 2023-03-07'")
-    warehouse.facts.append(fact.withColumns({"location_sk": fact.location_sk + 99, "valeur_fonciere": -fact.valeur_fonciere}))
-    warehouse.facts.append(fact.withColumns({"date_sk": fact.date_sk - 1, "surface_reelle_bati": fact.surface_reelle_bati * 0}))
-    found = {row.check_name: row.violations for row in warehouse_violations(warehouse.star()).collect() if row.violations}
-    assert found == {"bad_price": 1, "residential_without_area": 1, "repeated_key": 2, "orphan_key": 2, "null_date_sk": 7}
+    damages = [
+        {"location_sk": fact.location_sk + 99, "valeur_fonciere": -fact.valeur_fonciere},
+        {"date_sk": fact.date_sk - 1, "surface_reelle_bati": fact.surface_reelle_bati * 0},
+    ]
+    for damage in damages:
+        warehouse.facts.append(fact.withColumns(damage))
+    report = warehouse_violations(warehouse.star()).collect()
+    assert {row.check_name: row.violations for row in report if row.violations} == {
+        "bad_price": 1,
+        "residential_without_area": 1,
+        "repeated_key": 2,
+        "orphan_key": 2,
+        "null_date_sk": 7,
+    }
+    assert overview.resolved_fact_count(warehouse.sales()).collect() == [(23, 14)]
 
 
 def test_an_append_does_not_publish_the_tasks_of_a_killed_write(spark, tmp_path):

@@ -5,14 +5,21 @@ from datetime import date, datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deedhouse.model.cleaning import clean_sales, home_sales
 from deedhouse.model.star import build_star, resolve_facts
-from deedhouse.schema import REQUIRED
+from deedhouse.schema import REQUIRED, schema_of
 from deedhouse.sources.landing import scan_landing
+from deedhouse.sources.literals import literal_table
 from deedhouse.storage.warehouse import Warehouse
-from deedhouse.streaming import landing
-from deedhouse.streaming.monitoring import read_daily_quality, read_price_alerts, stream_daily_quality, stream_price_alerts
+from deedhouse.streaming import landing, updates
+from deedhouse.streaming.monitoring import (
+    read_daily_quality,
+    read_price_alerts,
+    stream_daily_quality,
+    stream_price_alerts,
+)
 from deedhouse.streaming.monthly import read_monthly_totals, stream_monthly_totals
 from deedhouse.streaming.runner import read_raw_stream
 from deedhouse.streaming.sales import read_streamed_sales, stream_sales, stream_warehouse
@@ -57,6 +64,21 @@ def monthly_totals(raw):
     return dated.groupBy("year", "month", "code_departement").agg(F.count("*"), F.sum("valeur_fonciere")).collect()
 
 
+def test_an_update_log_reads_nothing_from_before_its_last_full_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "FULL_COPY_EVERY", 3)
+    schema = schema_of(name=T.StringType(), value=T.LongType())
+    log, expected = UpdateLog(spark, str(tmp_path), schema, ["name"]), {}
+    for batch, names in enumerate([["a", "b", None], ["b"], ["c"], [None], ["a"]]):
+        log.write(literal_table(spark, [(name, batch) for name in names], schema), batch)
+        expected |= dict.fromkeys(names, batch)
+        assert_same_rows(log.current().collect(), expected.items())
+    assert {path.split("/")[-2] for path in log.current().inputFiles()} == {"batch=3", "batch=4"}
+
+    for unfinished in (3, 4):
+        (tmp_path / f"batch={unfinished}/_SUCCESS").unlink()
+    assert dict(log.current().collect()) == {"a": 0, "b": 1, "c": 2, None: 0}
+
+
 def test_sales_are_current_after_every_batch(spark, feed, deliveries):
     for number, rows in enumerate(deliveries):
         feed.deliver(*rows)
@@ -79,7 +101,8 @@ def test_monthly_totals_are_current_after_every_batch(spark, feed, deliveries):
 
 
 def test_a_replaced_sale_leaves_its_month_without_a_trace(spark, feed):
-    feed.deliver(raw_row(id_mutation="typo", valeur_fonciere=1e30), raw_row(id_mutation="alone", date_mutation="2023-06-01"))
+    typo = raw_row(id_mutation="typo", valeur_fonciere=1e30)
+    feed.deliver(typo, raw_row(id_mutation="alone", date_mutation="2023-06-01"))
     feed.deliver(raw_row(id_mutation="small", valeur_fonciere=1234.5))
     feed.deliver(*[raw_row(id_mutation=name, date_mutation="2020-01-01") for name in ("typo", "alone")])
     feed.run(stream_monthly_totals, files_per_batch=1)
@@ -120,7 +143,8 @@ def test_quality_is_counted_by_utc_day_of_arrival(spark, feed, configure):
 
 def test_each_suspect_price_is_raised_once_against_fixed_medians(spark, feed):
     history = home_sales(clean_sales(raw_frame(spark, *[raw_row(id_mutation=name) for name in "ABC"])))
-    high, low = raw_row(id_mutation=None, valeur_fonciere=600_100.0), raw_row(valeur_fonciere=66_600.0, date_mutation=None)
+    high = raw_row(id_mutation=None, valeur_fonciere=600_100.0)
+    low = raw_row(valeur_fonciere=66_600.0, date_mutation=None)
     feed.deliver(high, high, raw_row(valeur_fonciere=600_000.0), raw_row(valeur_fonciere=1.0, code_commune="unseen"))
     feed.run(stream_price_alerts, history)
     feed.deliver(high, low)
