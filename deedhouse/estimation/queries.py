@@ -9,7 +9,7 @@ from deedhouse.analyses.queries import repeat_sales
 from deedhouse.estimation import forecast, indices, price_levels, property_type, segments, valuation
 from deedhouse.functions.prices import is_residential
 from deedhouse.model.cleaning import priced_homes
-from deedhouse.model.queries import read_home_sales, read_sales
+from deedhouse.model.queries import read_home_sales, read_sale_columns, read_sales
 from deedhouse.schema import SALE_KEY
 from deedhouse.storage.scratch import snapshot
 
@@ -74,4 +74,4 @@ def commune_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_monthly_sales(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Each departement's monthly sales forecast a year ahead, against what happened."""
-    return forecast.forecast_sales(read_sales(spark, data_dir), year)
+    return forecast.forecast_sales(read_sale_columns(spark, data_dir, "year", "month", "code_departement"), year)

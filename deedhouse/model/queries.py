@@ -6,7 +6,7 @@ from deedhouse.model import locations
 from deedhouse.model.cleaning import clean_sales, home_sales
 from deedhouse.model.dimensions import build_calendar, build_locations, build_property_types
 from deedhouse.model.star import Star, build_star, flatten, row_counts
-from deedhouse.schema import LOCATION, SALES
+from deedhouse.schema import LOCATION, SALE_KEY, SALES
 from deedhouse.sources.tables import read_history, read_table
 
 
@@ -72,12 +72,12 @@ def location_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_missing_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing postcodes, names and departements, filled from other sales of the commune."""
-    return locations.repair_geography(read_sales(spark, data_dir))
+    return locations.repair_geography(read_sale_columns(spark, data_dir, *SALE_KEY, *LOCATION))
 
 
 def commune_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each commune went by each name."""
-    return locations.name_history(read_sales(spark, data_dir))
+    return locations.name_history(read_sale_columns(spark, data_dir, "date_mutation", "code_commune", "nom_commune"))
 
 
 def resolve_commune_mergers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def restore_sales(star: Star) -> DataFrame:
     """
     # The keys are unique already. Once the planner knows it, it drops the joins that an analysis does not use.
     unique = star._replace(**{name: getattr(star, name).dropDuplicates([key]) for name, key in DIMENSION_KEYS.items()})
-    return join_dimensions(unique, "left").withColumnRenamed("full_date", "date_mutation").select(*SALES.names, "region")
+    joined = join_dimensions(unique, "left").withColumnRenamed("full_date", "date_mutation")
+    return joined.select(*SALES.names, "region")
 
 
 def flatten(star: Star) -> DataFrame:

@@ -21,7 +21,7 @@ from deedhouse.storage.scratch import snapshot
 
 _GRID_STEP = 4.0
 _FINEST_CELL_M = 1e-6
-_CELL = ("_grid", *(f"_cell_{axis}" for axis in AXES))
+_CELL = tuple(f"_cell_{axis}" for axis in AXES)
 
 
 def nearest_neighbours(
@@ -33,7 +33,8 @@ def nearest_neighbours(
     array of structs with `distance_m` and the neighbour's `value`, closest first and then in key order.
     """
     points = snapshot(points)
-    site = [*group, "longitude", "latitude"]
+    # Here and in the join on cells the most varied column leads, since Spark sorts fastest on the first.
+    site = ["longitude", "latitude", *group]
     identity = sort_key(*key)
     contenders = (
         points.select(*site, identity.alias("_identity"), F.col(value).alias("_value"))
@@ -84,15 +85,17 @@ def _within_reach(contenders: DataFrame, group: Sequence[str]) -> DataFrame:
     index = contenders.select(
         *group, "_identity", "_value", "_position", F.explode(F.lit(grids).cast("array<double>")).alias("_grid")
     )
-    for axis, name in zip(AXES, _CELL[1:]):
+    for axis, name in zip(AXES, _CELL):
         centre, reach = F.col("_from")[axis], F.col("_reach") + _FINEST_CELL_M / 100
         probes = probes.withColumn(name, F.explode(F.sequence(_cell(centre - reach), _cell(centre + reach))))
         index = index.withColumn(name, _cell(F.col("_position")[axis]))
 
+    cell = [*group, "_grid", *_CELL]
+    probes, index = (side.withColumn("_hash", F.xxhash64(*cell)) for side in (probes, index))
     chord = chord_m(F.col("_from"), F.col("_position"))
     # The planner's size estimates miss the growth from `explode`, so it must not choose a broadcast.
     return (
-        probes.join(index.hint("merge"), [*group, *_CELL])
+        probes.join(index.hint("merge"), ["_hash", *cell])
         .where(chord <= F.col("_reach"))
         .select(
             *group,

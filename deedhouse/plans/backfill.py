@@ -48,7 +48,7 @@ def backfill(
     in_range = F.col("year").between(first_year, last_year)
 
     if remaining:
-        with staged(clean_sales(raw).where(in_range), partition_by=["year"]) as sales:
+        with staged(clean_sales(raw).where(in_range), partition_by="year") as sales:
             debuts = sales.groupBy(*LOCATION).agg(F.min("year").alias("year"))
             new_locations = dict(debuts.groupBy("year").count().collect())
             for year in remaining:

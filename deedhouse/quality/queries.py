@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.model.cleaning import clean_sales
-from deedhouse.model.queries import read_sales
+from deedhouse.model.queries import read_sale_columns, read_sales
 from deedhouse.plans.queries import history_warehouse
 from deedhouse.quality import extracts, integrity, reissues, source, timeliness
 from deedhouse.schema import REQUIRED
@@ -45,7 +45,7 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each departement's first and last sale date and longest gap."""
-    return timeliness.date_bounds(read_sales(spark, data_dir))
+    return timeliness.date_bounds(read_sale_columns(spark, data_dir, "date_mutation", "code_departement"))
 
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def rejection_counts() -> list[Column]:
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Per departement, every raw row accounted for as a bad price, a bad area, a duplicate or a sale."""
     rows = with_finite_numbers(raw).groupBy("code_departement").agg(*rejection_counts())
-    kept = clean_sales(raw).groupBy("code_departement")
+    kept = clean_sales(raw, ["date_mutation", "code_departement"]).groupBy("code_departement")
     sales = kept.agg(F.count("*").alias("sales"), F.count_if(F.isnull("date_mutation")).alias("undated_sales"))
     funnel = join_nulls_equal(rows, sales, ["code_departement"], "left").fillna(0, ["sales", "undated_sales"])
     duplicates = F.expr("source_rows - bad_price - bad_area - sales AS duplicates")

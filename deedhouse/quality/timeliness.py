@@ -34,8 +34,9 @@ def reporting_delay(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
 
     Delays are whole days, so the exact percentiles keep at most one count per day of the calendar.
     """
-    sales = clean_sales(raw, first_received_at=F.min("received_at")).where(F.col("year").isNotNull())
-    delays = sales.withColumn("delay", F.datediff(utc_day(F.col("first_received_at")), "date_mutation"))
+    sales = clean_sales(raw, ["date_mutation", "year", "code_departement"], first_received_at=F.min("received_at"))
+    dated = sales.where(F.col("year").isNotNull())
+    delays = dated.withColumn("delay", F.datediff(utc_day(F.col("first_received_at")), "date_mutation"))
     quantiles = F.percentile("delay", [0.5, 0.9])
     return delays.groupBy("code_departement", "year").agg(
         F.count("*").alias("sales"),

@@ -64,7 +64,10 @@ def is_shared(folder: str) -> bool:
 
 def _one_task_per_folder(rows: DataFrame) -> DataFrame:
     # One file per folder, except that adaptive execution spreads an oversized folder over several tasks.
-    return rows.hint("rebalance", *FOLDER_KEYS)
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *FOLDER_KEYS)
+    # Without it Spark ignores the hint, and every task would write a file into every folder.
+    return rows.repartition(*FOLDER_KEYS)
 
 
 class PartitionedTable:

@@ -7,7 +7,7 @@ folders are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,17 +52,15 @@ def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator
 
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them until the application ends, for results returned lazily."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "snapshot"))
+    path = f"{scratch_folder(rows.sparkSession, 'snapshot')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Compute `rows` once and keep them for the length of the block."""
-    with temporary_folder(rows.sparkSession) as folder:
-        yield _write_and_read(rows, folder, partition_by)
-
-
-def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    path = f"{folder}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def staged(rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Compute `rows` once and keep them for the length of the block, in their own session or in `reader`."""
+    spark = reader or rows.sparkSession
+    with temporary_folder(spark) as folder:
+        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -2,4 +2,7 @@
 
 Rows can arrive years after their sale and still decide which row is kept, so no job sets a watermark.
 Each job keeps its checkpoint inside the table it writes, so that the two are moved or dropped together.
+
+Spark turns adaptive execution off in the session of a stateful stream. A job that joins or partitions a
+batch therefore stages it and goes on in the caller's session, where hot keys are split as in any batch job.
 """

@@ -26,11 +26,14 @@ def stream_monthly_totals(raw: DataFrame, path: str, interval: str | None = None
     The job records how it counted each sale. When a later row moves a sale or changes its price, the
     earlier count is taken back, so every sale is in the totals exactly once.
     """
+    spark = raw.sparkSession
+    counted, totals = UpdateLog(spark, f"{path}/counted", _COUNTED, SALE_KEY), _totals(spark, path)
 
     def count(batch: DataFrame, number: int) -> None:
-        counted = UpdateLog(batch.sparkSession, f"{path}/counted", _COUNTED, SALE_KEY)
-        totals = _totals(batch.sparkSession, path)
-        with staged(batch) as arrived, staged(_adjusted_totals(arrived, counted, totals, number)) as adjusted:
+        with (
+            staged(batch, reader=spark) as arrived,
+            staged(_adjusted_totals(arrived, counted, totals, number)) as adjusted,
+        ):
             counted.write(arrived, number)
             totals.write(_recount_where_imprecise(adjusted, counted), number)
 

@@ -40,10 +40,14 @@ def stream_warehouse(
     Both steps compare with what is stored, so a batch that is run again changes nothing twice. New facts
     are appended, and only partitions in which a fact is replaced are rewritten.
     """
+    warehouse = Warehouse(raw.sparkSession, warehouse_path, regions)
 
     def load(batch: DataFrame, _number: int) -> None:
-        warehouse = Warehouse(batch.sparkSession, warehouse_path, regions)
-        with staged(batch) as sales, staged(warehouse.facts.changes(warehouse.admit(sales), SALE_KEY)) as changes:
+        with (
+            staged(batch, reader=warehouse.spark) as sales,
+            staged(warehouse.admit(sales)) as facts,
+            staged(warehouse.facts.changes(facts, SALE_KEY)) as changes,
+        ):
             warehouse.facts.apply(changes, SALE_KEY)
 
     return start_on_changed_sales(clean_sales(raw), load, warehouse_path, interval)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deedhouse.operators.dedupe import first_per_key
 from deedhouse.operators.joins import join_nulls_equal
 from deedhouse.schema import extended
 from deedhouse.sources.literals import literal_table
@@ -64,5 +65,5 @@ class UpdateLog:
 
     def _latest(self, entries: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
-        latest = entries.groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-        return latest.selectExpr(*[name if name in self.key else f"latest.{name}" for name in self.schema.names])
+        aged = entries.withColumn("_age", -F.col("batch"))
+        return first_per_key(aged, self.key, ["_age", *values]).selectExpr(*self.schema.names)

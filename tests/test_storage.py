@@ -160,6 +160,12 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path, configur
     assert table.read().count() == 60_000
 
 
+def test_a_partition_is_one_file_without_adaptive_execution_too(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    PartitionedTable(spark, str(tmp_path), SALES).overwrite(sales_of(spark, "75", range(50)))
+    assert len(data_files(tmp_path)) == 1
+
+
 def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     with staged(spark.range(3)) as rows:
         paths = rows.inputFiles()

@@ -1,6 +1,8 @@
 """The streaming jobs agree with the batch rules after every batch, across restarts and failed batches."""
 
+from collections import Counter
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +26,7 @@ from deedhouse.streaming.monthly import read_monthly_totals, stream_monthly_tota
 from deedhouse.streaming.runner import read_raw_stream
 from deedhouse.streaming.sales import read_streamed_sales, stream_sales, stream_warehouse
 from deedhouse.streaming.updates import UpdateLog
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, data_files
 from tests.faults import stopped_at, stopped_with_folders_dropped
 from tests.tables import arrow_table, odd_tables, raw_frame, raw_row, write_extract
 
@@ -123,6 +125,8 @@ def test_the_warehouse_follows_the_stream_with_stable_keys(spark, feed, deliveri
         assert given_out <= set(members)
         assert len(members) == len({row[1:] for row in members}) == len({(len(row), row[0]) for row in members})
         given_out = set(members)
+        files_per_folder = Counter(Path(name).parent for name in data_files(warehouse.facts.path))
+        assert max(files_per_folder.values()) <= number + 1
 
     assert_same_rows(resolve_facts(star).collect(), resolve_facts(build_star(clean_sales(feed.so_far()))).collect())
     first, last, days = star.dim_date.agg(F.min("full_date"), F.max("full_date"), F.count("*")).first()
