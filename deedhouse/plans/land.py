@@ -1,13 +1,9 @@
 """Filling the landing folder with one gzipped CSV extract per year and departement."""
 
 import gzip
-import shutil
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,11 +13,11 @@ from deedhouse.schema import FIRST_EXTRACT_YEAR, LAST_EXTRACT_YEAR, PARTITION, P
 from deedhouse.sources.headers import DEPARTEMENT_CODE, extract_name
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
+from deedhouse.storage.parts import concatenate
 from deedhouse.storage.scratch import snapshot, temporary_folder
 
 UNPLACED = "unplaced"
 
-_NAMES = schema_of(file_name=T.StringType())
 _REPORT = schema_of(file_name=T.StringType(), status=T.StringType(), row_count=T.LongType())
 _CSV = {"compression": "gzip", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -45,12 +41,12 @@ def land_extracts(raw: DataFrame, landing: str, rows_per_task: int = 500_000) ->
     missing = counts.keys() - landed - {UNPLACED}
     large = {name for name in missing if counts[name] > rows_per_task}
 
-    for write, names in ((_write_whole, missing - large), (_write_in_parts, large)):
+    for write, names in ((_write_whole, sorted(missing - large)), (_write_in_parts, sorted(large))):
         if names:
             wanted = partitions.where(F.col("file_name").isin(names))
             lines = rows.join(wanted, list(PARTITION)).select(*PUBLISHED.names, "file_name")
             with temporary_folder(spark, landing) as work:
-                for name, path in write(lines, names, f"{work}/extracts").items():
+                for name, path in zip(names, write(lines, names, f"{work}/extracts"), strict=True):
                     files.publish(spark, path, f"{landing}/{name}")
 
     status = dict.fromkeys(counts, "skipped") | dict.fromkeys(missing, "written") | {UNPLACED: UNPLACED}
@@ -63,40 +59,13 @@ def _file_name() -> Column:
     return F.when(placed, extract_name(year, code)).otherwise(UNPLACED)
 
 
-def _write_whole(rows: DataFrame, names: Collection[str], folder: str) -> dict[str, str]:
+def _write_whole(rows: DataFrame, names: Sequence[str], folder: str) -> list[str]:
     saver = rows.repartition("file_name").write.partitionBy("file_name").option("maxRecordsPerFile", 0)
     saver.csv(folder, header=True, **_CSV)
-    written = {}
-    for name in names:
-        [only] = files.list_files(rows.sparkSession, f"{folder}/file_name={name}")
-        written[name] = only.path
-    return written
+    return [file.path for name in names for file in files.list_files(rows.sparkSession, f"{folder}/file_name={name}")]
 
 
-def _write_in_parts(rows: DataFrame, names: Collection[str], folder: str) -> dict[str, str]:
+def _write_in_parts(rows: DataFrame, names: Sequence[str], folder: str) -> list[str]:
     rows.hint("rebalance", "file_name").write.partitionBy("file_name").csv(folder, header=False, **_CSV)
-    _concatenate(rows.sparkSession, sorted(names), files.qualified(rows.sparkSession, folder))
-    return {name: f"{folder}/{name}" for name in names}
-
-
-def _concatenate(spark: SparkSession, names: Sequence[str], folder: str) -> None:
-    # Gzip files laid end to end are one gzip file, so the parts are copied without being decompressed.
     header = gzip.compress(f"{','.join(PUBLISHED.names)}\n".encode())
-    uri = folder.replace("s3a://", "s3://", 1)
-
-    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name in batch["file_name"].to_pylist():
-                parts = system.get_file_info(pyarrow.fs.FileSelector(f"{root}/file_name={name}"))
-                draft = f"{root}/{name}.{TaskContext.get().taskAttemptId()}"
-                with system.open_output_stream(draft, compression=None) as whole:
-                    whole.write(header)
-                    for part in parts:
-                        if part.base_name.startswith("part-"):
-                            with system.open_input_stream(part.path, compression=None) as source:
-                                shutil.copyfileobj(source, whole)
-                system.move(draft, f"{root}/{name}")
-            yield batch
-
-    literal_table(spark, zip(names), _NAMES).repartition(len(names)).mapInArrow(join_parts, _NAMES).collect()
+    return concatenate(rows.sparkSession, [f"{folder}/file_name={name}" for name in names], header)

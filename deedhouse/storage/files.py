@@ -112,18 +112,27 @@ def publish(spark: SparkSession, source: str, target: str) -> None:
     """
     system, finished = resolve(spark, source)
     final = _hadoop(spark, "fs.Path")(target)
-    if not system.exists(final):
-        system.mkdirs(final.getParent())
-        if not system.rename(finished, final):
-            raise OSError(f"could not rename {source} to {target}")
-    elif system.getFileStatus(final).isFile() and system.getFileStatus(final).getLen() == 0:
-        rename = _hadoop(spark, "fs.Options$Rename")
-        options = spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = _hadoop(spark, "fs.FileContext").getFileContext(system.getUri(), system.getConf())
-        context.rename(finished, final, options)
-    else:
-        raise FileExistsError(target)
+    if system.exists(final):
+        placeholder = system.getFileStatus(final)
+        if not placeholder.isFile() or placeholder.getLen() > 0:
+            raise FileExistsError(target)
+        if not is_mounted(spark, target):
+            _rename_over(spark, system, finished, final)
+            return
+        # Only this class both renames over a file on a disk and drops that file's checksum.
+        disk = _hadoop(spark, "fs.LocalFileSystem")()
+        disk.initialize(system.getUri(), system.getConf())
+        system = disk
+    system.mkdirs(final.getParent())
+    if not system.rename(finished, final):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def _rename_over(spark: SparkSession, system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    rename = _hadoop(spark, "fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    _hadoop(spark, "fs.FileContext").getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
 
 
 def _list(spark: SparkSession, path: str) -> list[JavaObject]:

@@ -27,7 +27,8 @@ def stream_landing(
 
     A CSV stream would force one column order on all files. So the stream carries the names of new files,
     and each batch reads its files by their own headers; refused ones are logged and passed over. A file's
-    rows go to a folder of its name, which a repeated batch replaces. Files must appear whole.
+    rows go to a folder of its name, which a repeated batch replaces. Each name is looked at only once, so
+    files must appear whole.
     """
 
     def load(batch: DataFrame, _number: int) -> None:

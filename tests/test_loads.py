@@ -87,7 +87,7 @@ def test_landed_extracts_read_back_exactly(spark, tmp_path, configure, rows_per_
     others = [sale("small", code="2A"), sale("landed", code="06")]
     others += [sale("no year", "2012-01-01"), sale("no code", code="6")]
     landed = write_extract(tmp_path / "extract_2023_dep06.csv.gz", []).read_bytes()
-    (tmp_path / "extract_2023_dep75.csv.gz").touch()
+    files.write_text(spark, str(tmp_path / "extract_2023_dep75.csv.gz"), "")
 
     raw = raw_frame(spark, *big, *others)
     assert land_extracts(raw, str(tmp_path), rows_per_task).collect() == [
