@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.functions.ordering import sort_key
@@ -11,21 +11,13 @@ from deedhouse.functions.ordering import sort_key
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The row of each key that sorts first by `order`, ascending with nulls last.
 
-    Unlike `dropDuplicates`, the choice does not depend on how the rows are partitioned. Each task sends
-    at most one row per key into the shuffle, so a key that holds most of the table overloads no task.
-    The result has the `key` and `order` columns as `rows` lists them, then `totals`, which are aggregates
-    over all rows of the key. Works on streams too.
+    Unlike `dropDuplicates`, the choice does not depend on how the rows are partitioned. It is a plain
+    aggregation, so each task sends at most one row per key, and it runs on streams too. The result has
+    the `key` and `order` columns as `rows` lists them, then `totals`, aggregates over all rows of the key.
     """
+    # Spark sorts for this aggregation, and compares the first eight bytes of the leading column before it
+    # fetches a row. Serial identifiers share those bytes and hashes do not.
+    groups = rows.withColumn("_hash", F.hash(*key)).groupBy("_hash", *key)
+    kept = groups.agg(F.min(sort_key(*order)).alias("first"), *[total.alias(name) for name, total in totals.items()])
     names = [name for name in rows.columns if name in key or name in order]
-    # Spark's sort compares the first eight bytes of its leading column before it fetches a row. Serial
-    # identifiers share those bytes and hashes do not, so leading with a hash halves the cost of sorting.
-    hashed, grouping = rows.withColumn("_hash", F.hash(*key)), ["_hash", *key]
-
-    if totals or rows.isStreaming:
-        aggregates = [total.alias(name) for name, total in totals.items()]
-        kept = hashed.groupBy(*grouping).agg(F.min(sort_key(*order)).alias("first"), *aggregates)
-        return kept.selectExpr(*[name if name in key else f"first.{name}" for name in names], *totals)
-
-    # Cheaper than comparing structs. Spark applies the limit before the shuffle too (`WindowGroupLimit`).
-    in_order = Window.partitionBy(*grouping).orderBy(*map(F.asc_nulls_last, order))
-    return hashed.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").selectExpr(*names)
+    return kept.selectExpr(*[name if name in key else f"first.{name}" for name in names], *totals)

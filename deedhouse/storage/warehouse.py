@@ -80,8 +80,14 @@ class Warehouse:
         return row_counts(self.star()).withColumn("path", paths[F.col("table_name")])
 
     def replace(self, sales: DataFrame) -> None:
-        """Store the star schema of `sales` in place of what was there. Keys are numbered afresh."""
+        """Store the star schema of `sales` in place of what was there. Keys are numbered afresh.
+
+        Nothing is replaced until all sales are computed. The old facts go before the old dimensions, so
+        that a stop never leaves a fact pointing to a key that has changed its meaning.
+        """
         with staged(sales) as written:
+            if self.has_table("fact_transactions"):
+                self.facts.overwrite(written.limit(0))
             self._store_dimensions(written, extend=False)
             self.facts.overwrite(self._facts_of(written))
 

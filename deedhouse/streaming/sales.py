@@ -50,4 +50,4 @@ def stream_warehouse(
         ):
             warehouse.facts.apply(changes, SALE_KEY)
 
-    return start_on_changed_sales(clean_sales(raw), load, warehouse_path, interval)
+    return start_on_changed_sales(clean_sales(raw), load, warehouse.facts.path, interval)

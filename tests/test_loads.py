@@ -59,6 +59,16 @@ def test_building_from_files_counts_a_sale_once_and_replaces_the_old_warehouse(s
     assert [folder.name for folder in (tmp_path / "warehouse/fact_transactions").glob("year=*")] == ["year=2020"]
 
 
+def test_a_stopped_rebuild_leaves_no_fact_with_a_renumbered_key(spark, tmp_path):
+    warehouse = rebuild(raw_frame(spark, sale("old", code="75")), str(tmp_path))
+    history = raw_frame(spark, sale("new"), sale("old", code="75"))
+    with stopped_at(Warehouse, "_store_dimensions", after=True):
+        rebuild(history, warehouse.path)
+    assert warehouse.sales().isEmpty()
+    restored = rebuild(history, warehouse.path).sales().select("id_mutation", "code_commune")
+    assert sorted(restored.collect()) == [("new", "06001"), ("old", "75001")]
+
+
 def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(SourceNotFoundError):
         build_from_files(spark, str(tmp_path / "absent"), str(tmp_path / "warehouse"))

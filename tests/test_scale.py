@@ -12,7 +12,6 @@ from deedhouse.model.cleaning import clean_sales
 from deedhouse.model.queries import read_sales
 from deedhouse.operators.joins import attach
 from deedhouse.plans.queries import history_warehouse
-from deedhouse.schema import SALES
 from deedhouse.sources.tables import read_history
 from tests.compare import assert_matches_sql, assert_same_rows, executed_plan
 
@@ -60,12 +59,9 @@ def test_reading_fewer_columns_keeps_the_same_sales(spark, odd_dir, columns):
     assert_same_rows(narrow.collect(), read_sales(spark, odd_dir, "received_at").select(*columns).collect())
 
 
-@pytest.mark.parametrize("counted", [False, True], ids=["plain", "with totals"])
-def test_the_rows_of_a_hot_sale_key_are_reduced_before_the_shuffle(spark, odd_dir, counted):
-    totals = {"copies": F.count("*")} if counted else {}
-    plan = executed_plan(clean_sales(read_history(spark, odd_dir), SALES.names, **totals))
-    _, before_the_only_shuffle = plan.split("Exchange hashpartitioning")
-    assert re.search(r"WindowGroupLimit .* Partial|partial_min", before_the_only_shuffle)
+def test_the_rows_of_a_hot_sale_key_are_reduced_before_the_shuffle(spark, odd_dir):
+    _, before_the_only_shuffle = executed_plan(read_sales(spark, odd_dir)).split("Exchange hashpartitioning")
+    assert "partial_min" in before_the_only_shuffle
 
 
 def test_facts_are_not_shuffled_to_meet_small_dimensions(spark, sample_dir):
