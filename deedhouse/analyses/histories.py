@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedhouse.functions.nulls import present
 from deedhouse.functions.ordering import sort_key
-from deedhouse.operators.components import connected_components, leader
+from deedhouse.operators.components import connected_components, link_members
 from deedhouse.operators.joins import attach
 from deedhouse.schema import SALE_KEY
 from deedhouse.storage.scratch import snapshot
@@ -44,20 +45,20 @@ def repeat_sales(homes: DataFrame) -> DataFrame:
 def linked_transfers(raw: DataFrame) -> DataFrame:
     """Group the transfers that are connected by shared parcels, through chains of any length.
 
-    The transfers of a parcel are all linked to one of them, not to each other, so there are no more
-    links than rows.
+    The transfers of a parcel are linked as a tree, not to each other, so there are no more links than rows.
     """
-    holdings = raw.select("id_mutation", "id_parcelle").dropna().distinct()
-    anchors = holdings.groupBy("id_parcelle").agg(leader("id_mutation").alias("anchor"))
-    links = snapshot(attach(holdings, anchors, ["id_parcelle"]).selectExpr("id_mutation AS a", "anchor AS b"))
-
-    # Every parcel has exactly one link from its anchor to itself, and is counted there.
-    transfers = links.groupBy(F.col("a").alias("node")).agg(F.count_if(F.col("a") == F.col("b")).alias("anchored"))
-    labelled = transfers.join(connected_components(links), "node", "left")
-    members = snapshot(labelled.withColumn("component", F.coalesce("component", "node")))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("transfers"), F.sum("anchored").alias("parcels")
+    holdings = raw.select("id_mutation", "id_parcelle").where(present("id_mutation", "id_parcelle")).distinct()
+    links = snapshot(link_members(holdings, group="id_parcelle", node="id_mutation"))
+
+    # Every parcel has exactly one link from a transfer to itself, and is counted there.
+    transfers = links.groupBy(F.col("a").alias("node")).agg(F.count_if(F.col("a") == F.col("b")).alias("own_parcels"))
+    labelled = snapshot(transfers.join(connected_components(links), "node", "left"))
+    alone = labelled.where(F.isnull("component")).selectExpr(
+        "node", "node AS group_id", "1L AS transfers", "own_parcels AS parcels"
     )
-    return attach(members, groups, ["component"]).select(
-        F.col("node").alias("id_mutation"), "group_id", "transfers", "parcels"
+    linked = labelled.where(present("component"))
+    groups = linked.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("transfers"), F.sum("own_parcels").alias("parcels")
     )
+    grouped = attach(linked, groups, ["component"]).select(*alone.columns)
+    return grouped.union(alone).withColumnRenamed("node", "id_mutation")

@@ -1,31 +1,40 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.operators.joins import attach
 from deedhouse.storage.scratch import snapshot
 
+_SALTS = 4_096
+_HASH_DIGITS = 8
 
-def leader(node: str) -> Column:
-    """Aggregate nodes to the one that comes first in a fixed pseudo-random order.
 
-    In their natural order, a chain of consecutive identifiers would shrink only at one end.
+def link_members(members: DataFrame, group: str, node: str) -> DataFrame:
+    """Edges `a` and `b` that connect the nodes of each group, from distinct rows of two text columns.
+
+    There is one edge per row, and in each group exactly one that links a node to itself. Nodes link to
+    the first of their salt, and only those to the first of the group, so a huge group makes no huge hub.
     """
-    return F.min(F.struct(F.xxhash64(node), F.col(node).alias("node")))["node"]
+    salted = members.select(
+        _scrambled(group).alias("group"), F.pmod(F.hash(node), F.lit(_SALTS)).alias("salt"), F.col(node).alias("a")
+    )
+    within_salts = salted.withColumn("b", F.min("a").over(Window.partitionBy("group", "salt")))
+    unless_first = F.when(F.col("a") != F.col("b"), F.col("salt"))
+    return within_salts.select("a", F.min("b").over(Window.partitionBy("group", unless_first)).alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component`, a node that stands for all those connected to it, from edges `a` and `b`.
+    """`node` and `component`, a label that connected nodes share, from edges between the texts `a` and `b`.
 
-    Each pass merges nodes into the leaders near them and drops the edges inside merged nodes, so the
+    Each pass merges nodes into the least ones near them and drops the edges inside merged nodes, so the
     graph shrinks geometrically and chains of any length take a logarithmic number of passes. No
     neighbour list is ever collected. Nodes linked only to themselves are not returned.
     """
-    remaining = snapshot(_simple(edges))
+    remaining = snapshot(_simple(edges.select(*[_scrambled(end).alias(end) for end in ("a", "b")])))
     merges = []
     while not remaining.isEmpty():
-        merged = snapshot(_merge_into_leaders(remaining))
+        merged = snapshot(_merge_into_least(remaining))
         merges.append(merged)
         for end in ("a", "b"):
             renamed = remaining.join(merged.withColumnRenamed("node", end), end)
@@ -35,21 +44,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop() if merges else remaining.selectExpr("a AS node", "b AS component")
     for earlier in reversed(merges):
         components = _follow(earlier, components)
-    return components
+    return components.withColumn("node", F.substr("node", F.lit(_HASH_DIGITS + 1)))
+
+
+def _scrambled(name: str) -> Column:
+    # A hash in front puts identifiers in a fixed pseudo-random order. In their natural order, a chain of
+    # consecutive ones would shrink only at one end. It also spares every sort their long common prefix.
+    return F.concat(F.lpad(F.hex(F.xxhash64(name)), _HASH_DIGITS, "0"), F.col(name))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_into_leaders(edges: DataFrame) -> DataFrame:
-    better_end = F.when(F.xxhash64("a") <= F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
-    nearest = offers.groupBy("node").agg(leader("offer").alias("component"))
+def _merge_into_least(edges: DataFrame) -> DataFrame:
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "a").where("node IS NOT NULL")
+    nearest = offers.groupBy("node").agg(F.min("a").alias("component"))
     return _follow(nearest, nearest)
 
 
 def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
-    onward = second.selectExpr("node AS component", "component AS onward")
+    onward = second.where("node != component").selectExpr("node AS component", "component AS onward")
     followed = attach(first, onward, ["component"], "left")
     return followed.selectExpr("node", "coalesce(onward, component) AS component")

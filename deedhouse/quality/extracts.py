@@ -15,8 +15,8 @@ from deedhouse.storage.ledger import FAILED, LOADED
 
 def check_headers(spark: SparkSession, landing: str) -> DataFrame:
     """Per extract in the folder: whether it is `empty`, `refused` or `usable`, and how its columns have drifted."""
-    extracts = list_extracts(spark, landing)
-    return _header_report(read_headers(spark, extracts), count_data_lines(spark, extracts))
+    headers = read_headers(spark, list_extracts(spark, landing))
+    return _header_report(headers, count_data_lines(headers))
 
 
 def check_archived_headers(landed: DataFrame, lines: DataFrame) -> DataFrame:

@@ -13,6 +13,13 @@ Result = TypeVar("Result")
 
 _MAX_THREADS = 8
 
+_PREFERRED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counted as 4 MB each, the many small partitions of a table would crowd its large files into one task.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without a `master`, the one given to `spark-submit` applies.
@@ -22,11 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("deedhouse").config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    preferred = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    _set_if_unset(spark, _PREFERRED)
     if is_single_machine(spark):
         # On one machine, the default of 200 shuffle partitions is mostly overhead.
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    _set_if_unset(spark, preferred)
+        _set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 

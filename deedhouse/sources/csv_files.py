@@ -10,9 +10,10 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from gzip import BadGzipFile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,14 +28,18 @@ from deedhouse.storage.files import FileInfo
 
 log = logging.getLogger(__name__)
 
-# Gzip cannot be split. A file that holds over this share of a scan, and more bytes than one task should
-# parse, is only unzipped by its task, which deals the lines out to others. The share bounds their number.
+# Gzip cannot be split. A file of over this many bytes and this share of a scan is only unzipped by its
+# task, which deals the lines out to others. The share bounds the number of such files.
+OVERSIZED_BYTES = 256 << 10
 _OVERSIZED_SHARE = 1 / 16
-GZIP_BYTES_PER_TASK = 4 << 20
+_GZIP_BYTES_PER_TASK = 32 << 20
 
 # The lines that Spark's CSV reader keeps.
 _NOT_BLANK = r"[^\x00-\x20]"
 
+# Stands in for the header of a file that only has a gzip name, such as a saved error page.
+_NOT_GZIP = "<not gzip>"
+
 _DIALECT = {"escape": '"'}
 _HEADERS = schema_of(file_name=T.StringType(), path=T.StringType(), size=T.LongType(), header_line=T.StringType())
 _CELLS = schema_of(**dict.fromkeys(["file_name", *REQUIRED.names], T.StringType()))
@@ -60,13 +65,16 @@ class CsvFile(FileInfo):
     @property
     def complaint(self) -> str:
         """Why an unusable file cannot be read."""
-        fault = f"lacks the columns {', '.join(self.missing)}" if self.missing else "repeats a required column"
-        return f"{self.name} {fault}"
+        if self.header == (_NOT_GZIP,):
+            return f"{self.name} is not gzipped"
+        if self.missing:
+            return f"{self.name} lacks the columns {', '.join(self.missing)}"
+        return f"{self.name} repeats a required column"
 
 
 def read_headers(spark: SparkSession, candidates: Sequence[FileInfo]) -> DataFrame:
     """`file_name`, `path`, `size` and `header_line` of each file. Only first lines are read."""
-    lines = concurrently(spark, lambda file: files.first_line(spark, file.path) if file.size else "", candidates)
+    lines = concurrently(spark, partial(_header_line, spark), candidates)
     headers = [(file.name, file.path, file.size, line) for file, line in zip(candidates, lines)]
     return literal_table(spark, headers, _HEADERS)
 
@@ -89,7 +97,7 @@ def read_cells(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
     Empty and missing cells are null, and surplus cells are ignored.
     """
     usable = [file for file in checked if file.usable]
-    oversized = max(GZIP_BYTES_PER_TASK, _OVERSIZED_SHARE * sum(file.size for file in usable))
+    oversized = max(OVERSIZED_BYTES, _OVERSIZED_SHARE * sum(file.size for file in usable))
     scans, by_layout = [], defaultdict(list)
     for file in usable:
         if file.name.endswith(".gz") and file.size > oversized:
@@ -103,12 +111,14 @@ def read_cells(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
 def read_rows(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
     """As `read_cells`, with typed numbers. A bad cell becomes null; the date stays text."""
     typed = [parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in REQUIRED]
-    return read_cells(spark, checked).select("file_name", _fields_once(F.struct(*typed)))
+    # Spark would copy a plain projection into every later filter, and so parse each cell many times over.
+    return read_cells(spark, checked).select("file_name", F.inline(F.array(F.struct(*typed))))
 
 
-def count_data_lines(spark: SparkSession, candidates: Sequence[FileInfo]) -> DataFrame:
-    """`file_name` and the `count` of non-blank lines below the header, usable or not. No cell is parsed."""
-    lines = spark.read.text([_unglobbed(file.path) for file in candidates if file.size])
+def count_data_lines(headers: DataFrame) -> DataFrame:
+    """`file_name` and the `count` of non-blank data lines of the readable files of `read_headers`, usable or not."""
+    readable = headers.where(~F.col("header_line").isin("", _NOT_GZIP)).select("path").collect()
+    lines = headers.sparkSession.read.text([_unglobbed(file.path) for file in readable])
     names = lines.where(F.col("value").rlike(_NOT_BLANK)).select("_metadata.file_name")
     return names.groupBy("file_name").agg((F.count("*") - 1).alias("count"))
 
@@ -123,6 +133,13 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_rows(spark, [file]).drop("file_name")
 
 
+def _header_line(spark: SparkSession, file: FileInfo) -> str:
+    try:
+        return files.first_line(spark, file.path) if file.size else ""
+    except BadGzipFile:
+        return _NOT_GZIP
+
+
 def _scan_together(spark: SparkSession, alike: Sequence[CsvFile]) -> DataFrame:
     paths = [_unglobbed(file.path) for file in alike]
     cells = spark.read.csv(paths, schema=_text_schema(alike[0]), header=True, **_DIALECT)
@@ -132,16 +149,11 @@ def _scan_together(spark: SparkSession, alike: Sequence[CsvFile]) -> DataFrame:
 def _deal_and_parse(spark: SparkSession, file: CsvFile) -> DataFrame:
     # The file is one partition, so these are its line numbers, and a retried task deals the same way.
     lines = spark.read.text(_unglobbed(file.path)).withColumn("number", F.monotonically_increasing_id())
-    filled = lines.where((F.col("number") > 0) & F.col("value").rlike(_NOT_BLANK))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(file.size / GZIP_BYTES_PER_TASK))
-    cells = filled.repartition(tasks, "number").select(_fields_once(F.from_csv("value", _text_schema(file), _DIALECT)))
-    return cells.select(F.lit(file.name).alias("file_name"), *REQUIRED.names)
-
-
-def _fields_once(struct: Column) -> Column:
-    # Spark would copy a plain projection into every later filter on its columns, and so parse each cell
-    # many times. It cannot look into a generator.
-    return F.inline(F.array(struct))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(file.size / _GZIP_BYTES_PER_TASK))
+    dealt = lines.where(F.col("number") > 0).repartition(tasks, "number")
+    # A blank line yields no row. As a filter, that test would be moved back into the one reading task.
+    parsed = F.when(F.col("value").rlike(_NOT_BLANK), F.array(F.from_csv("value", _text_schema(file), _DIALECT)))
+    return dealt.select(F.inline(parsed)).select(F.lit(file.name).alias("file_name"), *REQUIRED.names)
 
 
 def _text_schema(file: CsvFile) -> str:

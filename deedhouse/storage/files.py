@@ -3,11 +3,13 @@
 from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
+from gzip import BadGzipFile
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _MAX_HEADER_BYTES = 1 << 20
+_GZIP_SIGNATURE = b"\x1f\x8b"
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,10 @@ def first_line(spark: SparkSession, path: str) -> str:
     codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(system.getConf()).getCodec(target)
     stream = system.open(target)
     try:
+        if path.endswith(".gz") and stream.readNBytes(len(_GZIP_SIGNATURE)) != _GZIP_SIGNATURE:
+            raise BadGzipFile(path)
         if codec is not None:
+            stream.seek(0)
             stream = codec.createInputStream(stream)
         line = _hadoop(spark, "io.Text")()
         _hadoop(spark, "util.LineReader")(stream).readLine(line, _MAX_HEADER_BYTES, _MAX_HEADER_BYTES)

@@ -19,7 +19,7 @@ from deedhouse.schema import extended, schema_of
 from deedhouse.session import preferring
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
-from deedhouse.storage.parquet import writer
+from deedhouse.storage.parquet import is_complete, writer
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +106,11 @@ class PartitionedTable:
         unnamed = rows.where(folder.isNull() & folder.eqNullSafe(folder_departement(F.col("code_departement"))))
         return named.union(unnamed)
 
+    def create(self) -> None:
+        """Make the table exist, without rows if it is new, so that it can be queried before the first load."""
+        if not is_complete(self.spark, self.path):
+            self.append(literal_table(self.spark, [], self.schema))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. No earlier partition remains."""
         self._save(rows, "overwrite")

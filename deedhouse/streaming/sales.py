@@ -41,6 +41,7 @@ def stream_warehouse(
     are appended, and only partitions in which a fact is replaced are rewritten.
     """
     warehouse = Warehouse(raw.sparkSession, warehouse_path, regions)
+    warehouse.facts.create()
 
     def load(batch: DataFrame, _number: int) -> None:
         with (

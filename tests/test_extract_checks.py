@@ -20,10 +20,12 @@ def test_headers_are_checked_against_the_required_columns(spark, tmp_path):
     write_extract(tmp_path / "extract_2023_dep06.csv.gz", [raw_row()] * 3, ["note", *REQUIRED.names[::-1]])
     write_extract(tmp_path / "extract_2023_dep13.csv", [raw_row()], ["id", *REQUIRED.names[2:]])
     write_extract(tmp_path / "extract_2023_dep31.csv.gz.part", [raw_row()])
+    (tmp_path / "extract_2023_dep35.csv.gz").write_text("plain text")
     (tmp_path / "extract_2023_dep75.csv.gz").touch()
     assert sorted(check_headers(spark, str(tmp_path)).collect()) == [
         ("extract_2023_dep06.csv.gz", "usable", "", "note", 3),
         ("extract_2023_dep13.csv", "refused", "date_mutation,id_mutation", "id", 1),
+        ("extract_2023_dep35.csv.gz", "refused", ",".join(sorted(REQUIRED.names)), "<not gzip>", 0),
         ("extract_2023_dep75.csv.gz", "empty", None, None, 0),
     ]
 

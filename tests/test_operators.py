@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.operators.chains import follow_chains
 from deedhouse.operators.clipping import sigma_clip
-from deedhouse.operators.components import connected_components
+from deedhouse.operators.components import connected_components, link_members
 from deedhouse.operators.least_squares import grouped_regression, relative_levels
 from deedhouse.operators.neighbours import nearest_neighbours
 from deedhouse.operators.numbering import number_rows
@@ -71,6 +71,14 @@ def test_components_of_long_paths_large_stars_and_random_graphs(spark):
     assert sorted(map(sorted, members.values())) == brute_force.components(edges)
 
 
+def test_a_huge_group_is_linked_as_a_tree_without_a_huge_hub(spark):
+    members = spark.range(30_000).selectExpr("if(id < 3, 'small', 'huge') AS name", "string(id) AS member")
+    edges = link_members(members, group="name", node="member").collect()
+    assert len(edges) == 30_000 and sum(a == b for a, b in edges) == 2
+    assert sorted(map(len, brute_force.components(edges))) == [3, 29_997]
+    assert max(Counter(b for _, b in edges).values()) < 5_000
+
+
 def test_clipping_repeats_until_nothing_is_discarded(spark):
     rng = random.Random(5)
     groups = {

@@ -10,7 +10,7 @@ from deedhouse.storage.scratch import scratch_root
 
 
 def test_preferences_yield_to_chosen_settings_and_end_with_their_block(spark):
-    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
     with preferring(spark, {chosen: "77", free: "123"}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "123")
     assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("8", None)

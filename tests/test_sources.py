@@ -40,11 +40,13 @@ def test_unfinished_files_are_ignored_and_drifted_ones_reported(spark, tmp_path,
     (tmp_path / "extract_2023_dep13.csv.gz").touch()
     write_extract(tmp_path / "extract_2023_dep31.csv.gz", [raw_row()], REQUIRED.names[1:])
     write_extract(tmp_path / "extract_2023_dep33.csv.gz", [raw_row()], [*REQUIRED.names, "type_local"])
+    (tmp_path / "extract_2023_dep35.csv.gz").write_text("<html>An error page, made up for the test.</html>")
 
     assert [row.extract_departement for row in scan_landing(spark, str(tmp_path)).collect()] == ["75"]
     assert caplog.messages == [
         "refused: extract_2023_dep31.csv.gz lacks the columns id_mutation",
         "refused: extract_2023_dep33.csv.gz repeats a required column",
+        "refused: extract_2023_dep35.csv.gz is not gzipped",
     ]
 
 
@@ -105,7 +107,7 @@ def test_an_oversized_gzip_file_is_parsed_by_many_tasks_into_the_same_rows(spark
             (tmp_path / landed["file_name"]).write_bytes(gzip.compress(text.encode()))
     expected = scan_landing(spark, str(tmp_path)).collect()
 
-    monkeypatch.setattr(csv_files, "GZIP_BYTES_PER_TASK", 1_000)
+    monkeypatch.setattr(csv_files, "OVERSIZED_BYTES", 1_000)
     assert_same_rows(scan_landing(spark, str(tmp_path)).collect(), expected)
     one_file = scan_landing(spark, str(tmp_path), [2023], ["75"])
     assert one_file.select(F.spark_partition_id()).distinct().count() > 3
