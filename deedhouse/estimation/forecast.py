@@ -1,27 +1,35 @@
-"""Forecasting monthly sales volume a year ahead."""
+"""Forecasting monthly sales volume a year ahead.
+
+A departement's own monthly counts are mostly noise. So the season and the trend come from one series
+that pools all departements, and each departement only contributes its size relative to that series.
+"""
 
 from collections import Counter
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.storage.scratch import snapshot
 
+Series = dict[tuple[int, int], float]
+
 _MONTHS = range(1, 13)
 
-# The part of last year's national growth that is expected to continue.
+# The part of last year's growth that is expected to continue.
 _TREND_DAMPING = 0.5
 
-# The weight of a year in a departement's share, relative to the year after it.
-_SHARE_DECAY = 0.7
+# The weight of a year in a departement's size, relative to the year after it.
+_DECAY = 0.7
+
+# A month this many times busier than the median is a bulk transfer or a default date, and will not recur.
+_SPIKE = 3
 
 
 def forecast_sales(sales: DataFrame, year: int, history_years: int = 4) -> DataFrame:
     """Forecast each departement's sales in the months of `year`, beside those of `year` and the year before.
 
-    A departement's own monthly counts are mostly noise, so the forecast is its share of the national
-    market times a national forecast, which has a pooled seasonal pattern and a damped trend. It uses only
-    the `history_years` before `year`.
+    The forecast uses only the `history_years` before `year`.
     """
     counts = snapshot(
         sales.where(F.col("code_departement").isNotNull() & F.col("year").between(year - history_years, year))
@@ -29,22 +37,16 @@ def forecast_sales(sales: DataFrame, year: int, history_years: int = 4) -> DataF
         .count()
     )
     history = counts.where(F.col("year") < year)
-    by_year, by_month = Counter(), Counter()
-    for past_year, month, count in history.groupBy("year", "month").sum("count").collect():
-        by_year[past_year] += count
-        by_month[month] += count
+    sizes = history.groupBy("code_departement").agg(
+        F.sum("count").alias("total"), F.sum(F.col("count") * F.pow(_DECAY, year - F.col("year"))).alias("recent")
+    )
+    pooled = _pooled_series(history, sizes)
+    pooled_recent = sum(volume * _DECAY ** (year - past_year) for (past_year, _), volume in pooled.items())
 
-    growth = by_year[year - 1] / by_year[year - 2] if by_year[year - 2] else 1.0
-    national = by_year[year - 1] * growth**_TREND_DAMPING
-    monthly = [national * (by_month[month] + 1) / (by_month.total() + len(_MONTHS)) for month in _MONTHS]
-
-    weighted_total = sum(count * _SHARE_DECAY ** (year - past_year) for past_year, count in by_year.items())
-    weighted = F.sum(F.col("count") * F.pow(_SHARE_DECAY, year - F.col("year")))
-    forecasts = (
-        history.groupBy("code_departement")
-        .agg((weighted / weighted_total).alias("share"))
-        .select("*", F.posexplode(F.lit(monthly)).alias("offset", "national"))
-        .selectExpr("code_departement", "offset + 1 AS month", "share * national AS forecast_sales")
+    forecasts = sizes.select("*", F.posexplode(F.lit(_extrapolate(pooled, year))).alias("offset", "pooled")).select(
+        "code_departement",
+        (F.col("offset") + 1).alias("month"),
+        (F.col("pooled") * F.col("recent") / pooled_recent).alias("forecast_sales"),
     )
     outcomes = counts.groupBy("code_departement", "month").agg(
         F.sum(F.when(F.col("year") == year, F.col("count"))).alias("actual_sales"),
@@ -56,3 +58,23 @@ def forecast_sales(sales: DataFrame, year: int, history_years: int = 4) -> DataF
         .withColumn("month_start", F.make_date(F.lit(year), "month", F.lit(1)))
         .select("code_departement", "month_start", "actual_sales", "last_year_sales", "forecast_sales")
     )
+
+
+def _pooled_series(history: DataFrame, sizes: DataFrame) -> Series:
+    # No departement weighs more than the median one, so a boom in the largest is not forecast for all.
+    usual = sizes.agg(F.median("total")).first()[0]
+    volume = F.sum(F.col("count") * F.least(F.lit(1.0), F.lit(usual) / F.col("total")))
+    months = history.join(sizes, "code_departement").groupBy("year", "month").agg(volume)
+    return {(year, month): total for year, month, total in months.collect()}
+
+
+def _extrapolate(pooled: Series, year: int) -> list[float]:
+    usual = median(pooled.values() or [0])
+    by_year, by_month = Counter(), Counter()
+    for (past_year, month), volume in pooled.items():
+        recurring = usual if volume > _SPIKE * usual else volume
+        by_year[past_year] += recurring
+        by_month[month] += recurring
+    growth = by_year[year - 1] / by_year[year - 2] if by_year[year - 2] else 1.0
+    level = by_year[year - 1] * growth**_TREND_DAMPING
+    return [level * (by_month[month] + 1) / (by_month.total() + len(_MONTHS)) for month in _MONTHS]

@@ -168,6 +168,17 @@ def test_models_cover_odd_sales_and_never_see_what_they_predict(spark, odd_dir,
     assert_same_rows([(*row[:2], row[-1]) for row in found], [(*row[:2], row[-1]) for row in values])
 
 
+def test_a_slump_in_one_large_commune_does_not_devalue_the_others(spark, tmp_path):
+    def sales(commune, year, count, price=2e5):
+        home = {"code_commune": commune, "date_mutation": f"{year}-05-05", "valeur_fonciere": price}
+        return [raw_row(id_mutation=f"{commune} {year} {number}", **home) for number in range(count)]
+
+    rows = [row for town in range(100) for year in (2022, 2023, 2024) for row in sales(str(town), year, 20)]
+    rows += sales("city", 2022, 2_000, price=6e5) + sales("city", 2023, 2_000)
+    found = queries.estimate_home_values(spark, write_tables(tmp_path, mutation_rows=rows)).collect()
+    assert column(found, "estimate_eur") == pytest.approx(2e5, rel=0.05)
+
+
 def test_models_learn_from_a_single_sale(spark, tmp_path):
     later = raw_row(id_mutation="later", date_mutation="2024-05-05", code_departement="75", code_commune="75001")
     data_dir = write_tables(tmp_path, mutation_rows=[raw_row(), later])
@@ -222,6 +233,19 @@ def test_the_forecast_beats_repeating_last_year(spark, size):
     assert abs(forecast - actual).sum() < 0.9 * abs(column(found, "last_year_sales") - actual).sum()
 
 
+@pytest.mark.parametrize(
+    "surge",
+    [("'0'", "2023", "int(id % 12 + 1)"), ("string(id % 50)", "2023", "6")],
+    ids=["in one departement", "in one month"],
+)
+def test_a_surge_does_not_spread_to_the_rest_of_the_forecast(spark, surge):
+    steady = spark.range(50 * 48 * 10).selectExpr(
+        "string(id % 50) AS code_departement", "int(2020 + id DIV 50 % 4) AS year", "int(id DIV 200 % 12 + 1) AS month"
+    )
+    found = forecast_sales(steady.union(spark.range(12_000).selectExpr(*surge)), 2024).collect()
+    assert [row.forecast_sales for row in found if row.code_departement != "0"] == pytest.approx([10] * 588, rel=0.1)
+
+
 def test_the_forecast_uses_no_sale_of_its_own_year(spark, odd_dir):
     sales = read_sales(spark, odd_dir)
     earlier = sales.where(F.col("year") < 2024)
