@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.analyses.overview import monthly_trend
@@ -229,11 +230,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = run(build_session(), **arguments)
-    except DeedhouseError as error:
+        if result is not None and output:
+            result.write.parquet(output, compression="zstd")
+        elif result is not None:
+            result.show(show, truncate=False)
+    except (DeedhouseError, AnalysisException) as error:
         log.error("%s", error)
         return 1
-    if result is not None and output:
-        result.write.parquet(output, compression="zstd")
-    elif result is not None:
-        result.show(show, truncate=False)
     return 0

@@ -14,6 +14,7 @@ from deedhouse.sources.csv_files import CsvFile, check_files, read_cells
 from deedhouse.sources.landing import EXTRACT, Extract, extract_of, list_extracts, read_extracts, with_extract
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage.ledger import FAILED, LOADED, STARTED, Ledger
+from deedhouse.storage.parquet import read_or_empty, writer
 from deedhouse.storage.partitioned import folders_of
 from deedhouse.storage.scratch import snapshot, staged
 from deedhouse.storage.warehouse import Warehouse
@@ -44,7 +45,7 @@ def ingest_pending(
     try:
         with staged(cleaned) as sales:
             warehouse = Warehouse(spark, warehouse_path, regions)
-            _undo_unfinished_loads(warehouse, pending)
+            _begin_load(warehouse, pending)
             warehouse.facts.append(warehouse.admit(sales, *EXTRACT))
             report = snapshot(_report(pending, checked, sales))
     except Exception:
@@ -54,7 +55,16 @@ def ingest_pending(
     return report
 
 
-def _undo_unfinished_loads(warehouse: Warehouse, pending: Sequence[Extract]) -> None:
+def _begin_load(warehouse: Warehouse, pending: Sequence[Extract]) -> None:
+    # The fact table lists the extracts that were ever begun in it, so only a retry has to search its files.
+    record = f"{warehouse.facts.path}/_ingest/begun"
+    begun = {Extract(*row) for row in read_or_empty(warehouse.spark, record, _EXTRACTS).collect()}
+    if begun.intersection(pending):
+        _remove_facts_of(warehouse, pending)
+    writer(literal_table(warehouse.spark, set(pending) - begun, _EXTRACTS).coalesce(1)).save(record, mode="append")
+
+
+def _remove_facts_of(warehouse: Warehouse, pending: Sequence[Extract]) -> None:
     warehouse.facts.recover()
     extracts = literal_table(warehouse.spark, pending, _EXTRACTS)
     # Parquet statistics let this filter skip nearly every file before the exact match.

@@ -1,5 +1,6 @@
 """Starting a Spark session that suits these jobs, and running work in one."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,9 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without a `master`, the one given to `spark-submit` applies.
 
     The library gives the same results in any session; its own settings only help speed. They yield to
-    `settings` and to whatever the cluster's configuration sets.
+    `settings` and to whatever the cluster's configuration sets. Outside `spark-submit`, Spark's web page
+    is off unless `settings` asks for it.
     """
-    builder = SparkSession.builder.appName("deedhouse").config(map=dict(settings or {}))
+    defaults = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {"spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName("deedhouse").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_if_unset(spark, _PREFERRED)
     if is_single_machine(spark):

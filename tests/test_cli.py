@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import datetime, timezone
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -32,6 +34,7 @@ def test_build_reload_and_query(tmp_path, capsys):
     assert main(["--output", str(tmp_path / "answer"), "sql", warehouse, statement]) == 0
     regions = pq.read_table(tmp_path / "answer")["region"].to_pylist()
     assert set(regions) == {"Provence-Alpes-Côte d'Azur", "Île-de-France"}
+    assert main(["sql", warehouse, "SELECT absent FROM dim_location"]) == 1
 
 
 def test_land_check_ingest_and_analyse(run, tmp_path):
@@ -52,6 +55,18 @@ def test_land_check_ingest_and_analyse(run, tmp_path):
     assert run("trend", warehouse, "2023") == [(2023, 3, 1, 200_000.0)]
 
 
+def test_backfill_compact_upsert_and_refresh(run, tmp_path):
+    early, everything, warehouse, sales = (str(tmp_path / name) for name in ("early", "all", "warehouse", "sales"))
+    late = raw_row(id_mutation="M2", received_at=datetime(2025, 2, 1, tzinfo=timezone.utc))
+    pq.write_table(arrow_table([raw_row()]), early)
+    pq.write_table(arrow_table([raw_row(), late]), everything)
+
+    assert run("backfill", early, warehouse, "2023", "2023") == [(2023, 1, 1, 200_000.0, 1)]
+    assert run("compact", warehouse) == [(2023, "06", 1, 200_000.0, 1, 1)]
+    assert run("upsert", early, sales) == [("inserted", 1)]
+    assert run("refresh", everything, sales, "2025-01-01") == [(2023, "06", 1, 2, 400_000.0)]
+
+
 def test_a_report_is_run_by_name(odd_dir, capsys):
     assert main(["report", "price_by_type", odd_dir]) == 0
     assert "Appartement" in capsys.readouterr().out

@@ -152,6 +152,15 @@ def test_ingest_loads_each_extract_once_even_after_a_stop(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_ingesting_a_new_extract_opens_no_stored_fact(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("landing", "warehouse", "ledger")]
+    stored = tmp_path / "warehouse/fact_transactions/year=2023/departement=06/part-0.parquet"
+    stored.parent.mkdir(parents=True)
+    stored.write_text("made up for the test: not Parquet")
+    write_extract(tmp_path / "landing/extract_2023_dep06.csv", [sale("A")])
+    assert ingest_pending(spark, *paths).collect() == [(2023, "06", 1, 1, 200_000.0)]
+
+
 @pytest.mark.parametrize("stop", [nullcontext, stopped_with_folders_dropped])
 def test_reload_replaces_its_partitions_and_keeps_every_key(spark, tmp_path, stop):
     old = [sale("other", code="75"), sale("withdrawn"), sale("corrected")]

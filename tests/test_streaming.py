@@ -90,6 +90,7 @@ def test_sales_are_current_after_every_batch(spark, feed, deliveries):
         feed.run(stream_sales)
         expected = clean_sales(feed.so_far(), valid_rows=F.count("*"), first_received_at=F.min("received_at"))
         assert_same_rows(read_streamed_sales(spark, feed.target).collect(), expected.collect())
+    assert "RocksDBStateStoreProvider" in Path(feed.target, "_checkpoint/offsets/0").read_text()
 
 
 def test_monthly_totals_are_current_after_every_batch(spark, feed, deliveries):
