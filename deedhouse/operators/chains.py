@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.storage.scratch import snapshot
+from deedhouse.storage.scratch import Workspace, snapshot, workspace
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -12,33 +12,31 @@ def follow_chains(links: DataFrame) -> DataFrame:
     A chain ends at a node without a successor, or at the least node of the cycle that it runs into.
     Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes.
     """
-    links = snapshot(links)
-    heads = _cycle_heads(links)
-    acyclic = links.join(heads, "node", "left_anti")
-    paths = snapshot(acyclic.selectExpr("node", "successor AS destination", "1L AS hops", "true AS moving"))
-    while not paths.where("moving").isEmpty():
-        paths = snapshot(
-            _with_onward_path(paths, "left").selectExpr(
+    with workspace(links.sparkSession) as work:
+        links = work.table(links)
+        heads = _cycle_heads(links, work)
+        acyclic = links.join(heads, "node", "left_anti")
+        paths = work.table(acyclic.selectExpr("node", "successor AS destination", "1L AS hops", "true AS moving"))
+        while not paths.where("moving").isEmpty():
+            doubled = _with_onward_path(paths, "left").selectExpr(
                 "here.node",
                 "coalesce(onward.destination, here.destination) AS destination",
                 "here.hops + coalesce(onward.hops, 0) AS hops",
                 "coalesce(onward.moving, false) AS moving",
             )
-        )
-    return paths.drop("moving").union(heads.selectExpr("node", "node AS destination", "0L AS hops"))
+            paths = work.table(doubled, replacing=paths)
+        return snapshot(paths.drop("moving").union(heads.selectExpr("node", "node AS destination", "0L AS hops")))
 
 
-def _cycle_heads(links: DataFrame) -> DataFrame:
+def _cycle_heads(links: DataFrame, work: Workspace) -> DataFrame:
     # Walks that reach an end drop out. Every node on a cycle is the destination of some walk, so once the
     # walks have as many steps as there are destinations, those on cycles have been all the way around.
     walks, steps = links.selectExpr("node", "successor AS destination", "successor AS least_seen"), 1
     while steps < walks.select("destination").distinct().count():
-        walks = snapshot(
-            _with_onward_path(walks, "inner").selectExpr(
-                "here.node", "onward.destination", "least(here.least_seen, onward.least_seen) AS least_seen"
-            )
+        doubled = _with_onward_path(walks, "inner").selectExpr(
+            "here.node", "onward.destination", "least(here.least_seen, onward.least_seen) AS least_seen"
         )
-        steps *= 2
+        walks, steps = work.table(doubled, replacing=walks), steps * 2
     return walks.where("node = least_seen").select("node")
 
 

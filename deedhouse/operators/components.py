@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.operators.joins import attach
-from deedhouse.storage.scratch import snapshot
+from deedhouse.storage.scratch import snapshot, workspace
 
 _SALTS = 4_096
 _HASH_DIGITS = 8
@@ -27,24 +27,34 @@ def link_members(members: DataFrame, group: str, node: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, a label that connected nodes share, from edges between the texts `a` and `b`.
 
+    Nodes linked only to themselves are not returned.
+    """
+    components = hashed_components(edges.select(*[_scrambled(end).alias(end) for end in ("a", "b")]))
+    return components.withColumn("node", F.substr("node", F.lit(_HASH_DIGITS + 1)))
+
+
+def hashed_components(edges: DataFrame) -> DataFrame:
+    """`connected_components` for nodes of any type whose order is already pseudo-random, such as hashes.
+
     Each pass merges nodes into the least ones near them and drops the edges inside merged nodes, so the
     graph shrinks geometrically and chains of any length take a logarithmic number of passes. No
-    neighbour list is ever collected. Nodes linked only to themselves are not returned.
+    neighbour list is ever collected.
     """
-    remaining = snapshot(_simple(edges.select(*[_scrambled(end).alias(end) for end in ("a", "b")])))
-    merges = []
-    while not remaining.isEmpty():
-        merged = snapshot(_merge_into_least(remaining))
-        merges.append(merged)
-        for end in ("a", "b"):
-            renamed = remaining.join(merged.withColumnRenamed("node", end), end)
-            remaining = renamed.drop(end).withColumnRenamed("component", end)
-        remaining = snapshot(_simple(remaining))
-
-    components = merges.pop() if merges else remaining.selectExpr("a AS node", "b AS component")
-    for earlier in reversed(merges):
-        components = _follow(earlier, components)
-    return components.withColumn("node", F.substr("node", F.lit(_HASH_DIGITS + 1)))
+    with workspace(edges.sparkSession) as work:
+        remaining = work.table(_simple(edges))
+        merges = []
+        while not remaining.isEmpty():
+            merges.append(work.table(_merge_into_least(remaining)))
+            renamed = remaining
+            for end in ("a", "b"):
+                renamed = renamed.join(merges[-1].withColumnRenamed("node", end), end)
+                renamed = renamed.drop(end).withColumnRenamed("component", end)
+            remaining = work.table(_simple(renamed), replacing=remaining)
+
+        components = merges.pop() if merges else remaining.selectExpr("a AS node", "b AS component")
+        for earlier in reversed(merges):
+            components = _follow(earlier, components)
+        return snapshot(components)
 
 
 def _scrambled(name: str) -> Column:

@@ -1,8 +1,9 @@
 """Joins for keys that may be hot or null.
 
-Nothing in the library forces a broadcast. Spark broadcasts a side when its measured size is under
+Neither join forces a broadcast. Spark broadcasts a side when its measured size is under
 `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles it and splits the hot keys. The size of
 a written table is known beforehand, and that of a computed one as soon as its own shuffle is done.
+Both joins turn the splitting of hot keys on in their session, unless its user has decided otherwise.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedhouse.session import SPLIT_HOT_KEYS, prefer
+
 
 def attach(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table that has one row per key, such as an aggregate of them.
@@ -17,11 +20,13 @@ def attach(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "
     Adaptive execution only splits a hot key when both sides come straight from a shuffle made for the
     join. An aggregate is already partitioned by its key and would get none, so it is rebalanced first.
     """
+    prefer(rows.sparkSession, SPLIT_HOT_KEYS)
     return rows.join(summary.hint("rebalance"), list(key), how)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, key, how)`, but a null matches a null. `left` keeps its column order."""
+    prefer(left.sparkSession, SPLIT_HOT_KEYS)
     twins = {name: f"_other_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)

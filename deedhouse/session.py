@@ -14,9 +14,12 @@ Result = TypeVar("Result")
 
 _MAX_THREADS = 8
 
+# Without this, Spark leaves a hot key in one task whenever splitting it would cost one more shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     # Counted as 4 MB each, the many small partitions of a table would crowd its large files into one task.
     "spark.sql.files.openCostInBytes": "512k",
 }
@@ -32,10 +35,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {"spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName("deedhouse").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_if_unset(spark, _PREFERRED)
+    prefer(spark, _PREFERRED)
     if is_single_machine(spark):
         # On one machine, the default of 200 shuffle partitions is mostly overhead.
-        _set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+        prefer(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
@@ -44,10 +47,18 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the `settings` that the user has not chosen, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Tune the session for the length of a block. A setting that the user has chosen is left alone."""
-    applied = _set_if_unset(spark, settings)
+    applied = prefer(spark, settings)
     try:
         yield
     finally:
@@ -60,10 +71,3 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [outcome.result() for outcome in running]
-
-
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset

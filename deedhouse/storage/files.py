@@ -8,7 +8,10 @@ from gzip import BadGzipFile
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-_MAX_HEADER_BYTES = 1 << 20
+# Parquet pages carry their own checksums. On a mounted disk, Hadoop would add a checksum file to every
+# data file, which nearly doubles the time to write many small files. Other file systems ignore these options.
+WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 _GZIP_SIGNATURE = b"\x1f\x8b"
 
 
@@ -78,7 +81,7 @@ def has_data(spark: SparkSession, folder: str) -> bool:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file, decompressed as its extension says. The rest is not read."""
+    """The whole first line of a text file, decompressed as its extension says. The rest is not read."""
     system, target = resolve(spark, path)
     codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(system.getConf()).getCodec(target)
     stream = system.open(target)
@@ -89,7 +92,7 @@ def first_line(spark: SparkSession, path: str) -> str:
             stream.seek(0)
             stream = codec.createInputStream(stream)
         line = _hadoop(spark, "io.Text")()
-        _hadoop(spark, "util.LineReader")(stream).readLine(line, _MAX_HEADER_BYTES, _MAX_HEADER_BYTES)
+        _hadoop(spark, "util.LineReader")(stream).readLine(line)
         return line.toString()
     finally:
         stream.close()

@@ -11,10 +11,7 @@ from deedhouse.storage import files
 _OPTIONS = {
     "compression": "zstd",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    # Parquet pages carry their own checksums. On a mounted disk, Hadoop would add a checksum file to every
-    # data file, which nearly doubles the time to write many small partitions. Other file systems ignore this.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
+    **files.WITHOUT_CHECKSUM_FILES,
 }
 
 

@@ -9,24 +9,26 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.errors import DeedhouseError
-from deedhouse.session import is_single_machine
+from deedhouse.session import is_single_machine, preferring
 from deedhouse.storage import files
 
+# Once a table is written, nothing reads the shuffles that led to it, so they need not wait for a garbage collection.
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared scratch folder. Only a single-machine session may go without naming one."""
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The shared scratch folder. Only a session whose tasks all run in its own process may go without naming one."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
     if not is_single_machine(spark):
         raise DeedhouseError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deedhouse-"))
-    return context.getCheckpointDir()
+    return _own_root()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -52,9 +54,7 @@ def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator
 
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them until the application ends, for results returned lazily."""
-    path = f"{scratch_folder(rows.sparkSession, 'snapshot')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, f"{scratch_folder(rows.sparkSession, 'snapshot')}/rows", rows.sparkSession)
 
 
 @contextmanager
@@ -62,5 +62,40 @@ def staged(rows: DataFrame, partition_by: str | None = None, reader: SparkSessio
     """Compute `rows` once and keep them for the length of the block, in their own session or in `reader`."""
     spark = reader or rows.sparkSession
     with temporary_folder(spark) as folder:
-        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        yield _write(rows, f"{folder}/rows", spark, partition_by)
+
+
+class Workspace:
+    """The intermediate tables of a job of many steps. `workspace` makes one."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._paths: dict[DataFrame, str] = {}
+
+    def table(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute `rows` once, and then release the table that they supersede, if it was made here."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        written = _write(rows, path, self._spark)
+        self._paths[written] = path
+        if replacing in self._paths:
+            system, made = files.resolve(self._spark, self._paths.pop(replacing))
+            system.delete(made, True)
+        return written
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Room for tables that are all removed when the block ends. A result that must outlast it needs a `snapshot`."""
+    with temporary_folder(spark) as folder:
+        yield Workspace(spark, folder)
+
+
+def _write(rows: DataFrame, path: str, reader: SparkSession, partition_by: str | None = None) -> DataFrame:
+    with preferring(rows.sparkSession, DROP_SHUFFLES):
+        rows.write.options(**files.WITHOUT_CHECKSUM_FILES).parquet(path, partitionBy=partition_by)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _own_root() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="deedhouse-")
