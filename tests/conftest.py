@@ -45,9 +45,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(name, value)
 
 
+def _given_dir(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    return _given_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
