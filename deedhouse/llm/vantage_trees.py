@@ -8,6 +8,7 @@ A tree is an order of its shard's rows. A range of rows starts with its vantage
 median distance to the others as `radius`. The nearer half follows it, and then the farther half.
 """
 
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,9 @@ from deedhouse.storage.scratch import snapshot, workspace
 # Distances come from square roots, which magnify the rounding of inner products to about 1e-8.
 _ROUNDING = 1e-6
 
+_TUNING_QUERIES = 64
+_FACTORS = (1.5, 2, 3, 4, 5, 6, 8, 12, 16)
+
 
 class VantageIndex(NamedTuple):
     """Every indexed vector, with its `position` in the tree of its shard and its `radius`."""
@@ -42,6 +46,16 @@ class VantageIndex(NamedTuple):
     leaf_rows: int
 
 
+class _Tree(NamedTuple):
+    """One tree in memory: for each position, the row of the shard, its vector over the `longest`, and its radius."""
+
+    order: np.ndarray
+    points: np.ndarray
+    radii: np.ndarray
+    longest: float
+    leaf_rows: int
+
+
 def build_index(
     candidates: DataFrame,
     id_column: str = "vec_id",
@@ -74,7 +88,8 @@ def search_index(
     index: VantageIndex,
     queries: DataFrame,
     k: int,
-    relaxation: float = 5.0,
+    relaxation: float | None = None,
+    min_recall: float = 0.96,
     skip_own_id: bool = True,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -86,20 +101,25 @@ def search_index(
     `relaxation`. At 1 the search is exact. Larger factors visit less and may miss more; `recall` tells how
     much. Scores are always true inner products, in double precision, and ties go to the smaller id.
 
+    What a factor costs in recall depends on the data. Without one, each tree is first searched exactly for
+    up to 64 queries of a block, and gets the largest factor that still finds `min_recall` of their matches.
+
     Queries are usable on the same terms as indexed rows, and meet only vectors of their own length. An empty
     index or query table gives an empty result.
     """
     require_positive(k=k, block_rows=block_rows)
-    if not relaxation >= 1:
+    if relaxation is not None and not relaxation >= 1:
         raise InvalidArgumentError(f"relaxation must be at least 1, not {relaxation}")
     leaf_rows = index.leaf_rows
-    return search_in_blocks(
-        deal(_with_direction(queries, id_column, vector_column), block_rows),
-        index.shards,
-        lambda leaders, shard: _Descent(leaders, shard, leaf_rows, relaxation).run(),
-        k,
-        skip_own_id,
-    )
+
+    def search(leaders: Leaders, shard: pa.Table) -> None:
+        order = np.argsort(shard["position"].to_numpy())
+        points, longest = _lift(leaders.candidates)
+        tree = _Tree(order, points[order, :-1], shard["radius"].to_numpy()[order], longest, leaf_rows)
+        _Descent(leaders, tree, relaxation or _tune(leaders, tree, min_recall)).run()
+
+    blocks = deal(_with_direction(queries, id_column, vector_column), block_rows)
+    return search_in_blocks(blocks, index.shards, search, k, skip_own_id)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -147,33 +167,44 @@ def _grow(points: np.ndarray, leaf_rows: int, random: np.random.Generator) -> tu
     return order, radii
 
 
+def _tune(leaders: Leaders, tree: _Tree, min_recall: float) -> float:
+    by_id = np.argsort(leaders.queries.ids)
+    sample = by_id[:: -(-len(by_id) // _TUNING_QUERIES)]
+
+    def matches(factor: float) -> set[tuple[int, int]]:
+        trial = leaders.for_queries(sample)
+        _Descent(trial, tree, factor).run()
+        found = trial.table()
+        return set(zip(found["query_id"].to_pylist(), found["id"].to_pylist()))
+
+    exact = matches(1)
+    return max(takewhile(lambda factor: len(matches(factor) & exact) >= min_recall * len(exact), _FACTORS), default=1)
+
+
 class _Descent:
     """A block of queries going down one tree together. Each branch is entered by those that cannot rule it out."""
 
-    def __init__(self, leaders: Leaders, shard: pa.Table, leaf_rows: int, relaxation: float):
-        self._leaders, self._leaf_rows, self._relaxation = leaders, leaf_rows, relaxation
-        self._order = np.argsort(shard["position"].to_numpy())
-        self._radii = shard["radius"].to_numpy()[self._order]
-        self._points, longest = _lift(leaders.candidates)
+    def __init__(self, leaders: Leaders, tree: _Tree, relaxation: float):
+        self._leaders, self._tree, self._relaxation = leaders, tree, relaxation
         norms = leaders.queries.norms()
-        self._directions, self._scales = leaders.queries.values / norms[:, None], norms * longest
+        self._directions, self._scales = leaders.queries.values / norms[:, None], norms * tree.longest
         self._homes = np.full(len(norms), -1)
 
     def run(self) -> None:
         everyone = np.arange(len(self._homes))
-        self._go_home(everyone, 0, len(self._order))
+        self._go_home(everyone, 0, len(self._tree.order))
         self._leaders.rank()
-        self._visit(everyone, np.zeros(len(everyone)), 0, len(self._order))
+        self._visit(everyone, np.zeros(len(everyone)), 0, len(self._tree.order))
 
     def _go_home(self, queries: np.ndarray, start: int, stop: int) -> None:
         # The leaf in which a query would itself lie gives it a first radius to prune with.
         if not len(queries) or start == stop:
             return
-        if stop - start <= self._leaf_rows:
+        if stop - start <= self._tree.leaf_rows:
             self._homes[queries] = start
             self._offer(queries, start, self._cosines(queries, start, stop))
             return
-        inside = _distance(self._cosines(queries, start, start + 1)[:, 0]) < self._radii[start]
+        inside = _distance(self._cosines(queries, start, start + 1)[:, 0]) < self._tree.radii[start]
         self._go_home(queries[inside], start + 1, _middle(start, stop))
         self._go_home(queries[~inside], _middle(start, stop), stop)
 
@@ -182,22 +213,22 @@ class _Descent:
         queries, at_least = queries[within_reach], at_least[within_reach]
         if not len(queries) or start == stop:
             return
-        if stop - start <= self._leaf_rows:
+        if stop - start <= self._tree.leaf_rows:
             strangers = queries[self._homes[queries] != start]
             self._offer(strangers, start, self._cosines(strangers, start, stop))
             return
         cosines = self._cosines(queries, start, start + 1)
         self._offer(queries, start, cosines)
-        beyond = _distance(cosines[:, 0]) - self._radii[start]
+        beyond = _distance(cosines[:, 0]) - self._tree.radii[start]
         self._visit(queries, np.maximum(at_least, beyond), start + 1, _middle(start, stop))
         self._visit(queries, np.maximum(at_least, -beyond), _middle(start, stop), stop)
 
     def _cosines(self, queries: np.ndarray, start: int, stop: int) -> np.ndarray:
-        return self._directions[queries] @ self._points[self._order[start:stop], :-1].T
+        return self._directions[queries] @ self._tree.points[start:stop].T
 
     def _needed(self, queries: np.ndarray) -> np.ndarray:
         return self._leaders.floor[queries] / self._scales[queries]
 
     def _offer(self, queries: np.ndarray, start: int, cosines: np.ndarray) -> None:
         row, column = np.nonzero(cosines >= self._needed(queries)[:, None] - _ROUNDING)
-        self._leaders.offer(queries[row], self._order[start + column])
+        self._leaders.offer(queries[row], self._tree.order[start + column])

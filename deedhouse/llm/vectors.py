@@ -54,6 +54,11 @@ class Leaders:
         self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))]
         self._unranked = 0
 
+    def for_queries(self, positions: np.ndarray) -> "Leaders":
+        """A fresh start for some of the queries."""
+        some = Vectors(self.queries.ids[positions], self.queries.values[positions])
+        return Leaders(some, self.candidates, self.k, self._skip_own_id)
+
     def offer(self, queries: np.ndarray, candidates: np.ndarray) -> None:
         """Score these pairs of positions exactly. No pair may be offered twice."""
         for start in range(0, len(queries), _PAIRS_AT_ONCE):
