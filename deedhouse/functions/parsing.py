@@ -11,6 +11,25 @@ from pyspark.sql import types as T
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+
+def is_filled(line: Column) -> Column:
+    """Whether a line holds anything but Unicode white space."""
+    return line.rlike(r"(?U)\S")
+
+
+def split_cells(line: Column) -> Column:
+    """The comma-separated cells of a line, still with their quotes. A comma inside quotes separates nothing."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def cell_text(cell: Column) -> Column:
+    """What a cell holds: null if it is empty, and without its outer and doubled quotes if it is quoted."""
+    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
+    return F.when(cell.isin("", '""'), None).when(is_quoted, inner).otherwise(cell)
 
 
 def finite(number: Column) -> Column:

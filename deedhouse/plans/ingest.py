@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from deedhouse.functions.regions import REGIONS, Regions
 from deedhouse.model.cleaning import clean_sales
 from deedhouse.schema import schema_of
-from deedhouse.sources.csv_files import CsvFile, check_files, read_cells
-from deedhouse.sources.landing import EXTRACT, Extract, extract_of, list_extracts, read_extracts, with_extract
+from deedhouse.sources.csv_files import check_files
+from deedhouse.sources.landing import EXTRACT, Extract, extract_of, list_extracts, read_extracts
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage.ledger import FAILED, LOADED, STARTED, Ledger
 from deedhouse.storage.parquet import read_or_empty, writer
@@ -29,25 +29,25 @@ def ingest_pending(
 ) -> DataFrame:
     """Load every usable extract that the ledger does not show as loaded, and record it there.
 
-    Each extract is cleaned on its own, though all go through the same Spark jobs. Files of loaded
-    extracts are not opened. Returns the `source_rows`, `sales` and `total_eur` of each extract loaded.
+    Each extract is cleaned on its own, though all go through the same Spark jobs. Pending files are read
+    once, and the others not at all. Returns the `source_rows`, `sales` and `total_eur` of each extract loaded.
     """
     ledger = Ledger(spark, ledger_path)
     loaded = ledger.loaded()
     checked = check_files(spark, [file for file in list_extracts(spark, landing) if extract_of(file) not in loaded])
     pending = sorted({extract_of(file) for file in checked if file.usable})
     log.info("%d extracts are pending in %s", len(pending), landing)
-    cleaned = clean_sales(read_extracts(spark, checked), within=EXTRACT)
+    landed = read_extracts(spark, checked)
     if not pending:
-        return _report(pending, checked, cleaned)
+        return _report(pending, landed, landed)
 
     ledger.record(pending, STARTED)
     try:
-        with staged(cleaned) as sales:
+        with staged(landed) as rows, staged(clean_sales(rows, within=EXTRACT)) as sales:
             warehouse = Warehouse(spark, warehouse_path, regions)
             _begin_load(warehouse, pending)
             warehouse.facts.append(warehouse.admit(sales, *EXTRACT))
-            report = snapshot(_report(pending, checked, sales))
+            report = snapshot(_report(pending, rows, sales))
     except Exception:
         ledger.record(pending, FAILED)
         raise
@@ -76,9 +76,8 @@ def _remove_facts_of(warehouse: Warehouse, pending: Sequence[Extract]) -> None:
     warehouse.facts.rewrite(folders, warehouse.facts.read_folders(folders).join(extracts, list(EXTRACT), "left_anti"))
 
 
-def _report(pending: Sequence[Extract], checked: Sequence[CsvFile], sales: DataFrame) -> DataFrame:
-    per_file = read_cells(sales.sparkSession, checked).groupBy("file_name").count()
-    lines = with_extract(per_file).groupBy(*EXTRACT).agg(F.sum("count").alias("source_rows"))
+def _report(pending: Sequence[Extract], rows: DataFrame, sales: DataFrame) -> DataFrame:
+    lines = rows.groupBy(*EXTRACT).agg(F.count("*").alias("source_rows"))
     kept = sales.groupBy(*EXTRACT).agg(F.count("*").alias("sales"), F.sum("valeur_fonciere").alias("total_eur"))
     extracts = literal_table(sales.sparkSession, pending, _EXTRACTS)
     return extracts.join(lines, list(EXTRACT), "left").join(kept, list(EXTRACT), "left").fillna(0)

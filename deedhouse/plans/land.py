@@ -1,9 +1,9 @@
 """Filling the landing folder with one gzipped CSV extract per year and departement."""
 
-import gzip
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,9 @@ from deedhouse.sources.headers import DEPARTEMENT_CODE, extract_name
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
 from deedhouse.storage.parts import concatenate
-from deedhouse.storage.scratch import snapshot, temporary_folder
+from deedhouse.storage.scratch import staged, temporary_folder
+
+log = logging.getLogger(__name__)
 
 UNPLACED = "unplaced"
 
@@ -22,11 +24,12 @@ _REPORT = schema_of(file_name=T.StringType(), status=T.StringType(), row_count=T
 _CSV = {"compression": "gzip", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def land_extracts(raw: DataFrame, landing: str, rows_per_task: int = 500_000) -> DataFrame:
+def land_extracts(raw: DataFrame, landing: str, rows_per_part: int = 100_000) -> DataFrame:
     """Write the raw rows, uncleaned, as the extracts that the landing folder does not have yet.
 
-    A file gets its final name only when it is complete, so a run after a stop writes just what is still
-    missing. An extract of over `rows_per_task` rows is formatted and compressed by many tasks.
+    Many tasks format and compress an extract, in parts of up to `rows_per_part` rows that are then joined. A
+    file gets its final name only when it is complete, so a run after a stop writes just what is still missing.
+    A cell with a line break is quoted, but a scan takes every line for a row, so such rows are counted in the log.
 
     Returns each extract's `file_name`, `status` (`written` or `skipped`) and `row_count`. Rows without a
     usable year or departement are counted as `unplaced`.
@@ -34,20 +37,19 @@ def land_extracts(raw: DataFrame, landing: str, rows_per_task: int = 500_000) ->
     require_columns(raw, PUBLISHED.names)
     spark = raw.sparkSession
     rows = raw.select(*PUBLISHED.names, F.year(parse_date(F.col("date_mutation"))).alias("year"))
-    partitions = snapshot(rows.groupBy(*PARTITION).count().withColumn("file_name", _file_name()))
-    # The pattern of the names bounds their number, however many rows there are.
-    counts = dict(partitions.groupBy("file_name").sum("count").collect())
-    landed = {file.name for file in files.list_files(spark, landing) if file.size}
-    missing = counts.keys() - landed - {UNPLACED}
-    large = {name for name in missing if counts[name] > rows_per_task}
-
-    for write, names in ((_write_whole, sorted(missing - large)), (_write_in_parts, sorted(large))):
-        if names:
-            wanted = partitions.where(F.col("file_name").isin(names))
-            lines = rows.join(wanted, list(PARTITION)).select(*PUBLISHED.names, "file_name")
-            with temporary_folder(spark, landing) as work:
-                for name, path in zip(names, write(lines, names, f"{work}/extracts"), strict=True):
-                    files.publish(spark, path, f"{landing}/{name}")
+    # The working folder comes first, so that a landing folder without access fails before any work is done.
+    with (
+        temporary_folder(spark, landing) as work,
+        staged(rows.groupBy(*PARTITION).count().withColumn("name", _file_name())) as partitions,
+    ):
+        # The pattern of the names bounds their number, however many rows there are.
+        counts = dict(partitions.groupBy("name").sum("count").collect())
+        landed = {file.name for file in files.list_files(spark, landing) if file.size}
+        missing = sorted(counts.keys() - landed - {UNPLACED})
+        if missing:
+            lines = rows.join(partitions.where(F.col("name").isin(missing)), list(PARTITION))
+            for name, path in zip(missing, _write(lines, missing, f"{work}/parts", rows_per_part), strict=True):
+                files.publish(spark, path, f"{landing}/{name}")
 
     status = dict.fromkeys(counts, "skipped") | dict.fromkeys(missing, "written") | {UNPLACED: UNPLACED}
     return literal_table(spark, [(name, status[name], count) for name, count in sorted(counts.items())], _REPORT)
@@ -59,13 +61,11 @@ def _file_name() -> Column:
     return F.when(placed, extract_name(year, code)).otherwise(UNPLACED)
 
 
-def _write_whole(rows: DataFrame, names: Sequence[str], folder: str) -> list[str]:
-    saver = rows.repartition("file_name").write.partitionBy("file_name").option("maxRecordsPerFile", 0)
-    saver.csv(folder, header=True, **_CSV)
-    return [file.path for name in names for file in files.list_files(rows.sparkSession, f"{folder}/file_name={name}")]
-
-
-def _write_in_parts(rows: DataFrame, names: Sequence[str], folder: str) -> list[str]:
-    rows.hint("rebalance", "file_name").write.partitionBy("file_name").csv(folder, header=False, **_CSV)
-    header = gzip.compress(f"{','.join(PUBLISHED.names)}\n".encode())
-    return concatenate(rows.sparkSession, [f"{folder}/file_name={name}" for name in names], header)
+def _write(rows: DataFrame, names: Sequence[str], folder: str, rows_per_part: int) -> list[str]:
+    texts, broken = [field.name for field in PUBLISHED if field.dataType == T.StringType()], Observation()
+    spread = rows.select(*PUBLISHED.names, "name").hint("rebalance", "name")
+    watched = spread.observe(broken, F.count_if(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("rows"))
+    watched.write.partitionBy("name").option("maxRecordsPerFile", rows_per_part).csv(folder, header=False, **_CSV)
+    if broken.get["rows"]:
+        log.warning("%d landed rows hold a line break, and a scan will read each as several rows", broken.get["rows"])
+    return concatenate(rows.sparkSession, folder, names, gzipped=True, header=",".join(PUBLISHED.names))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedhouse.functions.nulls import present
-from deedhouse.functions.parsing import parse_cell, parse_date
+from deedhouse.functions.parsing import is_filled, parse_cell, parse_date
 from deedhouse.schema import PARTITION, REQUIRED
 from deedhouse.sources.csv_files import check_files, count_data_lines, read_cells, read_headers
 from deedhouse.sources.headers import inspect_headers, is_extract_name
@@ -24,7 +24,7 @@ def check_archived_headers(landed: DataFrame, lines: DataFrame) -> DataFrame:
 
     `landed` has `file_name` and `header_line`; `lines` has `file_name` and `line_text`.
     """
-    return _header_report(landed, lines.where(F.col("line_text").rlike(r"(?U)\S")).groupBy("file_name").count())
+    return _header_report(landed, lines.where(is_filled(F.col("line_text"))).groupBy("file_name").count())
 
 
 def load_status(headers: DataFrame, ledger: DataFrame) -> DataFrame:

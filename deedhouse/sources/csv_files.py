@@ -1,7 +1,8 @@
 """CSV files, plain or gzipped, read by header name.
 
-Spark binds a CSV schema by position and applies one header to all files of a scan. Publishers reorder
-and add columns, so the header of every file is checked first and each layout gets a scan of its own.
+Spark's CSV reader binds a schema by position and applies one header to all files, while publishers reorder
+and add columns. It also parses a gzip file, which cannot be split, in the one task that unzips it. So the
+header of every file is checked first, and all files are read as lines that are dealt out to be parsed.
 """
 
 import logging
@@ -10,15 +11,15 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from gzip import BadGzipFile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedhouse.errors import MissingColumnsError, SourceNotFoundError
-from deedhouse.functions.parsing import parse_cell
+from deedhouse.functions.parsing import cell_text, is_filled, parse_cell, split_cells
 from deedhouse.schema import REQUIRED, schema_of
 from deedhouse.session import concurrently
 from deedhouse.sources.headers import inspect_headers
@@ -28,19 +29,12 @@ from deedhouse.storage.files import FileInfo
 
 log = logging.getLogger(__name__)
 
-# Gzip cannot be split. A file of over this many bytes and this share of a scan is only unzipped by its
-# task, which deals the lines out to others. The share bounds the number of such files.
-OVERSIZED_BYTES = 256 << 10
-_OVERSIZED_SHARE = 1 / 16
-_GZIP_BYTES_PER_TASK = 32 << 20
-
-# The lines that Spark's CSV reader keeps.
-_NOT_BLANK = r"[^\x00-\x20]"
+_BYTES_PER_TASK = 16 << 20
+_LINES_DEALT_TOGETHER = 256
 
 # Stands in for the header of a file that only has a gzip name, such as a saved error page.
 _NOT_GZIP = "<not gzip>"
 
-_DIALECT = {"escape": '"'}
 _HEADERS = schema_of(file_name=T.StringType(), path=T.StringType(), size=T.LongType(), header_line=T.StringType())
 _CELLS = schema_of(**dict.fromkeys(["file_name", *REQUIRED.names], T.StringType()))
 
@@ -58,9 +52,9 @@ class CsvFile(FileInfo):
         return self.status == "usable"
 
     @property
-    def layout(self) -> tuple[str, ...]:
-        """A distinct name for each column. Files with equal layouts can share a scan."""
-        return tuple(name if name in REQUIRED.names else f"_unused_{i}" for i, name in enumerate(self.header))
+    def layout(self) -> tuple[int, ...]:
+        """Where a usable file has each required column."""
+        return tuple(map(self.header.index, REQUIRED.names))
 
     @property
     def complaint(self) -> str:
@@ -97,15 +91,13 @@ def read_cells(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
     Empty and missing cells are null, and surplus cells are ignored.
     """
     usable = [file for file in checked if file.usable]
-    oversized = max(OVERSIZED_BYTES, _OVERSIZED_SHARE * sum(file.size for file in usable))
-    scans, by_layout = [], defaultdict(list)
-    for file in usable:
-        if file.name.endswith(".gz") and file.size > oversized:
-            scans.append(_deal_and_parse(spark, file))
-        else:
-            by_layout[file.layout].append(file)
-    scans += [_scan_together(spark, alike) for alike in by_layout.values()]
-    return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], _CELLS)
+    if not usable:
+        return literal_table(spark, [], _CELLS)
+    # A blank line yields no row. As a filter, that test could be moved back into the task that unzips.
+    cells = F.explode(F.when(is_filled(F.col("value")), F.array(split_cells(F.col("value")))))
+    split = _data_lines(spark, usable).select("file_name", cells.alias("cells"), _layout(usable).alias("layout"))
+    picked = [F.get("cells", F.col("layout")[index]).alias(name) for index, name in enumerate(REQUIRED.names)]
+    return split.select("file_name", *picked).withColumns({name: cell_text(F.col(name)) for name in REQUIRED.names})
 
 
 def read_rows(spark: SparkSession, checked: Sequence[CsvFile]) -> DataFrame:
@@ -119,7 +111,7 @@ def count_data_lines(headers: DataFrame) -> DataFrame:
     """`file_name` and the `count` of non-blank data lines of the readable files of `read_headers`, usable or not."""
     readable = headers.where(~F.col("header_line").isin("", _NOT_GZIP)).select("path").collect()
     lines = headers.sparkSession.read.text([_unglobbed(file.path) for file in readable])
-    names = lines.where(F.col("value").rlike(_NOT_BLANK)).select("_metadata.file_name")
+    names = lines.where(is_filled(F.col("value"))).select("_metadata.file_name")
     return names.groupBy("file_name").agg((F.count("*") - 1).alias("count"))
 
 
@@ -140,24 +132,28 @@ def _header_line(spark: SparkSession, file: FileInfo) -> str:
         return _NOT_GZIP
 
 
-def _scan_together(spark: SparkSession, alike: Sequence[CsvFile]) -> DataFrame:
-    paths = [_unglobbed(file.path) for file in alike]
-    cells = spark.read.csv(paths, schema=_text_schema(alike[0]), header=True, **_DIALECT)
-    return cells.selectExpr("_metadata.file_name", *REQUIRED.names)
-
+def _data_lines(spark: SparkSession, usable: Sequence[CsvFile]) -> DataFrame:
+    # A split of a file is always read in the same order, so a retried task numbers and deals its lines alike.
+    lines = spark.read.text([_unglobbed(file.path) for file in usable]).selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS number", "value"
+    )
+    # The lines of a file that could be its header are dealt together, and the first of them is.
+    could_be_header = F.col("value").contains(REQUIRED.names[0])
+    hand = F.xxhash64("file_name", F.when(~could_be_header, F.expr(f"number DIV {_LINES_DEALT_TOGETHER}")))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(file.size for file in usable) / _BYTES_PER_TASK))
+    place = F.row_number().over(Window.partitionBy("hand").orderBy("file_block_start", "number"))
+    dealt = lines.withColumn("hand", hand).repartition(tasks, "hand").withColumn("place", place)
+    return dealt.where(~could_be_header | (F.col("place") > 1))
 
-def _deal_and_parse(spark: SparkSession, file: CsvFile) -> DataFrame:
-    # The file is one partition, so these are its line numbers, and a retried task deals the same way.
-    lines = spark.read.text(_unglobbed(file.path)).withColumn("number", F.monotonically_increasing_id())
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(file.size / _GZIP_BYTES_PER_TASK))
-    dealt = lines.where(F.col("number") > 0).repartition(tasks, "number")
-    # A blank line yields no row. As a filter, that test would be moved back into the one reading task.
-    parsed = F.when(F.col("value").rlike(_NOT_BLANK), F.array(F.from_csv("value", _text_schema(file), _DIALECT)))
-    return dealt.select(F.inline(parsed)).select(F.lit(file.name).alias("file_name"), *REQUIRED.names)
 
-
-def _text_schema(file: CsvFile) -> str:
-    return ", ".join(f"{name} STRING" for name in file.layout)
+def _layout(usable: Sequence[CsvFile]) -> Column:
+    others, layout = defaultdict(list), F.expr(f"array{usable[0].layout}")
+    for file in usable:
+        if file.layout != usable[0].layout:
+            others[file.layout].append(file.name)
+    for positions, names in others.items():
+        layout = F.when(F.col("file_name").isin(names), F.expr(f"array{positions}")).otherwise(layout)
+    return layout
 
 
 def _unglobbed(path: str) -> str:

@@ -1,6 +1,6 @@
 """File names and sizes, through the same Hadoop file systems and credentials that Spark uses."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from gzip import BadGzipFile
@@ -98,18 +98,28 @@ def first_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, target = resolve(spark, path)
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place. A stop can leave it empty."""
     system, target = resolve(spark, path)
-    with closing(system.open(target)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    with closing(system.create(target)) as stream:
+        stream.write(bytearray(content))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
-    system, draft = resolve(spark, f"{path}.part")
-    with closing(system.create(draft)) as stream:
-        stream.write(bytearray(text.encode()))
+    write_bytes(spark, f"{path}.part", text.encode())
     publish(spark, f"{path}.part", path)
 
 
@@ -124,16 +134,44 @@ def publish(spark: SparkSession, source: str, target: str) -> None:
         placeholder = system.getFileStatus(final)
         if not placeholder.isFile() or placeholder.getLen() > 0:
             raise FileExistsError(target)
-        if not is_mounted(spark, target):
-            _rename_over(spark, system, finished, final)
-            return
+        update(spark, {target: source})
+    elif not (system.mkdirs(final.getParent()) and system.rename(finished, final)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def update(spark: SparkSession, versions: Mapping[str, str]) -> None:
+    """Give each existing file the content of its finished new version, in one step per file."""
+    if not versions:
+        return
+    first, hadoop_path = next(iter(versions)), _hadoop(spark, "fs.Path")
+    (system, _), mounted = resolve(spark, first), is_mounted(spark, first)
+    if mounted:
         # Only this class both renames over a file on a disk and drops that file's checksum.
         disk = _hadoop(spark, "fs.LocalFileSystem")()
         disk.initialize(system.getUri(), system.getConf())
         system = disk
-    system.mkdirs(final.getParent())
-    if not system.rename(finished, final):
-        raise OSError(f"could not rename {source} to {target}")
+    for target, source in versions.items():
+        if not mounted:
+            _rename_over(spark, system, hadoop_path(source), hadoop_path(target))
+        elif not system.rename(hadoop_path(source), hadoop_path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+
+def can_splice(spark: SparkSession, path: str) -> bool:
+    """Whether the file system can join files itself, as HDFS does without moving a byte."""
+    system, target = resolve(spark, path)
+    return system.hasPathCapability(target, "fs.capability.paths.concat")
+
+
+def splice(spark: SparkSession, parts: Sequence[str], whole: str) -> None:
+    """Have the file system join `parts` into the new file `whole`, in the same folder."""
+    # Some file systems add to what the target holds and others replace it. For an empty target they agree.
+    write_bytes(spark, whole, b"")
+    (system, target), hadoop_path = resolve(spark, whole), _hadoop(spark, "fs.Path")
+    sources = spark.sparkContext._gateway.new_array(hadoop_path, len(parts))
+    for index, path in enumerate(parts):
+        sources[index] = hadoop_path(path)
+    system.concat(target, sources)
 
 
 def _rename_over(spark: SparkSession, system: JavaObject, source: JavaObject, target: JavaObject) -> None:

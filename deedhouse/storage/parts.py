@@ -1,44 +1,52 @@
-"""Making one file of the part files that many tasks wrote."""
+"""Making one file of the part files that many tasks wrote, with no access but Spark's own."""
 
-import shutil
-from collections.abc import Iterator, Sequence
+import gzip
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark import TaskContext
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedhouse.schema import schema_of
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
 
-_FOLDERS = schema_of(uri=T.StringType())
+_PIECES = schema_of(name=T.StringType(), path=T.StringType(), content=T.BinaryType())
 
 
-def concatenate(spark: SparkSession, folders: Sequence[str], head: bytes = b"") -> list[str]:
-    """Lay `head` and the parts of each folder, in name order, end to end in a new file. Returns the files.
+def concatenate(spark: SparkSession, root: str, names: Sequence[str], gzipped: bool, header: str = "") -> list[str]:
+    """Join the lines of the parts in each folder `<root>/name=<name>`, in name order, after a `header` line.
 
-    Gzip files laid end to end are one gzip file, so nothing is decompressed. One task per folder copies
-    the bytes, and reaches the storage through PyArrow and its credentials rather than through Hadoop's.
+    Returns the files. Gzip files laid end to end are one gzip file, so nothing is compressed again. A file
+    system that can join files moves no byte. Elsewhere a file can have only one writer, so one task per name
+    copies the finished bytes. The parts must be this job's own, as they may be used up.
     """
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri in batch["uri"].to_pylist():
-                system, folder = pyarrow.fs.FileSystem.from_uri(uri)
-                entries = system.get_file_info(pyarrow.fs.FileSelector(folder))
-                # Each attempt has a draft of its own, so a retried or speculative task spoils nothing.
-                draft = f"{folder}/draft-{TaskContext.get().taskAttemptId()}"
-                with system.open_output_stream(draft, compression=None) as whole:
-                    whole.write(head)
-                    for path in sorted(entry.path for entry in entries if entry.base_name.startswith("part-")):
-                        with system.open_input_stream(path, compression=None) as part:
-                            shutil.copyfileobj(part, whole)
-                system.move(draft, f"{folder}/whole")
-            yield batch
-
-    if folders:
-        uris = [files.qualified(spark, folder).replace("s3a://", "s3://", 1) for folder in folders]
-        literal_table(spark, zip(uris), _FOLDERS).mapInArrow(copy, _FOLDERS).collect()
-    return [f"{folder}/whole" for folder in folders]
+    head = f"{header}\n".encode() if header else b""
+    head = gzip.compress(head) if gzipped and head else head
+    if files.can_splice(spark, root):
+        return [_splice(spark, f"{root}/name={name}", head) for name in names]
+    if names:
+        _copy(spark, root, names, gzipped, head)
+    return [file.path for name in names for file in files.list_files(spark, f"{root}/_whole/name={name}")]
+
+
+def _splice(spark: SparkSession, folder: str, head: bytes) -> str:
+    if head:
+        files.write_bytes(spark, f"{folder}/head", head)
+    parts = [file.path for file in files.list_files(spark, folder) if not file.name.startswith(".")]
+    files.splice(spark, parts, f"{folder}/whole")
+    return f"{folder}/whole"
+
+
+def _copy(spark: SparkSession, root: str, names: Sequence[str], gzipped: bool, head: bytes) -> None:
+    parts = spark.read.format("binaryFile").load([f"{root}/name={name}" for name in names])
+    pieces = parts.select(F.regexp_extract("path", "name=([^/]*)/[^/]*$", 1).alias("name"), "path", "content")
+    pieces = pieces.union(literal_table(spark, [(name, "", head) for name in names if head], _PIECES))
+    # The text writer copies bytes as they are, but ends each row with a separator. So that is made the last byte
+    # of the piece: the line feed of plain text, or the final zero of an added gzip member that holds nothing.
+    ending, separator = (gzip.compress(b""), "\0") if gzipped else (b"", "\n")
+    ended = F.concat("content", F.lit(ending))
+    in_order = pieces.repartition("name").sortWithinPartitions("name", "path")
+    rows = in_order.select("name", F.substr(ended, F.lit(1), F.length(ended) - 1).cast("string").alias("value"))
+    saver = rows.write.partitionBy("name").option("maxRecordsPerFile", 0)
+    saver.text(f"{root}/_whole", compression="none", lineSep=separator)

@@ -45,7 +45,8 @@ def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator
     """A new hidden folder, by default in the scratch root, that is removed when the block ends."""
     folder = f"{parent or scratch_root(spark)}/_work-{uuid.uuid4().hex}"
     system, made = files.resolve(spark, folder)
-    system.mkdirs(made)
+    if not system.mkdirs(made):
+        raise OSError(f"could not create {folder}")
     try:
         yield folder
     finally:

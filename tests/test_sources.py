@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedhouse.errors import MissingColumnsError, SourceNotFoundError
+from deedhouse.quality.extracts import check_headers
 from deedhouse.schema import REQUIRED
-from deedhouse.sources import csv_files
 from deedhouse.sources.csv_files import scan_csv
 from deedhouse.sources.landing import scan_landing
 from tests.compare import assert_same_rows
-from tests.tables import odd_tables, raw_row, write_extract
+from tests.tables import csv_line, raw_row, write_extract
 
 HEADER = ",".join(REQUIRED.names)
 
@@ -54,12 +54,10 @@ def test_lines_of_any_shape_are_kept_unless_blank(spark, tmp_path):
     lines = [f"\ufeff{HEADER}", "short,2023-01-02", "", " \t", ",", HEADER, "#long" + ",1" * 20]
     (tmp_path / "lines.csv").write_text("\r\n".join(lines), encoding="utf-8")
     rows = scan_csv(spark, str(tmp_path / "lines.csv")).collect()
-    assert [(row.id_mutation, row.date_mutation, row.nombre_pieces_principales) for row in rows] == [
-        ("short", "2023-01-02", None),
-        (None, None, None),
-        ("id_mutation", "date_mutation", None),
-        ("#long", "1", 1),
-    ]
+    assert_same_rows(
+        [(row.id_mutation, row.date_mutation, row.nombre_pieces_principales) for row in rows],
+        [("short", "2023-01-02", None), (None, None, None), ("id_mutation", "date_mutation", None), ("#long", "1", 1)],
+    )
 
 
 def test_numbers_parse_only_in_the_published_forms(spark, tmp_path):
@@ -98,16 +96,28 @@ def test_a_single_file_must_exist_and_have_the_columns(spark, tmp_path):
         scan_csv(spark, str(tmp_path / "other.csv"))
 
 
-def test_an_oversized_gzip_file_is_parsed_by_many_tasks_into_the_same_rows(spark, tmp_path, monkeypatch):
-    tables = odd_tables()
-    for landed in tables["landing_files"]:
-        lines = [line["line_text"] for line in tables["landing_lines"] if line["file_name"] == landed["file_name"]]
-        if landed["file_name"].endswith(".gz") and landed["header_line"]:
-            text = "\r\n".join([f"\ufeff{landed['header_line']}", *lines, "#no comment,2023-01-02"])
-            (tmp_path / landed["file_name"]).write_bytes(gzip.compress(text.encode()))
-    expected = scan_landing(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("copies", [1, 3_000], ids=["small", "large"])
+def test_the_same_lines_give_the_same_rows_in_any_file(spark, tmp_path, copies):
+    rows = [raw_row(nature_mutation=text) for text in ("a\uffffb", '"\uffff,', "\x1a", "\u3000", "a\0b", "\x85\u2028")]
+    lines = [*(csv_line(required(row)) for row in rows), "\x1a", "\u3000 \xa0", ""] * copies
+    expected = [*map(required, rows), ("\x1a", *[None] * 11)] * copies
+    content = "\n".join([HEADER, *lines]).encode()
+    (tmp_path / "extract_2023_dep06.csv").write_bytes(content)
+    (tmp_path / "extract_2023_dep75.csv.gz").write_bytes(gzip.compress(content))
 
-    monkeypatch.setattr(csv_files, "OVERSIZED_BYTES", 1_000)
-    assert_same_rows(scan_landing(spark, str(tmp_path)).collect(), expected)
-    one_file = scan_landing(spark, str(tmp_path), [2023], ["75"])
-    assert one_file.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(scan_landing(spark, str(tmp_path)).select(*REQUIRED.names).collect(), expected * 2)
+    alone = scan_csv(spark, str(tmp_path / "extract_2023_dep75.csv.gz"))
+    assert_same_rows(alone.collect(), expected)
+    assert [row.data_lines for row in check_headers(spark, str(tmp_path)).collect()] == [len(expected)] * 2
+    assert copies == 1 or alone.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "headers.csv").write_text(f"{HEADER}\n" * 200)
+    assert scan_csv(spark, str(tmp_path / "headers.csv")).count() == 199
+
+
+def test_a_header_is_read_whole_however_long(spark, tmp_path):
+    path = write_extract(tmp_path / "wide.csv.gz", [raw_row()], ["x" * (2 << 20), *REQUIRED.names])
+    assert scan_csv(spark, str(path)).collect() == [required(raw_row())]
