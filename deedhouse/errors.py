@@ -22,3 +22,14 @@ class EmptyWarehouseError(DeedhouseError):
 
     def __init__(self, path: str):
         super().__init__(f"no tables in {path}: build the warehouse first")
+
+
+class UnfinishedRewriteError(DeedhouseError):
+    """A table is in the middle of a rewrite, so that a read could miss rows."""
+
+    def __init__(self, path: str):
+        super().__init__(f"a rewrite of {path} is unfinished: let its job end, run it again, or recover the table")
+
+
+class NotConvergedError(DeedhouseError):
+    """An iterative fit did not reach a usable result."""

@@ -77,6 +77,15 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return typed_rows(raw.where("valeur_fonciere > 0")).where(is_valid())
 
 
+def derived_columns(rounding: Rounding = "half_even") -> dict[str, Column]:
+    """`year`, `month` and `prix_m2` of a typed row."""
+    return {
+        "year": F.year("date_mutation"),
+        "month": F.month("date_mutation").cast("tinyint"),
+        "prix_m2": price_per_m2(F.col("valeur_fonciere"), F.col("surface_reelle_bati"), rounding),
+    }
+
+
 def clean_sales(
     raw: DataFrame,
     columns: Sequence[str] = tuple(SALES.names),
@@ -101,11 +110,7 @@ def clean_sales(
     require_columns(raw, [*REQUIRED.names, *needed, *within])
     last = max(map(RAW.names.index, needed))
     order = [name for name in RAW.names[: last + 1] if name in raw.columns and name not in SALE_KEY]
-    derived = {
-        "year": F.year("date_mutation"),
-        "month": F.month("date_mutation").cast("tinyint"),
-        "prix_m2": price_per_m2(F.col("valeur_fonciere"), F.col("surface_reelle_bati"), rounding),
-    }
+    derived = derived_columns(rounding)
     kept = first_per_key(valid_rows(raw), [*within, *SALE_KEY], order, **totals)
     return kept.select(*[derived[name].alias(name) if name in derived else name for name in columns], *within, *totals)
 

@@ -3,20 +3,24 @@
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.functions.dates import date_key
+from deedhouse.functions.nulls import present
 from deedhouse.functions.regions import REGIONS, Regions
-from deedhouse.model.dimensions import build_calendar, build_locations, build_property_types
-from deedhouse.operators.joins import attach
-from deedhouse.schema import FACTS, PARTITION, SALE_KEY, SALES
+from deedhouse.model.dimensions import build_calendar, build_locations, build_property_types, dimension_members
+from deedhouse.operators.joins import attach, join_nulls_equal
+from deedhouse.schema import FACTS, LOCATION, PARTITION, SALE_KEY, SALES
 from deedhouse.session import concurrently
 from deedhouse.storage.scratch import snapshot
 
 # Facts find their location by these two codes alone.
 LOCATION_LOOKUP = ("code_commune", "code_postal")
 
+# The key of the location row that equals a sale's own in all four columns, nulls and spelling included.
+OWN_LOCATION = "own_location_sk"
+
 # The key by which facts point to each dimension.
 DIMENSION_KEYS = {"dim_date": "date_sk", "dim_location": "location_sk", "dim_property_type": "property_type_sk"}
 
@@ -31,14 +35,15 @@ class Star(NamedTuple):
 
 
 def build_facts(sales: DataFrame, locations: DataFrame, property_types: DataFrame, *keep: str) -> DataFrame:
-    """One fact per sale, with its three keys and any columns named in `keep`.
+    """One fact per sale, with its three keys and any columns named in `keep`, which may include `OWN_LOCATION`.
 
     A commune that is spelt in two ways has two location rows. Sales take the lower key, so none is
     doubled, and a spelling added by a later load changes no fact. The date key is computed rather than
     looked up, since the calendar covers every sale.
     """
-    location_keys = locations.groupBy(*LOCATION_LOOKUP).agg(F.min("location_sk").alias("location_sk"))
-    located = attach(sales, location_keys, LOCATION_LOOKUP, "left")
+    lowest = F.when(present(*LOCATION_LOOKUP), F.min("location_sk").over(Window.partitionBy(*LOCATION_LOOKUP)))
+    keys = locations.select(*LOCATION, F.col("location_sk").alias(OWN_LOCATION), lowest.alias("location_sk"))
+    located = join_nulls_equal(sales, keys, LOCATION, "left")
     typed = located.join(property_types.select("type_local", "property_type_sk"), "type_local", "left")
     return typed.withColumn("date_sk", date_key(F.col("date_mutation"))).select(*FACTS.names, *keep)
 
@@ -50,9 +55,10 @@ def build_star(sales: DataFrame, regions: Regions = REGIONS) -> Star:
     for all four tables, and the planner sees how small the dimensions are before it shuffles any fact.
     """
     sales = snapshot(sales)
-    keyed = [build_locations(sales, regions=regions), build_property_types(sales)]
+    members = snapshot(dimension_members(sales))
+    keyed = [build_locations(members, regions=regions), build_property_types(members)]
     locations, property_types = concurrently(sales.sparkSession, snapshot, keyed)
-    return Star(build_calendar(sales), locations, property_types, build_facts(sales, locations, property_types))
+    return Star(build_calendar(members), locations, property_types, build_facts(sales, locations, property_types))
 
 
 def join_dimensions(star: Star, how: str = "inner") -> DataFrame:
@@ -72,9 +78,11 @@ def join_dimensions(star: Star, how: str = "inner") -> DataFrame:
 def restore_sales(star: Star) -> DataFrame:
     """The facts in the shape of cleaned sales, so that any analysis of sales runs on a stored warehouse.
 
-    The commune, its spelling and the added `region` are those that the location key points to. A key that
-    leads nowhere gives nulls, so a sale that had no postcode comes back without its commune.
+    The facts need `OWN_LOCATION`, which leads back to each sale's own commune, postcode and spelling and to the
+    added `region`. A fact that was stored without it gets the location that it shares with its commune and postcode.
     """
+    own = star.fact_transactions.withColumn("location_sk", F.coalesce(OWN_LOCATION, "location_sk"))
+    star = star._replace(fact_transactions=own)
     # The keys are unique already. Once the planner knows it, it drops the joins that an analysis does not use.
     unique = star._replace(**{name: getattr(star, name).dropDuplicates([key]) for name, key in DIMENSION_KEYS.items()})
     joined = join_dimensions(unique, "left").withColumnRenamed("full_date", "date_mutation")

@@ -14,18 +14,17 @@ def compact(table: PartitionedTable) -> DataFrame:
 
     A row's new file follows from its position in its old one, so a large folder is rewritten by many
     tasks and is never sorted. Returns `row_count`, `total_eur`, `files_before` and `files_after` per
-    year and departement; an empty code counts as null.
+    year and departement code.
     """
     table.recover()
     limit = table.max_rows_per_file
-    before = snapshot(_per_file(table).drop("total_eur"))
-    sizes = before.groupBy(*FOLDER_KEYS, "file_path").agg(F.sum("rows").alias("rows"))
-    untidy = sizes.groupBy("year", F.col("departement").alias("code_departement")).agg(
+    sizes = snapshot(_per_file(table).drop("total_eur"))
+    untidy = sizes.groupBy(*PARTITION).agg(
         ((F.count("*") > F.ceil(F.sum("rows") / limit)) | (F.max("rows") > limit)).alias("untidy")
     )
     folders = folders_of(untidy.where("untidy"))
 
-    rows_before = F.sum("rows").over(Window.partitionBy(*FOLDER_KEYS).orderBy("file_path")) - F.col("rows")
+    rows_before = F.sum("rows").over(Window.partitionBy(*PARTITION).orderBy("file_path")) - F.col("rows")
     starts = sizes.select("file_path", rows_before.alias("start"))
     numbered = (
         table.read_folders(folders, with_origin=True)
@@ -38,16 +37,15 @@ def compact(table: PartitionedTable) -> DataFrame:
     after = _per_file(table).groupBy(*PARTITION).agg(
         F.sum("rows").alias("row_count"), F.sum("total_eur").alias("total_eur"), F.count("*").alias("files_after")
     )
-    files_before = before.groupBy(*PARTITION).agg(F.count("*").alias("files_before"))
+    files_before = sizes.groupBy(*PARTITION).agg(F.count("*").alias("files_before"))
     return join_nulls_equal(after, files_before, PARTITION, "left").select(
         *PARTITION, "row_count", "total_eur", "files_before", "files_after"
     )
 
 
 def _per_file(table: PartitionedTable) -> DataFrame:
-    code = F.nullif(F.col("code_departement"), F.lit("")).alias("code_departement")
     return (
         table.read(with_origin=True)
-        .groupBy(*FOLDER_KEYS, code, "file_path")
+        .groupBy(*PARTITION, "file_path")
         .agg(F.count("*").alias("rows"), F.sum("valeur_fonciere").alias("total_eur"))
     )

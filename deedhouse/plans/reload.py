@@ -25,7 +25,6 @@ def reload_partitions(raw: DataFrame, warehouse_path: str, regions: Regions = RE
         folders = folders_of(sales)
         shared = warehouse.facts.read_folders([folder for folder in folders if is_shared(folder)])
         strays = sales.where(F.isnull("year") | F.isnull("code_departement")).select(*PARTITION, *SALE_KEY)
-        elsewhere = shared.join(sales.select(*PARTITION).distinct(), list(PARTITION), "left_anti")
-        kept = join_nulls_equal(elsewhere, strays, strays.columns, "left_anti")
+        kept = join_nulls_equal(shared, strays, strays.columns, "left_anti")
         warehouse.facts.rewrite(folders, kept.unionByName(facts, allowMissingColumns=True))
     return warehouse

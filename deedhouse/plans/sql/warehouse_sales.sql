@@ -1,7 +1,3 @@
-SELECT f.id_mutation, d.full_date AS date_mutation, f.numero_disposition, f.nature_mutation, f.valeur_fonciere,
-       l.code_postal, l.code_commune, l.nom_commune, f.code_departement, t.type_local, f.surface_reelle_bati,
-       f.nombre_pieces_principales, f.year, d.month, f.prix_m2, l.region
-FROM ${fact_transactions} f
-LEFT JOIN ${dim_date} d USING (date_sk)
-LEFT JOIN ${dim_location} l USING (location_sk)
-LEFT JOIN ${dim_property_type} t USING (property_type_sk)
+SELECT s.*, l.region
+FROM ${clean_transactions} s
+LEFT JOIN (SELECT DISTINCT code_departement, region FROM ${dim_location}) l USING (code_departement)

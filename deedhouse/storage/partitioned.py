@@ -3,20 +3,22 @@
 Spark replaces a partition by dropping its folder and renaming a new one into place. If a job that
 merges into a partition stopped between the two, the rows it was carrying over would be gone. So such a
 job first saves the new content under `_pending`, and the next writer finishes what it finds there.
-A table takes one writer at a time.
+Until then the table refuses to be read. It takes one writer at a time.
 """
 
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deedhouse.errors import UnfinishedRewriteError
 from deedhouse.operators.joins import join_nulls_equal
-from deedhouse.schema import extended, schema_of
-from deedhouse.session import preferring
+from deedhouse.schema import PARTITION, extended, schema_of
+from deedhouse.session import concurrently, preferring
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
 from deedhouse.storage.parquet import is_complete, writer
@@ -27,7 +29,10 @@ FOLDER_KEYS = ("year", "departement")
 MAX_ROWS_PER_FILE = 1_000_000
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_FOLDER_CODE = r"^[0-9A-Za-z]{1,16}\z"
+_DIGEST = "sha256-"
+# Printable ASCII, and short enough to fit a file name even if Spark escapes every character.
+_STORABLE_CODE = rf"^(?!{_NULL_FOLDER}|{_DIGEST})[ -~]{{1,80}}\z"
+_NUMBERED_FILES = schema_of(file=T.IntegerType(), file_path=T.StringType())
 _ORIGIN = schema_of(file_path=T.StringType(), row_index=T.LongType())
 
 # A small load still opens hundreds of files, which should not be left to the one task that its bytes need.
@@ -40,26 +45,25 @@ Arrange = Callable[[DataFrame], DataFrame]
 
 
 def folder_departement(code: Column) -> Column:
-    """The folder key of a code. Text that makes no sane folder name shares the folder of null codes."""
-    return F.when(code.rlike(_FOLDER_CODE), code)
+    """The folder key of a code: the code itself, or a digest of one that no folder name can hold, such as ''."""
+    return F.when(code.rlike(_STORABLE_CODE), code).otherwise(F.concat(F.lit(_DIGEST), F.sha2(code, 256)))
 
 
-def folder_of(year: Column, code: Column) -> Column:
-    """The folder, relative to the table, that holds rows of this year and departement code."""
-    keys = (F.coalesce(key, F.lit(_NULL_FOLDER)) for key in (year.cast("string"), folder_departement(code)))
-    return F.concat(F.lit("year="), F.concat_ws("/departement=", *keys))
+def folders_of(rows: DataFrame) -> set[str]:
+    """The folders, relative to the table, that the rows belong in. Each year and code has its own."""
+    escape = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
 
+    def name(key: str | None) -> str:
+        return _NULL_FOLDER if key is None else key if key.isalnum() else escape(key)
 
-def folders_of(rows: DataFrame) -> set[str]:
-    """The folders that the rows belong in."""
-    partitions = rows.select("year", "code_departement").distinct()
-    named = partitions.select(folder_of(F.col("year"), F.col("code_departement"))).distinct()
-    return {folder for (folder,) in named.collect()}
+    partitions = rows.select(*PARTITION).distinct()
+    keys = partitions.select(F.col("year").cast("string"), folder_departement(F.col("code_departement")))
+    return {f"year={name(year)}/departement={name(code)}" for year, code in keys.collect()}
 
 
 def is_shared(folder: str) -> bool:
     """Whether the folder lacks a year or a departement, so that any extract may have rows in it."""
-    return _NULL_FOLDER in folder
+    return f"={_NULL_FOLDER}" in folder
 
 
 def _one_task_per_folder(rows: DataFrame) -> DataFrame:
@@ -95,15 +99,15 @@ class PartitionedTable:
 
     def read_partition(self, year: int, departement: str) -> DataFrame:
         """The rows of one year and departement code, from their folder alone."""
-        year_value, code = F.lit(year), F.lit(departement)
-        (folder,) = self.spark.sql("VALUES (0)").select(folder_of(year_value, code)).first()
-        return self.read_folders([folder]).where(F.col("code_departement") == code)
+        wanted = self.spark.sql("SELECT ? AS year, string(?) AS code_departement", [year, departement])
+        return self.read_folders(folders_of(wanted)).withColumn("departement", F.col("code_departement"))
 
     def view(self) -> DataFrame:
-        """As `read`, but a filter on `code_departement` skips folders just as one on `departement` does."""
-        rows, folder = self.read(), F.col("departement")
-        named = rows.where(folder.isNotNull()).withColumn("code_departement", folder)
-        unnamed = rows.where(folder.isNull() & folder.eqNullSafe(folder_departement(F.col("code_departement"))))
+        """All rows, with the code both as `code_departement` and `departement`. A filter on either skips folders."""
+        rows, folder, code = self.read(), F.col("departement"), F.col("code_departement")
+        spelt_out = folder.isNotNull() & ~folder.startswith(_DIGEST)
+        named = rows.where(spelt_out).withColumn("code_departement", folder)
+        unnamed = rows.where(~spelt_out & folder.eqNullSafe(folder_departement(code))).withColumn("departement", code)
         return named.union(unnamed)
 
     def create(self) -> None:
@@ -135,50 +139,79 @@ class PartitionedTable:
             return
         change = f"{self.path}/_pending/{uuid.uuid4().hex}"
         writer(rows).save(f"{change}/rows")
-        files.write_text(self.spark, f"{change}/folders", "\n".join(sorted(folders)))
-        self._finish(change, self.spark.read.schema(rows.schema).parquet(f"{change}/rows"), arrange)
-        system, saved_copy = files.resolve(self.spark, change)
-        system.delete(saved_copy, True)
+        self._commit(change, folders, arrange)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run began. Its saved copy is marked as done and left in place."""
-        for name in files.list_names(self.spark, f"{self.path}/_pending"):
-            change = f"{self.path}/_pending/{name}"
-            parts = files.list_names(self.spark, change)
-            if "folders" in parts and "done" not in parts:
-                log.warning("finishing the interrupted rewrite in %s", change)
-                self._finish(change, self.spark.read.parquet(f"{change}/rows"), _one_task_per_folder)
-
-    def changes(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        for change in self._unfinished():
+            log.warning("finishing the interrupted rewrite in %s", change)
+            self._finish(change, _one_task_per_folder)
+
+    def changes(self, rows: DataFrame, key: Sequence[str], within: Collection[str] | None = None) -> DataFrame:
         """The rows, unique by `key`, that are not stored exactly so, for `apply`.
 
-        The struct `previous` holds the stored row with the same key, and is null for a new key. `rows`
-        should be a written table: if it is small, its keys then thin out this table before any shuffle.
+        The struct `previous` holds the stored row with the same key and `file_path` its file; both are null for a
+        new key. A caller that knows in which folders the keys can be names them as `within`, and no other is opened.
+        `rows` should be a written table: if it is small, its keys then thin out this table before any shuffle.
         """
         self.recover()
         whole = F.struct(*rows.columns)
-        matched = join_nulls_equal(self.read(), rows.select(*key), key, "left_semi")
-        compared = join_nulls_equal(rows, matched.select(*key, whole.alias("previous")), key, "left")
+        stored = self.read(with_origin=True) if within is None else self.read_folders(within, with_origin=True)
+        matched = join_nulls_equal(stored, rows.select(*key), key, "left_semi")
+        compared = join_nulls_equal(rows, matched.select(*key, whole.alias("previous"), "file_path"), key, "left")
         return compared.where(~F.col("previous").eqNullSafe(whole))
 
     def apply(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Store a written copy of `changes`. A row whose year or departement changes leaves its old folder.
 
-        Only folders that lose a row are rewritten; the others are appended to. After a stop, computing
-        and applying the changes again completes the work.
+        Only files that hold an outdated row are rewritten, and a row that stays in its folder stays in its file.
+        The rest is appended. After a stop, computing and applying the changes again completes the work.
         """
-        outdated = changes.where(F.col("previous").isNotNull()).select("previous.*")
-        folders = folders_of(outdated)
-        fresh = changes.drop("previous")
-        in_folders = folder_of(F.col("year"), F.col("code_departement")).isin(sorted(folders))
-        if folders:
-            kept = join_nulls_equal(self.read_folders(folders), outdated.select(*key), key, "left_anti")
-            self.rewrite(folders, kept.unionByName(fresh.where(in_folders), allowMissingColumns=True))
-        elsewhere = fresh.where(~in_folders)
-        if not elsewhere.isEmpty():
-            self.append(elsewhere)
+        outdated = changes.where(F.isnotnull("file_path"))
+        stays = F.isnotnull("file_path") & F.expr(" AND ".join(f"{name} <=> previous.{name}" for name in PARTITION))
+        paths = sorted(path for (path,) in outdated.select("file_path").distinct().collect())
+        if paths:
+            names = [unquote("/".join(path.split("/")[-len(FOLDER_KEYS) - 1 :])) for path in paths]
+            held = self._scan([f"{self.path}/{name}" for name in names], with_origin=True)
+            kept = join_nulls_equal(held, outdated.select(*key), key, "left_anti")
+            content = kept.unionByName(changes.where(stays).drop("previous"), allowMissingColumns=True)
+            numbers = literal_table(self.spark, enumerate(paths), _NUMBERED_FILES)
+            self._rewrite_files(names, content.join(numbers, "file_path"))
+        arriving = changes.where(~stays)
+        if not arriving.isEmpty():
+            self.append(arriving.drop("previous", "file_path"))
+
+    def _rewrite_files(self, names: Sequence[str], rows: DataFrame) -> None:
+        """Make the rows whose `file` is n the whole content of the n-th of the files `names`."""
+        change = f"{self.path}/_pending/{uuid.uuid4().hex}"
+        stored = rows.select(*[name for name in self.schema.names if name != "year"], "file")
+        with preferring(self.spark, _SPREAD_SMALL_WRITES):
+            writer(stored.repartition("file")).partitionBy("file").save(f"{change}/versions", maxRecordsPerFile=0)
+        emptied = {f"file={n}" for n in range(len(names))} - set(files.list_names(self.spark, f"{change}/versions"))
+        if emptied:
+            writer(stored.drop("file").limit(0)).save(f"{change}/empty")
+            [no_rows] = [files.read_bytes(self.spark, path) for path in self._parts(f"{change}/empty")]
+            for folder in emptied:
+                files.write_bytes(self.spark, f"{change}/versions/{folder}/part-0.parquet", no_rows)
+        files.write_text(self.spark, f"{change}/files", "\n".join(names))
+        self._commit(change, [], _one_task_per_folder)
+
+    def _commit(self, change: str, folders: Collection[str], arrange: Arrange) -> None:
+        files.write_text(self.spark, f"{change}/folders", "\n".join(sorted(folders)))
+        self._finish(change, arrange)
+        system, saved_copy = files.resolve(self.spark, change)
+        system.delete(saved_copy, True)
+
+    def _unfinished(self) -> list[str]:
+        changes = [f"{self.path}/_pending/{name}" for name in files.list_names(self.spark, f"{self.path}/_pending")]
+        return [one for one in changes if {"folders", "done"} & set(files.list_names(self.spark, one)) == {"folders"}]
+
+    def _parts(self, folder: str) -> list[str]:
+        return [file.path for file in files.list_files(self.spark, folder) if file.name.startswith("part-")]
 
     def _scan(self, paths: Sequence[str], with_origin: bool) -> DataFrame:
+        if self._unfinished():
+            raise UnfinishedRewriteError(self.path)
         # Left to infer the folder key, Spark would read `departement=06` as the number 6.
         schema = extended(self.schema, departement=T.StringType())
         if paths:
@@ -189,11 +222,18 @@ class PartitionedTable:
         origin = [f"_metadata.{name}" for name in _ORIGIN.names] if with_origin else []
         return rows.selectExpr(*schema.names, *origin)
 
-    def _finish(self, change: str, rows: DataFrame, arrange: Arrange) -> None:
-        self._save(rows, "overwrite", scope="dynamic", arrange=arrange)
-        nothing = literal_table(self.spark, [], self.schema).drop("year")
-        for emptied in set(files.read_text(self.spark, f"{change}/folders").split()) - folders_of(rows):
-            writer(nothing).save(f"{self.path}/{emptied}", mode="overwrite")
+    def _finish(self, change: str, arrange: Arrange) -> None:
+        if files.exists(self.spark, f"{change}/files"):
+            names = files.read_text(self.spark, f"{change}/files").splitlines()
+            # A version that an earlier attempt has put in place is no longer here.
+            versions = concurrently(self.spark, self._parts, [f"{change}/versions/file={n}" for n in range(len(names))])
+            files.update(self.spark, {f"{self.path}/{name}": left[0] for name, left in zip(names, versions) if left})
+        else:
+            rows = self.spark.read.parquet(f"{change}/rows")
+            self._save(rows, "overwrite", scope="dynamic", arrange=arrange)
+            nothing = literal_table(self.spark, [], self.schema).drop("year")
+            for emptied in set(files.read_text(self.spark, f"{change}/folders").splitlines()) - folders_of(rows):
+                writer(nothing).save(f"{self.path}/{emptied}", mode="overwrite")
         files.write_text(self.spark, f"{change}/done", "")
 
     def _save(

@@ -7,7 +7,7 @@
 """
 
 import logging
-import math
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from deedhouse.errors import EmptyWarehouseError
 from deedhouse.functions.regions import REGIONS, Regions
 from deedhouse.model import dimensions
-from deedhouse.model.star import Star, build_facts, restore_sales, row_counts
+from deedhouse.model.star import OWN_LOCATION, Star, build_facts, restore_sales, row_counts
 from deedhouse.schema import DIM_DATE, DIM_LOCATION, DIM_PROPERTY_TYPE, FACTS, extended
 from deedhouse.session import concurrently
 from deedhouse.storage import files
@@ -30,10 +30,9 @@ log = logging.getLogger(__name__)
 DIMENSIONS = {"dim_date": DIM_DATE, "dim_location": DIM_LOCATION, "dim_property_type": DIM_PROPERTY_TYPE}
 
 # Facts loaded extract by extract remember where they came from, so that a load can be redone.
-STORED_FACTS = extended(FACTS, extract_year=T.IntegerType(), extract_departement=T.StringType())
-
-# A dimension is one file up to this size, which is more than the days of ten thousand years.
-_MEMBERS_PER_FILE = 5_000_000
+STORED_FACTS = extended(
+    FACTS, **{OWN_LOCATION: T.LongType()}, extract_year=T.IntegerType(), extract_departement=T.StringType()
+)
 
 
 class Warehouse:
@@ -60,15 +59,15 @@ class Warehouse:
         """One stored dimension."""
         return read_or_empty(self.spark, self.table_path(name), DIMENSIONS[name])
 
-    def star(self) -> Star:
-        """The four stored tables. Fails if there is none, which usually means a mistyped path."""
+    def star(self, *more: str) -> Star:
+        """The four stored tables, with any `more` columns of the facts. Fails if there is none, as on a wrong path."""
         if not any(map(self.has_table, Star._fields)):
             raise EmptyWarehouseError(self.path)
-        return Star(*map(self.dimension, DIMENSIONS), self.facts.read().selectExpr(*FACTS.names))
+        return Star(*map(self.dimension, DIMENSIONS), self.facts.read().selectExpr(*FACTS.names, *more))
 
     def sales(self) -> DataFrame:
         """The stored facts as cleaned sales, for the analyses. Nothing is cleaned or shuffled again."""
-        return restore_sales(self.star())
+        return restore_sales(self.star(OWN_LOCATION))
 
     def partition(self, year: int, departement: str) -> DataFrame:
         """The facts of one year and departement. Nothing outside their folder is listed or read."""
@@ -79,16 +78,20 @@ class Warehouse:
         paths = F.create_map(*[F.lit(text) for name in Star._fields for text in (name, self.table_path(name))])
         return row_counts(self.star()).withColumn("path", paths[F.col("table_name")])
 
-    def replace(self, sales: DataFrame) -> None:
+    def replace(self, sales: DataFrame, members: Mapping[str, DataFrame] | None = None) -> None:
         """Store the star schema of `sales` in place of what was there. Keys are numbered afresh.
 
         Nothing is replaced until all sales are computed. The old facts go before the old dimensions, so
-        that a stop never leaves a fact pointing to a key that has changed its meaning.
+        that a stop never leaves a fact pointing to a key that has changed its meaning. `members` gives, by
+        dimension, the rows to build it from if those are more than the sales.
         """
         with staged(sales) as written:
             if self.has_table("fact_transactions"):
                 self.facts.overwrite(written.limit(0))
-            self._store_dimensions(written, extend=False)
+            if members:
+                self._store_members(members, extend=False)
+            else:
+                self._store_dimensions(written, extend=False)
             self.facts.overwrite(self._facts_of(written))
 
     def admit(self, sales: DataFrame, *keep: str) -> DataFrame:
@@ -120,22 +123,25 @@ class Warehouse:
         return self.spark.sql(statement)
 
     def _facts_of(self, sales: DataFrame, *keep: str) -> DataFrame:
-        return build_facts(sales, self.dimension("dim_location"), self.dimension("dim_property_type"), *keep)
+        locations, property_types = self.dimension("dim_location"), self.dimension("dim_property_type")
+        return build_facts(sales, locations, property_types, OWN_LOCATION, *keep)
 
     def _store_dimensions(self, sales: DataFrame, extend: bool) -> None:
+        with staged(dimensions.dimension_members(sales)) as members:
+            self._store_members(dict.fromkeys(DIMENSIONS, members), extend)
+
+    def _store_members(self, members: Mapping[str, DataFrame], extend: bool) -> None:
         builders = {
             "dim_date": dimensions.build_calendar,
             "dim_location": partial(dimensions.build_locations, regions=self.regions),
             "dim_property_type": dimensions.build_property_types,
         }
-        with staged(dimensions.dimension_members(sales)) as members:
-            file_count = max(1, math.ceil(members.count() / _MEMBERS_PER_FILE))
 
-            def store(name: str) -> None:
-                path = self.table_path(name)
-                known = self.dimension(name) if extend and files.has_data(self.spark, path) else None
-                if known is None or dimensions.has_new_members(members, name, known):
-                    rows = builders[name](members, known).repartition(file_count)
-                    writer(rows).save(path, mode="overwrite" if known is None else "append")
+        def store(name: str) -> None:
+            path = self.table_path(name)
+            known = self.dimension(name) if extend and files.has_data(self.spark, path) else None
+            if known is None or dimensions.has_new_members(members[name], name, known):
+                rows = builders[name](members[name], known).repartition(1)
+                writer(rows).save(path, mode="overwrite" if known is None else "append", maxRecordsPerFile=0)
 
-            concurrently(self.spark, store, builders)
+        concurrently(self.spark, store, builders)

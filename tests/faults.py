@@ -34,7 +34,7 @@ def stopped_with_folders_dropped() -> Iterator[None]:
     """Expect the block to fail at the worst point of a rewrite: old folders gone, new ones not yet there."""
 
     def drop_and_stop(table: PartitionedTable, change: str, *_):
-        for folder in Path(change, "folders").read_text().split():
+        for folder in Path(change, "folders").read_text().splitlines():
             shutil.rmtree(Path(table.path, folder), ignore_errors=True)
         raise RuntimeError(STOP)
 

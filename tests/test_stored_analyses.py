@@ -9,7 +9,6 @@ from deedhouse.catalogue import ANALYSES, REPORTS
 from deedhouse.definitions import definition
 from deedhouse.plans.queries import history_warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import odd_tables, write_tables
 
 QUESTIONS = {
     "price_m2_by_region": """
@@ -52,19 +51,6 @@ def warehouse(spark, odd_dir):
     return history_warehouse(spark, odd_dir)
 
 
-@pytest.fixture(scope="module")
-def tidy_dir(tmp_path_factory):
-    """Odd rows, but with one name and postcode per commune, so that storing them loses no place."""
-    rows = odd_tables()["mutation_rows"]
-    placed = [row | {"code_postal": "00000", "nom_commune": row["code_commune"]} for row in rows]
-    return write_tables(tmp_path_factory.mktemp("tidy"), mutation_rows=placed)
-
-
-@pytest.fixture(scope="module")
-def tidy_warehouse(spark, tidy_dir):
-    return history_warehouse(spark, tidy_dir)
-
-
 @pytest.mark.parametrize("name", QUESTIONS)
 def test_a_standard_question_has_one_answer_in_sql_and_as_an_analysis(warehouse, odd_dir, name):
     analysis = (ANALYSES | {"monthly_trend": partial(monthly_trend, year=2023)})[name]
@@ -73,5 +59,5 @@ def test_a_standard_question_has_one_answer_in_sql_and_as_an_analysis(warehouse,
 
 
 @pytest.mark.parametrize("name", sorted(ANALYSES.keys() - QUESTIONS.keys()))
-def test_an_analysis_of_stored_facts_equals_the_report_on_raw_rows(spark, tidy_warehouse, tidy_dir, name):
-    assert_same_rows(ANALYSES[name](tidy_warehouse.sales()).collect(), REPORTS[name](spark, tidy_dir).collect())
+def test_an_analysis_of_stored_facts_equals_the_report_on_raw_rows(spark, warehouse, odd_dir, name):
+    assert_same_rows(ANALYSES[name](warehouse.sales()).collect(), REPORTS[name](spark, odd_dir).collect())
