@@ -1,3 +1,3 @@
 """A Spark warehouse and market analyses for French property sales."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,5 +1,7 @@
 """Watching the landing folder and appending each new extract's rows to a table, exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,8 @@ from deedhouse.model.cleaning import is_valid, typed_rows
 from deedhouse.schema import REQUIRED, extended
 from deedhouse.sources.csv_files import check_files
 from deedhouse.sources.headers import is_extract_name
-from deedhouse.sources.landing import read_extracts
+from deedhouse.sources.landing import list_extracts, read_extracts
+from deedhouse.storage import files
 from deedhouse.storage.files import FileInfo
 from deedhouse.storage.parquet import read_or_empty, writer
 from deedhouse.streaming.runner import batch_limit, start
@@ -27,16 +30,28 @@ def stream_landing(
 
     A CSV stream would force one column order on all files. So the stream carries the names of new files,
     and each batch reads its files by their own headers; refused ones are logged and passed over. A file's
-    rows go to a folder of its name, which a repeated batch replaces. Each name is looked at only once, so
-    files must appear whole.
+    rows go to a folder of its name, which a repeated batch replaces. Files must appear whole. The name of a
+    zero-byte placeholder is noted, and looked at again at every start and batch until it has been filled.
     """
+    waiting, filled = f"{path}/_placeholders/waiting", f"{path}/_placeholders/filled"
+
+    def store(arrived: Sequence[FileInfo]) -> None:
+        listed = list_extracts(spark, str(landing))
+        awaited = set(files.list_names(spark, waiting)) - set(files.list_names(spark, filled))
+        for name in {file.name for file in listed if not file.size} - awaited:
+            files.write_bytes(spark, f"{waiting}/{name}", b"")
+        late = [file for file in listed if file.size and file.name in awaited]
+        whole = {file.name: file for file in [*arrived, *late]}
+        if whole:
+            rows = read_extracts(spark, check_files(spark, list(whole.values()))).hint("rebalance", "file_name")
+            writer(rows).partitionBy("file_name").save(str(path), mode="overwrite", partitionOverwriteMode="dynamic")
+        for file in late:
+            files.write_bytes(spark, f"{filled}/{file.name}", b"")
 
     def load(batch: DataFrame, _number: int) -> None:
-        session = batch.sparkSession
-        checked = check_files(session, [FileInfo(*file) for file in batch.collect()])
-        saver = writer(read_extracts(session, checked)).partitionBy("file_name")
-        saver.option("partitionOverwriteMode", "dynamic").save(str(path), mode="overwrite")
+        store([FileInfo(*file) for file in batch.collect()])
 
+    store([])
     # By default the source ignores a file that is a week older than the newest, as a copied one may be.
     source = spark.readStream.format("binaryFile").options(maxFileAge="36500d", **batch_limit(files_per_batch))
     arrivals = source.schema(_FILE_SOURCE).load(str(landing))

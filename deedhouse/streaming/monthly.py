@@ -5,77 +5,81 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from deedhouse.model.cleaning import clean_sales
+from deedhouse.functions.ordering import sort_key
+from deedhouse.model.cleaning import TIE_BREAK, clean_sales
 from deedhouse.operators.joins import join_nulls_equal
 from deedhouse.schema import SALE_KEY, SALES, extended, picked
 from deedhouse.storage.scratch import staged
-from deedhouse.streaming.runner import start_on_changed_sales
+from deedhouse.streaming.runner import BATCH_TIME, start_on_changed_sales, with_batch_time
 from deedhouse.streaming.updates import UpdateLog
 
 _MONTH = ("year", "month", "code_departement")
-_COUNTED = picked(SALES, *SALE_KEY, *_MONTH, "valeur_fonciere")
-_TOTALS = extended(picked(SALES, *_MONTH), sales=T.LongType(), total_eur=T.DoubleType())
+_SHARE = ("date_mutation", "code_departement", "valeur_fonciere")
+_CORRECTIONS = extended(picked(SALES, *SALE_KEY), corrected=picked(SALES, *_SHARE))
 
-# Taking back a sum this many times larger than what remains would leave mostly rounding error.
-_MAX_CANCELLATION = 1_000
+# Prices are summed by their power of ten, so that taking back an absurd one leaves no rounding error in the rest.
+_SUBTOTAL = (*_MONTH, "magnitude")
+_SUBTOTALS = extended(picked(SALES, *_MONTH), magnitude=T.LongType(), sales=T.LongType(), total_eur=T.DoubleType())
 
 
 def stream_monthly_totals(raw: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the totals at `path` current. Months go by sale date and never close.
 
-    The job records how it counted each sale. When a later row moves a sale or changes its price, the
-    earlier count is taken back, so every sale is in the totals exactly once.
+    When a later row moves a sale or changes its price, the earlier count is taken back, so every sale is in
+    the totals exactly once. The stream's state tells how a sale was first counted. Only the few sales that were
+    corrected since are written down, and only a batch that touches one of those reads them.
     """
     spark = raw.sparkSession
-    counted, totals = UpdateLog(spark, f"{path}/counted", _COUNTED, SALE_KEY), _totals(spark, path)
+    corrections, subtotals = UpdateLog(spark, f"{path}/corrections", _CORRECTIONS, SALE_KEY), _subtotals(spark, path)
 
     def count(batch: DataFrame, number: int) -> None:
-        with (
-            staged(batch, reader=spark) as arrived,
-            staged(_adjusted_totals(arrived, counted, totals, number)) as adjusted,
-        ):
-            counted.write(arrived, number)
-            totals.write(_recount_where_imprecise(adjusted, counted), number)
+        with staged(batch, reader=spark) as arrived:
+            corrected = arrived.where("is_corrected")
+            shares = arrived.where("is_new").selectExpr("share.*", "1 AS sign")
+            if not corrected.isEmpty():
+                recorded = join_nulls_equal(corrected, corrections.current(before=number), SALE_KEY, "left")
+                counted = recorded.selectExpr("coalesce(corrected, original) AS share")
+                shares = shares.union(corrected.selectExpr("share.*", "1")).union(counted.selectExpr("share.*", "-1"))
+                corrections.write(corrected.withColumnRenamed("share", "corrected"), number)
+            subtotals.write(_adjusted(subtotals.current(before=number), shares), number)
 
-    return start_on_changed_sales(clean_sales(raw, _COUNTED.names), count, path, interval)
+    return start_on_changed_sales(_shares(raw), count, path, interval)
 
 
 def read_monthly_totals(spark: SparkSession, path: str) -> DataFrame:
     """The `sales` and `total_eur` of each month and departement that has a sale so far."""
-    return _totals(spark, path).current().where(F.col("sales") > 0)
+    filled = _subtotals(spark, path).current().where(F.col("sales") > 0)
+    return filled.groupBy(*_MONTH).agg(F.sum("sales").alias("sales"), F.sum("total_eur").alias("total_eur"))
 
 
-def _totals(spark: SparkSession, path: str) -> UpdateLog:
-    return UpdateLog(spark, f"{path}/totals", _TOTALS, _MONTH)
+def _subtotals(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, f"{path}/totals", _SUBTOTALS, _SUBTOTAL)
 
 
-def _adjusted_totals(arrived: DataFrame, counted: UpdateLog, totals: UpdateLog, batch: int) -> DataFrame:
-    replaced = counted.look_up(arrived, before=batch)
-    changes = (
-        arrived.withColumn("sign", F.lit(1))
-        .unionByName(replaced.withColumn("sign", F.lit(-1)))
-        .where(F.col("year").isNotNull())
-        .groupBy(*_MONTH)
-        .agg(
-            F.expr("sum(sign) AS more_sales"),
-            F.expr("sum(sign * valeur_fonciere) AS more_eur"),
-            F.expr("sum(if(sign < 0, valeur_fonciere, 0)) AS taken_back_eur"),
-        )
-    )
-    return join_nulls_equal(changes, totals.current(before=batch), _MONTH, "left").selectExpr(
-        *_MONTH,
-        "coalesce(sales, 0) + more_sales AS sales",
-        "coalesce(total_eur, 0) + more_eur AS total_eur",
-        "taken_back_eur",
+def _shares(raw: DataFrame) -> DataFrame:
+    """Per sale: its `share` of the totals now, and the `original` one that it had after its first batch."""
+    deciding = TIE_BREAK[: max(map(TIE_BREAK.index, _SHARE)) + 1]
+    history = {"debut": F.min(sort_key(BATCH_TIME, *deciding)), "latest": F.max(BATCH_TIME)}
+    return clean_sales(with_batch_time(raw), [*SALE_KEY, *deciding], **history).select(
+        *SALE_KEY,
+        F.struct(*_SHARE).alias("share"),
+        F.struct(*[F.col("debut")[name].alias(name) for name in _SHARE]).alias("original"),
+        (F.col("debut")[BATCH_TIME] == F.col("latest")).alias("is_new"),
+        F.expr(" OR ".join(f"{name} IS DISTINCT FROM debut.{name}" for name in deciding)).alias("is_corrected"),
     )
 
 
-def _recount_where_imprecise(adjusted: DataFrame, counted: UpdateLog) -> DataFrame:
-    adjusted = adjusted.withColumn("total_eur", F.expr("if(sales = 0, 0, total_eur)"))
-    imprecise = F.expr(f"sales > 0 AND taken_back_eur > {_MAX_CANCELLATION} * total_eur")
-    doubtful = adjusted.where(imprecise).select(*_MONTH)
-    if doubtful.isEmpty():
-        return adjusted
-    sales = join_nulls_equal(counted.current(), doubtful, _MONTH, "left_semi")
-    recounted = sales.groupBy(*_MONTH).agg(F.count("*").alias("sales"), F.sum("valeur_fonciere").alias("total_eur"))
-    return recounted.union(adjusted.where(~imprecise).select(*_TOTALS.names))
+def _adjusted(subtotals: DataFrame, shares: DataFrame) -> DataFrame:
+    day, price = F.col("date_mutation"), F.col("valeur_fonciere")
+    parts = {"year": F.year(day), "month": F.month(day).cast("tinyint"), "magnitude": F.floor(F.log10(price))}
+    changes = (
+        shares.where(day.isNotNull())
+        .withColumns(parts)
+        .groupBy(*_SUBTOTAL)
+        .agg(F.sum("sign").alias("more_sales"), F.sum(F.col("sign") * price).alias("more_eur"))
+    )
+    return (
+        join_nulls_equal(changes, subtotals, _SUBTOTAL, "left")
+        .withColumn("sales", F.expr("coalesce(sales, 0) + more_sales"))
+        .withColumn("total_eur", F.expr("if(sales = 0, 0, coalesce(total_eur, 0) + more_eur)"))
+    )

@@ -3,11 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deedhouse.schema import RAW
 from deedhouse.session import preferring
 
+BATCH_TIME = "batch_time"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +30,14 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
+def with_batch_time(raw: DataFrame) -> DataFrame:
+    """Add `BATCH_TIME`, by which a stream's state tells the rows of earlier batches from those of the present one.
+
+    Spark logs when a batch starts, and gives a repeated batch the same time. Clocks must not be set back between two.
+    """
+    return raw.withColumn(BATCH_TIME, F.unix_millis(F.current_timestamp()))
+
+
 def start(job: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
     """Start a job that writes the table `target`, from where its last run stopped.
 

@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from deedhouse.functions.regions import REGIONS, Regions
 from deedhouse.model.cleaning import clean_sales
 from deedhouse.schema import SALE_KEY, SALES, extended
+from deedhouse.storage import files
+from deedhouse.storage.partitioned import folders_of
 from deedhouse.storage.scratch import staged
 from deedhouse.storage.warehouse import Warehouse
-from deedhouse.streaming.runner import start_on_changed_sales
+from deedhouse.streaming.runner import BATCH_TIME, start_on_changed_sales, with_batch_time
 from deedhouse.streaming.updates import UpdateLog
 
 STREAMED_SALES = extended(SALES, valid_rows=T.LongType(), first_received_at=T.TimestampType())
@@ -37,18 +39,37 @@ def stream_warehouse(
 ) -> StreamingQuery:
     """Keep a warehouse current: add each batch's new dimension members, then upsert its facts.
 
-    Both steps compare with what is stored, so a batch that is run again changes nothing twice. New facts
-    are appended, and only partitions in which a fact is replaced are rewritten.
+    The stream's state knows which sales are new, and in which partitions the others have had rows. So new facts
+    are appended without opening a stored one, the others are looked for in those partitions only, and only
+    files that hold a replaced fact are rewritten. A batch that is run again looks for all its sales, and so does
+    every batch, in the whole table, if the warehouse held facts before the stream first started.
     """
     warehouse = Warehouse(raw.sparkSession, warehouse_path, regions)
     warehouse.facts.create()
+    notes = f"{warehouse.facts.path}/_stream"
+    if not files.exists(warehouse.spark, f"{notes}/begun") and files.has_data(warehouse.spark, warehouse.facts.path):
+        files.write_bytes(warehouse.spark, f"{notes}/inherited", b"")
+    inherited = files.exists(warehouse.spark, f"{notes}/inherited")
 
-    def load(batch: DataFrame, _number: int) -> None:
-        with (
-            staged(batch, reader=warehouse.spark) as sales,
-            staged(warehouse.admit(sales)) as facts,
-            staged(warehouse.facts.changes(facts, SALE_KEY)) as changes,
-        ):
-            warehouse.facts.apply(changes, SALE_KEY)
+    def load(batch: DataFrame, number: int) -> None:
+        repeated = _begin_batch(warehouse.spark, f"{notes}/begun", number)
+        with staged(batch, reader=warehouse.spark) as sales, staged(warehouse.admit(sales)) as facts:
+            known = sales if repeated else sales.where("seen_before")
+            folders = None if inherited else folders_of(known.select(F.inline("partitions")))
+            if folders == set():
+                warehouse.facts.append(facts)
+                return
+            with staged(warehouse.facts.changes(facts, SALE_KEY, within=folders)) as changes:
+                warehouse.facts.apply(changes, SALE_KEY)
 
-    return start_on_changed_sales(clean_sales(raw), load, warehouse.facts.path, interval)
+    partitions = F.collect_set(F.struct(F.year("date_mutation").alias("year"), "code_departement"))
+    sales = clean_sales(with_batch_time(raw), partitions=partitions, seen_before=F.min(BATCH_TIME) < F.max(BATCH_TIME))
+    return start_on_changed_sales(sales, load, warehouse.facts.path, interval)
+
+
+def _begin_batch(spark: SparkSession, note: str, number: int) -> bool:
+    """Note that a batch has begun, and tell whether it had before. A torn note was never followed by any write."""
+    if files.exists(spark, note) and files.read_text(spark, note) == str(number):
+        return True
+    files.write_bytes(spark, note, str(number).encode())
+    return False

@@ -1,28 +1,39 @@
 """A keyed table to which a stream writes only the rows that each batch changes."""
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deedhouse.errors import DeedhouseError
 from deedhouse.operators.dedupe import first_per_key
 from deedhouse.operators.joins import join_nulls_equal
-from deedhouse.schema import extended
 from deedhouse.sources.literals import literal_table
 from deedhouse.storage import files
-from deedhouse.storage.parquet import is_complete, writer
+from deedhouse.storage.parquet import writer
 
-# Part of the stored format: readers take every batch with a multiple of this number to hold the whole table.
-FULL_COPY_EVERY = 32
+_MARKER = "_batches-"
+
+
+class _Slot(NamedTuple):
+    """A folder with the latest rows of the batches `first` to `last`; both are None while it is half written."""
+
+    folder: str
+    size: int
+    first: int | None
+    last: int | None
 
 
 class UpdateLog:
-    """Parquet folders `batch=0`, `batch=1`, … that hold the rows each batch changed; the latest row wins.
+    """Parquet folders that each hold the rows changed by a range of batches; the latest row of a key wins.
 
-    Late rows fall into nearly every year and departement, so rewriting partitions would rewrite nearly
-    the whole table for every batch. Instead only an occasional batch stores a full copy, which bounds the
-    folders to read; those before it are no longer opened. A batch that is run again replaces its own folder.
+    Late rows fall into nearly every year and departement, so rewriting partitions would rewrite nearly the
+    whole table for every batch. Instead a batch gets a folder of its own, and takes in earlier folders only
+    once the changes since have grown as large as they are. So the folders in use are logarithmically few, and
+    a row is copied as rarely. Later batches reuse the superseded folders, which bounds the bytes stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
@@ -32,38 +43,56 @@ class UpdateLog:
         self.key = list(key)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the new rows, at most one per key, of a batch. Fits `foreachBatch`."""
-        rows = rows.selectExpr(*self.schema.names)
-        if batch and batch % FULL_COPY_EVERY == 0:
-            rows = self._latest(rows.withColumn("batch", F.lit(batch)).union(self._entries(before=batch)))
-        writer(rows).save(self._folder(batch), mode="overwrite")
+        """Store the new rows, at most one per key, of a batch. Fits `foreachBatch`, and may be repeated."""
+        slots = self._slots()
+        live = _in_use(slots, before=batch)
+        outgrown = (at for at, slot in enumerate(live) if slot.size <= sum(later.size for later in live[at + 1 :]))
+        absorbed = live[next(outgrown, len(live)) :]
+        spare = sorted(set(slots) - set(live), key=lambda slot: (slot.last == batch, slot.size))
+        folder = spare[-1].folder if spare else f"{self.path}/slot-{len(slots)}"
+        layers = [*map(self._read, absorbed), rows.select(*self.schema.names)]
+        writer(self._latest(layers)).save(folder, mode="overwrite")
+        files.write_bytes(self.spark, f"{folder}/{_MARKER}{absorbed[0].first if absorbed else batch}-{batch}", b"")
 
     def current(self, before: int | None = None) -> DataFrame:
-        """The latest row of every key, now or `before` a batch. A half-written batch is not seen."""
-        return self._latest(self._entries(before))
-
-    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that `keys` had before a batch. Only their entries are aggregated."""
-        return self._latest(join_nulls_equal(self._entries(before), keys.select(*self.key), self.key, "left_semi"))
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch:d}"
-
-    def _entries(self, before: int | None) -> DataFrame:
-        names = files.list_names(self.spark, self.path)
-        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-        folders = []
-        for batch in sorted(batches, reverse=True):
-            if (before is None or batch < before) and is_complete(self.spark, self._folder(batch)):
-                folders.append(self._folder(batch))
-                if batch % FULL_COPY_EVERY == 0:
-                    break
-        schema = extended(self.schema, batch=T.LongType())
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _latest(self, entries: DataFrame) -> DataFrame:
+        """The latest row of every key, now or `before` the batch in hand. A half-written batch is not seen."""
+        layers = [self._read(slot) for slot in _in_use(self._slots(), before)]
+        if not layers:
+            return literal_table(self.spark, [], self.schema)
+        oldest, *later = layers
+        if not later:
+            return oldest
+        # The oldest folder holds most of the table. It is only filtered, and not shuffled while the changes are few.
+        changed = reduce(DataFrame.union, later).select(*self.key)
+        return join_nulls_equal(oldest, changed, self.key, "left_anti").union(self._latest(later))
+
+    def _slots(self) -> list[_Slot]:
+        names, slots = files.list_names(self.spark, self.path), []
+        if any(name.startswith("batch=") for name in names):
+            raise DeedhouseError(f"{self.path} has the layout of version 0.1: stream into a new folder")
+        for folder in (f"{self.path}/{name}" for name in names if name.startswith("slot-")):
+            content = files.list_files(self.spark, folder)
+            marks = [file.name.removeprefix(_MARKER) for file in content if file.name.startswith(_MARKER)]
+            first, last = map(int, marks[0].split("-")) if marks else (None, None)
+            slots.append(_Slot(folder, sum(file.size for file in content), first, last))
+        return slots
+
+    def _read(self, slot: _Slot) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(slot.folder)
+
+    def _latest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
         values = [name for name in self.schema.names if name not in self.key]
-        aged = entries.withColumn("_age", -F.col("batch"))
+        aged = reduce(DataFrame.union, [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers[::-1])])
         return first_per_key(aged, self.key, ["_age", *values]).selectExpr(*self.schema.names)
+
+
+def _in_use(slots: Sequence[_Slot], before: int | None) -> list[_Slot]:
+    """The finished folders that together hold all batches `before` one, oldest first."""
+    chain = []
+    for slot in sorted((slot for slot in slots if slot.last is not None), key=lambda slot: -slot.last):
+        if before is None or slot.last < before:
+            chain.insert(0, slot)
+            before = slot.first
+    return chain

@@ -1,5 +1,6 @@
 """The streaming jobs agree with the batch rules after every batch, across restarts and failed batches."""
 
+import random
 from collections import Counter
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -11,11 +12,13 @@ from pyspark.sql import types as T
 
 from deedhouse.model.cleaning import clean_sales, home_sales
 from deedhouse.model.star import build_star, resolve_facts
+from deedhouse.plans.build import rebuild
 from deedhouse.schema import REQUIRED, schema_of
 from deedhouse.sources.landing import scan_landing
 from deedhouse.sources.literals import literal_table
+from deedhouse.storage.partitioned import PartitionedTable
 from deedhouse.storage.warehouse import Warehouse
-from deedhouse.streaming import landing, updates
+from deedhouse.streaming import landing
 from deedhouse.streaming.monitoring import (
     read_daily_quality,
     read_price_alerts,
@@ -66,19 +69,23 @@ def monthly_totals(raw):
     return dated.groupBy("year", "month", "code_departement").agg(F.count("*"), F.sum("valeur_fonciere")).collect()
 
 
-def test_an_update_log_reads_nothing_from_before_its_last_full_copy(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(updates, "FULL_COPY_EVERY", 3)
-    schema = schema_of(name=T.StringType(), value=T.LongType())
-    log, expected = UpdateLog(spark, str(tmp_path), schema, ["name"]), {}
-    for batch, names in enumerate([["a", "b", None], ["b"], ["c"], [None], ["a"]]):
-        log.write(literal_table(spark, [(name, batch) for name in names], schema), batch)
-        expected |= dict.fromkeys(names, batch)
-        assert_same_rows(log.current().collect(), expected.items())
-    assert {path.split("/")[-2] for path in log.current().inputFiles()} == {"batch=3", "batch=4"}
+def test_an_update_log_stays_near_the_size_of_its_table(spark, tmp_path):
+    schema, rng = schema_of(name=T.LongType(), value=T.StringType()), random.Random(1)
+    log, expected, names = UpdateLog(spark, str(tmp_path), schema, ["name"]), {}, [None, *range(999)]
+    stored_bytes, oldest_folders = [], set()
+    for batch in range(14):
+        earlier = dict(expected)
+        changed = {name: rng.randbytes(100).hex() for name in rng.sample(names, 350 if batch else len(names))}
+        log.write(literal_table(spark, changed.items(), schema), batch)
+        expected |= changed
+        assert dict(log.current().collect()) == expected
+        stored_bytes.append(sum((tmp_path / name).stat().st_size for name in data_files(tmp_path)))
+        oldest_folders.update(tmp_path.glob("*/_batches-0-*"))
+    assert max(stored_bytes) < 4 * stored_bytes[0] and 3 <= len(oldest_folders) <= 5
 
-    for unfinished in (3, 4):
-        (tmp_path / f"batch={unfinished}/_SUCCESS").unlink()
-    assert dict(log.current().collect()) == {"a": 0, "b": 1, "c": 2, None: 0}
+    [unfinished] = tmp_path.glob(f"*/_batches-*-{batch}")
+    unfinished.unlink()
+    assert dict(log.current().collect()) == earlier
 
 
 def test_sales_are_current_after_every_batch(spark, feed, deliveries):
@@ -113,6 +120,48 @@ def test_a_replaced_sale_leaves_its_month_without_a_trace(spark, feed):
     assert sorted(totals) == [(2020, 1, "06", 2, 400_000.0), (2023, 3, "06", 1, 1234.5)]
 
 
+def test_only_corrected_sales_are_written_down_and_other_batches_do_not_read_them(spark, feed):
+    feed.deliver(*[raw_row(id_mutation=name) for name in "ABC"])
+    feed.deliver(raw_row(id_mutation="A", date_mutation="2022-01-01"))
+    feed.deliver(raw_row(id_mutation="A", date_mutation="2021-01-01"), raw_row(id_mutation="B"))
+    feed.run(stream_monthly_totals, files_per_batch=1)
+    corrections = [Path(feed.target, "corrections", name) for name in data_files(Path(feed.target, "corrections"))]
+    assert {name for path in corrections for name in pq.read_table(path)["id_mutation"].to_pylist()} == {"A"}
+
+    for path in corrections:
+        path.write_text("made up for the test: not Parquet")
+    feed.deliver(raw_row(id_mutation="C"), raw_row(id_mutation="D"))
+    feed.run(stream_monthly_totals)
+    assert_same_rows(read_monthly_totals(spark, feed.target).collect(), monthly_totals(feed.so_far()))
+
+
+def test_a_batch_opens_only_the_partitions_of_sales_seen_before(spark, feed):
+    warehouse = Warehouse(spark, feed.target)
+    feed.deliver(raw_row(id_mutation="A"), raw_row(id_mutation="B", code_departement="75"))
+    feed.run(stream_warehouse)
+    [stored] = [Path(warehouse.facts.path, name) for name in data_files(warehouse.facts.path) if "=06/" in name]
+    content = stored.read_bytes()
+
+    stored.write_text("made up for the test: not Parquet")
+    feed.deliver(raw_row(id_mutation="C"))
+    feed.deliver(raw_row(id_mutation="D"), raw_row(id_mutation="B", code_departement="75", valeur_fonciere=5.0))
+    feed.run(stream_warehouse, files_per_batch=1)
+    stored.write_bytes(content)
+
+    feed.deliver(raw_row(id_mutation="E"))
+    with stopped_at(PartitionedTable, "append", after=True):
+        feed.run(stream_warehouse)
+    feed.run(stream_warehouse)
+    assert_same_rows(warehouse.sales().drop("region").collect(), clean_sales(feed.so_far()).collect())
+
+
+def test_a_stream_into_a_filled_warehouse_doubles_no_fact(spark, feed):
+    warehouse = rebuild(raw_frame(spark, raw_row(code_departement="75")), feed.target)
+    feed.deliver(raw_row())
+    feed.run(stream_warehouse)
+    assert [row.code_departement for row in warehouse.sales().collect()] == ["06"]
+
+
 def test_the_warehouse_follows_the_stream_with_stable_keys(spark, feed, deliveries):
     warehouse, given_out = Warehouse(spark, feed.target), set()
     for number, rows in enumerate(deliveries):
@@ -189,3 +238,18 @@ def test_each_landed_file_is_stored_once(spark, tmp_path, caplog):
         ("extract_2024_dep2A.csv", 1, 0, day, day),
     ]
     assert "refused: extract_2023_dep13.csv" in caplog.text
+
+
+def test_a_placeholder_that_is_filled_later_is_stored_once(spark, tmp_path):
+    extract, target = tmp_path / "landing/extract_2023_dep06.csv.gz", str(tmp_path / "rows")
+
+    def run():
+        landing.stream_landing(spark, str(extract.parent), target).awaitTermination()
+        return landing.read_landed_rows(spark, target).count(), data_files(target)
+
+    extract.parent.mkdir()
+    extract.touch()
+    assert run() == run() == (0, {})
+    write_extract(extract, [raw_row(), raw_row()])
+    rows, stored = run()
+    assert rows == 2 and run() == (2, stored)
