@@ -1,20 +1,18 @@
 """Forecasting monthly sales volume a year ahead.
 
-A departement's own monthly counts are mostly noise. So the season and the trend come from one series
-that pools all departements, and each departement only contributes its size relative to that series.
+A departement's own monthly counts are mostly noise. So the season and the trend come from one series that
+pools all departements. Each contributes its size relative to that series, and keeps as much of a season
+of its own as chance cannot explain. A month's share is its median share over the years: a peak that comes
+back every year is a season, and one that came once is not.
 """
 
-from collections import Counter
-from statistics import median
-
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.storage.scratch import snapshot
 
-Series = dict[tuple[int, int], float]
-
-_MONTHS = range(1, 13)
+_MONTHS = 12
 
 # The part of last year's growth that is expected to continue.
 _TREND_DAMPING = 0.5
@@ -22,8 +20,8 @@ _TREND_DAMPING = 0.5
 # The weight of a year in a departement's size, relative to the year after it.
 _DECAY = 0.7
 
-# A month this many times busier than the median is a bulk transfer or a default date, and will not recur.
-_SPIKE = 3
+# By chance alone, the squared errors of the twelve median shares of n sales add up to about 1.2 / n, rarely to this.
+_CHANCE = 2.5
 
 
 def forecast_sales(sales: DataFrame, year: int, history_years: int = 4) -> DataFrame:
@@ -40,41 +38,60 @@ def forecast_sales(sales: DataFrame, year: int, history_years: int = 4) -> DataF
     sizes = history.groupBy("code_departement").agg(
         F.sum("count").alias("total"), F.sum(F.col("count") * F.pow(_DECAY, year - F.col("year"))).alias("recent")
     )
-    pooled = _pooled_series(history, sizes)
-    pooled_recent = sum(volume * _DECAY ** (year - past_year) for (past_year, _), volume in pooled.items())
+    pooled = _pooled_series(history, sizes, year, history_years)
+    shares = [volumes / volumes.sum() for volumes in pooled if volumes.any()]
+    season = np.median(shares, axis=0) if shares else np.zeros(_MONTHS)
+    season = season / season.sum() if season.any() else np.full(_MONTHS, 1 / _MONTHS)
+
+    last, previous = (_yearly_level(volumes, season) for volumes in pooled[1:3])
+    level = last * (last / previous) ** _TREND_DAMPING if previous else last
+    pooled_recent = pooled.sum(axis=1) @ _DECAY ** np.arange(len(pooled))
+    forecast = F.col("share") * F.col("recent") * float(level / pooled_recent if pooled_recent else 0)
 
-    forecasts = sizes.select("*", F.posexplode(F.lit(_extrapolate(pooled, year))).alias("offset", "pooled")).select(
-        "code_departement",
-        (F.col("offset") + 1).alias("month"),
-        (F.col("pooled") * F.col("recent") / pooled_recent).alias("forecast_sales"),
-    )
     outcomes = counts.groupBy("code_departement", "month").agg(
         F.sum(F.when(F.col("year") == year, F.col("count"))).alias("actual_sales"),
         F.sum(F.when(F.col("year") == year - 1, F.col("count"))).alias("last_year_sales"),
     )
     return (
-        forecasts.join(outcomes, ["code_departement", "month"], "left")
+        _own_seasons(history, sizes, season)
+        .join(outcomes, ["code_departement", "month"], "left")
         .fillna(0, ["actual_sales", "last_year_sales"])
         .withColumn("month_start", F.make_date(F.lit(year), "month", F.lit(1)))
-        .select("code_departement", "month_start", "actual_sales", "last_year_sales", "forecast_sales")
+        .select("code_departement", "month_start", "actual_sales", "last_year_sales", forecast.alias("forecast_sales"))
     )
 
 
-def _pooled_series(history: DataFrame, sizes: DataFrame) -> Series:
+def _pooled_series(history: DataFrame, sizes: DataFrame, year: int, history_years: int) -> np.ndarray:
+    """The pooled volumes, with a column per month and in row n those of n years before `year`."""
     # No departement weighs more than the median one, so a boom in the largest is not forecast for all.
     usual = sizes.agg(F.median("total")).first()[0]
     volume = F.sum(F.col("count") * F.least(F.lit(1.0), F.lit(usual) / F.col("total")))
     months = history.join(sizes, "code_departement").groupBy("year", "month").agg(volume)
-    return {(year, month): total for year, month, total in months.collect()}
-
-
-def _extrapolate(pooled: Series, year: int) -> list[float]:
-    usual = median(pooled.values() or [0])
-    by_year, by_month = Counter(), Counter()
-    for (past_year, month), volume in pooled.items():
-        recurring = usual if volume > _SPIKE * usual else volume
-        by_year[past_year] += recurring
-        by_month[month] += recurring
-    growth = by_year[year - 1] / by_year[year - 2] if by_year[year - 2] else 1.0
-    level = by_year[year - 1] * growth**_TREND_DAMPING
-    return [level * (by_month[month] + 1) / (by_month.total() + len(_MONTHS)) for month in _MONTHS]
+    pooled = np.zeros((history_years + 2, _MONTHS))
+    for past_year, month, total in months.collect():
+        pooled[year - past_year, month - 1] = total
+    return pooled
+
+
+def _yearly_level(volumes: np.ndarray, season: np.ndarray) -> float:
+    """A year's volume as its ordinary months tell it: all but the sixths furthest above and below the season."""
+    active = np.flatnonzero(season)
+    ranked, extreme = active[np.argsort(volumes[active] / season[active])], len(active) // 6
+    ordinary = ranked[extreme : len(ranked) - extreme]
+    return volumes[ordinary].sum() / season[ordinary].sum()
+
+
+def _own_seasons(history: DataFrame, sizes: DataFrame, season: np.ndarray) -> DataFrame:
+    """Each departement's `share` of each month: the pooled one, moved towards its own in the manner of James-Stein."""
+    years = history.groupBy("code_departement", "year").agg(F.sum("count").alias("year_total"))
+    months = years.select("*", F.posexplode(F.lit(season.tolist())).alias("offset", "pooled"))
+    medians = (
+        months.withColumn("month", F.col("offset") + 1)
+        .join(history, ["code_departement", "year", "month"], "left")
+        .groupBy("code_departement", "month", "pooled")
+        .agg(F.median(F.zeroifnull("count") / F.col("year_total")).alias("own"))
+    )
+    excess = F.col("own") - F.col("pooled")
+    evidence = F.sum(excess * excess).over(Window.partitionBy("code_departement")) * F.col("total")
+    trust = 1 - _CHANCE / F.greatest(evidence, F.lit(_CHANCE))
+    return medians.join(sizes, "code_departement").withColumn("share", F.col("pooled") + trust * excess)

@@ -1,14 +1,12 @@
 """Price indices that compare like with like.
 
-Spark reduces the sales to the normal equations of the periods. Only those, a square with a side as long
-as the number of years or quarters, are solved outside it.
+Spark reduces the sales to the normal equations of the periods. Only those, one sum for each pair of years
+or quarters that some sales compare, are solved outside it.
 """
 
 import math
+from collections import Counter
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,16 +32,13 @@ def repeat_sales_index(pairs: DataFrame, base_year: int) -> DataFrame:
         .where(F.col("bought") != F.col("sold"))
         .collect()
     )
-    years = sorted({year for span in spans for year in (span.bought, span.sold)})
-    place = {year: i for i, year in enumerate(years)}
-    links, excess = np.zeros((len(years), len(years))), np.zeros(len(years))
-    for span in spans:
-        bought, sold = place[span.bought], place[span.sold]
-        links[bought, sold] = links[sold, bought] = span.pairs
-        excess[sold] += span.growth
-        excess[bought] -= span.growth
-    levels = relative_levels(links, excess, place.get(base_year))
-    rows = [(year, int(links[i].sum()), _as_index(levels[i])) for year, i in place.items()]
+    links, excess, counts = Counter(), Counter(), Counter()
+    for bought, sold, resales, growth in spans:
+        links[bought, sold] += resales
+        excess.update({sold: growth, bought: -growth})
+        counts.update({sold: resales, bought: resales})
+    levels = relative_levels(links, excess, base_year)
+    rows = [(year, counts[year], _as_index(levels.get(year))) for year in sorted(counts)]
     return literal_table(pairs.sparkSession, rows, _YEARLY)
 
 
@@ -57,39 +52,24 @@ def mix_adjusted_index(homes: DataFrame) -> DataFrame:
     market = ["code_commune", "type_local"]
     period = (F.col("year") * 4 + F.quarter("date_mutation") - 1).alias("period")
     totals = homes.groupBy(*market, period).agg(F.count("*").alias("sales"), F.sum(F.log("prix_m2")).alias("logs"))
-    with staged(totals) as cells:
-        periods = sorted(row.period for row in cells.select("period").distinct().collect())
-        equations = sorted(_period_equations(cells, market, periods).collect(), key=lambda row: row.period)
-    if not equations:
-        return literal_table(homes.sparkSession, [], _QUARTERLY)
-
-    links = np.array([row.links.toArray() for row in equations])
-    excess = np.array([row.excess for row in equations])
-    levels = relative_levels(links, excess, base=int(np.argmax([row.sales for row in equations])))
-    rows = [(row.period // 4, row.period % 4 + 1, row.sales, _as_index(level)) for row, level in zip(equations, levels)]
-    return literal_table(homes.sparkSession, rows, _QUARTERLY)
-
-
-def _period_equations(cells: DataFrame, market: list[str], periods: list[int]) -> DataFrame:
-    # A market has at most one cell per quarter, which bounds its list and the rows of its join key.
-    markets = cells.groupBy(*market).agg(
+    # A market has at most one cell per quarter, which bounds its list.
+    by_market = totals.groupBy(*market).agg(
         F.sum("sales").alias("market_sales"),
         (F.sum("logs") / F.sum("sales")).alias("market_mean"),
-        F.map_from_entries(F.collect_list(F.struct("period", "sales"))).alias("by_period"),
-    )
-    shares = F.transform(
-        F.lit(periods).cast("array<int>"),
-        lambda period: F.coalesce(F.try_element_at("by_period", period), F.lit(0)) / F.col("market_sales"),
-    )
-    return (
-        cells.join(markets.withColumn("shares", array_to_vector(shares)), market)
-        .groupBy("period")
-        .agg(
-            F.sum("sales").alias("sales"),
-            F.sum(F.col("logs") - F.col("sales") * F.col("market_mean")).alias("excess"),
-            Summarizer.sum(F.col("shares"), F.col("sales").cast("double")).alias("links"),
-        )
+        F.collect_list(F.struct("period", "sales", "logs")).alias("cells"),
     )
+    with staged(by_market) as markets:
+        cells = markets.select("market_sales", "market_mean", "cells", F.inline("cells"))
+        sums = cells.groupBy("period").agg(F.sum("sales"), F.expr("sum(logs - sales * market_mean)"))
+        pairs = cells.withColumn("other", F.explode(F.expr("filter(cells, cell -> cell.period > period)")))
+        weights = pairs.groupBy("period", "other.period").agg(F.expr("sum(sales / market_sales * other.sales)"))
+        periods, links = sorted(sums.collect()), {(early, late): weight for early, late, weight in weights.collect()}
+
+    counts = {period: sales for period, sales, _ in periods}
+    base = max(counts, key=counts.get, default=None)
+    levels = relative_levels(links, {period: excess for period, _, excess in periods}, base)
+    rows = [(period // 4, period % 4 + 1, sales, _as_index(levels.get(period))) for period, sales in counts.items()]
+    return literal_table(homes.sparkSession, rows, _QUARTERLY)
 
 
 def _as_index(level: float | None) -> float | None:

@@ -5,11 +5,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from deedhouse.errors import NotConvergedError
 from deedhouse.functions.prices import plausible_median
 from deedhouse.schema import FLAT
 from deedhouse.storage.scratch import snapshot
 
 _MAX_STARTS = 10
+_MAX_ITERATIONS = 100
 _POINTS_PER_TASK = 100_000
 
 
@@ -49,9 +51,9 @@ def _standardised(trait: Column, moments: Row) -> Column:
 
 
 def _cluster(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    # A start can leave a cluster empty; another start then fills it.
+    # A start can leave a cluster empty or fail to settle; another start then usually does better.
     for start in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed + start, maxIter=100, tol=0.01).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+        model = KMeans(k=clusters, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=0.01).fit(points)
+        if model.summary.numIter < _MAX_ITERATIONS and sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return model
+    raise NotConvergedError(f"none of {_MAX_STARTS} starts of k-means settled on {clusters} segments")

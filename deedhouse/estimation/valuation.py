@@ -23,9 +23,6 @@ _YEARS_OF_HISTORY = 5
 _RIDGE = 1e-3
 _SKETCH_ACCURACY = 200
 
-# In the effects that all places share, a commune counts as at most this many sales, so no city sets them alone.
-_MAX_COMMUNE_WEIGHT = 200
-
 # The level above counts as this many sales of a commune, and as this many communes of a departement.
 _PRIOR_SALES = 1.0
 _PRIOR_COMMUNES = 2.0
@@ -101,8 +98,9 @@ def _fit_home_effect(training: DataFrame, features: list[Column]) -> Column:
     # Fitted on differences from the commune's mean: flats are in dear towns, which is not what a flat adds.
     variables = {f"x{i}": feature for i, feature in enumerate(features)} | {"y": F.log("prix_m2")}
     rows = training.select(*_PLACE, *[column.alias(name) for name, column in variables.items()])
+    # A commune weighs as the logarithm of its sales, so that no city sets the shared effects alone.
     means = rows.groupBy(*_PLACE).agg(
-        F.least(F.lit(1.0), _MAX_COMMUNE_WEIGHT / F.count("*")).alias("weight"),
+        (F.log1p(F.count("*")) / F.count("*")).alias("weight"),
         *[F.avg(name).alias(f"mean_{name}") for name in variables],
     )
     *inputs, label = (F.expr(f"{name} - mean_{name}") for name in variables)

@@ -7,11 +7,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedhouse.errors import NotConvergedError
+
 # A feature counts as redundant when the others leave less than this share of its variance unexplained,
 # or when that variance is mere rounding noise beside its mean.
 _COLLINEAR = 1e-10
 _CONSTANT = 1e-24
 
+# Without rounding, conjugate gradients would be exact after one step per period.
+_STEPS_PER_PERIOD = 20
+_SETTLED = 1e-26
+
 
 def grouped_regression(
     rows: DataFrame, key: Sequence[str], target: Column, features: Mapping[str, Column]
@@ -56,25 +62,35 @@ def grouped_regression(
     )
 
 
-def relative_levels(links: np.ndarray, excess: np.ndarray, base: int | None) -> list[float | None]:
+def relative_levels(
+    links: Mapping[tuple[int, int], float], excess: Mapping[int, float], base: int | None
+) -> dict[int, float]:
     """Solve for one level per period, with the period `base` at 0, when only differences are observed.
 
-    `links[i, j]` is the weight of the evidence that compares periods i and j, and `excess[i]` the
-    weighted sum by which period i exceeds those it is compared with. Periods that no chain of links
-    connects to the base, or all of them if there is no base, get None.
+    `links[i, j]` is the weight of the evidence that compares periods i and j, each pair given once, and
+    `excess[i]` the weighted sum by which period i exceeds those it is compared with. Periods that no chain of
+    links connects to the base are left out. Conjugate gradients need no more memory than the links take.
     """
-    levels: list[float | None] = [None] * len(excess)
-    if base is None:
-        return levels
-    links = links - np.diag(np.diag(links))
-    connected = frontier = np.arange(len(excess)) == base
-    while frontier.any():
-        frontier = (links[frontier] > 0).any(axis=0) & ~connected
-        connected = connected | frontier
+    if base not in excess:
+        return {}
+    periods = np.array(sorted(excess))
+    left, right = np.searchsorted(periods, np.array(list(links), int).reshape(-1, 2)).T
+    ends, others, weights = np.r_[left, right], np.r_[right, left], np.tile(list(links.values()), 2)
+    connected = periods == base
+    while (reaching := connected[ends] & ~connected[others]).any():
+        connected[others[reaching]] = True
 
-    free = [period for period in np.flatnonzero(connected) if period != base]
-    laplacian = np.diag(links.sum(axis=1)) - links
-    levels[base] = 0.0
-    for period, level in zip(free, np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])):
-        levels[period] = float(level)
-    return levels
+    free = connected & (periods != base)
+    degrees = np.where(free, np.bincount(ends, weights, len(periods)), np.inf)
+    levels, residual = np.zeros(len(periods)), np.array([excess[period] for period in periods], float)
+    direction = residual / degrees
+    error = first_error = residual @ direction
+    for _ in range(_STEPS_PER_PERIOD * len(periods)):
+        if error <= first_error * _SETTLED:
+            return dict(zip(periods[connected].tolist(), levels[connected].tolist()))
+        response = np.bincount(ends, weights * (direction[ends] - direction[others]), len(periods))
+        step = error / (direction @ response)
+        levels, residual = levels + step * direction, residual - step * response
+        error, previous = residual @ (residual / degrees), error
+        direction = residual / degrees + direction * (error / previous)
+    raise NotConvergedError("the levels of the periods did not settle")

@@ -2,7 +2,6 @@
 
 import logging
 import math
-import os
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.analyses import queries as analyses
 from deedhouse.definitions import definition
+from deedhouse.errors import NotConvergedError
 from deedhouse.estimation import queries
 from deedhouse.estimation.forecast import forecast_sales
 from deedhouse.model.queries import read_sales
@@ -216,9 +216,16 @@ def test_few_distinct_communes_give_as_many_segments(spark, tmp_path, prices, se
     assert [row.segment for row in sorted(found.collect())] == segments
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_the_forecast_beats_repeating_last_year(spark, size):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], size)
+def test_segments_that_never_settle_are_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("deedhouse.estimation.segments._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("deedhouse.estimation.segments._MAX_STARTS", 2)
+    with pytest.raises(NotConvergedError):
+        queries.commune_market_segments(spark, odd_dir)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "larger_dir"])
+def test_the_forecast_beats_repeating_last_year(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     statement = f"SELECT code_departement, year, month FROM ({definition('sales')}) WHERE code_departement IS NOT NULL"
     counts = Counter(tuple(row.values()) for row in sql_records(statement, data_dir))
     expected = [
@@ -246,6 +253,21 @@ def test_a_surge_does_not_spread_to_the_rest_of_the_forecast(spark, surge):
     assert [row.forecast_sales for row in found if row.code_departement != "0"] == pytest.approx([10] * 588, rel=0.1)
 
 
+@pytest.mark.parametrize("peaks", [[12] * 10, [12] + [None] * 9, range(1, 11)], ids=["shared", "in one", "all differ"])
+def test_a_peak_that_comes_every_year_is_forecast(spark, peaks):
+    rng = np.random.default_rng(1)
+    rows = [
+        (str(code), year, month)
+        for code, peak in enumerate(peaks)
+        for year in range(2020, 2025)
+        for month in range(1, 13)
+        for _ in range(rng.poisson(100 if month == peak else 20))
+    ]
+    found = forecast_sales(spark.createDataFrame(rows, "code_departement string, year int, month int"), 2024).collect()
+    actual = column(found, "actual_sales")
+    assert abs(column(found, "forecast_sales") - actual).sum() < abs(column(found, "last_year_sales") - actual).sum()
+
+
 def test_the_forecast_uses_no_sale_of_its_own_year(spark, odd_dir):
     sales = read_sales(spark, odd_dir)
     earlier = sales.where(F.col("year") < 2024)
