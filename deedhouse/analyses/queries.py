@@ -76,7 +76,8 @@ def rolling_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """A daily sales series without gaps for each departement, with weekly and year-to-date counts."""
-    return trends.daily_calendar(read_sales(spark, data_dir), year)
+    sales = read_sale_columns(spark, data_dir, "date_mutation", "valeur_fonciere", "code_departement")
+    return trends.daily_calendar(sales, year)
 
 
 def price_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:

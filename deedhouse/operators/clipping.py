@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.operators.joins import attach
-from deedhouse.storage.scratch import snapshot
+from deedhouse.storage.scratch import Workspace, snapshot, workspace
 
 # A value exactly on a fence stays. Without this margin, rounding would sometimes push it over.
 _MARGIN = 1 + 1e-12
@@ -21,11 +21,16 @@ def sigma_clip(rows: DataFrame, key: Sequence[str], column: str, sigmas: float =
     `mean`, `least` and `greatest` kept value. The rows are read once, into counts per distinct value;
     each pass aggregates those counts for the keys that are still changing.
     """
-    histogram = snapshot(rows.groupBy(*key, F.col(column).alias("value")).count().dropna())
+    with workspace(rows.sparkSession) as work:
+        histogram = work.table(rows.groupBy(*key, F.col(column).alias("value")).count().dropna())
+        return snapshot(_clip(histogram, key, sigmas, work))
+
+
+def _clip(histogram: DataFrame, key: Sequence[str], sigmas: float, work: Workspace) -> DataFrame:
     remaining = histogram
     settled = []
     for passes in count():
-        summary = snapshot(_summarise(remaining, key, sigmas))
+        summary = work.table(_summarise(remaining, key, sigmas))
         changing = F.expr("least < greatest AND greatest(mean - least, greatest - mean) > reach")
         settled.append(summary.where(~changing).withColumn("passes", F.lit(passes)))
         fences = summary.where(changing).drop("kept")

@@ -3,10 +3,12 @@
 One grid with cells as wide as the search radius would pair every point of a city centre with every
 other. Instead:
 
-1. Of the points at one site (identical coordinates), only the first k + 1 can be anyone's neighbour.
+1. Of the points at one site (identical coordinates), only the first k + 1 can be anyone's neighbour. A site
+   that has so many needs no search.
 2. Points that are adjacent on the Z-order curve give each site a reach: a distance within which it is
    certain to have k others. The denser the surroundings, the shorter the reach.
 3. Each site searches a grid whose cells are about as wide as its own reach, by an equi-join on cells.
+4. A point is entered in a grid only where that grid is searched, so a fine grid costs only its own surroundings.
 """
 
 from collections.abc import Sequence
@@ -40,12 +42,15 @@ def nearest_neighbours(
         points.select(*site, identity.alias("_identity"), F.col(value).alias("_value"))
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*site).orderBy("_identity")))
         .where(F.col("_rank") <= k + 1)
+        .withColumn("_full", F.count("*").over(Window.partitionBy(*site)) > k)
     )
     contenders = snapshot(_with_reach(contenders, group, k, radius_m))
 
     closest_first = Window.partitionBy(*site).orderBy("distance_m", "identity")
+    own = contenders.where("_full").select(*site, F.lit(0.0), "_identity", "_value")
     per_site = (
-        _within_reach(contenders, group)
+        _within_reach(contenders, group, 2.0 * radius_m)
+        .union(own)
         .where(F.col("distance_m") <= radius_m)
         .withColumn("_place", F.row_number().over(closest_first))
         .where(F.col("_place") <= k + 1)
@@ -76,19 +81,13 @@ def _with_reach(contenders: DataFrame, group: Sequence[str], k: int, radius_m: f
     )
 
 
-def _within_reach(contenders: DataFrame, group: Sequence[str]) -> DataFrame:
-    # A grid is known by the width of its cells. There are a few dozen at most, whatever the data.
-    searchers = contenders.where(F.col("_rank") == 1)
-    grids = searchers.agg(F.collect_set("_grid")).first()[0]
-
+def _within_reach(contenders: DataFrame, group: Sequence[str], widest: float) -> DataFrame:
+    searchers = contenders.where((F.col("_rank") == 1) & ~F.col("_full"))
     probes = searchers.select(*group, "longitude", "latitude", F.col("_position").alias("_from"), "_reach", "_grid")
-    index = contenders.select(
-        *group, "_identity", "_value", "_position", F.explode(F.lit(grids).cast("array<double>")).alias("_grid")
-    )
     for axis, name in zip(AXES, _CELL):
         centre, reach = F.col("_from")[axis], F.col("_reach") + _FINEST_CELL_M / 100
         probes = probes.withColumn(name, F.explode(F.sequence(_cell(centre - reach), _cell(centre + reach))))
-        index = index.withColumn(name, _cell(F.col("_position")[axis]))
+    index = _enter_in_grids(contenders.select(*group, "_identity", "_value", "_position"), probes, group, widest)
 
     cell = [*group, "_grid", *_CELL]
     probes, index = (side.withColumn("_hash", F.xxhash64(*cell)) for side in (probes, index))
@@ -98,9 +97,9 @@ def _within_reach(contenders: DataFrame, group: Sequence[str]) -> DataFrame:
         probes.join(index.hint("merge"), ["_hash", *cell])
         .where(chord <= F.col("_reach"))
         .select(
-            *group,
             "longitude",
             "latitude",
+            *group,
             great_circle_m(chord).alias("distance_m"),
             F.col("_identity").alias("identity"),
             F.col("_value").alias("value"),
@@ -108,5 +107,19 @@ def _within_reach(contenders: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _enter_in_grids(points: DataFrame, probes: DataFrame, group: Sequence[str], widest: float) -> DataFrame:
+    # A grid is known by the width of its cells, and all nest in the widest. Each cell of that one lists the grids
+    # searched in it, a few dozen at most, with the box of cells that those searches touch.
+    probed = F.xxhash64(*group, *[F.floor(F.col(name) * (F.col("_grid") / widest)) for name in _CELL])
+    edges = [end(name).alias(f"{name}_{label}") for name in _CELL for end, label in ((F.min, "from"), (F.max, "to"))]
+    boxes = probes.groupBy(probed.alias("_area"), "_grid").agg(*edges)
+    area = F.xxhash64(*group, *[F.floor(F.col("_position")[axis] / widest) for axis in AXES])
+    entered = points.withColumn("_area", area).join(snapshot(boxes), "_area")
+    for axis, name in zip(AXES, _CELL):
+        entered = entered.withColumn(name, _cell(F.col("_position")[axis]))
+        entered = entered.where(f"{name} BETWEEN {name}_from AND {name}_to")
+    return entered.select(*points.columns, "_grid", *_CELL)
+
+
 def _cell(coordinate: Column) -> Column:
     return F.floor(coordinate / F.col("_grid"))

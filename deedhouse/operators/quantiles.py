@@ -1,12 +1,11 @@
 """Exact quantiles of columns that can take any number of distinct values.
 
 Spark's `percentile` holds all distinct values of a group in the memory of one task. That is right for
-a column of bounded range, or for small groups. Prices and ratios of large groups are found in two
-passes instead: the first counts rows in narrow bands of values to find the bands that hold a wanted
-rank, and the second sorts only the distinct values of those bands. Neither shuffles the rows.
+a column of bounded range. Prices and ratios are found in two passes instead, whatever the size of their
+groups: the first counts rows in narrow bands of values to find the bands that hold a wanted rank, and
+the second sorts only the distinct values of those bands. Neither shuffles the rows.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -29,32 +28,12 @@ class Quantile(NamedTuple):
     fraction: float
 
 
-def exact_quantiles(
-    rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile], count: str, max_in_memory: int = 250_000
-) -> DataFrame:
-    """Per key, the `wanted` quantiles by output name. `rows` is read several times: pass a written table.
+def exact_quantiles(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile], count: str) -> DataFrame:
+    """Per key, the `wanted` quantiles by output name. `rows` is read twice: pass a written table.
 
     Nulls are skipped. `count` names the output column for the number of values, of the fullest column
-    if there are several. Bands are used if any group has over `max_in_memory` rows.
+    if there are several.
     """
-    largest = rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-    method = _in_memory if largest <= max_in_memory else _by_bands
-    return method(rows, key, wanted).withColumnRenamed("_total", count)
-
-
-def _in_memory(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
-    fractions = defaultdict(list)
-    for column, fraction in wanted.values():
-        fractions[column].append(fraction)
-    quantiles = [
-        F.percentile(column, fractions[column])[fractions[column].index(fraction)].alias(name)
-        for name, (column, fraction) in wanted.items()
-    ]
-    total = F.array_max(F.array(*map(F.count, fractions)))
-    return rows.groupBy(*key).agg(total.alias("_total"), *quantiles).where("_total > 0")
-
-
-def _by_bands(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
     columns = sorted({quantile.column for quantile in wanted.values()})
     value = F.col("_value")
     cells = (
@@ -76,7 +55,7 @@ def _by_bands(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile
     values = join_nulls_equal(cells, needed, band, "inner").groupBy(*needed.columns, value).count()
     upto = F.col("_before") + F.sum("count").over(Window.partitionBy(*band).orderBy(value))
     quantiles = [_interpolate(quantile).alias(name) for name, quantile in wanted.items()]
-    return values.withColumn("_upto", upto).groupBy(*key).agg(F.max("_total").alias("_total"), *quantiles)
+    return values.withColumn("_upto", upto).groupBy(*key).agg(F.max("_total").alias(count), *quantiles)
 
 
 def _position(quantile: Quantile) -> Column:

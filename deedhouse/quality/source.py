@@ -69,12 +69,13 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
 def key_conflicts(raw: DataFrame) -> DataFrame:
     """The sale keys whose valid rows disagree, so that keeping one of them throws information away."""
     versions = valid_rows(raw).groupBy(*REQUIRED.names).count()
+    # Days, communes and types are no more than their dimensions hold, so small sets spare a copy of every row each.
     keys = versions.groupBy(*SALE_KEY).agg(
         F.sum("count").alias("valid_rows"),
         F.count("*").alias("versions"),
-        F.count_distinct("date_mutation").alias("dates"),
-        F.count_distinct("code_commune").alias("communes"),
-        F.count_distinct("type_local").alias("types"),
+        F.size(F.collect_set("date_mutation")).cast("long").alias("dates"),
+        F.size(F.collect_set("code_commune")).cast("long").alias("communes"),
+        F.size(F.collect_set("type_local")).cast("long").alias("types"),
         F.min("valeur_fonciere").alias("min_price"),
         F.max("valeur_fonciere").alias("max_price"),
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from deedhouse.operators import neighbours
 from deedhouse.operators.chains import follow_chains
 from deedhouse.operators.clipping import sigma_clip
 from deedhouse.operators.components import connected_components, link_members
@@ -15,6 +16,8 @@ from deedhouse.operators.least_squares import grouped_regression, relative_level
 from deedhouse.operators.neighbours import nearest_neighbours
 from deedhouse.operators.numbering import number_rows
 from deedhouse.operators.quantiles import Quantile, exact_quantiles
+from deedhouse.storage import files
+from deedhouse.storage.scratch import scratch_root
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -28,8 +31,7 @@ def test_numbers_follow_code_point_order_with_nulls_first(spark):
     assert sorted(numbered.collect()) == [(key, *member) for key, member in enumerate(members, 11)]
 
 
-@pytest.mark.parametrize("max_in_memory", [699, 700], ids=["by bands", "in memory"])
-def test_quantiles_are_exact_for_any_spread_of_values(spark, max_in_memory):
+def test_quantiles_are_exact_for_any_spread_of_values(spark):
     rng = random.Random(2)
     groups = {
         "single": [7.0],
@@ -42,7 +44,7 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark, max_in_memory):
     rows = [(name, value, -value) for name, values in groups.items() for value in values] + [("pair", None, None)]
     wanted = {name: Quantile("x", share) for name, share in {"least": 0.0, "q1": 0.25, "p90": 0.9, "most": 1.0}.items()}
     frame = spark.createDataFrame([*rows, ("no values", None, None)], "name string, x double, y double")
-    found = exact_quantiles(frame, ["name"], wanted | {"mirrored": Quantile("y", 0.5)}, "size", max_in_memory)
+    found = exact_quantiles(frame, ["name"], wanted | {"mirrored": Quantile("y", 0.5)}, "size")
     expected = [
         (name, len(values), *np.quantile(values, [0, 0.25, 0.9, 1]).tolist(), -float(np.median(values)))
         for name, values in groups.items()
@@ -136,8 +138,37 @@ def test_regression_matches_numpy_and_is_null_when_not_unique(spark):
 
 
 def test_levels_are_known_only_where_links_reach_the_base():
-    links = np.array([[0, 2, 0, 0], [2, 0, 0, 0], [0, 0, 0, 1], [0, 0, 1, 0]], dtype=float)
-    excess = np.array([-1.0, 1.0, -3.0, 3.0])
-    assert relative_levels(links, excess, base=1) == [-0.5, 0.0, None, None]
-    assert relative_levels(links, excess, base=None) == [None] * 4
-    assert relative_levels(np.ones((1, 1)), np.zeros(1), base=0) == [0.0]
+    links, excess = {(0, 1): 2, (2, 3): 1}, {0: -1.0, 1: 1.0, 2: -3.0, 3: 3.0}
+    assert relative_levels(links, excess, base=1) == {0: -0.5, 1: 0.0}
+    assert relative_levels(links, excess, base=None) == {}
+    assert relative_levels({}, {7: 0.0}, base=7) == {7: 0.0}
+
+
+def test_levels_of_forty_thousand_periods_need_no_square():
+    rng = np.random.default_rng(8)
+    truth, excess = rng.normal(size=40_000), Counter()
+    links = {(int(rng.integers(min(late, 20))), late): rng.uniform(0.1, 9) for late in [*range(1, len(truth))] * 2}
+    for (early, late), weight in links.items():
+        excess.update({late: weight * (truth[late] - truth[early]), early: weight * (truth[early] - truth[late])})
+    assert np.allclose(list(relative_levels(links, excess, base=0).values()), truth - truth[0], rtol=0, atol=1e-8)
+
+
+def test_one_close_pair_enters_no_other_point_in_a_fine_grid(spark, monkeypatch):
+    entered, enter = [], neighbours._enter_in_grids
+    monkeypatch.setattr(neighbours, "_enter_in_grids", lambda *given: entered.append(enter(*given)) or entered[-1])
+    lattice = [(2 + column / 1e3, 48 + row / 1e3) for row in range(20) for column in range(20)]
+    for places in (lattice, [*lattice, (2.0055, 48.0055), (2.0055, 48.00550001), *[(2.0105, 48.0105)] * 5]):
+        points = [(key, "a", *place) for key, place in enumerate(places)]
+        frame = spark.createDataFrame(points, "key int, kind string, longitude double, latitude double")
+        nearest_neighbours(frame, ["key"], ["kind"], "key", 1, 1000)
+    assert entered[1].where("_grid < 10").count() == 2
+    assert entered[1].count() < 1.1 * entered[0].count()
+
+
+def test_iterative_operators_leave_only_their_result_in_scratch_space(spark):
+    links = spark.range(40).selectExpr("string(id) AS a", "string(id + 1) AS b", "pow(2, id) AS x")
+    before = set(files.list_names(spark, scratch_root(spark)))
+    follow_chains(links.selectExpr("a AS node", "b AS successor"))
+    connected_components(links)
+    sigma_clip(links.withColumn("a", F.lit("all")).where("x < 1e5"), ["a"], "x")
+    assert len(set(files.list_names(spark, scratch_root(spark))) - before) == 3

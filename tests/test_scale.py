@@ -33,6 +33,12 @@ ONE_PASS = [
 ]
 JOINED_BACK = ["dim_location", "sale_price_percentile", "recent_comparables", "repair_missing_geography"]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SCALED_DOWN = {
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+}
 
 
 @pytest.mark.parametrize("name", ONE_PASS + JOINED_BACK)
@@ -83,14 +89,23 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
     assert "Broadcast" not in executed_plan(result)
 
 
+def test_conflicts_are_counted_without_copying_rows(spark, odd_dir):
+    plan = executed_plan(REPORTS["duplicate_key_conflicts"](spark, odd_dir))
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_hot_key_is_split_in_a_session_of_the_callers_own(spark):
+    own = spark.newSession()
+    for name, value in (NO_BROADCASTS | SCALED_DOWN).items():
+        own.conf.set(name, value)
+    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    rows = own.range(0, 300_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key")
+    totals = attach(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.expr("sum(id + count)"))
+    assert "skew=true" in executed_plan(totals)
+
+
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_totals(spark, configure):
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "40",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    }
-    configure(NO_BROADCASTS | scaled_down)
+    configure(NO_BROADCASTS | SCALED_DOWN)
     rows = spark.range(0, 300_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key")
     joined = attach(rows, rows.groupBy("key").count(), ["key"]).where("id + count > 0")
     per_task = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
