@@ -12,9 +12,10 @@ from deedhouse.analyses.overview import monthly_trend
 from deedhouse.catalogue import ANALYSES, REPORTS
 from deedhouse.errors import DeedhouseError
 from deedhouse.model.cleaning import clean_sales, home_sales
-from deedhouse.plans import backfill, build, compact, ingest, land, reload, sales_table
+from deedhouse.plans import backfill, build, compact, ingest, land, merge, reload, sales_table, versions
 from deedhouse.quality import extracts
 from deedhouse.quality.integrity import warehouse_violations
+from deedhouse.quality.reconcile import reconcile
 from deedhouse.quality.source import quarantine
 from deedhouse.session import build_session
 from deedhouse.sources.landing import scan_landing
@@ -42,7 +43,8 @@ _ARGUMENTS = {
     "history": {"help": "earlier raw rows, as a Parquet table or one CSV file"},
     "landing": {"help": "the folder of CSV extracts"},
     "warehouse": {"help": "the folder of the star schema"},
-    "table": {"help": "the folder of the table to write"},
+    "sources": {"nargs": "+", "help": "the warehouses to merge; for a sale in several, the last one wins"},
+    "table": {"help": "the folder of the table"},
     "ledger": {"help": "the folder of the load ledger"},
     "inbox": {"help": "the folder in which Parquet files of raw rows appear"},
     "data": {"help": "the folder that holds mutation_rows.parquet and the other tables"},
@@ -51,6 +53,7 @@ _ARGUMENTS = {
     "last_year": {"type": int},
     "departement": {"help": "a code such as 06, 2A or 971"},
     "since": {"type": datetime.fromisoformat, "help": "an ISO date or time, UTC unless it has an offset"},
+    "instant": {"type": datetime.fromisoformat, "help": "an ISO date or time, UTC unless it has an offset"},
     "statement": {"help": "Spark SQL over dim_date, dim_location, dim_property_type and fact_transactions"},
     "report": {"choices": sorted(REPORTS), "metavar": "report", "help": "one of %(choices)s"},
     "analysis": {"choices": sorted(ANALYSES), "metavar": "analysis", "help": "one of %(choices)s"},
@@ -118,6 +121,30 @@ def _compact(spark: SparkSession, warehouse: str) -> DataFrame:
     return compact.compact(Warehouse(spark, warehouse).facts)
 
 
+@_command("merge", "sources", "warehouse")
+def _merge(spark: SparkSession, sources: list[str], warehouse: str) -> DataFrame:
+    """Combine separately built warehouses into a further one."""
+    return merge.merge_warehouses(spark, sources, warehouse).summary()
+
+
+@_command("recover", "warehouse")
+def _recover(spark: SparkSession, warehouse: str) -> None:
+    """Finish a rewrite of the facts that a stopped job left half done."""
+    Warehouse(spark, warehouse).facts.recover()
+
+
+@_command("versions", "raw", "table")
+def _versions(spark: SparkSession, raw: str, table: str) -> DataFrame:
+    """Store every version that each sale has had, and count the sales that reached each version."""
+    return versions.store_versions(read_raw(spark, raw), table).groupBy("version").count().orderBy("version")
+
+
+@_command("as-of", "table", "instant")
+def _as_of(spark: SparkSession, table: str, instant: datetime) -> DataFrame:
+    """Show the sales as they were known at an instant, from a table of versions."""
+    return versions.sales_as_of(spark, table, instant)
+
+
 @_command("upsert", "raw", "table")
 def _upsert(spark: SparkSession, raw: str, table: str) -> DataFrame:
     """Merge a publication into a table of sales, creating the table if need be."""
@@ -154,6 +181,12 @@ def _check_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     return warehouse_violations(Warehouse(spark, warehouse).star())
 
 
+@_command("reconcile", "raw", "warehouse")
+def _reconcile(spark: SparkSession, raw: str, warehouse: str) -> DataFrame:
+    """Compare each stored partition with the sales of the raw rows, by count and checksum."""
+    return reconcile(warehouse, clean_sales(read_raw(spark, raw)))
+
+
 @_command("check-cells", "landing")
 def _check_cells(spark: SparkSession, landing: str) -> DataFrame:
     """Count the cells of each extract that do not parse."""

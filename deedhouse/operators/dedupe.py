@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.functions.ordering import sort_key
+from deedhouse.operators.joins import join_nulls_equal
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -21,3 +22,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **t
     kept = groups.agg(F.min(sort_key(*order)).alias("first"), *[total.alias(name) for name, total in totals.items()])
     names = [name for name in rows.columns if name in key or name in order]
     return kept.selectExpr(*[name if name in key else f"first.{name}" for name in names], *totals)
+
+
+def overlay(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of `later`, and those of `earlier` whose key it lacks. A null matches a null."""
+    return join_nulls_equal(earlier, later.select(*key), key, "left_anti").unionByName(later)

@@ -6,9 +6,10 @@ returns what it reads back from them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedhouse.model.queries import read_sales
+from deedhouse.model.queries import read_sale_columns
 from deedhouse.model.star import partition_totals, resolve_facts
-from deedhouse.plans import build, location_keys, reload, sales_table
+from deedhouse.plans import build, location_keys, merge, reload, sales_table, versions
+from deedhouse.schema import LOCATION
 from deedhouse.sources.tables import read_history, read_reissue, read_table
 from deedhouse.storage.scratch import scratch_folder
 from deedhouse.storage.warehouse import Warehouse
@@ -69,4 +70,17 @@ def extend_location_keys(spark: SparkSession, data_dir: str, path: str | None =
     """Store the location keys of earlier loads, extended by the locations that they lack."""
     path = path or f"{scratch_folder(spark, 'register')}/location_keys"
     location_keys.import_keys(read_table(spark, data_dir, "location_keys"), path)
-    return location_keys.extend_keys(read_sales(spark, data_dir), path)
+    return location_keys.extend_keys(read_sale_columns(spark, data_dir, *LOCATION), path)
+
+
+def merge_warehouses(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store a warehouse each of the history and the later publication, merge them, and return the merged facts."""
+    earlier = history_warehouse(spark, data_dir)
+    later = build.rebuild(read_reissue(spark, data_dir), scratch_folder(spark, "warehouse"))
+    merged = merge.merge_warehouses(spark, [earlier.path, later.path], path or scratch_folder(spark, "warehouse"))
+    return merged.star().fact_transactions
+
+
+def sale_version_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store every version that a sale has had as late rows corrected it."""
+    return versions.store_versions(read_history(spark, data_dir), path or scratch_folder(spark, "versions"))

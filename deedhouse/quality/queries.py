@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.model.cleaning import clean_sales
 from deedhouse.model.queries import read_sale_columns, read_sales
+from deedhouse.operators.dedupe import overlay
 from deedhouse.plans.queries import history_warehouse
-from deedhouse.quality import extracts, integrity, reissues, source, timeliness
-from deedhouse.schema import REQUIRED
+from deedhouse.quality import deliveries, extracts, integrity, reconcile, reissues, source, timeliness
+from deedhouse.schema import REQUIRED, SALE_KEY
 from deedhouse.sources.tables import read_history, read_reissue, read_table
 from deedhouse.storage.scratch import scratch_folder
 
@@ -22,6 +23,12 @@ def extract_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.load_status(check_extract_headers(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
 
+def redelivered_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which extracts were corrected after their last load, and so need a reload."""
+    delivered, ledger = (read_table(spark, data_dir, name) for name in ("landing_deliveries", "load_ledger"))
+    return deliveries.redeliveries(delivered, ledger)
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and skew of the twelve required columns."""
     return source.column_profile(read_history(spark, data_dir))
@@ -62,3 +69,9 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken rules in the raw rows and in the warehouse stored from them."""
     stored = integrity.warehouse_violations(history_warehouse(spark, data_dir).star())
     return integrity.source_violations(read_history(spark, data_dir)).union(stored)
+
+
+def reconcile_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partitions of the history's warehouse are out of date, now that the later publication has come."""
+    today = overlay(read_sales(spark, data_dir), clean_sales(read_reissue(spark, data_dir)), SALE_KEY)
+    return reconcile.reconcile(history_warehouse(spark, data_dir).path, today)

@@ -23,6 +23,13 @@ SCHEMAS = {
     "landing_files": schema_of(file_name=T.StringType(), landed_at=T.TimestampType(), header_line=T.StringType()),
     "landing_lines": schema_of(line_id=T.LongType(), file_name=T.StringType(), line_text=T.StringType()),
     "load_ledger": LEDGER,
+    "landing_deliveries": schema_of(
+        delivery_id=T.LongType(),
+        file_name=T.StringType(),
+        delivered_at=T.TimestampType(),
+        size_bytes=T.LongType(),
+        checksum=T.StringType(),
+    ),
     "location_keys": LOCATION_KEYS,
     "departement_regions": schema_of(code_departement=T.StringType(), region_name=T.StringType()),
     "commune_mergers": schema_of(old_code=T.StringType(), new_code=T.StringType(), effective_date=T.DateType()),
@@ -140,6 +147,16 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             )
         ],
         **_odd_landing(rng, history),
+        "landing_deliveries": [
+            {
+                "delivery_id": number,
+                "file_name": f"extract_2023_dep{rng.choice(['06', '06', '75'])}.csv{rng.choice(['', '.gz', '.part'])}",
+                "delivered_at": datetime(2024, rng.choice([5, 6, 7]), 1, tzinfo=timezone.utc),
+                "size_bytes": rng.choice([0, 10, 10]),
+                "checksum": rng.choice([None, "a", "b"]),
+            }
+            for number in rng.sample(range(100), 30)
+        ],
     }
 
 

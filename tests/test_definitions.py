@@ -28,6 +28,9 @@ QUERIES = [
     plans.reload_partitions,
     plans.upsert_reissued_sales,
     plans.extend_location_keys,
+    plans.merge_warehouses,
+    plans.sale_version_history,
+    quality.redelivered_extracts,
     quality.check_extract_headers,
     quality.extract_load_status,
     quality.source_column_profile,
@@ -67,3 +70,8 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_definition(spark, query, data_dir):
     assert_matches_sql(query(spark, data_dir), definition(query.__name__), data_dir)
+
+
+def test_checksums_agree_exactly_where_the_contents_of_a_partition_do(spark, data_dir):
+    report = quality.reconcile_partitions(spark, data_dir)
+    assert_matches_sql(report.drop("stored_checksum", "source_checksum"), definition("partition_agreement"), data_dir)

@@ -17,8 +17,11 @@ from deedhouse.plans.compact import compact
 from deedhouse.plans.ingest import ingest_pending
 from deedhouse.plans.land import land_extracts
 from deedhouse.plans.location_keys import extend_keys
+from deedhouse.plans.merge import merge_warehouses
 from deedhouse.plans.reload import reload_partitions
 from deedhouse.plans.sales_table import refresh_since, store_sales, upsert_sales
+from deedhouse.plans.versions import sales_as_of, store_versions
+from deedhouse.quality.reconcile import reconcile
 from deedhouse.schema import PUBLISHED, REQUIRED
 from deedhouse.sources.landing import scan_landing
 from deedhouse.storage import files
@@ -27,10 +30,11 @@ from deedhouse.storage.partitioned import PartitionedTable
 from deedhouse.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows, data_files
 from tests.faults import stopped_at, stopped_with_folders_dropped
-from tests.tables import raw_frame, raw_row, write_extract
+from tests.tables import odd_tables, raw_frame, raw_row, write_extract
 
 STOPS = {
     "mid_rewrite": stopped_with_folders_dropped,
+    "after_new_versions": lambda: stopped_at(files, "update", after=True),
     "before_append": lambda: stopped_at(PartitionedTable, "append"),
     "after_append": lambda: stopped_at(PartitionedTable, "append", after=True),
 }
@@ -89,25 +93,36 @@ def test_cleaning_one_extract(spark, tmp_path, caplog):
     assert clean_extract(spark, str(tmp_path), 2023, "06", strict=False).isEmpty()
 
 
-@pytest.mark.parametrize("rows_per_task", [1_000_000, 100])
-def test_landed_extracts_read_back_exactly(spark, tmp_path, configure, rows_per_task):
+@pytest.fixture(params=["disk", "mount table", "disk that joins files"])
+def landing(request, tmp_path, configure):
+    """The folder `tmp_path`, as each of three file systems reaches it."""
+    if request.param == "mount table":
+        configure({"fs.viewfs.mounttable.test.link./landing": tmp_path.as_uri(), "fs.viewfs.impl.disable.cache": "true"})
+        return "viewfs://test/landing"
+    if request.param == "disk that joins files":
+        configure({name: str(value) for name, value in files.WITHOUT_CHECKSUM_FILES.items()})
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("rows_per_part", [1_000_000, 100])
+def test_landed_extracts_read_back_exactly(spark, tmp_path, landing, configure, rows_per_part):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
     names = [" padded ", 'Bourg, dit "le Haut"', "Étang", "a\\", None]
     big = [sale(f"M{i}", code="75", nom_commune=names[i % 5], valeur_fonciere=1e7 + i / 3) for i in range(2_000)]
     others = [sale("small", code="2A"), sale("landed", code="06")]
     others += [sale("no year", "2012-01-01"), sale("no code", code="6")]
     landed = write_extract(tmp_path / "extract_2023_dep06.csv.gz", []).read_bytes()
-    files.write_text(spark, str(tmp_path / "extract_2023_dep75.csv.gz"), "")
+    files.write_text(spark, f"{landing}/extract_2023_dep75.csv.gz", "")
 
     raw = raw_frame(spark, *big, *others)
-    assert land_extracts(raw, str(tmp_path), rows_per_task).collect() == [
+    assert land_extracts(raw, landing, rows_per_part).collect() == [
         ("extract_2023_dep06.csv.gz", "skipped", 1),
         ("extract_2023_dep2A.csv.gz", "written", 1),
         ("extract_2023_dep75.csv.gz", "written", 2_000),
         ("unplaced", "unplaced", 2),
     ]
     expected = [[row[name] for name in REQUIRED.names] for row in [*big, others[0]]]
-    assert_same_rows(scan_landing(spark, str(tmp_path)).select(*REQUIRED.names).collect(), expected)
+    assert_same_rows(scan_landing(spark, landing).select(*REQUIRED.names).collect(), expected)
     with gzip.open(tmp_path / "extract_2023_dep75.csv.gz", "rt", encoding="utf-8", newline="") as text:
         header, *lines = csv.reader(text)
     assert (header, len(lines)) == (PUBLISHED.names, 2_000)
@@ -115,6 +130,13 @@ def test_landed_extracts_read_back_exactly(spark, tmp_path, configure, rows_per_
     assert all(path.is_file() for path in tmp_path.iterdir())
 
 
+def test_rows_with_line_breaks_are_landed_whole_and_reported(spark, tmp_path, caplog):
+    land_extracts(raw_frame(spark, sale("A", adresse="1 rue\ndu Bourg"), sale("B")), str(tmp_path))
+    assert "1 landed rows hold a line break" in caplog.text
+    with gzip.open(tmp_path / "extract_2023_dep06.csv.gz", "rt", encoding="utf-8", newline="") as text:
+        assert sorted(row["adresse"] for row in csv.DictReader(text)) == ["", "1 rue\ndu Bourg"]
+
+
 def test_landing_again_after_a_stop_writes_only_what_is_missing(spark, tmp_path):
     raw = raw_frame(spark, *[sale(code, code=code) for code in ("06", "13", "75")])
     with stopped_at(files, "publish", call=2):
@@ -152,6 +174,13 @@ def test_ingest_loads_each_extract_once_even_after_a_stop(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_a_pending_extract_is_read_only_once(spark, tmp_path, monkeypatch):
+    extract, admit = write_extract(tmp_path / "landing/extract_2023_dep06.csv", [sale("A")] * 3), Warehouse.admit
+    monkeypatch.setattr(Warehouse, "admit", lambda *arguments: write_extract(extract, []) and admit(*arguments))
+    report = ingest_pending(spark, *[str(tmp_path / name) for name in ("landing", "warehouse", "ledger")])
+    assert report.collect() == [(2023, "06", 3, 1, 200_000.0)]
+
+
 def test_ingesting_a_new_extract_opens_no_stored_fact(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("landing", "warehouse", "ledger")]
     stored = tmp_path / "warehouse/fact_transactions/year=2023/departement=06/part-0.parquet"
@@ -239,6 +268,16 @@ def test_upsert_moves_a_sale_and_spares_unchanged_partitions(spark, tmp_path):
     assert data_files(tmp_path) == merged_once
 
 
+def test_an_upsert_rewrites_only_the_files_of_the_sales_it_replaces(spark, tmp_path):
+    table = store_sales(raw_frame(spark, sale("A", code="7% 5"), sale("B", code="7% 5")), str(tmp_path))
+    [holder] = data_files(tmp_path)
+    table.append(clean_sales(raw_frame(spark, sale("C", code="7% 5"))))
+    before = data_files(tmp_path)
+    merged = upsert_sales(raw_frame(spark, sale("A", code="7% 5", valeur_fonciere=5.0)), table.path)
+    assert dict(merged.select("id_mutation", "valeur_fonciere").collect()) == {"A": 5, "B": 2e5, "C": 2e5}
+    assert {name for name, _ in before.items() ^ data_files(tmp_path).items()} == {holder}
+
+
 @pytest.mark.parametrize("stop", STOPS.values(), ids=STOPS)
 def test_upsert_after_a_stop_neither_loses_nor_doubles(spark, tmp_path, stop):
     bystander, reissued = sale("bystander"), [sale("moves", "2024-01-01"), sale("new", code="13"), sale("new here")]
@@ -287,3 +326,43 @@ def test_extending_location_keys_again_adds_nothing(spark, tmp_path):
         register = extend_keys(sales, path).select("location_sk", "code_departement", "is_new", "sales")
         assert sorted(register.collect()) == [(1, "75", False, 1), (2, "06", is_new, 2)]
     assert first_files.items() <= data_files(path).items()
+
+
+def test_a_merge_reproduces_one_warehouse_and_spans_two_without_touching_them(spark, tmp_path):
+    first = rebuild(raw_frame(spark, sale("A", code="75"), sale("B", type_local="Abri")), str(tmp_path / "first"))
+    second = rebuild(raw_frame(spark, sale("B", "2023-03-10", "13", code_postal=None)), str(tmp_path / "second"))
+    sources, target = data_files(tmp_path), str(tmp_path / "merged")
+    for merged, original in zip(merge_warehouses(spark, [first.path] * 2, target).star(), first.star()):
+        assert_same_rows(merged.collect(), original.collect())
+
+    with stopped_at(Warehouse, "_store_members", after=True):
+        merge_warehouses(spark, [first.path, second.path], target)
+    merged = merge_warehouses(spark, [first.path, second.path], target)
+    assert [row.row_count for row in merged.summary().collect()] == [4, 3, 2, 2]
+    assert sorted(merged.sales().select("id_mutation", "code_commune").collect()) == [("A", "75001"), ("B", "13001")]
+    assert sources.items() <= data_files(tmp_path).items()
+    with pytest.raises(InvalidArgumentError):
+        merge_warehouses(spark, [first.path, second.path], f"{first.path}/")
+
+
+def test_swapped_prices_make_a_partition_stale(spark, tmp_path):
+    def rows(first, second):
+        return sale("A", valeur_fonciere=first), sale("B", valeur_fonciere=second), sale("C", code=None)
+
+    rebuild(raw_frame(spark, *rows(1.0, 2.0), sale("gone", code="13")), str(tmp_path))
+    before = data_files(tmp_path)
+    today = clean_sales(raw_frame(spark, *rows(2.0, 1.0), sale("new", code="75")))
+    report = {row.code_departement: row for row in reconcile(str(tmp_path), today).collect()}
+    statuses = {code: row.status for code, row in report.items()}
+    assert statuses == {"06": "stale", None: "current", "13": "orphaned", "75": "missing"}
+    assert report["13"].source_checksum is report["75"].stored_checksum is None
+    assert data_files(tmp_path) == before
+
+
+def test_the_versions_in_force_are_the_sales_of_the_rows_received_by_then(spark, tmp_path):
+    rows = odd_tables()["mutation_rows"]
+    corrections = store_versions(raw_frame(spark, *rows), str(tmp_path)).where("version > 1").collect()
+    for instant in (datetime(2100, 1, 1), corrections[0].valid_from, corrections[-1].valid_from):
+        instant = instant.astimezone(timezone.utc)
+        known = clean_sales(raw_frame(spark, *[row for row in rows if row["received_at"] <= instant]))
+        assert_same_rows(sales_as_of(spark, str(tmp_path), instant).collect(), known.collect())

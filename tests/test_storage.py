@@ -1,5 +1,6 @@
 """Partitioned tables, the stored warehouse and scratch space."""
 
+import hashlib
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -8,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from deedhouse.analyses import overview
-from deedhouse.errors import EmptyWarehouseError
+from deedhouse.cli import main
+from deedhouse.errors import EmptyWarehouseError, UnfinishedRewriteError
 from deedhouse.model.cleaning import clean_sales
 from deedhouse.plans.build import rebuild
 from deedhouse.plans.compact import compact
@@ -17,8 +19,9 @@ from deedhouse.schema import FACTS, SALES
 from deedhouse.storage import files
 from deedhouse.storage.partitioned import PartitionedTable
 from deedhouse.storage.scratch import scratch_root, staged
-from deedhouse.storage.warehouse import Warehouse
+from deedhouse.storage.warehouse import DIMENSIONS, Warehouse
 from tests.compare import assert_same_rows, data_files
+from tests.faults import stopped_with_folders_dropped
 from tests.tables import raw_frame, raw_row
 
 CODES = ["06", "6", "2A", "75", "", "a/b", None]
@@ -56,7 +59,7 @@ def test_layout_is_one_zstd_file_per_dimension_and_partition(built):
     partitions = [
         f"fact_transactions/year={year}/departement={code}"
         for year in (2023, 2024, NULL_FOLDER)
-        for code in ("06", "6", "2A", "75", NULL_FOLDER)
+        for code in ("06", "6", "2A", "75", f"sha256-{hashlib.sha256().hexdigest()}", "a%2Fb", NULL_FOLDER)
     ]
     dimensions = ["dim_date.parquet", "dim_location.parquet", "dim_property_type.parquet"]
     assert sorted(str(path.parent) for path in stored) == sorted(dimensions + partitions)
@@ -71,8 +74,10 @@ def test_codes_read_back_as_their_exact_text(built):
     assert viewed.columns == [*FACTS.names, "departement"]
     for facts in (viewed, built.star().fact_transactions):
         assert Counter(fact.code_departement for fact in facts.collect()) == dict.fromkeys(CODES, 3)
-    for code in ("06", "6", "2A", "a/b"):
-        assert [fact.id_mutation for fact in built.partition(2024, code).collect()] == [f"{code} 2024-03-07"]
+    assert all(fact.departement == fact.code_departement for fact in viewed.collect())
+    for code in CODES:
+        facts = built.partition(2024, code).select("id_mutation", "departement")
+        assert facts.collect() == [(f"{code} 2024-03-07", code)]
     assert built.partition(2019, "75").isEmpty()
 
 
@@ -149,6 +154,36 @@ def test_compaction_reaches_the_fewest_files_and_spares_tidy_folders(spark, tmp_
     assert data_files(tmp_path) == compacted
 
 
+def test_every_code_is_compacted_in_a_partition_of_its_own(spark, tmp_path):
+    codes = ["75", "75 ", " ", "", None, NULL_FOLDER, "a/b=%", "{x}, [y]*", "..", "é" * 300, "\n"]
+    table = PartitionedTable(spark, str(tmp_path), SALES, max_rows_per_file=5)
+    for ids in (range(2), range(2, 4), range(4, 7)):
+        rows = [raw_row(id_mutation=f"{code}-{i}", code_departement=code) for code in codes for i in ids]
+        table.append(clean_sales(raw_frame(spark, *rows)))
+    report = compact(table).select("code_departement", "row_count", "files_before", "files_after")
+    assert_same_rows(report.collect(), [(code, 7, 3, 2) for code in codes])
+    assert Counter(Counter(Path(name).parent for name in data_files(tmp_path)).values()) == {2: len(codes)}
+    assert {row.departement for row in table.read_partition(2023, "75 ").collect()} == {"75 "}
+
+
+def test_a_dimension_is_one_file_whatever_the_session_prefers(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    rows = [raw_row(id_mutation=str(day), date_mutation=f"2023-03-{day}", nom_commune=str(day)) for day in range(1, 20)]
+    warehouse = rebuild(raw_frame(spark, *rows), str(tmp_path))
+    assert [len(data_files(warehouse.table_path(name))) for name in DIMENSIONS] == [1, 1, 1]
+
+
+def test_an_interrupted_rewrite_stops_readers_until_it_is_finished(warehouse):
+    warehouse.facts.append(warehouse.partition(2023, "75"))
+    with stopped_with_folders_dropped():
+        compact(warehouse.facts)
+    for read in (warehouse.sales, warehouse.register_views, lambda: warehouse.partition(2023, "75")):
+        with pytest.raises(UnfinishedRewriteError):
+            read()
+    assert main(["recover", warehouse.path]) == 0
+    assert warehouse.sales().count() == 22
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"})
     sales = spark.range(0, 60_000, numPartitions=6).selectExpr(
