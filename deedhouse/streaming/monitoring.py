@@ -17,6 +17,7 @@ from deedhouse.streaming.runner import start
 from deedhouse.streaming.updates import UpdateLog
 
 _MARKET = ["code_commune", "type_local"]
+_SALTS = 64
 _ALERT_KEY = [*SALE_KEY, *_MARKET, "prix_m2"]
 _ALERTS = extended(picked(SALES, *_ALERT_KEY), median_eur_m2=T.DoubleType(), side=T.StringType())
 _DAILY_COUNTS = schema_of(
@@ -59,10 +60,9 @@ def stream_price_alerts(
         writer(median_prices(history, *_MARKET)).save(benchmarks, mode="overwrite")
     price, median = F.col("prix_m2"), F.col("median_eur_m2")
     side = F.when(price > median * factor, "high").when(price * float(factor) < median, "low")
+    priced = valid_rows(raw).withColumn("prix_m2", price_per_m2(F.col("valeur_fonciere"), F.col("surface_reelle_bati")))
     alerts = (
-        valid_rows(raw)
-        .withColumn("prix_m2", price_per_m2(F.col("valeur_fonciere"), F.col("surface_reelle_bati")))
-        .join(spark.read.parquet(benchmarks), _MARKET)
+        _with_medians(priced, spark.read.parquet(benchmarks))
         .select(*_ALERT_KEY, median, side.alias("side"))
         .where(F.col("side").isNotNull())
         .dropDuplicates(_ALERT_KEY)
@@ -73,3 +73,13 @@ def stream_price_alerts(
 def read_price_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that `stream_price_alerts` has raised so far."""
     return read_or_empty(spark, str(path), _ALERTS)
+
+
+def _with_medians(rows: DataFrame, medians: DataFrame) -> DataFrame:
+    # A stream has no adaptive execution to split a hot key. So the rows of the markets that were busiest in
+    # the history are salted, and only the medians of those few are copied to meet them.
+    market = F.xxhash64(*_MARKET)
+    busiest = [hashed for (hashed,) in medians.orderBy(F.desc("sales")).select(market).take(_SALTS)]
+    salts = F.when(market.isin(busiest), _SALTS).otherwise(1)
+    copies = medians.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("salt", F.pmod(F.hash(*SALE_KEY, "prix_m2"), salts)).join(copies, [*_MARKET, "salt"])
