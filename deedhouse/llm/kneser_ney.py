@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.batches import prefer_small_batches, ranges, split_words, starts_of, text_ranges
-from deedhouse.llm.rows import column, require_positive
+from deedhouse.llm.rows import column, require_positive, valid_text
 from deedhouse.operators.joins import attach
 from deedhouse.storage.scratch import snapshot, workspace
 
@@ -65,7 +65,7 @@ def train_ngram_model(
     if not 1 <= order <= _MAX_ORDER:
         raise InvalidArgumentError(f"order must be from 1 to {_MAX_ORDER}, not {order}")
     prefer_small_batches(trusted.sparkSession)
-    texts = trusted.select(F.xxhash64(column(id_column)).alias("draw"), column(text_column).alias("text"))
+    texts = trusted.select(F.xxhash64(column(id_column)).alias("draw"), valid_text(text_column).alias("text"))
     if max_documents is not None:
         require_positive(max_documents=max_documents)
         cutoff = texts.select("draw").distinct().orderBy("draw").limit(max_documents).agg(F.max("draw")).first()[0]

@@ -26,7 +26,7 @@ from deedhouse.llm.batches import (
     text_ranges,
     utf8_bytes,
 )
-from deedhouse.llm.rows import carry, column, require_positive, restore
+from deedhouse.llm.rows import carry, column, require_positive, restore, valid_text
 
 UNDETERMINED = "und"
 #: A language takes 1 MB, so this bounds the model that every executor holds.
@@ -58,7 +58,7 @@ def train_languages(documents: DataFrame, text_column: str = "text", lang_column
     model of no languages.
     """
     prefer_small_batches(documents.sparkSession)
-    labelled = documents.select(column(lang_column).cast("string").alias("lang"), column(text_column).alias("text"))
+    labelled = documents.select(column(lang_column).cast("string").alias("lang"), valid_text(text_column).alias("text"))
     labelled = labelled.where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise InvalidArgumentError(f"{lang_column} holds more than {MAX_LANGUAGES} languages")
@@ -86,8 +86,8 @@ def identify_languages(
     Ties go to the first language by code point. A text that is null or has no letter, and any text under a
     model of no languages, is `und` with score 0. An empty table gives an empty result.
     """
-    judged = carry(documents, verdict=_verdict(documents.sparkSession, column(text_column), model, max_mixed, penalty))
-    return restore(judged, **{name: F.col("verdict")[name] for name in _VERDICT})
+    verdict = _verdict(documents.sparkSession, valid_text(text_column), model, max_mixed, penalty)
+    return restore(carry(documents, verdict=verdict), **{name: F.col("verdict")[name] for name in _VERDICT})
 
 
 def keep_languages(
@@ -100,7 +100,7 @@ def keep_languages(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose main language has a share of `min_score` and is `wanted`: by default, any learned."""
-    verdict = _verdict(documents.sparkSession, column(text_column), model, max_mixed, penalty)
+    verdict = _verdict(documents.sparkSession, valid_text(text_column), model, max_mixed, penalty)
     is_wanted = verdict["lang_pred"].isin(list(model.languages if wanted is None else wanted))
     return documents.where(is_wanted & (verdict["score"] >= min_score))
 

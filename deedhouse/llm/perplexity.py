@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.batches import prefer_small_batches, ranges, starts_of, text_ranges
 from deedhouse.llm.kneser_ney import KEY_BITS, WEIGHT_UNIT, NgramModel, ngram_keys, word_hashes
-from deedhouse.llm.rows import carry, column, identity, require_positive, restore
+from deedhouse.llm.rows import carry, column, identity, require_positive, restore, valid_text
 from deedhouse.operators.joins import attach, join_nulls_equal
 from deedhouse.operators.quantiles import Quantile, exact_quantiles
 from deedhouse.session import preferring
@@ -46,7 +46,7 @@ def score_perplexity(
     """
     require_positive(shard_ngrams=shard_ngrams, task_text_bytes=task_text_bytes)
     prefer_small_batches(documents.sparkSession)
-    texts = documents.select(identity(id_column, text_column).alias("document"), column(text_column).alias("text"))
+    texts = documents.select(identity(id_column, text_column).alias("document"), valid_text(text_column).alias("text"))
     shards = max(1, math.ceil(model.size / shard_ngrams))
     lanes = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shards / task_text_bytes))
     shard_keys, order = -(-(1 << KEY_BITS) // shards), model.order

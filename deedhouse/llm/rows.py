@@ -31,6 +31,11 @@ def restore(carried: DataFrame, /, **outputs: Column) -> DataFrame:
     return carried.select(*columns.values())
 
 
+def valid_text(name: str) -> Column:
+    """A text column in which bytes that are not UTF-8 have become U+FFFD, as Spark's own patterns see them."""
+    return F.make_valid_utf8(column(name))
+
+
 def require_positive(**arguments: float) -> None:
     """Refuse any argument that is not above zero."""
     for name, value in arguments.items():

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.batches import prefer_small_batches, ranges, text_ranges, utf8_bytes
-from deedhouse.llm.rows import column, require_positive
+from deedhouse.llm.rows import column, require_positive, valid_text
 
 _ENCODE_BYTES = 4 << 20
 _REMEMBERED_CHUNKS = 1 << 20
@@ -57,7 +57,7 @@ def token_pieces(
             ids, counts = encoder.encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_tokens)
 
-    texts = documents.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
+    texts = documents.select(column(id_column).alias("doc_id"), valid_text(text_column).alias("text"))
     fields = T.StructType.fromDDL("piece int, start long, length long, ids binary")
     return texts.mapInArrow(tokenize, T.StructType([texts.schema["doc_id"], *fields]))
 

@@ -23,7 +23,8 @@ def plain_cut(documents, size=3):
                 gone.update(range(places[0], places[-1] + 1))
             seen.add(window)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
-        spans = zip(sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone))
+        after = {at + 1 for at in gone}
+        spans = zip(sorted(gone - after), sorted(after - gone))
         results[doc_id, text] = (doc_id, text and kept, tuple(spans))
     return Counter(results[row[:2]] for row in documents)
 

@@ -58,7 +58,8 @@ def test_seats_go_to_the_highest_quotients_one_by_one():
 
 
 def test_what_a_cap_holds_back_is_shared_again():
-    assert capped_shares(100, np.array([1.0, 1, 1, 2]), np.array([5, 22, 99, 99])) == pytest.approx([5, 22, 73 / 3, 146 / 3])
+    shares = capped_shares(100, np.array([1.0, 1, 1, 2]), np.array([5, 22, 99, 99]))
+    assert shares == pytest.approx([5, 22, 73 / 3, 146 / 3])
 
 
 def test_every_shard_holds_whole_blocks_in_proportion(spark):
@@ -96,7 +97,8 @@ def test_odd_rows_meet_their_targets_and_come_back_whole(spark):
     result = mix.documents()
     mixed = result.collect()
     assert result.columns == rows.columns and {row[:5] for row in mixed} <= set(documents)
-    copies, uses = Counter(row.doc_id for row in mixed), totals((row.doc_id, row.taken / (row.size or 1)) for row in usage)
+    copies = Counter(row.doc_id for row in mixed)
+    uses = totals((row.doc_id, row.taken / (row.size or 1)) for row in usage)
     assert all(abs(copies[doc_id] - times) < 1 for doc_id, times in uses.items()) and copies[51] == 9
     corpus.assert_carried(result, mixed)
 

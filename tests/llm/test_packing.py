@@ -31,8 +31,8 @@ def fewest_bins(lengths, capacity, loads=()):
     if not lengths:
         return len(loads)
     first, *rest = lengths
-    joined = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate(loads) if load + first <= capacity]
-    return min(fewest_bins(rest, capacity, after) for after in {*joined, (*loads, first)})
+    joined = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate(loads)]
+    return min(fewest_bins(rest, capacity, after) for after in {*joined, (*loads, first)} if max(after) <= capacity)
 
 
 def count_sequences(rows, capacity):
@@ -120,7 +120,8 @@ def test_no_documents_give_no_sequences_and_impossible_lengths_are_refused(spark
 
 
 def test_the_report_packs_every_token_into_nearly_the_fewest_sequences(spark, sample_dir):
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(corpus.stored_documents(sample_dir), 1_024)]
+    pieces = plain_pieces(corpus.stored_documents(sample_dir), 1_024)
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     rows = packed_pieces(spark, sample_dir).collect()
     assert sorted(row[:5] for row in rows) == sorted(expected)
     assert count_sequences(rows, 1_024) <= 1.005 * lower_bound(np.array([row.length for row in rows]), 1_024)

@@ -46,7 +46,8 @@ class PlainModel:
         if context not in self.totals:
             return shorter
         count = self.followers[context].get(gram[-1], 0)
-        return (count - self.discounts[len(gram)][min(count, 3)] + self.spared[context] * shorter) / self.totals[context]
+        discounted = count - self.discounts[len(gram)][min(count, 3)]
+        return (discounted + self.spared[context] * shorter) / self.totals[context]
 
     def perplexity(self, text):
         logs = [math.log(self.probability(gram)) for gram in self.grams(text)]

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -39,7 +40,7 @@ def test_every_stage_leaves_its_mark_on_the_sequences(spark, tmp_path):
         25: f"{one_line} ka",
     }
     # The heavier source has so little that all of it is used three times.
-    documents = [Document(key, text, None if key == 20 else "ka", "b" if key == 23 else "a") for key, text in texts.items()]
+    documents = [Document(key, texts[key], None if key == 20 else "ka", "b" if key == 23 else "a") for key in texts]
     corpus.frame(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
@@ -50,6 +51,15 @@ def test_every_stage_leaves_its_mark_on_the_sequences(spark, tmp_path):
         assert tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) == text
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    # Made up for the test: a text with a stray byte.
+    broken = F.concat(F.lit(b"kami \xff to").cast("string"), "text")
+    corpus.frame(spark, [Document(1, "ra")]).withColumn("text", broken).write.parquet(f"{tmp_path}/documents.parquet")
+    [piece] = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    assert tokenizer.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist()) == "kami \ufffd tora"
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     corpus.frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ TERM = r"[^\W_]+"
 def is_valid(kind, value):
     digits = [int(digit) for digit in re.findall("[0-9]", value)]
     if kind == "card":
-        return 12 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+        luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+        return 12 <= len(digits) <= 19 and luhn % 10 == 0
     if kind == "ip":
         return all(float(part) <= 255 for part in value.split("."))
     return kind == "email" or 9 <= len(digits) <= 15
@@ -35,7 +37,8 @@ def is_valid(kind, value):
 
 def plain_entities(text):
     matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def plain_spans(texts, threshold=0.9):
@@ -43,11 +46,15 @@ def plain_spans(texts, threshold=0.9):
         return term[:3] + "*" if len(term) > 3 else None
 
     entities = {text: plain_entities(text) for text in set(texts)}
-    names = {text: {(kind, re.sub("[ ()-]", "", text[a:b].lower())) for kind, a, b in entities[text]} for text in entities}
+    names = {
+        text: {(kind, re.sub("[ ()-]", "", text[start:end].lower())) for kind, start, end in found}
+        for text, found in entities.items()
+    }
     terms = {text: {term.lower() for term in re.findall(TERM, text or "")} for text in entities}
     forms = {text: terms[text] | set(map(general, terms[text])) - {None} for text in entities}
     rows = Counter(key for text in texts for key in [*names[text], *forms[text]])
-    joint, apart = (Counter((n, f) for text in some for n in names[text] for f in forms[text]) for some in (texts, entities))
+    joint = Counter(pair for text in texts for pair in product(names[text], forms[text]))
+    apart = Counter(pair for text in entities for pair in product(names[text], forms[text]))
 
     def discloses(name, form):
         information = math.log(len(texts) / rows[name])

@@ -121,7 +121,7 @@ def test_the_approximate_report_finds_nine_tenths_with_true_scores(spark, larger
     stored = pq.read_table(f"{larger_dir}/embeddings.parquet").sort_by("vec_id")
     ids, values = stored["vec_id"].to_numpy(), np.array(stored["embedding"].to_pylist())
     scores = values @ values.T - np.diag(np.full(len(ids), np.inf))
-    exact = {(ids[query], key) for query in np.flatnonzero(ids % 20 == 0) for key in ids[np.argsort(-scores[query])[:20]]}
+    exact = {(ids[at], key) for at in np.flatnonzero(ids % 20 == 0) for key in ids[np.argsort(-scores[at])[:20]]}
     found = approximate_neighbours(spark, larger_dir).collect()
     assert len(found) == len(exact) and len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(exact)
     true_scores = [scores[tuple(np.searchsorted(ids, [row.query_id, row.vec_id]))] for row in found]
