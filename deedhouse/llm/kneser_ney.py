@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.batches import prefer_small_batches, ranges, split_words, starts_of, text_ranges
 from deedhouse.llm.rows import column, require_positive, valid_text
-from deedhouse.operators.joins import attach
-from deedhouse.storage.scratch import snapshot, workspace
+from deedhouse.session import SPLIT_HOT_KEYS, preferring
+from deedhouse.storage.scratch import Workspace, snapshot, workspace
 
 KEY_BITS = 52
 #: Weights are whole multiples of this, so that their sums are the same in any order.
@@ -37,6 +37,7 @@ _TRAINING_BYTES = 1 << 20
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_WHILE_TRAINING = {**SPLIT_HOT_KEYS, "spark.sql.parquet.compression.codec": "zstd"}
 
 
 class NgramModel(NamedTuple):
@@ -73,29 +74,27 @@ def train_ngram_model(
 
     # Column w0 is the word predicted, w1 the word before it, and so on.
     words = [f"w{back}" for back in range(order)]
-    with workspace(trusted.sparkSession) as work:
+    with preferring(trusted.sparkSession, _WHILE_TRAINING), workspace(trusted.sparkSession) as work:
         # Below the top order, an n-gram counts the different words that it follows.
-        grams, counts = _ngram_rows(texts.select("text"), words), {}
+        grams, counts = _ngram_rows(texts.select("text"), words), []
         for length in range(order, 0, -1):
-            grams = counts[length] = work.table(grams.groupBy(*words[:length]).count())
-
-        discount = _discount(counts[1])
-        vocabulary, total, spared = counts[1].agg(F.count("*"), F.sum("count"), F.sum(discount)).first()
-        unknown = (spared / total if vocabulary else 1.0) / (vocabulary + 1)
-        estimates = _interpolate(counts[1].withColumn("total", F.lit(total or 1)), words[:1], discount, F.lit(unknown))
-        terms = [estimates.select(_key(words[:1]), "gain")]
-        for length in range(2, order + 1):
-            gram, discount = words[:length], _discount(counts[length])
-            backoff = (F.sum(discount) / F.sum("count")).alias("backoff")
-            contexts = work.table(counts[length].groupBy(*gram[1:]).agg(F.sum("count").alias("total"), backoff))
-            shorter = estimates.select(*gram[:-1], F.col("probability").alias("shorter"))
-            joined = attach(counts[length].join(contexts, gram[1:]), shorter, gram[:-1])
-            estimates = _interpolate(joined, gram, discount, F.col("backoff") * F.col("shorter"))
-            estimates = work.table(estimates, replacing=counts[length])
-            terms += [estimates.select(_key(gram), "gain"), contexts.select(_key(gram[1:]), F.log("backoff"))]
-
-        weight = F.sum(F.rint(F.col("gain") / WEIGHT_UNIT).cast("long")).cast("int")
-        weights = snapshot(reduce(DataFrame.union, terms).groupBy("key").agg(weight.alias("weight")))
+            grams = work.table(grams.groupBy(*words[:length]).count())
+            counts.insert(0, grams)
+
+        estimates, unknown = _estimate_words(counts[0])
+        terms = []
+        for length, grams in enumerate(counts[1:], 2):
+            shares, contexts = _discounted_shares(grams, words[:length], work)
+            terms += [estimates.select("key", "weight"), contexts.select("context", _weight(F.log("backoff")))]
+            joined = shares.join(estimates.selectExpr("key AS suffix", "probability AS shorter"), "suffix")
+            longer = _interpolate(joined, F.col("backoff") * F.col("shorter"))
+            estimates = work.table(longer.drop("probability") if length == order else longer, replacing=shares)
+
+        # The longest n-grams are nobody's context, so their gains are their weights.
+        weights = estimates.select("key", "weight")
+        if terms:
+            weights = weights.union(reduce(DataFrame.union, terms).groupBy("key").agg(F.sum("weight").cast("int")))
+        weights = snapshot(weights.withColumn("key", F.shiftrightunsigned("key", 64 - KEY_BITS)))
     return NgramModel(weights, weights.count(), order, math.log(unknown))
 
 
@@ -132,12 +131,12 @@ def ngram_keys(hashes: np.ndarray, places: np.ndarray, order: int) -> Iterator[n
 
 
 def _key(words: Sequence[str]) -> Column:
-    """The key that `ngram_keys` gives these words, the latest first."""
+    """The hash of which `ngram_keys` keeps the top bits, for these words, the latest first."""
     turned = [
         F.shiftleft(word, back * _ROTATION).bitwiseOR(F.shiftrightunsigned(word, (64 - back * _ROTATION) % 64))
         for back, word in enumerate(words)
     ]
-    return F.shiftrightunsigned(reduce(lambda a, b: a.bitwiseXOR(b), turned), 64 - KEY_BITS).alias("key")
+    return reduce(lambda a, b: a.bitwiseXOR(b), turned)
 
 
 def _ngram_rows(texts: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -158,6 +157,34 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(count == 1, once).when(count == 2, twice).otherwise(more)
 
 
-def _interpolate(grams: DataFrame, words: Sequence[str], discount: Column, backed_off: Column) -> DataFrame:
-    probability = (F.col("count") - discount) / F.col("total") + backed_off
-    return grams.select(*words, probability.alias("probability"), F.log(probability / backed_off).alias("gain"))
+def _estimate_words(counts: DataFrame) -> tuple[DataFrame, float]:
+    """The estimates of single words, and the even share of their discounts that each gets, as does an unknown one."""
+    discount = _discount(counts)
+    vocabulary, total, spared = counts.agg(F.count("*"), F.sum("count"), F.sum(discount)).first()
+    unknown = (spared / total if vocabulary else 1.0) / (vocabulary + 1)
+    shares = counts.select(F.col("w0").alias("key"), ((F.col("count") - discount) / (total or 1)).alias("share"))
+    return _interpolate(shares, F.lit(unknown)), unknown
+
+
+def _discounted_shares(counts: DataFrame, words: Sequence[str], work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each n-gram's discounted `share` of its context, in place of its count, and the `backoff` of each context."""
+    discount, context = _discount(counts), _key(words[1:])
+    totals = [F.sum("count").alias("total"), (F.sum(discount) / F.sum("count")).alias("backoff")]
+    contexts = work.table(counts.groupBy(context.alias("context")).agg(*totals))
+    # Most contexts are counted only once. Their one n-gram tells all about them, so they stay out of the join.
+    shares = counts.join(contexts.where("total > 1"), context == F.col("context"), "left").select(
+        _key(words).alias("key"),
+        _key(words[:-1]).alias("suffix"),
+        ((F.col("count") - discount) / F.coalesce("total", F.lit(1))).alias("share"),
+        F.coalesce("backoff", discount).alias("backoff"),
+    )
+    return work.table(shares, replacing=counts), contexts
+
+
+def _interpolate(shares: DataFrame, backed_off: Column) -> DataFrame:
+    probability = F.col("share") + backed_off
+    return shares.select("key", probability.alias("probability"), _weight(F.log(probability / backed_off)))
+
+
+def _weight(nats: Column) -> Column:
+    return F.rint(nats / WEIGHT_UNIT).cast("int").alias("weight")
