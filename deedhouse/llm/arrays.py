@@ -40,6 +40,27 @@ def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
     return let(values, fold_chunks)
 
 
+def each_in(values: Column, members: Column) -> Column:
+    """For each of the `values`, whether it is one of the `members`. Null is in nothing.
+
+    `array_contains` would compare every value with every member. Here they are first dealt into about √n hash
+    buckets, and a value is compared with one bucket.
+    """
+
+    def look_up(buckets: Column) -> Column:
+        def is_member(value: Column) -> Column:
+            return F.array_contains(buckets[F.pmod(F.hash(value), F.size(buckets))], value).eqNullSafe(True)
+
+        return F.transform(values, is_member)
+
+    def deal(known: Column) -> Column:
+        count = F.sqrt(F.size(known)).cast("int") + 1
+        numbers = F.sequence(F.lit(0), count - 1)
+        return F.transform(numbers, lambda number: F.filter(known, lambda one: F.pmod(F.hash(one), count) == number))
+
+    return let(let(members, deal), look_up)
+
+
 def locate_matches(text: Column, pattern: str) -> Column:
     """`start`, `end` and `value` of the leftmost, non-overlapping matches of a pattern that never matches nothing.
 

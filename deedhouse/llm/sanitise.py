@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.llm.arrays import let, locate_matches, running
+from deedhouse.llm.arrays import each_in, let, locate_matches, running
 from deedhouse.llm.personal_data import KINDS, Kind, find_entities, may_hold
 from deedhouse.llm.rows import carry, column, require_positive, restore
 from deedhouse.operators.joins import attach
@@ -21,6 +21,8 @@ Generaliser = Callable[[Column], Column]
 TERM_KIND = "term"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
+# A term that the ends of an excerpt have not cut.
+_INNER_TERM = r"(?<=[^\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++(?!\z)"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 _ROUNDING = 1e-9
 
@@ -35,32 +37,35 @@ def sanitise(
     kinds: Sequence[Kind] = KINDS,
     max_disclosure: float = 0.9,
     min_texts: int = 2,
+    near_characters: int = 40,
     generalise: Generaliser = first_letters,
     text_column: str = "text",
 ) -> DataFrame:
     """Every row, with its text sanitised and `spans`: the `kind`, `start`, `end` and `replacement` of each change.
 
-    Each entity becomes a label such as `<EMAIL>`. In the texts that mention it, a term is unsafe if it
-    discloses the share `max_disclosure` of the entity's information or more, and the two meet in at least
-    `min_texts` different texts; one meeting cannot tell a link from chance. An unsafe term gives way to
-    `generalise(term)`, or is removed if that is null or unsafe too. Terms are runs of letters and digits,
-    compared in lower case. Texts without an entity have nothing to give away, and stay as they are.
+    Each entity becomes a label such as `<EMAIL>`. In the texts that mention it, a term is unsafe if it discloses
+    the share `max_disclosure` of the entity's information or more. Any rare word would do so by chance, so the two
+    must also meet in `min_texts` different texts, or once within `near_characters` of each other; of an entity in
+    fewer texts, only such close meetings are counted. An unsafe term gives way to `generalise(term)`, or is removed
+    if that is null or unsafe too. Terms are runs of letters and digits, compared in lower case. Texts without an
+    entity have nothing to give away, and stay as they are.
 
     Spans count code points of the original text, with `end` exclusive, and are ordered by start and then as
     `kinds` are. A null or empty text has none. Every row counts towards the frequencies, and equal texts get
     equal results. No other column is read. An empty table gives an empty result.
     """
-    require_positive(max_disclosure=max_disclosure, min_texts=min_texts, kinds=len(kinds))
+    require_positive(max_disclosure=max_disclosure, min_texts=min_texts, near=near_characters, kinds=len(kinds))
     texts = documents.select(column(text_column).alias("text"))
     with workspace(documents.sparkSession) as work:
         mentions = work.table(_distinct_suspects(texts, kinds)).where(F.size("entities") > 0)
-        linked = work.table(mentions.drop("entities").join(_recurring_entities(mentions, min_texts), "text_key"))
-        forms = linked.withColumn("form", F.explode(_forms(F.col("text"), generalise)))
-        meetings = forms.select("text_key", "copies", "form", F.inline("recurring"))
+        named = work.table(_named_entities(mentions, near_characters, generalise))
+        meetings = work.table(_meetings(mentions, named, min_texts, generalise), replacing=named)
         unsafe = work.table(_unsafe_pairs(meetings, texts, generalise, max_disclosure, min_texts))
-        exposed = work.table(meetings.join(unsafe, ["entity", "form"]).select("text_key", "form").distinct())
-        terms = _term_spans(linked, exposed, generalise, len(kinds))
-        spans = snapshot(mentions.join(terms, "text_key", "left").select("text_key", _all_spans().alias("spans")))
+        exposed = meetings.join(unsafe, ["entity", "form"])
+        exposed = exposed.groupBy("text_key").agg(F.collect_set("form").alias("unsafe"))
+        terms = _term_spans(F.col("text"), F.col("unsafe"), generalise, len(kinds))
+        judged = mentions.join(exposed, "text_key", "left").withColumn("terms", F.when(F.isnotnull("unsafe"), terms))
+        spans = snapshot(judged.select("text_key", _all_spans().alias("spans")))
 
     # Only texts that may hold an entity are shuffled to meet their spans.
     text, none = F.col("row")[text_column], F.array().cast(_SPANS)
@@ -81,26 +86,46 @@ def _distinct_suspects(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     return distinct.withColumns({"text_key": _text_key(text), "entities": find_entities(text, kinds)})
 
 
-def _recurring_entities(mentions: DataFrame, min_texts: int) -> DataFrame:
+def _named_entities(mentions: DataFrame, near_characters: int, generalise: Generaliser) -> DataFrame:
+    """A row per text and entity, with the forms `nearby`, and in how many `texts` and `entity_rows` the entity is."""
+    margin = near_characters + 1
+
+    def described(entity: Column, characters: Column) -> Column:
+        name = F.xxhash64(entity["kind"], F.regexp_replace(F.lower(entity["value"]), "[ ()-]", ""))
+        excerpt = F.slice(characters, entity["start"] + 1, entity["end"] - entity["start"] + 2 * margin)
+        return F.struct(name.alias("name"), _forms(F.array_join(excerpt, ""), generalise, _INNER_TERM).alias("nearby"))
+
+    padded = F.split(F.concat(F.lit(" " * margin), "text", F.lit(" " * margin)), "")
+    found = let(padded, lambda characters: F.transform("entities", lambda entity: described(entity, characters)))
+    named = (
+        mentions.select("text_key", "copies", F.inline(found))
+        .groupBy("text_key", "copies", "name")
+        .agg(F.array_distinct(F.flatten(F.collect_list("nearby"))).alias("nearby"))
+    )
     # Entities that occur in exactly the same texts have the same statistics, so they go by one name, made
     # from those texts. A directory of thousands of addresses then costs no more than a single address.
-    def name(entity: Column) -> Column:
-        return F.xxhash64(entity["kind"], F.regexp_replace(F.lower(entity["value"]), "[ ()-]", ""))
-
-    names = F.explode(F.array_distinct(F.transform("entities", name)))
-    named = mentions.select("text_key", "copies", names.alias("name"))
     totals = named.groupBy("name").agg(
         F.bit_xor(F.xxhash64("text_key")).alias("entity"),
         F.sum("copies").alias("entity_rows"),
         F.count("*").alias("texts"),
     )
-    recurring = attach(named, totals.where(F.col("texts") >= min_texts), ["name"])
-    return recurring.groupBy("text_key").agg(F.collect_set(F.struct("entity", "entity_rows")).alias("recurring"))
+    return attach(named, totals, ["name"])
+
 
+def _meetings(mentions: DataFrame, named: DataFrame, min_texts: int, generalise: Generaliser) -> DataFrame:
+    """A row per text, entity and form that can be unsafe, which tells whether the two stand `near` each other."""
+    meeting = ["text_key", "copies", "entity", "entity_rows", "form"]
+    close = named.withColumn("form", F.explode("nearby")).select(*meeting, F.lit(True).alias("near"))
+    recurring = named.where(F.col("texts") >= min_texts).groupBy("text_key")
+    recurring = recurring.agg(F.collect_set(F.struct("entity", "entity_rows")).alias("recurring"))
+    forms = mentions.join(recurring, "text_key").withColumn("form", F.explode(_forms(F.col("text"), generalise)))
+    anywhere = forms.select("text_key", "copies", F.inline("recurring"), "form", F.lit(False))
+    return close.union(anywhere).groupBy(*meeting).agg(F.bool_or("near").alias("near"))
 
-def _forms(text: Column, generalise: Generaliser) -> Column:
+
+def _forms(text: Column, generalise: Generaliser, pattern: str = _TERM) -> Column:
     """The distinct terms of a text and their generalisations, which are measured alike."""
-    spelt = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
+    spelt = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
     return let(
         F.transform(spelt, lambda term: F.lower(term)),
         lambda terms: F.array_compact(F.array_union(terms, F.transform(terms, lambda term: generalise(term)))),
@@ -112,8 +137,8 @@ def _unsafe_pairs(
 ) -> DataFrame:
     together = (
         meetings.groupBy("entity", "entity_rows", "form")
-        .agg(F.sum("copies").alias("joint_rows"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+        .agg(F.sum("copies").alias("joint_rows"), F.count("*").alias("texts"), F.bool_or("near").alias("near"))
+        .where((F.col("texts") >= min_texts) | F.col("near"))
     )
     forms = texts.select(F.explode(_forms(F.col("text"), generalise)).alias("form"))
     frequencies = forms.groupBy("form").agg(F.count("*").alias("form_rows"))
@@ -124,16 +149,21 @@ def _unsafe_pairs(
     return attach(together, frequencies, ["form"]).where(is_unsafe).select("entity", "form")
 
 
-def _term_spans(linked: DataFrame, exposed: DataFrame, generalise: Generaliser, precedence: int) -> DataFrame:
-    unsafe = exposed.select("text_key", F.col("form").alias("term"), generalise(F.col("form")).alias("form"))
-    replacements = unsafe.join(exposed.withColumn("also_unsafe", F.lit(True)), ["text_key", "form"], "left").select(
-        "text_key", "term", F.coalesce(F.when(F.isnull("also_unsafe"), F.col("form")), F.lit("")).alias("replacement")
-    )
-    words = linked.select("text_key", F.inline(locate_matches(F.col("text"), _TERM)))
-    found = words.withColumn("term", F.lower("value")).join(replacements, ["text_key", "term"])
-    found = found.withColumns({"precedence": F.lit(precedence), "kind": F.lit(TERM_KIND)})
-    span = F.struct("start", "precedence", "end", "kind", "replacement")
-    return found.groupBy("text_key").agg(F.collect_list(span).alias("terms"))
+def _term_spans(text: Column, unsafe: Column, generalise: Generaliser, precedence: int) -> Column:
+    def as_span(word: Column, too_telling: Column) -> Column:
+        replacement = F.coalesce(F.when(~too_telling, generalise(F.lower(word["value"]))), F.lit(""))
+        fields = {"start": word["start"], "precedence": F.lit(precedence), "end": word["end"], "kind": F.lit(TERM_KIND)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()], replacement.alias("replacement"))
+
+    def unsafe_words(words: Column) -> Column:
+        flags = each_in(F.transform(words, lambda word: F.lower(word["value"])), unsafe)
+        return F.array_compact(F.zip_with(flags, words, lambda flag, word: F.when(flag, word)))
+
+    def as_spans(words: Column) -> Column:
+        broader = F.transform(words, lambda word: generalise(F.lower(word["value"])))
+        return F.zip_with(words, each_in(broader, unsafe), as_span)
+
+    return let(let(locate_matches(text, _TERM), unsafe_words), as_spans)
 
 
 def _all_spans() -> Column:

@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
@@ -45,21 +45,27 @@ def plain_spans(texts, threshold=0.9):
     def general(term):
         return term[:3] + "*" if len(term) > 3 else None
 
-    entities = {text: plain_entities(text) for text in set(texts)}
-    names = {
-        text: {(kind, re.sub("[ ()-]", "", text[start:end].lower())) for kind, start, end in found}
-        for text, found in entities.items()
-    }
-    terms = {text: {term.lower() for term in re.findall(TERM, text or "")} for text in entities}
-    forms = {text: terms[text] | set(map(general, terms[text])) - {None} for text in entities}
+    def forms_within(text, start=0, end=math.inf):
+        terms = {word[0].lower() for word in re.finditer(TERM, text or "") if start <= word.start() < word.end() <= end}
+        return terms | set(map(general, terms)) - {None}
+
+    entities, places = {text: plain_entities(text) for text in set(texts)}, defaultdict(list)
+    for text, found in entities.items():
+        for kind, start, end in found:
+            places[kind, re.sub("[ ()-]", "", text[start:end].lower())].append((text, start - 40, end + 40))
+    nearby = defaultdict(set)
+    for excerpts in places.values():
+        nearby[frozenset(text for text, _, _ in excerpts)].update(*(forms_within(*excerpt) for excerpt in excerpts))
+    forms = {text: forms_within(text) for text in entities}
+    names = {text: [name for name in nearby if text in name] for text in entities}
     rows = Counter(key for text in texts for key in [*names[text], *forms[text]])
     joint = Counter(pair for text in texts for pair in product(names[text], forms[text]))
-    apart = Counter(pair for text in entities for pair in product(names[text], forms[text]))
 
     def discloses(name, form):
         information = math.log(len(texts) / rows[name])
         shared = information + math.log(joint[name, form] / rows[form])
-        return apart[name, form] >= 2 and shared > 1e-9 and shared >= threshold * information - 1e-9
+        linked = form in nearby[name] or sum(form in forms[text] for text in name) >= 2
+        return linked and shared > 1e-9 and shared >= threshold * information - 1e-9
 
     spans = {}
     for text, found in entities.items():
@@ -85,24 +91,26 @@ def test_entities_match_the_plain_patterns_on_a_jumble(spark):
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3.4@x.y", "+4222222222222", "4111-1111-1111-1111"]
     expected = list(map(plain_entities, texts))
     assert {kind for spans in expected for kind, _, _ in spans} == set(PATTERNS)
-    rows = run(spark, texts, min_texts=10**6)
+    rows = run(spark, texts, max_disclosure=2)
     assert [[span[:3] for span in row.spans] for row in rows] == expected
     assert [row.text for row in rows[-3:]] == ["<EMAIL><IP>", "<PHONE><CARD>", "<CARD>"]
 
 
 def test_a_telling_term_is_generalised_or_removed_where_its_entity_is(spark):
     texts = [f"{lead} Marwick of Zzyzx, at mw@example.org." for lead in ("Ask", "\U0001f3e0 Call", "See")]
-    texts += ["Ask at the market of a town", "Call or see", "Only ida@example.org knows Quibble"] + ["of at"] * 20
+    texts += ["Ask at the market of a town", "Call or see", f"Quibble at ida@example.org{' of a' * 9} Rarity"]
+    texts += ["of at"] * 20
     assert [row.text for row in run(spark, texts)] == [
         *[f"{lead} mar* of , at <EMAIL>." for lead in ("Ask", "\U0001f3e0 Call", "See")],
         *texts[3:5],
-        "Only <EMAIL> knows Quibble",
+        f" at <EMAIL>{' of a' * 9} Rarity",
         *texts[6:],
     ]
 
 
 def test_callers_can_name_their_own_entities_and_hierarchy(spark):
-    texts = ["scarlet pox, treated with zorbitol", "zorbitol cured his scarlet pox", *["one medicine, one aspirin"] * 9]
+    texts = ["scarlet pox, treated with zorbitol", "zorbitol cured his scarlet pox"]
+    texts += ["aspirin cured his head, treated with care"] * 9
     broader = F.create_map(*map(F.lit, ["zorbitol", "medicine", "aspirin", "medicine"]))
     rows = run(spark, texts, kinds=[Kind("illness", "scarlet pox", "pox")], generalise=lambda term: broader[term])
     assert [row.text for row in rows[:2]] == ["<ILLNESS>, treated with medicine", "medicine cured his <ILLNESS>"]
