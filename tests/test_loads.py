@@ -97,7 +97,8 @@ def test_cleaning_one_extract(spark, tmp_path, caplog):
 def landing(request, tmp_path, configure):
     """The folder `tmp_path`, as each of three file systems reaches it."""
     if request.param == "mount table":
-        configure({"fs.viewfs.mounttable.test.link./landing": tmp_path.as_uri(), "fs.viewfs.impl.disable.cache": "true"})
+        mount = {"fs.viewfs.mounttable.test.link./landing": tmp_path.as_uri()}
+        configure(mount | {"fs.viewfs.impl.disable.cache": "true"})
         return "viewfs://test/landing"
     if request.param == "disk that joins files":
         configure({name: str(value) for name, value in files.WITHOUT_CHECKSUM_FILES.items()})
