@@ -15,6 +15,7 @@ from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.arrays import let
 from deedhouse.llm.offsets import with_offsets
 from deedhouse.llm.rows import carry, column, restore
+from deedhouse.storage.parquet import writer
 
 Shards = int | Mapping[int, float]
 
@@ -61,6 +62,12 @@ def assign_shards(
     return restore(numbered, shard=F.col("shard"), slot=F.col("offset"))
 
 
+def write_shards(rows: DataFrame, path: str, shards: Shards, key: str = "doc_id", seed: int = 0) -> None:
+    """Store the rows as Parquet in `shard=N` folders of the new folder `path`. Many tasks write a large shard."""
+    placed = restore(carry(rows, shard=rendezvous_shard(column(key), shards, seed)), shard=F.col("shard"))
+    writer(placed.hint("rebalance", "shard")).partitionBy("shard").save(str(path))
+
+
 def shard_moves(rows: DataFrame, before: Shards, after: Shards, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """The rows that a change of shards moves, with their `old_shard` and `new_shard`."""
     old, new = (rendezvous_shard(column(key), shards, seed) for shards in (before, after))

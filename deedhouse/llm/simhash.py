@@ -38,6 +38,7 @@ def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 3,
+    grid_bands: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -46,8 +47,9 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most `max_distance` bits. Texts without words have the
     fingerprint 0 and link like any other. Repeated rows each get a row. Sharing an id links nothing, and a
     group whose ids are all null has a null `component_id`. An empty table gives an empty result.
+    `grid_bands` changes no result; beyond some billions of distinct texts, a larger value compares fewer pairs.
     """
-    prints, leaders = _group(documents, shingle_words, max_distance, id_column, text_column)
+    prints, leaders = _group(documents, shingle_words, max_distance, grid_bands, id_column, text_column)
     return attach(prints, leaders, ["fingerprint"]).select(
         F.col("document.id").alias("doc_id"), "fingerprint", F.col("leader.id").alias("component_id")
     )
@@ -57,18 +59,19 @@ def drop_near_duplicates(
     documents: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 3,
+    grid_bands: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: one with the least id, null last."""
-    _, leaders = _group(documents, shingle_words, max_distance, id_column, text_column)
+    _, leaders = _group(documents, shingle_words, max_distance, grid_bands, id_column, text_column)
     keepers = leaders.where("leads").select(F.col("leader").alias("document"))
     rows = carry(documents, document=identity(id_column, text_column))
     return restore(rows.dropDuplicates(["document"]).join(keepers, "document"))
 
 
 def _group(
-    documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
+    documents: DataFrame, shingle_words: int, max_distance: int, grid_bands: int, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """The `document` and `fingerprint` of every row, and the `leader` of the group of each distinct fingerprint."""
     prefer_small_batches(documents.sparkSession)
@@ -83,7 +86,7 @@ def _group(
         seniority = F.struct(F.isnull("document.id").alias("nameless"), "document")
         distinct = work.table(prints.groupBy("fingerprint").agg(F.min(seniority).alias("senior")))
         # Hashing one long is one-to-one, and gives near fingerprints the random order that contraction needs.
-        links = link_fingerprints(distinct.select("fingerprint"), max_distance)
+        links = link_fingerprints(distinct.select("fingerprint"), max_distance, grid_bands=grid_bands)
         components = hashed_components(links.select(*[F.xxhash64(end).alias(end) for end in ("a", "b")]))
         nodes = distinct.withColumn("node", F.xxhash64("fingerprint")).join(components, "node", "left")
         labelled = work.table(nodes.select("fingerprint", "senior", F.coalesce("component", "node").alias("component")))
