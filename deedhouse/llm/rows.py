@@ -11,12 +11,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def identity(id_column: str, *content: str) -> Column:
-    """A struct of `id` and a `digest` of the content, by which a result finds its way back to its row.
+def identity(id_column: str, text_column: str, *more: str) -> Column:
+    """A struct of `id` and a `digest` of the text and any `more` columns, by which a result finds its row again.
 
     Structs with null fields are equal in a join, so this also serves rows whose id is null or repeated.
     """
-    return F.struct(column(id_column).alias("id"), F.xxhash64(*map(column, content)).alias("digest"))
+    # Fields read back from a table are nullable. Were this one not, a join would cast it and so shuffle once more.
+    digest = F.when(column(text_column).isNotNull(), F.xxhash64(*map(column, [text_column, *more])))
+    return F.struct(column(id_column).alias("id"), digest.alias("digest"))
 
 
 def carry(rows: DataFrame, /, **working: Column) -> DataFrame:
