@@ -121,7 +121,8 @@ def mix_sources(
     first_block = F.pmod(F.xxhash64(F.lit(seed), "source"), stream_blocks)
     seats = quotas.withColumn("seat", F.explode(F.expr("sequence(earlier, earlier + blocks - 1)")))
     selected = seats.select("shard", "number", ((first_block + F.col("seat")) % stream_blocks).alias("block"))
-    spans = _cut_into_blocks(layout, max_repeats, block_words).join(selected, ["number", "block"])
+    # There is a seat for every block of the mix, which the planner cannot tell from the few shards they come from.
+    spans = _cut_into_blocks(layout, max_repeats, block_words).join(selected.hint("merge"), ["number", "block"])
     return Mix(carry(documents, document=document), layout, quotas, spans, block_words)
 
 
