@@ -17,15 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedhouse.errors import InvalidArgumentError
-from deedhouse.llm.batches import (
-    BATCH_BYTES,
-    prefer_small_batches,
-    ranges,
-    split_words,
-    starts_of,
-    text_ranges,
-    utf8_bytes,
-)
+from deedhouse.llm.batches import prefer_small_batches, ranges, split_words, starts_of, text_ranges, utf8_bytes
 from deedhouse.llm.rows import carry, column, require_positive, restore, valid_text
 
 UNDETERMINED = "und"
@@ -38,6 +30,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 # 2³² divided by the golden ratio, for Fibonacci hashing.
 _SCATTER = np.uint32(0x9E3779B1)
 _STRETCH_BYTES = 40
+_WORKING_BYTES = 2 << 20
 _ITERATIONS = 10
 # No stretch counts for more than this many nats against a language, which also keeps likelihoods above zero.
 _MOST_EVIDENCE = 50.0
@@ -153,7 +146,7 @@ def _verdict(spark: SparkSession, text: Column, model: LanguageModel, max_mixed:
     prefer_small_batches(spark)
     languages, table = model.languages, spark.sparkContext.broadcast(model.log_probabilities)
     # Working memory is the text times the languages, so many languages get less text at a time.
-    max_bytes = min(BATCH_BYTES, 4 * BATCH_BYTES // (len(languages) or 1))
+    max_bytes = min(_WORKING_BYTES, 16 * _WORKING_BYTES // (len(languages) or 1))
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _VERDICT.items()))
     def identify(texts: pa.Array) -> pa.Array:
@@ -217,7 +210,7 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count_ngrams(labelled: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
-    for batch in (whole[rows] for whole in labelled for rows in text_ranges(whole["text"])):
+    for batch in (whole[rows] for whole in labelled for rows in text_ranges(whole["text"], _WORKING_BYTES)):
         for language in batch["lang"].unique():
             words = split_words(batch["text"].filter(pc.equal(batch["lang"], language)))
             owners, buckets, sizes = _ngrams(words.distinct)

@@ -17,7 +17,7 @@ from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.batches import prefer_small_batches, ranges, text_ranges, utf8_bytes
 from deedhouse.llm.rows import column, require_positive, valid_text
 
-_ENCODE_BYTES = 4 << 20
+_ENCODE_BYTES = 2 << 20
 _REMEMBERED_CHUNKS = 1 << 20
 _REMEMBERED_BYTES = 32 << 20
 _CHUNKS_PER_CALL = 1 << 10
