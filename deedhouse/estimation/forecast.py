@@ -7,7 +7,7 @@ back every year is a season, and one that came once is not.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.storage.scratch import snapshot
@@ -20,7 +20,7 @@ _TREND_DAMPING = 0.5
 # The weight of a year in a departement's size, relative to the year after it.
 _DECAY = 0.7
 
-# By chance alone, the squared errors of the twelve median shares of n sales add up to about 1.2 / n, rarely to this.
+# Chance alone rarely gives the medians of n sales a squared error of more than this many times n.
 _CHANCE = 2.5
 
 
@@ -35,25 +35,25 @@ def forecast_sales(sales: DataFrame, year: int, history_years: int = 4) -> DataF
         .count()
     )
     history = counts.where(F.col("year") < year)
-    sizes = history.groupBy("code_departement").agg(
-        F.sum("count").alias("total"), F.sum(F.col("count") * F.pow(_DECAY, year - F.col("year"))).alias("recent")
-    )
+    sizes = history.groupBy("code_departement").agg(F.sum("count").alias("total"))
     pooled = _pooled_series(history, sizes, year, history_years)
     shares = [volumes / volumes.sum() for volumes in pooled if volumes.any()]
     season = np.median(shares, axis=0) if shares else np.zeros(_MONTHS)
     season = season / season.sum() if season.any() else np.full(_MONTHS, 1 / _MONTHS)
 
-    last, previous = (_yearly_level(volumes, season) for volumes in pooled[1:3])
-    level = last * (last / previous) ** _TREND_DAMPING if previous else last
-    pooled_recent = pooled.sum(axis=1) @ _DECAY ** np.arange(len(pooled))
+    levels = np.array([_yearly_level(volumes, season) for volumes in pooled])
+    level = levels[1] * (levels[1] / levels[2]) ** _TREND_DAMPING if levels[2] else levels[1]
+    pooled_recent = levels @ _DECAY ** np.arange(len(levels))
     forecast = F.col("share") * F.col("recent") * float(level / pooled_recent if pooled_recent else 0)
+    months = _every_month(history, season)
+    seasons = snapshot(_own_seasons(months, sizes))
 
     outcomes = counts.groupBy("code_departement", "month").agg(
         F.sum(F.when(F.col("year") == year, F.col("count"))).alias("actual_sales"),
         F.sum(F.when(F.col("year") == year - 1, F.col("count"))).alias("last_year_sales"),
     )
     return (
-        _own_seasons(history, sizes, season)
+        seasons.join(_recent_volumes(months, seasons, year), "code_departement")
         .join(outcomes, ["code_departement", "month"], "left")
         .fillna(0, ["actual_sales", "last_year_sales"])
         .withColumn("month_start", F.make_date(F.lit(year), "month", F.lit(1)))
@@ -81,17 +81,32 @@ def _yearly_level(volumes: np.ndarray, season: np.ndarray) -> float:
     return volumes[ordinary].sum() / season[ordinary].sum()
 
 
-def _own_seasons(history: DataFrame, sizes: DataFrame, season: np.ndarray) -> DataFrame:
-    """Each departement's `share` of each month: the pooled one, moved towards its own in the manner of James-Stein."""
+def _every_month(history: DataFrame, season: np.ndarray) -> DataFrame:
+    """All months of the years in which a departement has sales, with their `count` and their `pooled` share."""
     years = history.groupBy("code_departement", "year").agg(F.sum("count").alias("year_total"))
     months = years.select("*", F.posexplode(F.lit(season.tolist())).alias("offset", "pooled"))
-    medians = (
-        months.withColumn("month", F.col("offset") + 1)
-        .join(history, ["code_departement", "year", "month"], "left")
-        .groupBy("code_departement", "month", "pooled")
-        .agg(F.median(F.zeroifnull("count") / F.col("year_total")).alias("own"))
-    )
+    months = months.withColumn("month", F.col("offset") + 1)
+    return months.join(history, ["code_departement", "year", "month"], "left").fillna(0, ["count"])
+
+
+def _own_seasons(months: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each departement's `share` of each month: the pooled one, moved towards its own."""
+    own = F.median(F.col("count") / F.col("year_total")).alias("own")
+    medians = months.groupBy("code_departement", "month", "pooled").agg(own).join(sizes, "code_departement")
     excess = F.col("own") - F.col("pooled")
-    evidence = F.sum(excess * excess).over(Window.partitionBy("code_departement")) * F.col("total")
-    trust = 1 - _CHANCE / F.greatest(evidence, F.lit(_CHANCE))
-    return medians.join(sizes, "code_departement").withColumn("share", F.col("pooled") + trust * excess)
+    trust = _trust(F.sum(excess * excess).over(Window.partitionBy("code_departement")) * F.col("total"))
+    return medians.select("code_departement", "month", (F.col("pooled") + trust * excess).alias("share"))
+
+
+def _recent_volumes(months: DataFrame, seasons: DataFrame, year: int) -> DataFrame:
+    """Each departement's `recent` sales: their decayed sum, moved towards what each year's median month implies."""
+    implied = F.median(F.try_divide("count", "share")).alias("implied")
+    years = months.join(seasons, ["code_departement", "month"]).groupBy("code_departement", "year", "year_total")
+    counted, regular = (F.sum(F.col(name) * F.pow(_DECAY, year - F.col("year"))) for name in ("year_total", "implied"))
+    trust = _trust(F.pow(regular - counted, 2) / (regular + _MONTHS))
+    return years.agg(implied).groupBy("code_departement").agg((counted + trust * (regular - counted)).alias("recent"))
+
+
+def _trust(evidence: Column) -> Column:
+    """The part of a difference that chance does not explain, in the manner of James and Stein."""
+    return 1 - _CHANCE / F.greatest(evidence, F.lit(_CHANCE))

@@ -254,7 +254,7 @@ def test_a_surge_does_not_spread_to_the_rest_of_the_forecast(spark, surge):
 
 
 @pytest.mark.parametrize("peaks", [[12] * 10, [12] + [None] * 9, range(1, 11)], ids=["shared", "in one", "all differ"])
-def test_a_peak_that_comes_every_year_is_forecast(spark, peaks):
+def test_a_peak_that_comes_every_year_is_forecast_and_one_that_came_once_is_not(spark, peaks):
     rng = np.random.default_rng(1)
     rows = [
         (str(code), year, month)
@@ -263,6 +263,7 @@ def test_a_peak_that_comes_every_year_is_forecast(spark, peaks):
         for month in range(1, 13)
         for _ in range(rng.poisson(100 if month == peak else 20))
     ]
+    rows += [("3", 2021, 6)] * 6_000
     found = forecast_sales(spark.createDataFrame(rows, "code_departement string, year int, month int"), 2024).collect()
     actual = column(found, "actual_sales")
     assert abs(column(found, "forecast_sales") - actual).sum() < abs(column(found, "last_year_sales") - actual).sum()
