@@ -41,7 +41,7 @@ _WHILE_TRAINING = {**SPLIT_HOT_KEYS, "spark.sql.parquet.compression.codec": "zst
 
 
 class NgramModel(NamedTuple):
-    """A written table of `size` n-grams of up to `order` words, by hashed `key`, each with its `weight`."""
+    """A written table of `size` n-grams of up to `order` words, by hashed `key`, each with its `weight` and `count`."""
 
     weights: DataFrame
     size: int
@@ -85,15 +85,16 @@ def train_ngram_model(
         terms = []
         for length, grams in enumerate(counts[1:], 2):
             shares, contexts = _discounted_shares(grams, words[:length], work)
-            terms += [estimates.select("key", "weight"), contexts.select("context", _weight(F.log("backoff")))]
+            terms += [estimates.drop("probability"), contexts.select("context", _weight(F.log("backoff")), F.lit(0))]
             joined = shares.join(estimates.selectExpr("key AS suffix", "probability AS shorter"), "suffix")
             longer = _interpolate(joined, F.col("backoff") * F.col("shorter"))
             estimates = work.table(longer.drop("probability") if length == order else longer, replacing=shares)
 
         # The longest n-grams are nobody's context, so their gains are their weights.
-        weights = estimates.select("key", "weight")
+        weights = estimates.drop("probability")
         if terms:
-            weights = weights.union(reduce(DataFrame.union, terms).groupBy("key").agg(F.sum("weight").cast("int")))
+            shorter = reduce(DataFrame.union, terms).groupBy("key")
+            weights = weights.union(shorter.agg(F.sum("weight").cast("int"), F.sum("count")))
         weights = snapshot(weights.withColumn("key", F.shiftrightunsigned("key", 64 - KEY_BITS)))
     return NgramModel(weights, weights.count(), order, math.log(unknown))
 
@@ -162,7 +163,7 @@ def _estimate_words(counts: DataFrame) -> tuple[DataFrame, float]:
     discount = _discount(counts)
     vocabulary, total, spared = counts.agg(F.count("*"), F.sum("count"), F.sum(discount)).first()
     unknown = (spared / total if vocabulary else 1.0) / (vocabulary + 1)
-    shares = counts.select(F.col("w0").alias("key"), ((F.col("count") - discount) / (total or 1)).alias("share"))
+    shares = counts.withColumns({"key": F.col("w0"), "share": (F.col("count") - discount) / (total or 1)})
     return _interpolate(shares, F.lit(unknown)), unknown
 
 
@@ -177,13 +178,14 @@ def _discounted_shares(counts: DataFrame, words: Sequence[str], work: Workspace)
         _key(words[:-1]).alias("suffix"),
         ((F.col("count") - discount) / F.coalesce("total", F.lit(1))).alias("share"),
         F.coalesce("backoff", discount).alias("backoff"),
+        "count",
     )
     return work.table(shares, replacing=counts), contexts
 
 
 def _interpolate(shares: DataFrame, backed_off: Column) -> DataFrame:
     probability = F.col("share") + backed_off
-    return shares.select("key", probability.alias("probability"), _weight(F.log(probability / backed_off)))
+    return shares.select("key", probability.alias("probability"), _weight(F.log(probability / backed_off)), "count")
 
 
 def _weight(nats: Column) -> Column:

@@ -1,13 +1,14 @@
 """Judging documents by their perplexity under a model of trusted text, language by language (Wenzek et al. 2020).
 
-No task holds the model. A block of documents becomes sorted lists of n-gram keys, one for each shard of the
-model; a shard joins its lists to its weights and returns a subtotal per document. Three things keep that
-shuffle smaller than the text: a block names each n-gram once, the lists are compressed, and a Bloom filter
-holds back most n-grams that the model lacks. The filter never holds back one that it has.
+No task holds the model. A block of documents becomes sorted, compressed lists of n-gram keys, one for each
+shard of the model; a shard joins its lists to its weights and returns a subtotal per document. Two broadcasts
+of bounded size keep that shuffle well below the size of the text, and change no result. The hottest n-grams are
+weighed on the spot, and a Bloom filter holds back most of those that the model lacks.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,33 @@ from deedhouse.llm.kneser_ney import KEY_BITS, WEIGHT_UNIT, NgramModel, ngram_ke
 from deedhouse.llm.rows import carry, column, identity, require_positive, restore, valid_text
 from deedhouse.operators.joins import attach, join_nulls_equal
 from deedhouse.operators.quantiles import Quantile, exact_quantiles
-from deedhouse.session import preferring
-from deedhouse.storage.scratch import DROP_SHUFFLES, snapshot
+from deedhouse.storage.scratch import snapshot, staged
 
 _DOCUMENT_BITS = 64 - KEY_BITS
 # The filter has at most 2²¹ words, or 16 MB, whatever the model. A fuller one only lets more through.
 _MAX_FILTER_BITS = 21
 _FILTER_PROBES = (0, 6, 12)
+# At most 8 MB of keys and weights.
+_MAX_HOT_NGRAMS = 1 << 19
+_LISTS = ("events", "settled", "keys", "uses", "users")
+
+
+class _Weights(NamedTuple):
+    """Part of a model in memory, sorted by key and closed by a key above all others."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Weights":
+        rows = rows.select(["key", "weight"]).sort_by("key")
+        return cls(np.append(rows["key"].to_numpy(), 1 << KEY_BITS), np.append(rows["weight"].to_numpy(), 0))
+
+    def join(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are here, and their weights, with 0 for the others."""
+        places = np.searchsorted(self.keys, keys)
+        found = self.keys[places] == keys
+        return found, np.where(found, self.values[places], 0)
 
 
 def score_perplexity(
@@ -50,17 +71,23 @@ def score_perplexity(
     shards = max(1, math.ceil(model.size / shard_ngrams))
     lanes = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shards / task_text_bytes))
     shard_keys, order = -(-(1 << KEY_BITS) // shards), model.order
-    known = documents.sparkSession.sparkContext.broadcast(_bloom_filter(model))
+    shared = documents.sparkSession.sparkContext.broadcast((_bloom_filter(model), *_hottest(model)))
 
     def list_ngrams(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bloom, *hottest = shared.value
         for whole in rows:
             for block in text_ranges(whole["text"], max_rows=1 << _DOCUMENT_BITS):
-                yield _ngram_lists(whole[block], order, known.value, shards, shard_keys)
-
-    name = texts.schema["document"].dataType.simpleString()
-    lists = texts.mapInArrow(
-        list_ngrams, f"shard int, documents array<{name}>, events binary, keys binary, uses binary, users binary"
-    )
+                keys, users, events = _ngram_uses(whole["text"][block], order, bloom)
+                hot, weights = _Weights(*hottest).join(keys)
+                settled = np.bincount(users, weights, len(events)).astype(np.int64)
+                edges = np.searchsorted(keys[~hot], np.arange(1, shards) * shard_keys)
+                for shard, part in enumerate(zip(np.split(keys[~hot], edges), np.split(users[~hot], edges))):
+                    # What is known already travels with the first shard's list.
+                    known = (events, settled) if shard == 0 else (np.zeros_like(events),) * 2
+                    yield _ngram_list(shard, whole["document"][block], *known, *part)
+
+    name, packed = texts.schema["document"].dataType.simpleString(), ", ".join(f"{one} binary" for one in _LISTS)
+    lists = texts.mapInArrow(list_ngrams, f"shard int, documents array<{name}>, {packed}")
     # A whole input partition takes one lane, so a retried task sends each document the same way.
     lists = lists.withColumn("lane", F.spark_partition_id() % lanes)
     weights = model.weights.withColumn("shard", F.expr(f"int(key DIV {shard_keys})"))
@@ -104,8 +131,8 @@ def _bloom_filter(model: NgramModel) -> np.ndarray:
     bits = min(_MAX_FILTER_BITS, (model.size // 4).bit_length())
     marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_PROBES)
     by_word = model.weights.groupBy(F.shiftright("key", KEY_BITS - bits).cast("int").alias("word"))
-    with preferring(model.weights.sparkSession, DROP_SHUFFLES):
-        filled = by_word.agg(F.expr(f"bit_or({marks}) AS marks")).toArrow()
+    with staged(by_word.agg(F.expr(f"bit_or({marks}) AS marks"))) as written:
+        filled = written.toArrow()
     words = np.zeros(1 << bits, np.int64)
     words[filled["word"].to_numpy()] = filled["marks"].to_numpy()
     return words.view(np.uint64)
@@ -116,51 +143,52 @@ def _may_be_known(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return np.logical_and.reduce([(words >> (keys >> shift & 63) & 1).astype(bool) for shift in _FILTER_PROBES])
 
 
-def _ngram_lists(block: pa.RecordBatch, order: int, bloom: np.ndarray, shards: int, shard_keys: int) -> pa.RecordBatch:
-    """A row per shard: the block's distinct `keys` there, the `uses` of each, and the documents that use them."""
-    hashes, counts = word_hashes(block["text"], order)
+def _hottest(model: NgramModel) -> _Weights:
+    """The n-grams counted most often, and at least twice: whole half octaves of counts, as many as the bound allows."""
+    band = F.floor(F.log2("count") * 2)
+    sizes = sorted(model.weights.where("count > 1").groupBy(band).count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), _MAX_HOT_NGRAMS, "right")
+    return _Weights.of(model.weights.where(band.isin([number for number, _ in sizes[:fitting]])).toArrow())
+
+
+def _ngram_uses(texts: pa.Array, order: int, bloom: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of all n-grams that the model may have, the text that uses each, and the events of each text."""
+    hashes, counts = word_hashes(texts, order)
+    events = counts + (counts > 0)
     # The last start of a text predicts nothing, but it is the context of the first word.
-    lead = int(order > 1)
-    spans = np.where(counts > 0, counts + 1 + lead, 0)
-    places = ranges(starts_of(counts + order) + order - 1 - lead, spans)
-    users = np.repeat(np.arange(len(block), dtype=np.uint16), spans)
-    postings = []
+    lead = (counts > 0) * int(order > 1)
+    places = ranges(starts_of(counts + order) + order - 1 - lead, events + lead)
+    users = np.repeat(np.arange(len(texts), dtype=np.uint16), events + lead)
+    uses = []
     for keys in ngram_keys(hashes, places, order):
         wanted = _may_be_known(keys, bloom)
-        postings.append(keys[wanted] << _DOCUMENT_BITS | users[wanted])
-    postings = np.concatenate(postings)
-    postings.sort()
-
-    rows = []
-    edges = np.arange(1, shards, dtype=np.uint64) * np.uint64(shard_keys) << _DOCUMENT_BITS
-    for shard, part in enumerate(np.split(postings, np.searchsorted(postings, edges))):
-        keys, users = (part >> _DOCUMENT_BITS).view(np.int64), (part & (1 << _DOCUMENT_BITS) - 1).astype(np.uint16)
-        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-        # The first shard counts the events of every document. The others hear only of those that use them.
-        named = np.bincount(users, minlength=len(block)) > 0 if shard else counts > 0
-        columns = {
-            "events": (counts[named] + 1) * (shard == 0),
-            "keys": np.diff(keys[firsts], prepend=0),
-            "uses": np.diff(firsts, append=len(keys)),
-            "users": np.diff((np.cumsum(named) - 1).astype(np.uint16)[users], prepend=np.uint16(0)),
-        }
-        documents = pa.ListArray.from_arrays([0, np.count_nonzero(named)], block["document"].filter(named))
-        packed = {name: [_compress(values)] for name, values in columns.items()}
-        rows.append(pa.record_batch({"shard": pa.array([shard], pa.int32()), "documents": documents, **packed}))
-    return pa.concat_batches(rows)
+        uses.append(keys[wanted] << _DOCUMENT_BITS | users[wanted])
+    uses = np.sort(np.concatenate(uses))
+    return (uses >> _DOCUMENT_BITS).view(np.int64), (uses & (1 << _DOCUMENT_BITS) - 1).astype(np.uint16), events
+
+
+def _ngram_list(
+    shard: int, documents: pa.Array, events: np.ndarray, settled: np.ndarray, keys: np.ndarray, users: np.ndarray
+) -> pa.RecordBatch:
+    """One row for a shard: the distinct keys, the `uses` of each, and just the documents that it must hear of."""
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    named = np.bincount(users, minlength=len(events)) + events > 0
+    renumbered = (np.cumsum(named) - 1).astype(np.uint16)[users]
+    steps, uses = np.diff(keys[firsts], prepend=0), np.diff(firsts, append=len(keys))
+    columns = (events[named], settled[named], steps, uses, np.diff(renumbered, prepend=np.uint16(0)))
+    packed = {name: [_compress(values)] for name, values in zip(_LISTS, columns)}
+    listed = pa.ListArray.from_arrays([0, np.count_nonzero(named)], documents.filter(named))
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "documents": listed, **packed})
 
 
 def _add_weights(lists: pa.Table, shard: pa.Table) -> pa.Table:
     """Join the n-gram lists of many blocks to one shard of the model, and total the weights of each document."""
-    shard = shard.select(["key", "weight"]).sort_by("key")
-    known, weights = np.append(shard["key"].to_numpy(), 1 << KEY_BITS), np.append(shard["weight"].to_numpy(), 0)
-    events, totals = [], []
+    known, events, totals = _Weights.of(shard), [], []
     for row in range(len(lists)):
-        steps, uses, counts = (_decompress(lists[name][row], np.int64) for name in ("keys", "uses", "events"))
-        keys, users = np.cumsum(steps), np.cumsum(_decompress(lists["users"][row], np.uint16), dtype=np.uint16)
-        found = np.searchsorted(known, keys)
-        joined = np.where(known[found] == keys, weights[found], 0)
-        totals.append(np.bincount(users, np.repeat(joined, uses), len(counts)).astype(np.int64))
+        counts, settled, steps, uses = (_decompress(lists[name][row], np.int64) for name in _LISTS[:-1])
+        users = np.cumsum(_decompress(lists["users"][row], np.uint16), dtype=np.uint16)
+        _, weights = known.join(np.cumsum(steps))
+        totals.append(settled + np.bincount(users, np.repeat(weights, uses), len(counts)).astype(np.int64))
         events.append(counts)
     sums = {"events": pa.chunked_array(events, pa.int64()), "weight": pa.chunked_array(totals, pa.int64())}
     return pa.table({"document": lists["documents"].combine_chunks().flatten(), **sums})
