@@ -13,11 +13,13 @@ class Kind(NamedTuple):
     """A kind of protected entity: the matches of a Java `pattern` that pass `is_valid`.
 
     `hint` is a quick pattern that every text with such a match also matches. Other texts are not searched.
+    It is tried only where a character of the class `hint_starts` stands.
     """
 
     name: str
     pattern: str
     hint: str
+    hint_starts: str = r"\s\S"
     is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
@@ -40,19 +42,24 @@ def _has_byte_parts(address: Column) -> Column:
 
 # A leftmost match starts where a run of its first characters does, or where the last match ended. Saying so,
 # and never giving characters back, keeps the search linear and off the stack on very long runs.
-EMAIL = Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@")
-IP = Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]++\.", _has_byte_parts)
-CARD = Kind(
-    "card", r"[0-9](?:[ -]?[0-9])++", r"[0-9](?:[ -]?[0-9]){11}", lambda value: let(_digits(value), _is_card_number)
-)
-PHONE = Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda value: F.length(_digits(value)).between(9, 15))
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
+_CARD = r"[0-9](?:[ -]?[0-9])++"
+_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+_DIGIT = "0123456789"
+
+EMAIL = Kind("email", _EMAIL, "@", "@")
+IP = Kind("ip", _IP, r"[0-9]\.[0-9]++\.", _DIGIT, _has_byte_parts)
+CARD = Kind("card", _CARD, r"[0-9](?:[ -]?[0-9]){11}", _DIGIT, lambda value: let(_digits(value), _is_card_number))
+PHONE = Kind("phone", _PHONE, r"\+[0-9]", "+", lambda value: F.length(_digits(value)).between(9, 15))
 
 KINDS = (EMAIL, IP, CARD, PHONE)
 
 
 def may_hold(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
     """False for texts that certainly hold none of the kinds, null ones included."""
-    return F.coalesce(text.rlike("|".join(f"(?:{kind.hint})" for kind in kinds)), F.lit(False))
+    starts, hints = "".join(kind.hint_starts for kind in kinds), "|".join(f"(?:{kind.hint})" for kind in kinds)
+    return F.coalesce(text.rlike(f"(?=[{starts}])(?:{hints})"), F.lit(False))
 
 
 def find_entities(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
