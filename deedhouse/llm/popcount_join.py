@@ -39,7 +39,8 @@ def link_fingerprints(
     # Two cells that share a hash merely compare more points.
     cells = [F.xxhash64(F.lit(grid), F.col("point").bitwiseAND(_signed(mask))) for grid, mask in enumerate(masks)]
     members = points.select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
-    shared = members.groupBy("cell").count().where("count > 1")
+    # The planner's size estimates miss the growth from `explode`, so it must not choose a broadcast.
+    shared = members.groupBy("cell").count().where("count > 1").hint("merge")
     blocks = F.ceil(F.col("count") / block_rows)
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
     tiles = (
