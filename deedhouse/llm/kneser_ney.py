@@ -87,7 +87,7 @@ def train_ngram_model(
             shares, contexts = _discounted_shares(grams, words[:length], work)
             terms += [estimates.drop("probability"), contexts.select("context", _weight(F.log("backoff")), F.lit(0))]
             joined = shares.join(estimates.selectExpr("key AS suffix", "probability AS shorter"), "suffix")
-            longer = _interpolate(joined, F.col("backoff") * F.col("shorter"))
+            longer = _interpolate(joined.withColumn("key", F.expr("suffix ^ oldest")), F.expr("backoff * shorter"))
             estimates = work.table(longer.drop("probability") if length == order else longer, replacing=shares)
 
         # The longest n-grams are nobody's context, so their gains are their weights.
@@ -133,11 +133,11 @@ def ngram_keys(hashes: np.ndarray, places: np.ndarray, order: int) -> Iterator[n
 
 def _key(words: Sequence[str]) -> Column:
     """The hash of which `ngram_keys` keeps the top bits, for these words, the latest first."""
-    turned = [
-        F.shiftleft(word, back * _ROTATION).bitwiseOR(F.shiftrightunsigned(word, (64 - back * _ROTATION) % 64))
-        for back, word in enumerate(words)
-    ]
-    return reduce(lambda a, b: a.bitwiseXOR(b), turned)
+    return reduce(lambda a, b: a.bitwiseXOR(b), [_turned(word, back) for back, word in enumerate(words)])
+
+
+def _turned(word: str, back: int) -> Column:
+    return F.shiftleft(word, back * _ROTATION).bitwiseOR(F.shiftrightunsigned(word, (64 - back * _ROTATION) % 64))
 
 
 def _ngram_rows(texts: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -174,7 +174,8 @@ def _discounted_shares(counts: DataFrame, words: Sequence[str], work: Workspace)
     contexts = work.table(counts.groupBy(context.alias("context")).agg(*totals))
     # Most contexts are counted only once. Their one n-gram tells all about them, so they stay out of the join.
     shares = counts.join(contexts.where("total > 1"), context == F.col("context"), "left").select(
-        _key(words).alias("key"),
+        # The oldest word completes the key, and compresses far better than the key would.
+        _turned(words[-1], len(words) - 1).alias("oldest"),
         _key(words[:-1]).alias("suffix"),
         ((F.col("count") - discount) / F.coalesce("total", F.lit(1))).alias("share"),
         F.coalesce("backoff", discount).alias("backoff"),
@@ -185,7 +186,8 @@ def _discounted_shares(counts: DataFrame, words: Sequence[str], work: Workspace)
 
 def _interpolate(shares: DataFrame, backed_off: Column) -> DataFrame:
     probability = F.col("share") + backed_off
-    return shares.select("key", probability.alias("probability"), _weight(F.log(probability / backed_off)), "count")
+    gain = _weight(F.log(probability / backed_off))
+    return shares.select("key", probability.cast("float").alias("probability"), gain, "count")
 
 
 def _weight(nats: Column) -> Column:

@@ -24,12 +24,14 @@ from deedhouse.operators.joins import attach, join_nulls_equal
 from deedhouse.operators.quantiles import Quantile, exact_quantiles
 from deedhouse.storage.scratch import snapshot, staged
 
+_BLOCK_BYTES = 2 << 20
 _DOCUMENT_BITS = 64 - KEY_BITS
 # The filter has at most 2²¹ words, or 16 MB, whatever the model. A fuller one only lets more through.
 _MAX_FILTER_BITS = 21
 _FILTER_PROBES = (0, 6, 12)
 # At most 8 MB of keys and weights.
 _MAX_HOT_NGRAMS = 1 << 19
+_NONE = np.empty(0, np.int64)
 _LISTS = ("events", "settled", "keys", "uses", "users")
 
 
@@ -40,9 +42,9 @@ class _Weights(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> "_Weights":
-        rows = rows.select(["key", "weight"]).sort_by("key")
-        return cls(np.append(rows["key"].to_numpy(), 1 << KEY_BITS), np.append(rows["weight"].to_numpy(), 0))
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "_Weights":
+        order = np.argsort(keys)
+        return cls(np.append(keys[order], 1 << KEY_BITS), np.append(values[order], 0))
 
     def join(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are here, and their weights, with 0 for the others."""
@@ -69,28 +71,33 @@ def score_perplexity(
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(identity(id_column, text_column).alias("document"), valid_text(text_column).alias("text"))
     shards = max(1, math.ceil(model.size / shard_ngrams))
-    lanes = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shards / task_text_bytes))
-    shard_keys, order = -(-(1 << KEY_BITS) // shards), model.order
-    shared = documents.sparkSession.sparkContext.broadcast((_bloom_filter(model), *_hottest(model)))
+    text_bytes = documents.agg(F.sum(F.octet_length(column(text_column)))).first()[0] or 0
+    lanes = max(1, math.ceil(text_bytes / shards / task_text_bytes))
+    order, shared = model.order, documents.sparkSession.sparkContext.broadcast((_bloom_filter(model), *_hottest(model)))
 
     def list_ngrams(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bloom, *hottest = shared.value
         for whole in rows:
-            for block in text_ranges(whole["text"], max_rows=1 << _DOCUMENT_BITS):
+            for block in text_ranges(whole["text"], _BLOCK_BYTES, 1 << _DOCUMENT_BITS):
                 keys, users, events = _ngram_uses(whole["text"][block], order, bloom)
                 hot, weights = _Weights(*hottest).join(keys)
                 settled = np.bincount(users, weights, len(events)).astype(np.int64)
-                edges = np.searchsorted(keys[~hot], np.arange(1, shards) * shard_keys)
-                for shard, part in enumerate(zip(np.split(keys[~hot], edges), np.split(users[~hot], edges))):
+                for shard, part in enumerate(_by_shard(keys[~hot], users[~hot], shards)):
                     # What is known already travels with the first shard's list.
                     known = (events, settled) if shard == 0 else (np.zeros_like(events),) * 2
                     yield _ngram_list(shard, whole["document"][block], *known, *part)
 
+    def list_weights(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.sort_by("key") for whole in rows):
+            parts = _by_shard(batch["key"].to_numpy(), batch["weight"].to_numpy(), shards)
+            keys, weights = zip(*[(_compress(np.diff(keys, prepend=0)), _compress(values)) for keys, values in parts])
+            yield pa.record_batch({"shard": np.arange(shards, dtype=np.int32), "keys": keys, "weights": weights})
+
     name, packed = texts.schema["document"].dataType.simpleString(), ", ".join(f"{one} binary" for one in _LISTS)
     lists = texts.mapInArrow(list_ngrams, f"shard int, documents array<{name}>, {packed}")
     # A whole input partition takes one lane, so a retried task sends each document the same way.
     lists = lists.withColumn("lane", F.spark_partition_id() % lanes)
-    weights = model.weights.withColumn("shard", F.expr(f"int(key DIV {shard_keys})"))
+    weights = model.weights.drop("count").mapInArrow(list_weights, "shard int, keys binary, weights binary")
     weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     meetings = lists.groupBy("shard", "lane").cogroup(weights.groupBy("shard", "lane"))
     subtotals = meetings.applyInArrow(_add_weights, f"document {name}, events long, weight long")
@@ -148,7 +155,14 @@ def _hottest(model: NgramModel) -> _Weights:
     band = F.floor(F.log2("count") * 2)
     sizes = sorted(model.weights.where("count > 1").groupBy(band).count().collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), _MAX_HOT_NGRAMS, "right")
-    return _Weights.of(model.weights.where(band.isin([number for number, _ in sizes[:fitting]])).toArrow())
+    rows = model.weights.where(band.isin([number for number, _ in sizes[:fitting]])).toArrow()
+    return _Weights.of(rows["key"].to_numpy(), rows["weight"].to_numpy())
+
+
+def _by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and their values, cut at the bounds of the shards' equal ranges of keys."""
+    edges = np.searchsorted(keys, np.arange(1, shards) * ((1 << KEY_BITS) // shards))
+    return zip(np.split(keys, edges), np.split(values, edges))
 
 
 def _ngram_uses(texts: pa.Array, order: int, bloom: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,7 +197,9 @@ def _ngram_list(
 
 def _add_weights(lists: pa.Table, shard: pa.Table) -> pa.Table:
     """Join the n-gram lists of many blocks to one shard of the model, and total the weights of each document."""
-    known, events, totals = _Weights.of(shard), [], []
+    keys = np.concatenate([_NONE, *(np.cumsum(_decompress(part, np.int64)) for part in shard["keys"])])
+    values = np.concatenate([_NONE, *(_decompress(part, np.int32) for part in shard["weights"])])
+    known, events, totals = _Weights.of(keys, values), [], []
     for row in range(len(lists)):
         counts, settled, steps, uses = (_decompress(lists[name][row], np.int64) for name in _LISTS[:-1])
         users = np.cumsum(_decompress(lists["users"][row], np.uint16), dtype=np.uint16)
