@@ -34,6 +34,8 @@ def text_ranges(texts: pa.Array, max_bytes: int = BATCH_BYTES, max_rows: int = 1
         stop = min(int(np.searchsorted(before, before[start] + max_bytes)), start + max_rows)
         yield slice(start, stop)
         start = stop
+        # Arrow keeps what it has freed, where NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
