@@ -33,7 +33,9 @@ def remove_repeated_lines(
     """
     require_positive(window_lines=window_lines)
     document = identity(id_column, text_column)
-    windows = documents.select(document.alias("document"), F.inline(_windows(column(text_column), window_lines)))
+    # Selected beside the windows, the identity would copy and hash the whole text once for each of them.
+    texts = documents.select(document.alias("document"), column(text_column).alias("text"))
+    windows = texts.select("document", F.inline(_windows(F.col("text"), window_lines)))
     covered = _later_occurrences(windows).groupBy("document").agg(F.collect_set("span").alias("spans"))
     removed = covered.withColumn("spans", let(F.sort_array("spans"), _merged))
 

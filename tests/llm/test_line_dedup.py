@@ -68,3 +68,10 @@ def test_the_report_matches_its_definition(spark, sample_dir):
     result, documents = deduplicated_lines(spark, sample_dir), read_table(spark, sample_dir, "documents")
     corpus.assert_matches_definition(result, "deduplicated_lines", documents=documents)
     corpus.assert_stays_in_the_jvm(result)
+
+
+def test_a_text_of_very_many_lines_is_not_copied_for_each_of_its_windows(spark):
+    half = "\n".join(f"line {number} of a very long listing" for number in range(100_000))
+    result = remove_repeated_lines(corpus.frame(spark, [Document(1, f"{half}\n{half}")]))
+    [row] = result.collect()
+    assert row.text == half and list(map(tuple, row.removed_spans)) == [(100_000, 200_000)]
