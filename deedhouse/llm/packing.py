@@ -20,6 +20,8 @@ from deedhouse.llm.rows import carry, column, require_positive, restore
 from deedhouse.operators.joins import attach
 from deedhouse.storage.scratch import snapshot, workspace
 
+# Partitions find their partners within leagues of this many, so that no task ranks them all.
+_LEAGUE = 4_096
 _PLACED = "serial long, length long, draw long, sequence_id long, offset long, partition long, lower_bound long"
 
 
@@ -108,11 +110,12 @@ def _certificates(placed: DataFrame) -> DataFrame:
 
 
 def _pairs(certificates: DataFrame) -> DataFrame:
-    """Pair the emptiest partition with a gap, which lacks short pieces, with the fullest, and so on inwards."""
-    by_fill = Window.orderBy(F.col("tokens") / F.col("sequences"), "partition")
-    rank, count = F.row_number().over(by_fill), F.count("*").over(Window.partitionBy())
+    """Pair a league's emptiest partition with a gap, which lacks short pieces, with its fullest, and so on inwards."""
+    league = F.col("partition") - F.col("partition") % _LEAGUE
+    by_fill = Window.partitionBy(league).orderBy(F.col("tokens") / F.col("sequences"), "partition")
+    rank, count = F.row_number().over(by_fill), F.count("*").over(Window.partitionBy(league))
     with_gaps = certificates.where("sequences > lower_bound")
-    return with_gaps.select("partition", F.least(rank, count + 1 - rank).alias("pair"))
+    return with_gaps.select("partition", (league + F.least(rank, count + 1 - rank)).alias("pair"))
 
 
 def _pack(items: pa.Table, capacity: int) -> pa.Table:

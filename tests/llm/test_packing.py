@@ -76,7 +76,9 @@ def test_an_item_goes_to_the_tightest_bin():
     assert (bins.tolist(), offsets.tolist()) == ([1, 0, 1, 1], [9, 0, 0, 6])
 
 
-def test_partitions_with_gaps_exchange_pieces_and_certified_ones_are_left_alone(spark):
+@pytest.mark.parametrize("league", [10, 4_096])
+def test_partitions_with_gaps_exchange_pieces_and_certified_ones_are_left_alone(spark, monkeypatch, league):
+    monkeypatch.setattr("deedhouse.llm.packing._LEAGUE", league)
     rng = random.Random(3)
     rows = [(number, 0, rng.randint(20, 55)) for number in range(1_500)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
