@@ -21,6 +21,8 @@ _ENCODE_BYTES = 2 << 20
 _REMEMBERED_CHUNKS = 1 << 20
 _REMEMBERED_BYTES = 32 << 20
 _CHUNKS_PER_CALL = 1 << 10
+# The UTF-8 bytes of the full stop and the commas of Chinese and Japanese, which are written without spaces.
+_WIDE_STOPS = [int.from_bytes(stop.encode(), "big") for stop in "。、，"]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -132,6 +134,10 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ~may_end_space[:-1] & ((following == ord(" ")) | (following == ord("\n")))
     cut[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & ((following == ord(".")) | (following == ord(",")))
+    # Three bytes led by 0xE5 to 0xE8 are an ideograph, and so a letter.
+    after_ideograph = np.flatnonzero((data[:-5] >= 0xE5) & (data[:-5] <= 0xE8)) + 3
+    next_three = sum(data[after_ideograph + at].astype(np.int32) << 8 * (2 - at) for at in range(3))
+    cut[after_ideograph[np.isin(next_three, _WIDE_STOPS)]] = True
     cut[bounds] = True
     return np.flatnonzero(cut)
 

@@ -58,6 +58,15 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_a_text_without_spaces_is_encoded_clause_by_clause():
+    definition = Path(tokens.tokenizer_path("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    text = "".join(random.Random(4).choices("的是人我在大国\u4dc0\u5000\u8fffの7。、，！", k=20_000))
+    encoder = tokens.Encoder(definition)
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert max(map(len, encoder._chunks.to_pylist())) < 200
+
+
 def test_the_bound_never_exceeds_the_optimum_and_usually_meets_it():
     rng, met = random.Random(2), 0
     for _ in range(300):
