@@ -31,7 +31,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 _SCATTER = np.uint32(0x9E3779B1)
 _STRETCH_BYTES = 40
 _WORKING_BYTES = 2 << 20
-_ITERATIONS = 10
+# Shares have settled once a step adds no more than this many nats per stretch to the log likelihood.
+_SETTLED = 1e-6
 # No stretch counts for more than this many nats against a language, which also keeps likelihoods above zero.
 _MOST_EVIDENCE = 50.0
 _VERDICT = {"lang_pred": "string", "score": "double", "languages": "map<string, double>"}
@@ -129,16 +130,25 @@ def infer_mixtures(
 
 
 def _maximise(likelihoods: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation for many documents at once: their shares, and the log likelihoods these reach."""
-    likelihoods, starts = np.ascontiguousarray(likelihoods), starts_of(counts)
+    """Expectation-maximisation for many documents at once: their shares, and the log likelihoods these reach.
+
+    Each document takes steps until its own shares settle, as they must, since its likelihood rises and is bounded.
+    """
+    likelihoods = np.ascontiguousarray(likelihoods)
     shares = np.full((len(likelihoods), len(counts)), 1 / len(likelihoods))
-    for _ in range(_ITERATIONS if len(likelihoods) > 1 else 0):
-        joint = likelihoods * np.repeat(shares, counts, axis=1)
-        joint *= weights / joint.sum(axis=0)
-        expected = np.add.reduceat(joint, starts, axis=1)
-        shares = expected / expected.sum(axis=0)
-    mixed = (likelihoods * np.repeat(shares, counts, axis=1)).sum(axis=0)
-    return shares, np.add.reduceat(weights * np.log(mixed), starts)
+    fits, moving = np.full(len(counts), -np.inf), np.arange(len(counts))
+    while len(moving):
+        joint, starts = likelihoods * np.repeat(shares[:, moving], counts, axis=1), starts_of(counts)
+        mixed = joint.sum(axis=0)
+        fit = np.add.reduceat(weights * np.log(mixed), starts)
+        expected = np.add.reduceat(joint * (weights / mixed), starts, axis=1)
+        gaining = fit - fits[moving] > _SETTLED * counts
+        shares[:, moving], fits[moving] = expected / expected.sum(axis=0), fit
+
+        stretches = np.repeat(gaining, counts)
+        likelihoods, weights = likelihoods.compress(stretches, axis=1), weights[stretches]
+        moving, counts = moving[gaining], counts[gaining]
+    return shares, fits
 
 
 def _verdict(spark: SparkSession, text: Column, model: LanguageModel, max_mixed: int, penalty: float) -> Column:

@@ -35,6 +35,13 @@ def test_shares_are_the_most_likely_ones_and_weak_languages_are_left_out():
     assert shares.tolist() == [pytest.approx(best, abs=0.002), pytest.approx(1 - best, abs=0.002), 0]
 
 
+def test_the_shares_of_close_languages_are_followed_until_they_settle():
+    # Each stretch favours one language by only 3 to 2. The likelihood is then highest at shares of 0.8 and 0.2.
+    evidence = np.log(np.repeat([[3, 2], [2, 3]], [56_000, 44_000], axis=1))
+    [shares] = infer_mixtures(evidence, np.ones(100_000), np.array([100_000]), max_mixed=2, penalty=4).T
+    assert shares == pytest.approx([0.8, 0.2], abs=0.04)
+
+
 def test_mixed_documents_get_their_languages_and_proportions(spark, model):
     rng = random.Random(3)
     recipes = [{"ka": 400}, {"ka": 300, "vo": 100}, {"el": 200, "ka": 100, "vo": 100}, {"vo": 30, "ka": 2_000}]
