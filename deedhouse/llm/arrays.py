@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CHUNK = 64
+_BLOCK_BITS = 8
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -40,25 +41,32 @@ def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
     return let(values, fold_chunks)
 
 
-def each_in(values: Column, members: Column) -> Column:
-    """For each of the `values`, whether it is one of the `members`. Null is in nothing.
-
-    `array_contains` would compare every value with every member. Here they are first dealt into about √n hash
-    buckets, and a value is compared with one bucket.
-    """
-
-    def look_up(buckets: Column) -> Column:
-        def is_member(value: Column) -> Column:
-            return F.array_contains(buckets[F.pmod(F.hash(value), F.size(buckets))], value).eqNullSafe(True)
-
-        return F.transform(values, is_member)
+def hash_buckets(members: Column) -> Column:
+    """The members dealt into about √n buckets, so that `is_in` compares a value with one bucket and not with all."""
 
     def deal(known: Column) -> Column:
         count = F.sqrt(F.size(known)).cast("int") + 1
         numbers = F.sequence(F.lit(0), count - 1)
         return F.transform(numbers, lambda number: F.filter(known, lambda one: F.pmod(F.hash(one), count) == number))
 
-    return let(let(members, deal), look_up)
+    return let(members, deal)
+
+
+def is_in(value: Column, buckets: Column) -> Column:
+    """Whether a value is one of the members of some `hash_buckets`. Null is in nothing."""
+    return F.array_contains(buckets[F.pmod(F.hash(value), F.size(buckets))], value).eqNullSafe(True)
+
+
+def text_blocks(text: Column) -> Column:
+    """A text in blocks of equally many code points, from which `excerpt` reads."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _BLOCK_BITS}}}+"), 0)
+
+
+def excerpt(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` up to `end` of some `text_blocks`. A substring would walk the text up to there."""
+    skipped, length = start % (1 << _BLOCK_BITS), F.greatest(end - start, F.lit(0))
+    covering = F.slice(blocks, F.shiftright(start, _BLOCK_BITS) + 1, F.shiftright(skipped + length, _BLOCK_BITS) + 1)
+    return F.substr(F.array_join(covering, ""), skipped + 1, length)
 
 
 def locate_matches(text: Column, pattern: str) -> Column:

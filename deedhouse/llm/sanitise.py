@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.llm.arrays import each_in, let, locate_matches, running
+from deedhouse.llm.arrays import excerpt, hash_buckets, is_in, let, locate_matches, running, text_blocks
 from deedhouse.llm.personal_data import KINDS, Kind, find_entities, may_hold
 from deedhouse.llm.rows import carry, column, require_positive, restore
 from deedhouse.operators.joins import attach
@@ -23,7 +23,10 @@ TERM_KIND = "term"
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # A term that the ends of an excerpt have not cut.
 _INNER_TERM = r"(?<=[^\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++(?!\z)"
+# A stretch of text that ends outside a term. Only the words of one passage are located at a time.
+_PASSAGE = r"(?s).{1,4096}+[\p{L}\p{M}\p{N}]*+"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
+_ENTITY = ("entity", "entity_rows", "longest")
 _ROUNDING = 1e-9
 
 
@@ -60,8 +63,10 @@ def sanitise(
         mentions = work.table(_distinct_suspects(texts, kinds)).where(F.size("entities") > 0)
         named = work.table(_named_entities(mentions, near_characters, generalise))
         meetings = work.table(_meetings(mentions, named, min_texts, generalise), replacing=named)
-        unsafe = work.table(_unsafe_pairs(meetings, texts, generalise, max_disclosure, min_texts))
-        exposed = meetings.join(unsafe, ["entity", "form"])
+        together = _joint_counts(meetings, mentions, generalise).where((F.col("texts") >= min_texts) | F.col("near"))
+        unsafe = work.table(_unsafe_pairs(together, texts, generalise, max_disclosure))
+        exposed = meetings.join(unsafe, ["entity", "form"]).select("text_key", "form")
+        exposed = exposed.union(unsafe.where("in_longest").select("longest", "form"))
         exposed = exposed.groupBy("text_key").agg(F.collect_set("form").alias("unsafe"))
         terms = _term_spans(F.col("text"), F.col("unsafe"), generalise, len(kinds))
         judged = mentions.join(exposed, "text_key", "left").withColumn("terms", F.when(F.isnotnull("unsafe"), terms))
@@ -71,7 +76,7 @@ def sanitise(
     text, none = F.col("row")[text_column], F.array().cast(_SPANS)
     rows = carry(documents, suspect=may_hold(column(text_column), kinds))
     suspects = attach(rows.where("suspect").withColumn("text_key", _text_key(text)), spans, ["text_key"], "left")
-    rewritten = F.when(F.col("spans").isNull(), text).otherwise(_replace(text, F.col("spans")))
+    rewritten = F.when(F.col("spans").isNull(), text).otherwise(_replace(F.make_valid_utf8(text), F.col("spans")))
     changed = restore(suspects, **{text_column: rewritten, "spans": F.coalesce("spans", none)})
     return restore(rows.where("NOT suspect"), **{text_column: text, "spans": none}).union(changed)
 
@@ -87,19 +92,20 @@ def _distinct_suspects(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
 
 def _named_entities(mentions: DataFrame, near_characters: int, generalise: Generaliser) -> DataFrame:
-    """A row per text and entity, with the forms `nearby`, and in how many `texts` and `entity_rows` the entity is."""
+    """A row per text and entity, with the forms `nearby`, and its `texts`, `entity_rows` and `longest` text."""
     margin = near_characters + 1
 
-    def described(entity: Column, characters: Column) -> Column:
+    def described(entity: Column, blocks: Column) -> Column:
         name = F.xxhash64(entity["kind"], F.regexp_replace(F.lower(entity["value"]), "[ ()-]", ""))
-        excerpt = F.slice(characters, entity["start"] + 1, entity["end"] - entity["start"] + 2 * margin)
-        return F.struct(name.alias("name"), _forms(F.array_join(excerpt, ""), generalise, _INNER_TERM).alias("nearby"))
+        around = excerpt(blocks, entity["start"], entity["end"] + 2 * margin)
+        return F.struct(name.alias("name"), _forms(around, generalise, _INNER_TERM).alias("nearby"))
 
-    padded = F.split(F.concat(F.lit(" " * margin), "text", F.lit(" " * margin)), "")
-    found = let(padded, lambda characters: F.transform("entities", lambda entity: described(entity, characters)))
+    padded = text_blocks(F.concat(F.lit(" " * margin), "text", F.lit(" " * margin)))
+    found = let(padded, lambda blocks: F.transform("entities", lambda entity: described(entity, blocks)))
     named = (
-        mentions.select("text_key", "copies", F.inline(found))
-        .groupBy("text_key", "copies", "name")
+        mentions.withColumn("bytes", F.octet_length("text"))
+        .select("text_key", "copies", "bytes", F.inline(found))
+        .groupBy("text_key", "copies", "bytes", "name")
         .agg(F.array_distinct(F.flatten(F.collect_list("nearby"))).alias("nearby"))
     )
     # Entities that occur in exactly the same texts have the same statistics, so they go by one name, made
@@ -108,21 +114,53 @@ def _named_entities(mentions: DataFrame, near_characters: int, generalise: Gener
         F.bit_xor(F.xxhash64("text_key")).alias("entity"),
         F.sum("copies").alias("entity_rows"),
         F.count("*").alias("texts"),
+        F.max(F.struct("bytes", "text_key"))["text_key"].alias("longest"),
     )
     return attach(named, totals, ["name"])
 
 
 def _meetings(mentions: DataFrame, named: DataFrame, min_texts: int, generalise: Generaliser) -> DataFrame:
-    """A row per text, entity and form that can be unsafe, which tells whether the two stand `near` each other."""
-    meeting = ["text_key", "copies", "entity", "entity_rows", "form"]
+    """A row per text, entity and form that can be unsafe, which tells whether the two stand `near` each other.
+
+    A pair that meets in several texts must meet in one besides the entity's `longest`. That text lists only its close
+    meetings, so a directory of entities that each recur elsewhere does not pair them all with all its terms.
+    `longest` is null where nothing is left to look up there.
+    """
+    recurs = F.col("texts") >= min_texts
+    named = named.withColumn("longest", F.when(recurs & F.lit(min_texts > 1), F.col("longest")))
+    meeting = ["text_key", "copies", *_ENTITY, "form"]
     close = named.withColumn("form", F.explode("nearby")).select(*meeting, F.lit(True).alias("near"))
-    recurring = named.where(F.col("texts") >= min_texts).groupBy("text_key")
-    recurring = recurring.agg(F.collect_set(F.struct("entity", "entity_rows")).alias("recurring"))
+    recurring = named.where(recurs & _is_not_longest()).groupBy("text_key")
+    recurring = recurring.agg(F.collect_set(F.struct(*_ENTITY)).alias("recurring"))
     forms = mentions.join(recurring, "text_key").withColumn("form", F.explode(_forms(F.col("text"), generalise)))
     anywhere = forms.select("text_key", "copies", F.inline("recurring"), "form", F.lit(False))
     return close.union(anywhere).groupBy(*meeting).agg(F.bool_or("near").alias("near"))
 
 
+def _is_not_longest() -> Column:
+    return ~F.col("text_key").eqNullSafe(F.col("longest"))
+
+
+def _joint_counts(meetings: DataFrame, mentions: DataFrame, generalise: Generaliser) -> DataFrame:
+    """In how many `texts` and `joint_rows` each entity and form meet, once they are looked up in the longest text."""
+    elsewhere = meetings.groupBy(*_ENTITY, "form").agg(
+        F.sum(F.when(_is_not_longest(), F.col("copies")).otherwise(0)).alias("joint_rows"),
+        F.count_if(_is_not_longest()).alias("texts"),
+        F.bool_or("near").alias("near"),
+    )
+    longest = mentions.withColumnRenamed("text_key", "longest").join(meetings.select("longest").distinct(), "longest")
+    held = longest.select("longest", "copies", F.explode(_forms(F.col("text"), generalise)).alias("form"))
+    in_longest = F.col("copies").isNotNull()
+    # The planner's size estimates miss the growth from `explode`, so it must not choose a broadcast.
+    return elsewhere.join(held.hint("merge"), ["longest", "form"], "left").withColumns(
+        {
+            "in_longest": in_longest,
+            "texts": F.col("texts") + in_longest.cast("int"),
+            "joint_rows": F.col("joint_rows") + F.coalesce("copies", F.lit(0)),
+        }
+    )
+
+
 def _forms(text: Column, generalise: Generaliser, pattern: str = _TERM) -> Column:
     """The distinct terms of a text and their generalisations, which are measured alike."""
     spelt = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
@@ -132,38 +170,33 @@ def _forms(text: Column, generalise: Generaliser, pattern: str = _TERM) -> Colum
     )
 
 
-def _unsafe_pairs(
-    meetings: DataFrame, texts: DataFrame, generalise: Generaliser, max_disclosure: float, min_texts: int
-) -> DataFrame:
-    together = (
-        meetings.groupBy("entity", "entity_rows", "form")
-        .agg(F.sum("copies").alias("joint_rows"), F.count("*").alias("texts"), F.bool_or("near").alias("near"))
-        .where((F.col("texts") >= min_texts) | F.col("near"))
-    )
+def _unsafe_pairs(together: DataFrame, texts: DataFrame, generalise: Generaliser, max_disclosure: float) -> DataFrame:
     forms = texts.select(F.explode(_forms(F.col("text"), generalise)).alias("form"))
     frequencies = forms.groupBy("form").agg(F.count("*").alias("form_rows"))
 
     information = F.log(F.lit(texts.count()) / F.col("entity_rows"))
     disclosed = information + F.log(F.col("joint_rows") / F.col("form_rows"))
     is_unsafe = (disclosed > _ROUNDING) & (disclosed >= information * max_disclosure - _ROUNDING)
-    return attach(together, frequencies, ["form"]).where(is_unsafe).select("entity", "form")
+    return attach(together, frequencies, ["form"]).where(is_unsafe).select("entity", "form", "longest", "in_longest")
 
 
 def _term_spans(text: Column, unsafe: Column, generalise: Generaliser, precedence: int) -> Column:
-    def as_span(word: Column, too_telling: Column) -> Column:
-        replacement = F.coalesce(F.when(~too_telling, generalise(F.lower(word["value"]))), F.lit(""))
-        fields = {"start": word["start"], "precedence": F.lit(precedence), "end": word["end"], "kind": F.lit(TERM_KIND)}
-        return F.struct(*[value.alias(name) for name, value in fields.items()], replacement.alias("replacement"))
-
-    def unsafe_words(words: Column) -> Column:
-        flags = each_in(F.transform(words, lambda word: F.lower(word["value"])), unsafe)
-        return F.array_compact(F.zip_with(flags, words, lambda flag, word: F.when(flag, word)))
+    def as_span(word: Column, offset: Column, buckets: Column) -> Column:
+        broader = generalise(F.lower(word["value"]))
+        return F.struct(
+            (offset + word["start"]).alias("start"),
+            F.lit(precedence).alias("precedence"),
+            (offset + word["end"]).alias("end"),
+            F.lit(TERM_KIND).alias("kind"),
+            F.coalesce(F.when(~is_in(broader, buckets), broader), F.lit("")).alias("replacement"),
+        )
 
-    def as_spans(words: Column) -> Column:
-        broader = F.transform(words, lambda word: generalise(F.lower(word["value"])))
-        return F.zip_with(words, each_in(broader, unsafe), as_span)
+    def within(passage: Column, buckets: Column) -> Column:
+        words = F.filter(locate_matches(passage["value"], _TERM), lambda word: is_in(F.lower(word["value"]), buckets))
+        return F.transform(words, lambda word: as_span(word, passage["start"], buckets))
 
-    return let(let(locate_matches(text, _TERM), unsafe_words), as_spans)
+    passages = locate_matches(text, _PASSAGE)
+    return let(hash_buckets(unsafe), lambda buckets: F.flatten(F.transform(passages, lambda one: within(one, buckets))))
 
 
 def _all_spans() -> Column:
@@ -189,12 +222,10 @@ def _reached(spans: Column) -> Column:
 
 
 def _replace(text: Column, spans: Column) -> Column:
-    # Slicing an array of characters takes no longer late in a text, where a substring would.
-    def rewrite(characters: Column, reached: Column) -> Column:
-        def kept(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+    def rewrite(blocks: Column, reached: Column) -> Column:
+        def piece(span: Column, at: Column) -> Column:
+            return F.concat(excerpt(blocks, reached[at], span["start"]), span["replacement"])
 
-        pieces = F.transform(spans, lambda span, at: F.concat(kept(reached[at], span["start"]), span["replacement"]))
-        return F.concat(F.array_join(pieces, ""), kept(F.element_at(reached, -1), F.size(characters)))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), F.substr(text, F.element_at(reached, -1) + 1))
 
-    return let(F.split(text, ""), lambda characters: let(_reached(spans), lambda reached: rewrite(characters, reached)))
+    return let(text_blocks(text), lambda blocks: let(_reached(spans), lambda reached: rewrite(blocks, reached)))

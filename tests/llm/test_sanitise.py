@@ -10,6 +10,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from deedhouse.llm import sanitise as sanitise_module
 from deedhouse.llm.personal_data import Kind
 from deedhouse.llm.queries import personal_data_spans
 from deedhouse.llm.sanitise import sanitise
@@ -129,6 +130,37 @@ def test_disclosure_matches_plain_counting(spark, threshold):
     assert [list(map(tuple, row.spans)) for row in run(spark, texts, max_disclosure=threshold)] == expected
 
 
+def test_terms_are_placed_and_replaced_throughout_a_long_text(spark):
+    rng = random.Random(3)
+    filler = ["of", "a", "\U0001f3e0", "é\n", "\U00010428\U00010429"]
+    long = " ".join(rng.choices([*filler, "Quibblesworth", "ida@example.org"], [9] * 5 + [9, 1], k=20_000))
+    texts = [long, *[" ".join(filler) + " quiet"] * 20]
+    [spans, *_], [row, *_] = plain_spans(texts), run(spark, texts)
+    assert list(map(tuple, row.spans)) == spans
+    assert row.text == long.replace("Quibblesworth", "qui*").replace("ida@example.org", "<EMAIL>")
+
+
+def test_a_directory_does_not_pair_all_its_entities_with_all_its_terms(spark, monkeypatch):
+    def counted(*arguments):
+        meetings = list_meetings(*arguments)
+        sizes.append(meetings.count())
+        return meetings
+
+    sizes, list_meetings = [], sanitise_module._meetings
+    monkeypatch.setattr(sanitise_module, "_meetings", counted)
+    cards = [f"hobby{number}{' of a' * 12} p{number}@example.org{' of a' * 12}" for number in range(100)]
+    texts = [*cards, "\n".join(cards), *["of a hobby"] * 50]
+    expected = plain_spans(texts)
+    assert [span[0] for span in expected[100]] == ["term", "email"] * 100
+    assert [list(map(tuple, row.spans)) for row in run(spark, texts)] == expected
+    assert sizes[0] < 20 * len(cards)
+
+
+def test_one_shared_text_is_enough_if_the_caller_says_so(spark):
+    texts = [f"ida@example.org{' of a' * 12} Rarity", *["of a"] * 20]
+    assert run(spark, texts, min_texts=1)[0].text == f"<EMAIL>{' of a' * 12} "
+
+
 def test_odd_rows_and_texts_that_would_stall_a_plain_pattern(spark):
     stalling = {
         "a" * 300_000 + " @": None,
