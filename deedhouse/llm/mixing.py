@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.apportionment import capped_shares, sainte_lague
-from deedhouse.llm.offsets import with_offsets
+from deedhouse.llm.offsets import offsets_by_part, split_crowds, with_offsets
 from deedhouse.llm.rows import carry, column, identity, require_positive, restore
+from deedhouse.operators.joins import attach
 from deedhouse.storage.scratch import snapshot, staged
 
 Source = str | None
@@ -53,7 +54,7 @@ class Mix:
         """For every row: `doc_id`, `source`, `size`, `source_size`, the source's `target`, and the words `taken`."""
         place = ["number", "offset", "size"]
         taken = self._spans.groupBy(*place).agg(F.sum("length").alias("taken"))
-        usage = self._layout.join(taken, place, "left").fillna({"taken": 0})
+        usage = attach(self._layout, taken, place, "left").fillna({"taken": 0})
         return usage.select(F.col("document.id").alias("doc_id"), "source", "size", "source_size", "target", "taken")
 
     def documents(self) -> DataFrame:
@@ -62,10 +63,18 @@ class Mix:
         # Equal rows cannot be told apart on the way back, so they take turns at the uses of all of them.
         tally = middles.selectExpr("document", "1 AS used").union(self._layout.selectExpr("document", "0 AS used"))
         uses = tally.groupBy("document").agg(F.sum("used").alias("uses"), F.sum(1 - F.col("used")).alias("twins"))
-        turn = F.row_number().over(Window.partitionBy("document").orderBy("document")).cast("long")
-        used = self._rows.join(uses.where("uses > 0"), "document").withColumn("turn", turn).where("turn <= uses")
+        used = self._in_turn(uses.where("uses > 0")).where("turn <= uses")
         return restore(used.select("row", F.explode(F.sequence("turn", "uses", "twins"))))
 
+    def _in_turn(self, uses: DataFrame) -> DataFrame:
+        """The rows that have `uses`, each with its `turn` from 1 among the rows of the same document."""
+        few, crowds = split_crowds(self._rows, "document", self._layout)
+        turn = F.row_number().over(Window.partitionBy("document").orderBy("document")).cast("long")
+        few = few.join(uses, "document").withColumn("turn", turn)
+        crowds = offsets_by_part(crowds, "document", F.col("_run"), ["document"], F.lit(1))
+        crowds = attach(crowds, uses, ["document"]).withColumn("turn", F.col("offset") + 1)
+        return few.union(crowds.select(*few.columns))
+
 
 class _House(NamedTuple):
     """The seats of a mix, and the sources that stand for them: their numbers, votes and numbers of blocks."""
@@ -96,7 +105,8 @@ def mix_sources(
     lightest weight would otherwise earn under 500. The same rows and seed always give the same mix.
 
     Words lie between ASCII white space. A null or blank text has none and is never taken. Null is a source
-    like any other, ids may be null, and repeated rows each count. An empty table gives an empty mix.
+    like any other, and ids may be null. Repeated rows each count, and many tasks share a row that is repeated
+    very often. An empty table gives an empty mix.
     """
     require_positive(
         budget_share=budget_share, max_repeats=max_repeats, block_words=block_words, shard_blocks=shard_blocks

@@ -1,26 +1,53 @@
-"""Laying the rows of a group end to end without bringing the group to one task."""
+"""Laying the rows of a group end to end without bringing the group, or all rows of one key, to one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedhouse.storage.scratch import snapshot
+
+#: A key with more rows than this is a crowd, which many tasks share.
+CROWD_ROWS = 1 << 14
+
 _BUCKET_BITS = 12
 
 
 def with_offsets(rows: DataFrame, group: str, order: Sequence[str], amount: Column) -> DataFrame:
-    """Add `offset`: the total `amount` of the earlier rows of the same, never null, `group`. Reads `rows` twice.
+    """Add `offset`: the total `amount` of the earlier rows of the same, never null, `group`.
 
     The first column of `order` must be a 64-bit hash. Its leading bits cut each group into 4,096 even
-    buckets, which are summed apart, and only the bucket totals meet. Nothing is sampled, so a retried
-    task gives the same offsets.
+    buckets, which are summed apart. A crowd of rows with one hash stands together at the end of its bucket,
+    and is summed run by run. Nothing is sampled, so a retried task gives the same offsets.
+    """
+    draw = F.col(order[0])
+    few, crowds = split_crowds(rows, order[0])
+    marked = few.withColumn("_run", F.lit(None).cast("long")).unionByName(crowds)
+    bucket, crowd = F.shiftright(draw, 64 - _BUCKET_BITS), F.when(F.col("_run").isNotNull(), draw)
+    part = F.struct(bucket.alias("bucket"), crowd.alias("crowd"), "_run")
+    return offsets_by_part(marked, group, part, order, amount).select(*rows.columns, "offset")
+
+
+def split_crowds(rows: DataFrame, key: str, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose, never null, `key` is no crowd, and the others with a `_run` that at most `CROWD_ROWS` share.
+
+    Equal rows have nothing to be salted by, so runs follow the order of reading and are written down, after
+    which no retry changes them. Only crowds are written. `keys` may hold the same keys in a cheaper table.
     """
-    bucketed = rows.withColumns({"_bucket": F.shiftright(order[0], 64 - _BUCKET_BITS), "_amount": amount})
-    totals = bucketed.groupBy(group, "_bucket").agg(F.sum("_amount").alias("_amount"))
-    starts = totals.select(group, "_bucket", _earlier([group], ["_bucket"]).alias("_start"))
-    within = bucketed.withColumn("offset", _earlier([group, "_bucket"], order))
+    counts = (rows if keys is None else keys).groupBy(key).count()
+    crowded = snapshot(counts.where(F.col("count") > CROWD_ROWS).select(key))
+    run = F.expr(f"monotonically_increasing_id() DIV {CROWD_ROWS:d}")
+    return rows.join(crowded, key, "left_anti"), snapshot(rows.join(crowded, key, "left_semi").withColumn("_run", run))
+
+
+def offsets_by_part(rows: DataFrame, group: str, part: Column, order: Sequence[str], amount: Column) -> DataFrame:
+    """Add the `offset` of rows ordered by `part` and then `order`. Only the totals of a group's parts meet."""
+    parted = rows.withColumns({"_part": part, "_amount": amount})
+    totals = parted.groupBy(group, "_part").agg(F.sum("_amount").alias("_amount"))
+    starts = totals.select(group, "_part", _earlier([group], ["_part"]).alias("_start"))
+    within = parted.withColumn("offset", _earlier([group, "_part"], order))
     offset = F.col("_start") + F.col("offset")
-    return within.join(starts, [group, "_bucket"]).select(*rows.columns, offset.alias("offset"))
+    return within.join(starts, [group, "_part"]).select(*rows.columns, offset.alias("offset"))
 
 
 def _earlier(group: Sequence[str], order: Sequence[str]) -> Column:

@@ -48,9 +48,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add `shard`, and `slot`: the row's place in its shard, from 0 and without gaps, in a seeded order.
 
-    Rows with the same key, null included, share a shard and take a slot each. If one key can have very
-    many rows, name columns that tell them apart in `spread_by`, and many tasks will number them. An empty
-    table gives an empty result. For the shard alone, `rendezvous_shard` needs no shuffle.
+    Rows with the same key, null included, share a shard and take a slot each. They stand together in no set
+    order, unless the columns in `spread_by` tell them apart. Many tasks number a key with very many rows.
+    An empty table gives an empty result. For the shard alone, `rendezvous_shard` needs no shuffle.
     """
     placed = carry(
         rows,

@@ -103,6 +103,18 @@ def test_odd_rows_meet_their_targets_and_come_back_whole(spark):
     corpus.assert_carried(result, mixed)
 
 
+def test_a_crowd_of_repeated_rows_takes_turns_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr("deedhouse.llm.offsets.CROWD_ROWS", 20)
+    crowd = [Document(7, "ka ki mu", source="wiki", n_chars=number) for number in range(300)]
+    documents = [*corpus.ordinary_documents(200), *crowd, *[Document(None, None, None, None)] * 50]
+    mix = mix_sources(corpus.frame(spark, documents).repartition(4), rotating_weights)
+    usage = mix.usage().collect()
+    assert_meets_targets(usage, documents)
+    copies = Counter(map(tuple, mix.documents().where("doc_id = 7").collect()))
+    assert set(copies) == set(crowd) and set(copies.values()) == {2, 3}
+    assert abs(copies.total() - sum(row.taken / row.size for row in usage if row.doc_id == 7)) < 1
+
+
 @pytest.mark.parametrize("documents", [[], [Document(1, None), Document(2, "")]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, documents):
     mix = mix_sources(corpus.frame(spark, documents), rotating_weights)
