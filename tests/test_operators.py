@@ -17,7 +17,6 @@ from deedhouse.operators.neighbours import nearest_neighbours
 from deedhouse.operators.numbering import number_rows
 from deedhouse.operators.quantiles import Quantile, exact_quantiles
 from deedhouse.storage import files
-from deedhouse.storage.scratch import scratch_root
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -165,10 +164,10 @@ def test_one_close_pair_enters_no_other_point_in_a_fine_grid(spark, monkeypatch)
     assert entered[1].count() < 1.1 * entered[0].count()
 
 
-def test_iterative_operators_leave_only_their_result_in_scratch_space(spark):
+def test_iterative_operators_leave_only_their_result_in_scratch_space(spark, tmp_path, monkeypatch):
     links = spark.range(40).selectExpr("string(id) AS a", "string(id + 1) AS b", "pow(2, id) AS x")
-    before = set(files.list_names(spark, scratch_root(spark)))
+    monkeypatch.setattr("deedhouse.storage.scratch.scratch_root", lambda _: str(tmp_path))
     follow_chains(links.selectExpr("a AS node", "b AS successor"))
     connected_components(links)
     sigma_clip(links.withColumn("a", F.lit("all")).where("x < 1e5"), ["a"], "x")
-    assert len(set(files.list_names(spark, scratch_root(spark))) - before) == 3
+    assert len(files.list_names(spark, str(tmp_path))) == 3
