@@ -21,8 +21,6 @@ Generaliser = Callable[[Column], Column]
 TERM_KIND = "term"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-# A term that the ends of an excerpt have not cut.
-_INNER_TERM = r"(?<=[^\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++(?!\z)"
 # A stretch of text that ends outside a term. Only the words of one passage are located at a time.
 _PASSAGE = r"(?s).{1,4096}+[\p{L}\p{M}\p{N}]*+"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
@@ -39,31 +37,31 @@ def sanitise(
     documents: DataFrame,
     kinds: Sequence[Kind] = KINDS,
     max_disclosure: float = 0.9,
-    min_texts: int = 2,
-    near_characters: int = 40,
+    min_texts: int = 1,
     generalise: Generaliser = first_letters,
     text_column: str = "text",
 ) -> DataFrame:
     """Every row, with its text sanitised and `spans`: the `kind`, `start`, `end` and `replacement` of each change.
 
     Each entity becomes a label such as `<EMAIL>`. In the texts that mention it, a term is unsafe if it discloses
-    the share `max_disclosure` of the entity's information or more. Any rare word would do so by chance, so the two
-    must also meet in `min_texts` different texts, or once within `near_characters` of each other; of an entity in
-    fewer texts, only such close meetings are counted. An unsafe term gives way to `generalise(term)`, or is removed
-    if that is null or unsafe too. Terms are runs of letters and digits, compared in lower case. Texts without an
-    entity have nothing to give away, and stay as they are.
+    the share `max_disclosure` of the entity's information or more, wherever in the text it stands. A word that occurs
+    in no other text discloses all of it: counts cannot tell a surname from a word that is rare by chance. A caller
+    who would rather keep both can ask that term and entity meet in `min_texts` different texts. An unsafe term gives
+    way to `generalise(term)`, or is removed if that is null or unsafe too. Terms are runs of letters and digits,
+    compared in lower case. Texts without an entity have nothing to give away, and stay as they are.
 
     Spans count code points of the original text, with `end` exclusive, and are ordered by start and then as
     `kinds` are. A null or empty text has none. Every row counts towards the frequencies, and equal texts get
     equal results. No other column is read. An empty table gives an empty result.
     """
-    require_positive(max_disclosure=max_disclosure, min_texts=min_texts, near=near_characters, kinds=len(kinds))
+    require_positive(max_disclosure=max_disclosure, min_texts=min_texts, kinds=len(kinds))
     texts = documents.select(column(text_column).alias("text"))
     with workspace(documents.sparkSession) as work:
         mentions = work.table(_distinct_suspects(texts, kinds)).where(F.size("entities") > 0)
-        named = work.table(_named_entities(mentions, near_characters, generalise))
-        meetings = work.table(_meetings(mentions, named, min_texts, generalise), replacing=named)
-        together = _joint_counts(meetings, mentions, generalise).where((F.col("texts") >= min_texts) | F.col("near"))
+        named = work.table(_named_entities(mentions))
+        meetings = work.table(_meetings(mentions, named, min_texts, generalise))
+        together = _joint_counts(meetings, mentions, generalise).unionByName(_own_counts(mentions, named, generalise))
+        together = together.where(F.col("texts") >= min_texts)
         unsafe = work.table(_unsafe_pairs(together, texts, generalise, max_disclosure))
         exposed = meetings.join(unsafe, ["entity", "form"]).select("text_key", "form")
         exposed = exposed.union(unsafe.where("in_longest").select("longest", "form"))
@@ -91,23 +89,14 @@ def _distinct_suspects(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     return distinct.withColumns({"text_key": _text_key(text), "entities": find_entities(text, kinds)})
 
 
-def _named_entities(mentions: DataFrame, near_characters: int, generalise: Generaliser) -> DataFrame:
-    """A row per text and entity, with the forms `nearby`, and its `texts`, `entity_rows` and `longest` text."""
-    margin = near_characters + 1
+def _named_entities(mentions: DataFrame) -> DataFrame:
+    """A row per text and entity, with the entity's `texts`, `entity_rows` and `longest` text."""
 
-    def described(entity: Column, blocks: Column) -> Column:
-        name = F.xxhash64(entity["kind"], F.regexp_replace(F.lower(entity["value"]), "[ ()-]", ""))
-        around = excerpt(blocks, entity["start"], entity["end"] + 2 * margin)
-        return F.struct(name.alias("name"), _forms(around, generalise, _INNER_TERM).alias("nearby"))
+    def name(entity: Column) -> Column:
+        return F.xxhash64(entity["kind"], F.regexp_replace(F.lower(entity["value"]), "[ ()-]", ""))
 
-    padded = text_blocks(F.concat(F.lit(" " * margin), "text", F.lit(" " * margin)))
-    found = let(padded, lambda blocks: F.transform("entities", lambda entity: described(entity, blocks)))
-    named = (
-        mentions.withColumn("bytes", F.octet_length("text"))
-        .select("text_key", "copies", "bytes", F.inline(found))
-        .groupBy("text_key", "copies", "bytes", "name")
-        .agg(F.array_distinct(F.flatten(F.collect_list("nearby"))).alias("nearby"))
-    )
+    names = F.explode(F.array_distinct(F.transform("entities", name))).alias("name")
+    named = mentions.withColumn("bytes", F.octet_length("text")).select("text_key", "copies", "bytes", names)
     # Entities that occur in exactly the same texts have the same statistics, so they go by one name, made
     # from those texts. A directory of thousands of addresses then costs no more than a single address.
     totals = named.groupBy("name").agg(
@@ -120,34 +109,20 @@ def _named_entities(mentions: DataFrame, near_characters: int, generalise: Gener
 
 
 def _meetings(mentions: DataFrame, named: DataFrame, min_texts: int, generalise: Generaliser) -> DataFrame:
-    """A row per text, entity and form that can be unsafe, which tells whether the two stand `near` each other.
+    """A row per text, recurring entity and form, in all of the entity's texts but the `longest`.
 
-    A pair that meets in several texts must meet in one besides the entity's `longest`. That text lists only its close
-    meetings, so a directory of entities that each recur elsewhere does not pair them all with all its terms.
-    `longest` is null where nothing is left to look up there.
+    A pair that meets in several texts must meet in one of these, and `_own_counts` answers for the other pairs. So a
+    directory of entities that each recur elsewhere does not pair them all with all its terms.
     """
-    recurs = F.col("texts") >= min_texts
-    named = named.withColumn("longest", F.when(recurs & F.lit(min_texts > 1), F.col("longest")))
-    meeting = ["text_key", "copies", *_ENTITY, "form"]
-    close = named.withColumn("form", F.explode("nearby")).select(*meeting, F.lit(True).alias("near"))
-    recurring = named.where(recurs & _is_not_longest()).groupBy("text_key")
-    recurring = recurring.agg(F.collect_set(F.struct(*_ENTITY)).alias("recurring"))
+    recurring = named.where((F.col("texts") >= min_texts) & (F.col("text_key") != F.col("longest")))
+    recurring = recurring.groupBy("text_key").agg(F.collect_set(F.struct(*_ENTITY)).alias("recurring"))
     forms = mentions.join(recurring, "text_key").withColumn("form", F.explode(_forms(F.col("text"), generalise)))
-    anywhere = forms.select("text_key", "copies", F.inline("recurring"), "form", F.lit(False))
-    return close.union(anywhere).groupBy(*meeting).agg(F.bool_or("near").alias("near"))
-
-
-def _is_not_longest() -> Column:
-    return ~F.col("text_key").eqNullSafe(F.col("longest"))
+    return forms.select("text_key", "copies", F.inline("recurring"), "form")
 
 
 def _joint_counts(meetings: DataFrame, mentions: DataFrame, generalise: Generaliser) -> DataFrame:
     """In how many `texts` and `joint_rows` each entity and form meet, once they are looked up in the longest text."""
-    elsewhere = meetings.groupBy(*_ENTITY, "form").agg(
-        F.sum(F.when(_is_not_longest(), F.col("copies")).otherwise(0)).alias("joint_rows"),
-        F.count_if(_is_not_longest()).alias("texts"),
-        F.bool_or("near").alias("near"),
-    )
+    elsewhere = meetings.groupBy(*_ENTITY, "form").agg(F.sum("copies").alias("joint_rows"), F.count("*").alias("texts"))
     longest = mentions.withColumnRenamed("text_key", "longest").join(meetings.select("longest").distinct(), "longest")
     held = longest.select("longest", "copies", F.explode(_forms(F.col("text"), generalise)).alias("form"))
     in_longest = F.col("copies").isNotNull()
@@ -161,9 +136,29 @@ def _joint_counts(meetings: DataFrame, mentions: DataFrame, generalise: Generali
     )
 
 
-def _forms(text: Column, generalise: Generaliser, pattern: str = _TERM) -> Column:
+def _own_counts(mentions: DataFrame, named: DataFrame, generalise: Generaliser) -> DataFrame:
+    """Rows like those of `_joint_counts` for every form of every text, counting the meetings in that text alone.
+
+    Of the entities that a form meets in just one text, it discloses the largest share of the rarest, so that one is
+    tested for them all. Meetings elsewhere could only disclose more. The verdict holds for this text and no other,
+    so the row names no `entity`, and has the text as its `longest`.
+    """
+    rarest = named.groupBy("text_key").agg(F.min("entity_rows").alias("entity_rows"))
+    return mentions.join(rarest, "text_key").select(
+        F.lit(None).cast("long").alias("entity"),
+        "entity_rows",
+        F.col("text_key").alias("longest"),
+        F.explode(_forms(F.col("text"), generalise)).alias("form"),
+        "copies",
+        F.col("copies").alias("joint_rows"),
+        F.lit(1).alias("texts"),
+        F.lit(True).alias("in_longest"),
+    )
+
+
+def _forms(text: Column, generalise: Generaliser) -> Column:
     """The distinct terms of a text and their generalisations, which are measured alike."""
-    spelt = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
+    spelt = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
     return let(
         F.transform(spelt, lambda term: F.lower(term)),
         lambda terms: F.array_compact(F.array_union(terms, F.transform(terms, lambda term: generalise(term)))),

@@ -46,27 +46,23 @@ def plain_spans(texts, threshold=0.9):
     def general(term):
         return term[:3] + "*" if len(term) > 3 else None
 
-    def forms_within(text, start=0, end=math.inf):
-        terms = {word[0].lower() for word in re.finditer(TERM, text or "") if start <= word.start() < word.end() <= end}
+    def forms_within(text):
+        terms = {word.lower() for word in re.findall(TERM, text or "")}
         return terms | set(map(general, terms)) - {None}
 
-    entities, places = {text: plain_entities(text) for text in set(texts)}, defaultdict(list)
+    entities, places = {text: plain_entities(text) for text in set(texts)}, defaultdict(set)
     for text, found in entities.items():
         for kind, start, end in found:
-            places[kind, re.sub("[ ()-]", "", text[start:end].lower())].append((text, start - 40, end + 40))
-    nearby = defaultdict(set)
-    for excerpts in places.values():
-        nearby[frozenset(text for text, _, _ in excerpts)].update(*(forms_within(*excerpt) for excerpt in excerpts))
+            places[kind, re.sub("[ ()-]", "", text[start:end].lower())].add(text)
     forms = {text: forms_within(text) for text in entities}
-    names = {text: [name for name in nearby if text in name] for text in entities}
+    names = {text: [name for name in places if text in places[name]] for text in entities}
     rows = Counter(key for text in texts for key in [*names[text], *forms[text]])
     joint = Counter(pair for text in texts for pair in product(names[text], forms[text]))
 
     def discloses(name, form):
         information = math.log(len(texts) / rows[name])
         shared = information + math.log(joint[name, form] / rows[form])
-        linked = form in nearby[name] or sum(form in forms[text] for text in name) >= 2
-        return linked and shared > 1e-9 and shared >= threshold * information - 1e-9
+        return shared > 1e-9 and shared >= threshold * information - 1e-9
 
     spans = {}
     for text, found in entities.items():
@@ -104,11 +100,24 @@ def test_a_telling_term_is_generalised_or_removed_where_its_entity_is(spark):
     assert [row.text for row in run(spark, texts)] == [
         *[f"{lead} mar* of , at <EMAIL>." for lead in ("Ask", "\U0001f3e0 Call", "See")],
         *texts[3:5],
-        f" at <EMAIL>{' of a' * 9} Rarity",
+        f" at <EMAIL>{' of a' * 9} ",
         *texts[6:],
     ]
 
 
+def test_a_surname_far_from_the_only_mention_of_an_address_is_masked(spark):
+    body = " of a market" * 50
+    letter, others = f"Dear Marwick,{body} mw@example.org", [f"Dear all,{body}"] * 20
+    assert [row.text for row in run(spark, [letter, letter, *others])] == [f"Dear mar*,{body} <EMAIL>"] * 2 + others
+
+
+def test_a_term_in_just_one_text_of_a_recurring_entity_is_masked(spark):
+    gap = " of a" * 20
+    texts = [f"Rarity{gap} ida@example.org", f"Quibblesworth{gap} ida@example.org", *["of a"] * 20]
+    assert [row.text for row in run(spark, texts)[:2]] == [f"{gap} <EMAIL>"] * 2
+    assert [row.text.split()[0] for row in run(spark, texts, min_texts=2)[:2]] == ["Rarity", "Quibblesworth"]
+
+
 def test_callers_can_name_their_own_entities_and_hierarchy(spark):
     texts = ["scarlet pox, treated with zorbitol", "zorbitol cured his scarlet pox"]
     texts += ["aspirin cured his head, treated with care"] * 9
