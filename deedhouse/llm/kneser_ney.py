@@ -52,13 +52,13 @@ class NgramModel(NamedTuple):
 def train_ngram_model(
     trusted: DataFrame,
     order: int = 3,
-    max_documents: int | None = 10_000,
+    max_documents: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> NgramModel:
     """Estimate a model from whole texts. Its counts stay in Spark tables, so it may be of any size.
 
-    It learns from the rows of the `max_documents` ids with the least hashes, or from all rows if that is None.
+    It learns from all rows or, if `max_documents` is given, from those of that many ids with the least hashes.
     Words lie between ASCII white space and are lower-cased; a text is one sequence, with a start and an end.
     Texts without words are skipped, and repeated rows count again. Without any words, the model knows
     nothing and gives every text the probability 1.

@@ -113,6 +113,16 @@ def test_held_out_good_documents_are_kept_and_rejected_ones_are_bad(spark, sampl
     assert np.mean([row.keep for row in judged if not row.quality]) <= 0.5
 
 
+def test_the_report_learns_from_every_trusted_document(spark, tmp_path):
+    rows = spark.range(10_050).withColumnRenamed("id", "doc_id")
+    documents = rows.selectExpr("doc_id", "concat('word', doc_id) AS text", "'ka' AS lang")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    # Each text is a word of its own, so one that was not learned would be more perplexing than the others.
+    perplexities = [row.perplexity for row in perplexity_quality(spark, str(tmp_path)).collect()]
+    assert len(perplexities) == 10_050 and max(perplexities) == pytest.approx(min(perplexities))
+
+
 def test_the_report_judges_every_document(spark, sample_dir):
     kept = dict(perplexity_quality(spark, sample_dir).select("doc_id", "keep").collect())
     assert kept.keys() == {row.doc_id for row in corpus.stored_documents(sample_dir)}
