@@ -70,13 +70,17 @@ def train_languages(documents: DataFrame, text_column: str = "text", lang_column
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageModel, max_mixed: int = 4, penalty: float = 4.0, text_column: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    max_mixed: int | None = None,
+    penalty: float = 4.0,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add `languages`, the share of the text in each language found; `lang_pred`, the largest; and its share `score`.
 
-    Every whole text is judged on its own, without a shuffle. It may mix up to `max_mixed` languages, and each
-    one costs `penalty` times the logarithm of its length in stretches. Shares add up to less than 1 where
-    part of a text is in no learned language; if all of it is, `lang_pred` is the closest and `score` is 0.
+    Every whole text is judged on its own, without a shuffle. It may mix any number of languages, unless `max_mixed`
+    is given, and each one costs `penalty` times the logarithm of its length in stretches. Shares add up to less than 1
+    where part of a text is in no learned language; if all of it is, `lang_pred` is the closest and `score` is 0.
     Ties go to the first language by code point. A text that is null or has no letter, and any text under a
     model of no languages, is `und` with score 0. An empty table gives an empty result.
     """
@@ -89,7 +93,7 @@ def keep_languages(
     model: LanguageModel,
     wanted: Sequence[str] | None = None,
     min_score: float = 0.5,
-    max_mixed: int = 4,
+    max_mixed: int | None = None,
     penalty: float = 4.0,
     text_column: str = "text",
 ) -> DataFrame:
@@ -100,7 +104,7 @@ def keep_languages(
 
 
 def infer_mixtures(
-    evidence: np.ndarray, weights: np.ndarray, counts: np.ndarray, max_mixed: int, penalty: float
+    evidence: np.ndarray, weights: np.ndarray, counts: np.ndarray, max_mixed: int | None, penalty: float
 ) -> np.ndarray:
     """The share of each component (row) in each document (column), with 0 for those not selected.
 
@@ -118,6 +122,8 @@ def infer_mixtures(
         # The likelihoods are relative to each stretch's best, so no mixture fits better than 0.
         cost = penalty * size * np.log1p(counts)
         hopeful = np.flatnonzero(-cost > best)
+        if not len(hopeful):
+            break
         stretches = ranges(starts_of(counts)[hopeful], counts[hopeful])
         shares, fit = _maximise(ranked[:size, stretches], weights[stretches], counts[hopeful])
         better = fit - cost[hopeful] > best[hopeful]
@@ -151,8 +157,10 @@ def _maximise(likelihoods: np.ndarray, weights: np.ndarray, counts: np.ndarray)
     return shares, fits
 
 
-def _verdict(spark: SparkSession, text: Column, model: LanguageModel, max_mixed: int, penalty: float) -> Column:
-    require_positive(max_mixed=max_mixed, penalty=penalty)
+def _verdict(spark: SparkSession, text: Column, model: LanguageModel, max_mixed: int | None, penalty: float) -> Column:
+    require_positive(penalty=penalty)
+    if max_mixed is not None:
+        require_positive(max_mixed=max_mixed)
     prefer_small_batches(spark)
     languages, table = model.languages, spark.sparkContext.broadcast(model.log_probabilities)
     # Working memory is the text times the languages, so many languages get less text at a time.
@@ -166,7 +174,7 @@ def _verdict(spark: SparkSession, text: Column, model: LanguageModel, max_mixed:
     return identify(text)
 
 
-def _judge(texts: pa.Array, languages: list[str], table: np.ndarray, max_mixed: int, penalty: float) -> pa.Array:
+def _judge(texts: pa.Array, languages: list[str], table: np.ndarray, max_mixed: int | None, penalty: float) -> pa.Array:
     evidence, weights, counts = _stretches(texts, table)
     shares, winners = np.zeros((len(texts), len(table))), np.full(len(texts), len(languages))
     if languages and counts.any():

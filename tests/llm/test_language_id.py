@@ -55,6 +55,16 @@ def test_mixed_documents_get_their_languages_and_proportions(spark, model):
     assert [len(row.languages) for row in judge(spark, model, texts, max_mixed=2)] == [1, 2, 2, 2]
 
 
+def test_a_text_in_many_languages_keeps_them_all_and_its_true_score(spark):
+    # Six made-up languages, of one word each.
+    shares = {"abc": 0.45, "def": 0.11, "ghi": 0.11, "jkl": 0.11, "mno": 0.11, "pqr": 0.11}
+    model = train_languages(corpus.frame(spark, [Document(0, f"{word} " * 50, word) for word in shares]))
+    text = "".join(f"{word} " * round(4_000 * share) for word, share in shares.items())
+    [row] = judge(spark, model, [text])
+    assert row.languages == pytest.approx(shares, abs=0.01)
+    assert keep_languages(corpus.frame(spark, [Document(0, text)]), model).collect() == []
+
+
 def test_texts_in_no_learned_language_score_nothing_and_are_rejected(spark, model):
     rng = random.Random(4)
     texts = [prose(rng, 50), prose(rng, 50, "vo"), UNLEARNED, f"{prose(rng, 50)} {UNLEARNED}", "12 34", None]
