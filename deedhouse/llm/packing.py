@@ -5,6 +5,7 @@ that needs no more sequences than its lower bound is optimal, and is left alone.
 their pieces, pack them again and share out the new sequences, for as long as that saves any.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -41,14 +42,15 @@ def pack_pieces(
     key: Sequence[str] = ("doc_id", "piece"),
     length_column: str = "length",
     partition_pieces: int = 16_384,
-    max_exchanges: int = 3,
+    max_exchanges: int | None = None,
 ) -> Packing:
     """Add `sequence_id` and `offset` to every piece, so that each sequence is gapless from 0 and within `capacity`.
 
     Only lengths take part in the packing. The other columns are shuffled once, and not at all for pieces that
     fill a sequence. `key` deals pieces into partitions and orders equal lengths; it may be null or repeated, and
     every row gets a place of its own. Sequence ids are unique but not consecutive. Lengths must lie between
-    1 and `capacity`. An empty table gives an empty result.
+    1 and `capacity`. Partitions exchange pieces until that saves no sequence, or at most `max_exchanges` times if
+    that is given. An empty table gives an empty result.
     """
     require_positive(capacity=capacity, partition_pieces=partition_pieces)
     length, draw = column(length_column).cast("long"), F.xxhash64(*map(column, key))
@@ -63,7 +65,8 @@ def pack_pieces(
         dealt = _deal(rows.where(is_short).drop("row"), max(1, math.ceil(short / partition_pieces)), partition_pieces)
         placed = work.table(dealt.groupBy("partition").applyInArrow(lambda items: _pack(items, capacity), _PLACED))
         certificates, before = work.table(_certificates(placed)), math.inf
-        for _ in range(max_exchanges):
+        # An exchange never adds a sequence, so the savings must come to an end.
+        for _ in itertools.islice(itertools.count(), max_exchanges):
             sequences, gaps = certificates.selectExpr("sum(sequences)", "count_if(sequences > lower_bound)").first()
             if gaps < 2 or sequences == before:
                 break

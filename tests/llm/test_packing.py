@@ -100,6 +100,17 @@ def test_partitions_with_gaps_exchange_pieces_and_certified_ones_are_left_alone(
     assert count_sequences(placed, 100) == sum(row.sequences for row in after) < sum(row.sequences for row in before)
 
 
+def test_exchanges_go_on_for_as_long_as_they_save_sequences(spark):
+    # With these lengths, five exchanges in a row each save a sequence or more.
+    rng = random.Random(9)
+    rows = [(number, 0, rng.randint(25, 50)) for number in range(12_000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    stopped = pack_pieces(pieces, 100, partition_pieces=60, max_exchanges=3).pieces.collect()
+    finished = pack_pieces(pieces, 100, partition_pieces=60).pieces.collect()
+    assert sorted(row[:3] for row in finished) == rows
+    assert count_sequences(finished, 100) < count_sequences(stopped, 100)
+
+
 def test_pieces_that_share_one_key_are_still_spread(spark):
     pieces = spark.range(6_000).selectExpr("if(id % 2 = 0, NULL, id) AS doc_id", "0 AS piece", "7 AS length")
     packing = pack_pieces(pieces, 70, partition_pieces=300)
