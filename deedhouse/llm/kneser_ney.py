@@ -6,25 +6,29 @@ For an unseen n-gram only the second term remains. So log P is the log probabili
 the log backoff of every seen context, plus a gain for every seen n-gram. Each n-gram of a text is both an
 event and the context of the next word, and so needs just one *weight*: its gain plus its log backoff. The log
 probability of a text is then a plain sum over its n-grams, which shards of the model can add up apart.
+
+There are about as many n-grams as words, so they are shuffled and stored in sorted, compressed packets. Each
+n-gram is a column per word, the oldest first, and a common word is written as its rank in place of its hash.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.errors import InvalidArgumentError
-from deedhouse.llm.batches import prefer_small_batches, ranges, split_words, starts_of, text_ranges
+from deedhouse.llm.batches import prefer_small_batches, ranges, starts_of, text_ranges, utf8_bytes
+from deedhouse.llm.packets import PACKETS, Columns, concatenated, deal, map_packets, pack, unpack, waves
 from deedhouse.llm.rows import column, require_positive, valid_text
 from deedhouse.session import SPLIT_HOT_KEYS, preferring
-from deedhouse.storage.scratch import Workspace, snapshot, workspace
+from deedhouse.storage.scratch import snapshot, staged, workspace
 
 KEY_BITS = 52
 #: Weights are whole multiples of this, so that their sums are the same in any order.
@@ -32,22 +36,47 @@ WEIGHT_UNIT = 2.0**-24
 
 _MAX_ORDER = 8
 _ROTATION = 7
-_TRAINING_BYTES = 1 << 20
+_TRAINING_BYTES = 2 << 20
+_SHARD_NGRAMS = 1 << 19
+_MAX_RANKED_WORDS = 1 << 19
+_SALT = np.uint64(0x9E3779B97F4A7C15)
+# In place of a shard, these mark a packet of finished weights and one that longer n-grams still need.
+_FINISHED, _UNFINISHED = 0, 1
 # Arbitrary codes for the start and the end of a text, among the 64-bit hashes of words.
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_WHILE_TRAINING = {**SPLIT_HOT_KEYS, "spark.sql.parquet.compression.codec": "zstd"}
+_WHILE_TRAINING = {
+    **SPLIT_HOT_KEYS,
+    # Where a join picks the trusted texts, this drops most of the others before its shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    # Packets are large, so Parquet must not gather a hundred before it looks at the size of a page.
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 class NgramModel(NamedTuple):
-    """A written table of `size` n-grams of up to `order` words, by hashed `key`, each with its `weight` and `count`."""
+    """Written `packets` of `size` n-grams of up to `order` words: sorted, hashed keys with weights and counts."""
 
-    weights: DataFrame
+    packets: DataFrame
     size: int
     order: int
     unknown_log_probability: float
 
+    @property
+    def weights(self) -> DataFrame:
+        """The `key`, `weight` and `count` of every n-gram."""
+        return self.counted_at_least(0)
+
+    def counted_at_least(self, times: int) -> DataFrame:
+        """The rows of `weights` that have at least this count."""
+
+        def rows(grams: Columns) -> pa.RecordBatch:
+            return pa.record_batch(list(grams), ["key", "weight", "count"]).filter(grams[-1] >= times)
+
+        listed = map_packets(self.packets, rows, "key long, weight long, count long")
+        return listed.withColumn("weight", F.col("weight").cast("int"))
+
 
 def train_ngram_model(
     trusted: DataFrame,
@@ -72,31 +101,25 @@ def train_ngram_model(
         cutoff = texts.select("draw").distinct().orderBy("draw").limit(max_documents).agg(F.max("draw")).first()[0]
         texts = texts.where(F.col("draw") <= F.lit(cutoff))
 
-    # Column w0 is the word predicted, w1 the word before it, and so on.
-    words = [f"w{back}" for back in range(order)]
-    with preferring(trusted.sparkSession, _WHILE_TRAINING), workspace(trusted.sparkSession) as work:
+    spark, texts = trusted.sparkSession, texts.select("text")
+    with preferring(spark, _WHILE_TRAINING), workspace(spark) as work:
+        common, words = _common_words(texts)
+        ranked, shards = spark.sparkContext.broadcast(common), max(1, math.ceil(words / _SHARD_NGRAMS))
+
         # Below the top order, an n-gram counts the different words that it follows.
-        grams, counts = _ngram_rows(texts.select("text"), words), []
-        for length in range(order, 0, -1):
-            grams = work.table(grams.groupBy(*words[:length]).count())
-            counts.insert(0, grams)
-
-        estimates, unknown = _estimate_words(counts[0])
-        terms = []
-        for length, grams in enumerate(counts[1:], 2):
-            shares, contexts = _discounted_shares(grams, words[:length], work)
-            terms += [estimates.drop("probability"), contexts.select("context", _weight(F.log("backoff")), F.lit(0))]
-            joined = shares.join(estimates.selectExpr("key AS suffix", "probability AS shorter"), "suffix")
-            longer = _interpolate(joined.withColumn("key", F.expr("suffix ^ oldest")), F.expr("backoff * shorter"))
-            estimates = work.table(longer.drop("probability") if length == order else longer, replacing=shares)
-
-        # The longest n-grams are nobody's context, so their gains are their weights.
-        weights = estimates.drop("probability")
-        if terms:
-            shorter = reduce(DataFrame.union, terms).groupBy("key")
-            weights = weights.union(shorter.agg(F.sum("weight").cast("int"), F.sum("count")))
-        weights = snapshot(weights.withColumn("key", F.shiftrightunsigned("key", 64 - KEY_BITS)))
-    return NgramModel(weights, weights.count(), order, math.log(unknown))
+        grams, counts = _text_ngrams(texts, order, ranked, shards), []
+        for _ in range(order):
+            counts.insert(0, work.table(grams.groupBy("shard").applyInArrow(_add_counts, PACKETS)))
+            grams = map_packets(counts[0], lambda longer: _count_by_context(longer[1:-1], shards))
+
+        single, unknown = _estimate_words(counts[0])
+        levels = [(grams, length, _discounts_of(grams)[0]) for length, grams in enumerate(counts[1:], 2)]
+        if levels:
+            finished = [_weigh(single, levels, ranked, shards, wave) for wave in waves(shards)]
+        else:
+            finished = [snapshot(map_packets(single, partial(_finish_words, ranked)))]
+    packets = reduce(DataFrame.union, finished)
+    return NgramModel(packets, packets.agg(F.sum("size")).first()[0] or 0, order, math.log(unknown))
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -111,14 +134,18 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
 
 def word_hashes(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, each between `order - 1` starts and one end, and the words per text."""
-    words = split_words(texts)
-    lowered = pc.utf8_lower(words.distinct).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    lengths = words.counts + order
+    # The spaces part the texts, and let eight bytes be read from anywhere in a word.
+    nothing, spaces = pa.array([b"", b" " * 8], pa.large_binary())
+    lowered = pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary())
+    data, bounds = utf8_bytes(pc.binary_join_element_wise(lowered, nothing, spaces))
+    filled = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(filled, prepend=False)).reshape(-1, 2).T
+    counts = np.diff(np.searchsorted(starts, bounds))
+    lengths = counts + order
     hashes = np.full(lengths.sum(), _START)
     hashes[np.cumsum(lengths) - 1] = _END
-    places = ranges(starts_of(lengths) + order - 1, words.counts)
-    hashes[places] = np.fromiter(map(xxhash.xxh64_intdigest, lowered), np.uint64)[words.codes]
-    return hashes, words.counts
+    hashes[ranges(starts_of(lengths) + order - 1, counts)] = _hash_spans(data, starts, ends - starts)
+    return hashes, counts
 
 
 def ngram_keys(hashes: np.ndarray, places: np.ndarray, order: int) -> Iterator[np.ndarray]:
@@ -126,69 +153,236 @@ def ngram_keys(hashes: np.ndarray, places: np.ndarray, order: int) -> Iterator[n
     combined = hashes[places]
     for back in range(order):
         if back:
-            word = hashes[places - back]
-            combined ^= word << (back * _ROTATION) | word >> (64 - back * _ROTATION)
+            combined ^= _turned(hashes[places - back], back)
         yield combined >> (64 - KEY_BITS)
 
 
-def _key(words: Sequence[str]) -> Column:
-    """The hash of which `ngram_keys` keeps the top bits, for these words, the latest first."""
-    return reduce(lambda a, b: a.bitwiseXOR(b), [_turned(word, back) for back, word in enumerate(words)])
+def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of bytes: the sums of their scrambled eight-byte pieces, each salted with its place."""
+    eights = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))
+
+    def piece(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.view(np.uint64)
+        return _scrambled((eights[at] << (64 - 8 * np.minimum(left, 8))) + left * _SALT)
+
+    hashes, long = piece(starts, sizes), np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    owners, offsets = np.repeat(long, further), ranges(1, further) * 8
+    hashes[long] += np.add.reduceat(piece(starts[owners] + offsets, sizes[owners] - offsets), starts_of(further))
+    return hashes
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    # The output function of SplitMix64 (Steele, Lea and Flood 2014), which is one to one.
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
+def _turned(hashes: np.ndarray, back: int) -> np.ndarray:
+    return hashes << (back * _ROTATION) | hashes >> ((64 - back * _ROTATION) % 64)
+
 
+def _key(words: Columns, common: np.ndarray) -> np.ndarray:
+    """The hash of which `ngram_keys` keeps the top bits."""
+    combined = np.zeros(len(words[0]), np.uint64)
+    for back, codes in enumerate(reversed(words)):
+        hashes = codes.astype(np.uint64)
+        is_rank = hashes < len(common)
+        hashes[is_rank] = common[codes[is_rank]]
+        combined ^= _turned(hashes, back)
+    return combined
 
-def _turned(word: str, back: int) -> Column:
-    return F.shiftleft(word, back * _ROTATION).bitwiseOR(F.shiftrightunsigned(word, (64 - back * _ROTATION) % 64))
 
+def _shard_of(words: Columns, shards: int, salt: np.uint64 = _SALT) -> np.ndarray:
+    mixed = reduce(lambda so_far, codes: _scrambled(so_far + codes.view(np.uint64)), words, salt)
+    return ((mixed >> 32) * shards >> 32).view(np.int64)
 
-def _ngram_rows(texts: DataFrame, words: Sequence[str]) -> DataFrame:
-    order = len(words)
 
+def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return (whole["text"][part] for whole in rows for part in text_ranges(whole["text"], _TRAINING_BYTES))
+
+
+def _common_words(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The hashes of a bounded number of words, the commonest first, and the length of all texts in words.
+
+    They only make packets smaller: any other word is counted just the same, under its hash.
+    """
+
+    def tally(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(rows):
+            hashes, times = np.unique(word_hashes(block, 1)[0].view(np.int64), return_counts=True)
+            yield pa.record_batch({"word": hashes, "times": times})
+
+    tallies = texts.mapInArrow(tally, "word long, times long")
+    with staged(tallies.groupBy("word").agg(F.sum("times").alias("times"))) as words:
+        total = words.agg(F.sum("times")).first()[0] or 0
+        contenders = words.where(F.col("times") >= total / (16 * _MAX_RANKED_WORDS))
+        common = contenders.orderBy(F.desc("times"), "word").limit(_MAX_RANKED_WORDS).toArrow()
+    return common["word"].to_numpy().astype(np.uint64), total
+
+
+def _text_ngrams(texts: DataFrame, order: int, ranked: Broadcast, shards: int) -> DataFrame:
     def slide(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (whole["text"][part] for whole in rows for part in text_ranges(whole["text"], _TRAINING_BYTES)):
-            hashes, counts = word_hashes(part, order)
-            places = ranges(starts_of(counts + order) + order - 1, counts + (counts > 0))
-            yield pa.record_batch({name: hashes[places - back].view(np.int64) for back, name in enumerate(words)})
+        for block in _blocks(rows):
+            hashes, counts = word_hashes(block, order)
+            ranks = pc.index_in(hashes, pa.array(ranked.value)).fill_null(-1).to_numpy()
+            codes = np.where(ranks < 0, hashes.view(np.int64), ranks)
+            places = ranges(starts_of(counts + order), counts + (counts > 0))
+            yield _count_by_context([codes[places + ahead] for ahead in range(order)], shards)
+
+    return texts.mapInArrow(slide, PACKETS)
+
+
+def _run_starts(columns: Columns) -> np.ndarray:
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    return np.flatnonzero(starts)
+
+
+def _summed(keys: Columns, *amounts: np.ndarray) -> Columns:
+    """The distinct keys in order, and the sums of their amounts."""
+    order = np.lexsort(keys[::-1])
+    keys = [values[order] for values in keys]
+    starts = _run_starts(keys)
+    return [*(values[starts] for values in keys), *(np.add.reduceat(values[order], starts) for values in amounts)]
 
-    return texts.mapInArrow(slide, ", ".join(f"{name} long" for name in words))
 
+def _count_by_context(words: Columns, shards: int) -> pa.RecordBatch:
+    """Count n-grams, and deal those of one context to one shard. Single words have no context and are spread."""
+    grams = _summed(words, np.ones(len(words[0]), np.int64))
+    return deal(grams, _shard_of(grams[:-2] or grams[:1], shards), range(shards))
 
-def _discount(counts: DataFrame) -> Column:
-    count = F.col("count")
-    once, twice, more = discounts(*counts.agg(*[F.count_if(count == times) for times in range(1, 5)]).first())
-    return F.when(count == 1, once).when(count == 2, twice).otherwise(more)
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Total a shard's counts as they arrive, so that it holds little more than its distinct n-grams."""
+
+    def total(parts: Sequence[Columns]) -> Columns:
+        *words, count = concatenated(parts, len(parts[0]))
+        return _summed(words, count)
+
+    parts, waiting = [], 0
+    for grams in (grams for batch in batches for grams in unpack(batch)):
+        if waiting > _SHARD_NGRAMS and waiting > len(parts[0][0]):
+            parts, waiting = [total(parts)], 0
+        parts.append(grams)
+        waiting += len(grams[0])
+    yield pack([(_UNFINISHED, total(parts))])
+
+
+def _discounts_of(counts: DataFrame) -> tuple[np.ndarray, list[int], int]:
+    """The discounts for counts of 1, 2 and more, how many n-grams take each, and the sum of all counts."""
+    names = ["once", "twice", "thrice", "four_times", "oftener", "total"]
+
+    def tally(grams: Columns) -> pa.RecordBatch:
+        having = np.bincount(np.minimum(grams[-1], 5), minlength=6)[1:]
+        return pa.record_batch([[number] for number in (*having, grams[-1].sum())], names)
+
+    tallies = map_packets(counts, tally, ", ".join(f"{name} long" for name in names))
+    *having, total = (number or 0 for number in tallies.groupBy().sum().first())
+    return np.array(discounts(*having[:4])), [*having[:2], sum(having[2:])], total
 
 
 def _estimate_words(counts: DataFrame) -> tuple[DataFrame, float]:
     """The estimates of single words, and the even share of their discounts that each gets, as does an unknown one."""
-    discount = _discount(counts)
-    vocabulary, total, spared = counts.agg(F.count("*"), F.sum("count"), F.sum(discount)).first()
-    unknown = (spared / total if vocabulary else 1.0) / (vocabulary + 1)
-    shares = counts.withColumns({"key": F.col("w0"), "share": (F.col("count") - discount) / (total or 1)})
-    return _interpolate(shares, F.lit(unknown)), unknown
-
-
-def _discounted_shares(counts: DataFrame, words: Sequence[str], work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Each n-gram's discounted `share` of its context, in place of its count, and the `backoff` of each context."""
-    discount, context = _discount(counts), _key(words[1:])
-    totals = [F.sum("count").alias("total"), (F.sum(discount) / F.sum("count")).alias("backoff")]
-    contexts = work.table(counts.groupBy(context.alias("context")).agg(*totals))
-    # Most contexts are counted only once. Their one n-gram tells all about them, so they stay out of the join.
-    shares = counts.join(contexts.where("total > 1"), context == F.col("context"), "left").select(
-        # The oldest word completes the key, and compresses far better than the key would.
-        _turned(words[-1], len(words) - 1).alias("oldest"),
-        _key(words[:-1]).alias("suffix"),
-        ((F.col("count") - discount) / F.coalesce("total", F.lit(1))).alias("share"),
-        F.coalesce("backoff", discount).alias("backoff"),
-        "count",
-    )
-    return work.table(shares, replacing=counts), contexts
-
-
-def _interpolate(shares: DataFrame, backed_off: Column) -> DataFrame:
-    probability = F.col("share") + backed_off
-    gain = _weight(F.log(probability / backed_off))
-    return shares.select("key", probability.cast("float").alias("probability"), gain, "count")
-
-
-def _weight(nats: Column) -> Column:
-    return F.rint(nats / WEIGHT_UNIT).cast("int").alias("weight")
+    taken, having, total = _discounts_of(counts)
+    unknown = (_backoff(taken, total, *having) if total else 1.0) / (sum(having) + 1)
+
+    def estimate(grams: Columns) -> pa.RecordBatch:
+        return pack([(_UNFINISHED, [*grams, *_estimate(grams[-1], total, taken, unknown)])])
+
+    return map_packets(counts, estimate), unknown
+
+
+def _weigh(single: DataFrame, levels: Sequence[tuple], ranked: Broadcast, shards: int, wave: range) -> DataFrame:
+    """The written weights of the n-grams whose last word is in the wave. All their suffixes are in it too."""
+    estimates, finished = single, []
+    with workspace(single.sparkSession) as work:
+        for level in levels[:-1]:
+            both = work.table(_interpolate(estimates, *level, ranked, shards, wave, longest=False))
+            finished.append(both.where(F.col("shard") == _FINISHED))
+            estimates = both.where(F.col("shard") == _UNFINISHED)
+        finished.append(_interpolate(estimates, *levels[-1], ranked, shards, wave, longest=True))
+        return snapshot(reduce(DataFrame.union, finished))
+
+
+def _interpolate(
+    estimates: DataFrame,
+    counts: DataFrame,
+    length: int,
+    taken: np.ndarray,
+    ranked: Broadcast,
+    shards: int,
+    wave: range,
+    longest: bool,
+) -> DataFrame:
+    """Join n-grams of `length` words to the `estimates` of their suffixes, which gives their own.
+
+    An estimate is the words, count, probability and gain. The same join finishes the weights of the shorter
+    n-grams, by adding their backoffs. The `longest` are nobody's context, so their gains are their weights.
+    """
+
+    def send(rows: Columns, words: Columns) -> pa.RecordBatch:
+        turn = _shard_of(words[-1:], shards, _END)
+        due = (turn >= wave.start) & (turn < wave.stop)
+        return deal(rows, np.where(due, _shard_of(words, len(wave)), -1), range(len(wave)))
+
+    def by_suffix(grams: Columns) -> pa.RecordBatch:
+        starts, totals = _context_totals(grams)
+        followers = np.diff(starts, append=len(grams[0]))
+        return send([*grams, *(np.repeat(values, followers) for values in totals)], grams[1:-1])
+
+    def by_words(rows: Columns) -> pa.RecordBatch:
+        return send(rows, rows[: length - 1])
+
+    def backoffs(grams: Columns) -> pa.RecordBatch:
+        starts, totals = _context_totals(grams)
+        nothing, weight = np.zeros(len(starts), np.int64), _weight(_backoff(taken, *totals))
+        return by_words([*(codes[starts] for codes in grams[:-2]), nothing, nothing, weight])
+
+    def join(grams: pa.Table, terms: pa.Table) -> pa.Table:
+        rows = concatenated(unpack(terms), length + 2)
+        keys, times, probabilities, weights = _summed([_key(rows[:-3], ranked.value)], *rows[-3:])
+        rows = concatenated(unpack(grams), length + 5)
+        words, (count, total, *having) = rows[:length], rows[length:]
+        shorter = probabilities[np.searchsorted(keys, _key(words[1:], ranked.value))].astype(np.int32).view(np.float32)
+        probability, gain = _estimate(count, total, taken, _backoff(taken, total, *having) * shorter)
+        if longest:
+            own = _finished(_key(words, ranked.value), gain, count)
+        else:
+            own = _UNFINISHED, _summed(words, count, probability, gain)
+        return pa.Table.from_batches([pack([_finished(keys, weights, times), own])])
+
+    terms = map_packets(estimates, by_words).union(map_packets(counts, backoffs))
+    return map_packets(counts, by_suffix).groupBy("shard").cogroup(terms.groupBy("shard")).applyInArrow(join, PACKETS)
+
+
+def _context_totals(grams: Columns) -> tuple[np.ndarray, Columns]:
+    """Where each context starts among sorted n-grams, its total count, and how many count 1, 2 and more."""
+    starts, count = _run_starts(grams[:-2]), grams[-1]
+    parts = (count, count == 1, count == 2, count > 2)
+    return starts, [np.add.reduceat(part, starts, dtype=np.int64) for part in parts]
+
+
+def _backoff(taken: np.ndarray, total: np.ndarray | int, *having: np.ndarray | int) -> np.ndarray:
+    return sum(discount * number for discount, number in zip(taken, having)) / total
+
+
+def _estimate(count: np.ndarray, total: np.ndarray | int, taken: np.ndarray, backed_off: np.ndarray | float) -> Columns:
+    """The probabilities of n-grams, as the bits of 32-bit floats, and their gains."""
+    probability = (count - taken[np.minimum(count, 3) - 1]) / total + backed_off
+    return probability.astype(np.float32).view(np.int32).astype(np.int64), _weight(probability / backed_off)
+
+
+def _weight(factor: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(factor) / WEIGHT_UNIT).astype(np.int64)
+
+
+def _finish_words(ranked: Broadcast, estimates: Columns) -> pa.RecordBatch:
+    word, count, _, gain = estimates
+    return pack([_finished(_key([word], ranked.value), gain, count)])
+
+
+def _finished(keys: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> tuple[int, Columns]:
+    order = np.argsort(keys)
+    return _FINISHED, [(keys[order] >> (64 - KEY_BITS)).view(np.int64), weights[order], counts[order]]

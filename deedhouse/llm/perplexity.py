@@ -3,26 +3,30 @@
 No task holds the model. A block of documents becomes sorted, compressed lists of n-gram keys, one for each
 shard of the model; a shard joins its lists to its weights and returns a subtotal per document. Two broadcasts
 of bounded size keep that shuffle well below the size of the text, and change no result. The hottest n-grams are
-weighed on the spot, and a Bloom filter holds back most of those that the model lacks.
+weighed on the spot, and a Bloom filter holds back most of those that the model lacks. The shards take their
+turns in a few waves, each with a filter of its own, so that only a part of the shuffle is ever on disk.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.batches import prefer_small_batches, ranges, starts_of, text_ranges
 from deedhouse.llm.kneser_ney import KEY_BITS, WEIGHT_UNIT, NgramModel, ngram_keys, word_hashes
+from deedhouse.llm.packets import Columns, compress, concatenated, deal, decompress, map_packets, unpack, waves
 from deedhouse.llm.rows import carry, column, identity, require_positive, restore, valid_text
 from deedhouse.operators.joins import attach, join_nulls_equal
 from deedhouse.operators.quantiles import Quantile, exact_quantiles
-from deedhouse.storage.scratch import snapshot, staged
+from deedhouse.storage.scratch import snapshot, staged, workspace
 
 _BLOCK_BYTES = 2 << 20
 _DOCUMENT_BITS = 64 - KEY_BITS
@@ -31,8 +35,6 @@ _MAX_FILTER_BITS = 21
 _FILTER_PROBES = (0, 6, 12)
 # At most 8 MB of keys and weights.
 _MAX_HOT_NGRAMS = 1 << 19
-_NONE = np.empty(0, np.int64)
-_LISTS = ("events", "settled", "keys", "uses", "users")
 
 
 class _Weights(NamedTuple):
@@ -53,6 +55,23 @@ class _Weights(NamedTuple):
         return found, np.where(found, self.values[places], 0)
 
 
+class _Wave(NamedTuple):
+    """Consecutive `shards`, each of which has the next `span` keys."""
+
+    shards: range
+    span: int
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >= self.shards.start * self.span) & (keys < self.shards.stop * self.span)
+
+    def filter_word(self, keys: np.ndarray, words: int) -> np.ndarray:
+        """The word of each key in a filter of so many words."""
+        return (keys - self.shards.start * self.span) // (len(self.shards) * self.span // words + 1)
+
+    def deal(self, columns: Columns) -> pa.RecordBatch:
+        return deal(columns, columns[0] // self.span, self.shards)
+
+
 def score_perplexity(
     documents: DataFrame,
     model: NgramModel,
@@ -73,39 +92,20 @@ def score_perplexity(
     shards = max(1, math.ceil(model.size / shard_ngrams))
     text_bytes = documents.agg(F.sum(F.octet_length(column(text_column)))).first()[0] or 0
     lanes = max(1, math.ceil(text_bytes / shards / task_text_bytes))
-    order, shared = model.order, documents.sparkSession.sparkContext.broadcast((_bloom_filter(model), *_hottest(model)))
-
-    def list_ngrams(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bloom, *hottest = shared.value
-        for whole in rows:
-            for block in text_ranges(whole["text"], _BLOCK_BYTES, 1 << _DOCUMENT_BITS):
-                keys, users, events = _ngram_uses(whole["text"][block], order, bloom)
-                hot, weights = _Weights(*hottest).join(keys)
-                settled = np.bincount(users, weights, len(events)).astype(np.int64)
-                for shard, part in enumerate(_by_shard(keys[~hot], users[~hot], shards)):
-                    # What is known already travels with the first shard's list.
-                    known = (events, settled) if shard == 0 else (np.zeros_like(events),) * 2
-                    yield _ngram_list(shard, whole["document"][block], *known, *part)
-
-    def list_weights(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.sort_by("key") for whole in rows):
-            parts = _by_shard(batch["key"].to_numpy(), batch["weight"].to_numpy(), shards)
-            keys, weights = zip(*[(_compress(np.diff(keys, prepend=0)), _compress(values)) for keys, values in parts])
-            yield pa.record_batch({"shard": np.arange(shards, dtype=np.int32), "keys": keys, "weights": weights})
-
-    name, packed = texts.schema["document"].dataType.simpleString(), ", ".join(f"{one} binary" for one in _LISTS)
-    lists = texts.mapInArrow(list_ngrams, f"shard int, documents array<{name}>, {packed}")
-    # A whole input partition takes one lane, so a retried task sends each document the same way.
-    lists = lists.withColumn("lane", F.spark_partition_id() % lanes)
-    weights = model.weights.drop("count").mapInArrow(list_weights, "shard int, keys binary, weights binary")
-    weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    meetings = lists.groupBy("shard", "lane").cogroup(weights.groupBy("shard", "lane"))
-    subtotals = meetings.applyInArrow(_add_weights, f"document {name}, events long, weight long")
-
-    per_event = F.try_divide(F.sum(F.col("weight").cast("double")), F.sum("events")) * WEIGHT_UNIT
-    scores = subtotals.groupBy("document").agg(F.exp(-model.unknown_log_probability - per_event).alias("perplexity"))
+    spark, hottest = documents.sparkSession, _hottest(model)
+
+    with workspace(spark) as work:
+        subtotals = []
+        for wave in (_Wave(some, (1 << KEY_BITS) // shards + 1) for some in waves(shards)):
+            bloom = _bloom_filter(model, wave, model.size * len(wave.shards) // shards)
+            shared = spark.sparkContext.broadcast((bloom, *hottest))
+            subtotals.append(work.table(_subtotals(texts, model, wave, lanes, shared)))
+            shared.destroy()
+        per_event = F.try_divide(F.sum(F.col("weight").cast("double")), F.sum("events")) * WEIGHT_UNIT
+        perplexity = F.exp(-model.unknown_log_probability - per_event).alias("perplexity")
+        scores = snapshot(reduce(DataFrame.union, subtotals).groupBy("document").agg(perplexity))
     rows = carry(documents, document=identity(id_column, text_column))
-    return restore(attach(rows, snapshot(scores), ["document"], "left"), perplexity=F.col("perplexity"))
+    return restore(attach(rows, scores, ["document"], "left"), perplexity=F.col("perplexity"))
 
 
 def classify_quality(
@@ -133,40 +133,67 @@ def classify_quality(
     return judged.select("doc_id", "lang", "perplexity", "threshold", keep.alias("keep"))
 
 
-def _bloom_filter(model: NgramModel) -> np.ndarray:
-    """64-bit words, chosen by the top bits of a key, in which the low bits of each key have set three bits."""
-    bits = min(_MAX_FILTER_BITS, (model.size // 4).bit_length())
-    marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_PROBES)
-    by_word = model.weights.groupBy(F.shiftright("key", KEY_BITS - bits).cast("int").alias("word"))
-    with staged(by_word.agg(F.expr(f"bit_or({marks}) AS marks"))) as written:
+def _subtotals(texts: DataFrame, model: NgramModel, wave: _Wave, lanes: int, shared: Broadcast) -> DataFrame:
+    """The `weight` of each `document` in one wave. The first wave also counts its `events`."""
+    order, name = model.order, texts.schema["document"].dataType.simpleString()
+
+    def list_ngrams(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bloom, *hottest = shared.value
+        for whole in rows:
+            for block in text_ranges(whole["text"], _BLOCK_BYTES, 1 << _DOCUMENT_BITS):
+                keys, users, events = _ngram_uses(whole["text"][block], order, wave, bloom)
+                hot, weights = _Weights(*hottest).join(keys)
+                settled = np.bincount(users, weights, len(events)).astype(np.int64)
+                known = np.concatenate([events * (wave.shards.start == 0), settled])
+                yield _ngram_lists(whole[block], known, wave, keys[~hot], users[~hot])
+
+    # In this order a retried task forms the same blocks, however its rows arrive.
+    ordered = texts.withColumn("hash", F.xxhash64("document")).sortWithinPartitions("hash", "document")
+    per_block = f"block binary, documents array<{name}>, sums binary"
+    lists = ordered.mapInArrow(list_ngrams, f"shard int, {per_block}, keys binary, uses binary, users binary")
+    # A whole input partition takes one lane, so a retried task sends each document the same way.
+    lists = lists.withColumn("lane", F.spark_partition_id() % lanes)
+    weights = map_packets(model.packets, lambda grams: wave.deal(grams[:2]))
+    weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    meetings = lists.groupBy("shard", "lane").cogroup(weights.groupBy("shard", "lane"))
+    answers = meetings.applyInArrow(_add_weights, per_block)
+    return answers.groupBy("block").applyInArrow(_add_shards, f"document {name}, events long, weight long")
+
+
+def _bloom_filter(model: NgramModel, wave: _Wave, size: int) -> np.ndarray:
+    """64-bit words, chosen by the top bits of a key, in which the low bits of about `size` keys have set three bits."""
+    length = 1 << min(_MAX_FILTER_BITS, (size // 4).bit_length())
+
+    def mark(shard: pa.Table) -> pa.Table:
+        keys = np.sort(*concatenated(unpack(shard), 1))
+        places = wave.filter_word(keys, length)
+        firsts = np.flatnonzero(np.diff(places, prepend=-1))
+        marks = np.bitwise_or.reduceat(_marks(keys), firsts)
+        return pa.table({"word": places[firsts].astype(np.int32), "marks": marks})
+
+    by_shard = map_packets(model.packets, lambda grams: wave.deal(grams[:1])).groupBy("shard")
+    with staged(by_shard.applyInArrow(mark, "word int, marks long")) as written:
         filled = written.toArrow()
-    words = np.zeros(1 << bits, np.int64)
-    words[filled["word"].to_numpy()] = filled["marks"].to_numpy()
-    return words.view(np.uint64)
+    words = np.zeros(length, np.int64)
+    np.bitwise_or.at(words, filled["word"].to_numpy(), filled["marks"].to_numpy())
+    return words
 
 
-def _may_be_known(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    words = bloom[(keys >> (KEY_BITS + 1 - len(bloom).bit_length())).view(np.int64)]
-    return np.logical_and.reduce([(words >> (keys >> shift & 63) & 1).astype(bool) for shift in _FILTER_PROBES])
+def _marks(keys: np.ndarray) -> np.ndarray:
+    return reduce(np.bitwise_or, [1 << (keys >> shift & 63) for shift in _FILTER_PROBES])
 
 
 def _hottest(model: NgramModel) -> _Weights:
     """The n-grams counted most often, and at least twice: whole half octaves of counts, as many as the bound allows."""
-    band = F.floor(F.log2("count") * 2)
-    sizes = sorted(model.weights.where("count > 1").groupBy(band).count().collect(), reverse=True)
+    band, repeated = F.floor(F.log2("count") * 2), model.counted_at_least(2)
+    sizes = sorted(repeated.groupBy(band).count().collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), _MAX_HOT_NGRAMS, "right")
-    rows = model.weights.where(band.isin([number for number, _ in sizes[:fitting]])).toArrow()
+    rows = repeated.where(band.isin([number for number, _ in sizes[:fitting]])).toArrow()
     return _Weights.of(rows["key"].to_numpy(), rows["weight"].to_numpy())
 
 
-def _by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted keys and their values, cut at the bounds of the shards' equal ranges of keys."""
-    edges = np.searchsorted(keys, np.arange(1, shards) * ((1 << KEY_BITS) // shards))
-    return zip(np.split(keys, edges), np.split(values, edges))
-
-
-def _ngram_uses(texts: pa.Array, order: int, bloom: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted keys of all n-grams that the model may have, the text that uses each, and the events of each text."""
+def _ngram_uses(texts: pa.Array, order: int, wave: _Wave, bloom: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted keys of all n-grams that the wave may have, the text that uses each, and the events of each text."""
     hashes, counts = word_hashes(texts, order)
     events = counts + (counts > 0)
     # The last start of a text predicts nothing, but it is the context of the first word.
@@ -175,46 +202,50 @@ def _ngram_uses(texts: pa.Array, order: int, bloom: np.ndarray) -> tuple[np.ndar
     users = np.repeat(np.arange(len(texts), dtype=np.uint16), events + lead)
     uses = []
     for keys in ngram_keys(hashes, places, order):
-        wanted = _may_be_known(keys, bloom)
+        held = np.flatnonzero(wave.holds(keys))
+        own = keys[held].view(np.int64)
+        wanted = held[_marks(own) & ~bloom[wave.filter_word(own, len(bloom))] == 0]
         uses.append(keys[wanted] << _DOCUMENT_BITS | users[wanted])
     uses = np.sort(np.concatenate(uses))
     return (uses >> _DOCUMENT_BITS).view(np.int64), (uses & (1 << _DOCUMENT_BITS) - 1).astype(np.uint16), events
 
 
-def _ngram_list(
-    shard: int, documents: pa.Array, events: np.ndarray, settled: np.ndarray, keys: np.ndarray, users: np.ndarray
+def _ngram_lists(
+    block: pa.RecordBatch, known: np.ndarray, wave: _Wave, keys: np.ndarray, users: np.ndarray
 ) -> pa.RecordBatch:
-    """One row for a shard: the distinct keys, the `uses` of each, and just the documents that it must hear of."""
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    named = np.bincount(users, minlength=len(events)) + events > 0
-    renumbered = (np.cumsum(named) - 1).astype(np.uint16)[users]
-    steps, uses = np.diff(keys[firsts], prepend=0), np.diff(firsts, append=len(keys))
-    columns = (events[named], settled[named], steps, uses, np.diff(renumbered, prepend=np.uint16(0)))
-    packed = {name: [_compress(values)] for name, values in zip(_LISTS, columns)}
-    listed = pa.ListArray.from_arrays([0, np.count_nonzero(named)], documents.filter(named))
-    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "documents": listed, **packed})
+    """A row for each shard: the distinct keys, the `uses` of each, and their `users` by place in the block.
+
+    Only the first row names the documents, and has their `sums` so far: all events, then all weights.
+    """
+    edges, count = np.searchsorted(keys, np.array(wave.shards[1:], np.int64) * wave.span), len(wave.shards)
+    distinct = [np.unique(part, return_counts=True) for part in np.split(keys, edges)]
+    return pa.record_batch(
+        {
+            "shard": pa.array(wave.shards, pa.int32()),
+            "block": [xxhash.xxh128_digest(block["hash"].to_numpy().tobytes())] * count,
+            "documents": pa.ListArray.from_arrays([0, *[len(block)] * count], block["document"]),
+            "sums": [compress(known), *[compress(np.zeros_like(known))] * (count - 1)],
+            "keys": [compress(np.diff(part, prepend=0)) for part, _ in distinct],
+            "uses": [compress(uses) for _, uses in distinct],
+            "users": [compress(np.diff(part, prepend=np.uint16(0))) for part in np.split(users, edges)],
+        }
+    )
 
 
 def _add_weights(lists: pa.Table, shard: pa.Table) -> pa.Table:
-    """Join the n-gram lists of many blocks to one shard of the model, and total the weights of each document."""
-    keys = np.concatenate([_NONE, *(np.cumsum(_decompress(part, np.int64)) for part in shard["keys"])])
-    values = np.concatenate([_NONE, *(_decompress(part, np.int32) for part in shard["weights"])])
-    known, events, totals = _Weights.of(keys, values), [], []
+    """Join the n-gram lists of many blocks to one shard of the model, and add the weights to each block's sums."""
+    known, answers = _Weights.of(*concatenated(unpack(shard), 2)), []
     for row in range(len(lists)):
-        counts, settled, steps, uses = (_decompress(lists[name][row], np.int64) for name in _LISTS[:-1])
-        users = np.cumsum(_decompress(lists["users"][row], np.uint16), dtype=np.uint16)
+        sums, steps, uses = (decompress(lists[name][row]) for name in ("sums", "keys", "uses"))
+        users = np.cumsum(decompress(lists["users"][row], np.uint16), dtype=np.uint16)
         _, weights = known.join(np.cumsum(steps))
-        totals.append(settled + np.bincount(users, np.repeat(weights, uses), len(counts)).astype(np.int64))
-        events.append(counts)
-    sums = {"events": pa.chunked_array(events, pa.int64()), "weight": pa.chunked_array(totals, pa.int64())}
-    return pa.table({"document": lists["documents"].combine_chunks().flatten(), **sums})
-
-
-def _compress(values: np.ndarray) -> bytes:
-    # With the bytes of like significance side by side, small numbers shrink to little.
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+        sums[len(sums) // 2 :] += np.bincount(users, np.repeat(weights, uses), len(sums) // 2).astype(np.int64)
+        answers.append(compress(sums))
+    return lists.select(["block", "documents"]).append_column("sums", pa.array(answers, pa.binary()))
 
 
-def _decompress(packed: pa.Scalar, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), dtype)
+def _add_shards(answers: pa.Table) -> pa.Table:
+    """Total the sums of one block. Blocks of equal documents are taken together, which keeps their ratios."""
+    events, weights = sum(map(decompress, answers["sums"])).reshape(2, -1)
+    documents = answers["documents"].combine_chunks().flatten()[: len(events)]
+    return pa.table({"document": documents, "events": events, "weight": weights})

@@ -71,3 +71,16 @@ def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return found == wanted
+
+
+def shuffled_bytes(spark, action) -> int:
+    """How many bytes of shuffles Spark writes while `action` runs."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

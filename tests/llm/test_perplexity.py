@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from deedhouse.llm import kneser_ney
 from deedhouse.llm.kneser_ney import discounts, train_ngram_model
 from deedhouse.llm.perplexity import classify_quality, score_perplexity
 from deedhouse.llm.queries import perplexity_quality
 from deedhouse.sources.tables import read_table
+from tests.compare import shuffled_bytes
 from tests.llm import corpus
 from tests.llm.corpus import Document
 
@@ -78,6 +80,23 @@ def test_perplexities_match_the_plain_model_however_it_is_sharded(spark, order,
     corpus.assert_carried(result, scored, "perplexity")
 
 
+def test_a_model_trained_in_many_shards_with_few_ranked_words_is_the_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_SHARD_NGRAMS", 500)
+    monkeypatch.setattr(kneser_ney, "_MAX_RANKED_WORDS", 20)
+    documents = corpus.ordinary_documents(120, seed=5)
+    model = train_ngram_model(corpus.frame(spark, documents[:80]))
+    plain = PlainModel([row.text for row in documents[:80]], 3)
+    assert model.weights.select("key").distinct().count() == model.size
+    scored = score_perplexity(corpus.frame(spark, documents).union(corpus.frame(spark, documents)), model).collect()
+    assert [row.perplexity for row in scored] == pytest.approx([plain.perplexity(row.text) for row in scored])
+
+
+def test_training_shuffles_few_bytes_for_each_word(spark):
+    rng, words = random.Random(3), [f"word{number}" for number in range(3_000)]
+    trusted = corpus.frame(spark, [Document(key, " ".join(rng.choices(words, k=1_000))) for key in range(200)])
+    assert shuffled_bytes(spark, lambda: train_ngram_model(trusted)) < 50 * 200 * 1_000
+
+
 def test_the_sample_is_bounded(spark):
     trusted = corpus.frame(spark, [Document(number, f"word{number}") for number in range(50)])
     assert train_ngram_model(trusted, order=1, max_documents=7).size == 7 + len([END])
