@@ -9,6 +9,9 @@ other. Instead:
    certain to have k others. The denser the surroundings, the shorter the reach.
 3. Each site searches a grid whose cells are about as wide as its own reach, by an equi-join on cells.
 4. A point is entered in a grid only where that grid is searched, so a fine grid costs only its own surroundings.
+5. The few points of a searching site travel with its candidates, so their lists need no join back.
+
+Positions are computed anew after each shuffle, since they are larger than the coordinates and do not compress.
 """
 
 from collections.abc import Sequence
@@ -39,26 +42,31 @@ def nearest_neighbours(
     site = ["longitude", "latitude", *group]
     identity = sort_key(*key)
     contenders = (
-        points.select(*site, identity.alias("_identity"), F.col(value).alias("_value"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*site).orderBy("_identity")))
+        points.withColumn("_rank", F.row_number().over(Window.partitionBy(*site).orderBy(identity)))
         .where(F.col("_rank") <= k + 1)
         .withColumn("_full", F.count("*").over(Window.partitionBy(*site)) > k)
     )
     contenders = snapshot(_with_reach(contenders, group, k, radius_m))
-
-    closest_first = Window.partitionBy(*site).orderBy("distance_m", "identity")
-    own = contenders.where("_full").select(*site, F.lit(0.0), "_identity", "_value")
-    per_site = (
-        _within_reach(contenders, group, 2.0 * radius_m)
-        .union(own)
-        .where(F.col("distance_m") <= radius_m)
-        .withColumn("_place", F.row_number().over(closest_first))
-        .where(F.col("_place") <= k + 1)
-        .groupBy(*site)
-        .agg(F.sort_array(F.collect_list(F.struct("distance_m", "identity", "value"))).alias("nearest"))
+    contenders = contenders.withColumns({"_identity": identity, "_value": F.col(value)})
+    own = contenders.withColumn("_distance_m", F.lit(0.0))
+    neighbour = F.struct(*[F.col(f"_{name}").alias(name) for name in ("distance_m", "identity", "value")])
+
+    # A site's own points, at most k, come first. They alone have a rank.
+    own_then_closest = Window.partitionBy(*site).orderBy(F.isnull("_rank"), "_distance_m", "_identity")
+    searched = (
+        own.where(~F.col("_full"))
+        .select(*points.columns, "_rank", "_distance_m", "_identity", "_value")
+        .unionByName(_within_reach(contenders, group, 2.0 * radius_m), allowMissingColumns=True)
+        .where(F.col("_distance_m") <= radius_m)
+        .withColumn("_place", F.row_number().over(own_then_closest))
+        .where(F.col("_place") <= 2 * k)
+        .withColumn("nearest", F.collect_list(neighbour).over(Window.partitionBy(*site)))
+        .where(F.isnotnull("_rank"))
+        .drop("_rank", "_distance_m", "_identity", "_value", "_place")
     )
-    others = F.filter("nearest", lambda neighbour: neighbour["identity"] != identity)
-    return attach(points, per_site, site).withColumn("nearest", F.slice(others, 1, k))
+    full_sites = snapshot(own.where("_full").groupBy(*site).agg(F.collect_list(neighbour).alias("nearest")))
+    others = F.filter(F.slice(F.sort_array("nearest"), 1, k + 1), lambda near: near["identity"] != identity)
+    return attach(points, full_sites, site).unionByName(searched).withColumn("nearest", F.slice(others, 1, k))
 
 
 def _with_reach(contenders: DataFrame, group: Sequence[str], k: int, radius_m: float) -> DataFrame:
@@ -68,7 +76,8 @@ def _with_reach(contenders: DataFrame, group: Sequence[str], k: int, radius_m: f
         contenders.withColumns({"_coarse": coarse, "_fine": fine})
         .repartitionByRange(*group, "_coarse", "_fine")
         .withColumn("_stretch", F.spark_partition_id())
-        .withColumn("_position", position(F.col("longitude"), F.col("latitude")))
+        .repartition("_stretch", *group)
+        .withColumn("_position", _position())
     )
     along = Window.partitionBy("_stretch", *group).orderBy("_coarse", "_fine")
     adjacent = {f"_adjacent_{step + k}": F.lag("_position", step).over(along) for step in range(-k, k + 1) if step}
@@ -77,33 +86,42 @@ def _with_reach(contenders: DataFrame, group: Sequence[str], k: int, radius_m: f
     return (
         stretches.withColumns(adjacent)
         .withColumn("_reach", F.sort_array(F.array(*gaps))[k - 1])
-        .select(*contenders.columns, "_position", "_reach", (2 * radius_m / _GRID_STEP**grid).alias("_grid"))
+        .select(*contenders.columns, "_reach", (2 * radius_m / _GRID_STEP**grid).alias("_grid"))
     )
 
 
 def _within_reach(contenders: DataFrame, group: Sequence[str], widest: float) -> DataFrame:
+    """For each site that is not full, the points at other sites within its reach."""
     searchers = contenders.where((F.col("_rank") == 1) & ~F.col("_full"))
-    probes = searchers.select(*group, "longitude", "latitude", F.col("_position").alias("_from"), "_reach", "_grid")
+    probes = searchers.select(*group, "longitude", "latitude", _position().alias("_from"), "_reach", "_grid")
+    reach, squared_gap = F.col("_reach") + _FINEST_CELL_M / 100, F.lit(0.0)
     for axis, name in zip(AXES, _CELL):
-        centre, reach = F.col("_from")[axis], F.col("_reach") + _FINEST_CELL_M / 100
+        centre, edge = F.col("_from")[axis], F.col(name) * F.col("_grid")
         probes = probes.withColumn(name, F.explode(F.sequence(_cell(centre - reach), _cell(centre + reach))))
-    index = _enter_in_grids(contenders.select(*group, "_identity", "_value", "_position"), probes, group, widest)
-
-    cell = [*group, "_grid", *_CELL]
-    probes, index = (side.withColumn("_hash", F.xxhash64(*cell)) for side in (probes, index))
-    chord = chord_m(F.col("_from"), F.col("_position"))
+        squared_gap += F.greatest(edge - centre, centre - edge - F.col("_grid"), F.lit(0.0)) ** 2
+    # The reach is a ball, which misses cells in the corners of the cube around it.
+    probes = probes.where(squared_gap <= reach**2)
+    placed = contenders.select(*group, "longitude", "latitude", "_identity", "_value", _position().alias("_position"))
+    index = _enter_in_grids(placed, probes, group, widest)
+
+    # Cells that share a hash only bring points out of reach. The `tag` keeps them from bringing a point twice,
+    # by telling apart the grids, and the at most three cells per axis that one search touches.
+    tag = F.rint(F.log(_GRID_STEP, widest / F.col("_grid"))).cast("long")
+    for name in _CELL:
+        tag = tag * 3 + F.pmod(name, F.lit(3))
+    cell, keys = [F.xxhash64(*group, "_grid", *_CELL).alias("_hash"), tag.alias("_tag")], ["_hash", "_tag", *group]
+    probes = probes.select(*cell, *group, "longitude", "latitude", "_reach")
+    probes = probes.repartition(*keys).withColumn("_from", _position())
+    index = index.select(*cell, *group, "longitude", "latitude", "_identity", "_value")
+    index = index.repartition(*keys).withColumn("_to", _position())
+    index = index.withColumnsRenamed({"longitude": "_longitude", "latitude": "_latitude"})
+    elsewhere = F.expr("longitude != _longitude OR latitude != _latitude")
+    chord = chord_m(F.col("_from"), F.col("_to"))
     # The planner's size estimates miss the growth from `explode`, so it must not choose a broadcast.
     return (
-        probes.join(index.hint("merge"), ["_hash", *cell])
-        .where(chord <= F.col("_reach"))
-        .select(
-            "longitude",
-            "latitude",
-            *group,
-            great_circle_m(chord).alias("distance_m"),
-            F.col("_identity").alias("identity"),
-            F.col("_value").alias("value"),
-        )
+        probes.join(index.hint("merge"), keys)
+        .where((chord <= F.col("_reach")) & elsewhere)
+        .select("longitude", "latitude", *group, great_circle_m(chord).alias("_distance_m"), "_identity", "_value")
     )
 
 
@@ -123,3 +141,7 @@ def _enter_in_grids(points: DataFrame, probes: DataFrame, group: Sequence[str],
 
 def _cell(coordinate: Column) -> Column:
     return F.floor(coordinate / F.col("_grid"))
+
+
+def _position() -> Column:
+    return position(F.col("longitude"), F.col("latitude"))

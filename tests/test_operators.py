@@ -18,7 +18,7 @@ from deedhouse.operators.numbering import number_rows
 from deedhouse.operators.quantiles import Quantile, exact_quantiles
 from deedhouse.storage import files
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffled_bytes
 
 
 def test_numbers_follow_code_point_order_with_nulls_first(spark):
@@ -164,6 +164,17 @@ def test_one_close_pair_enters_no_other_point_in_a_fine_grid(spark, monkeypatch)
     assert entered[1].count() < 1.1 * entered[0].count()
 
 
+def test_a_search_for_neighbours_shuffles_few_bytes_for_each_point(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    places = ("2 + rand(1) AS longitude", "48 + rand(2) AS latitude")
+    points = spark.range(0, 20_000, numPartitions=1).selectExpr("id AS key", "'a' AS kind", *places)
+
+    def search():
+        nearest_neighbours(points, ["key"], ["kind"], "key", 5, 1000).write.format("noop").mode("append").save()
+
+    assert shuffled_bytes(spark, search) < 600 * 20_000
+
+
 def test_iterative_operators_leave_only_their_result_in_scratch_space(spark, tmp_path, monkeypatch):
     links = spark.range(40).selectExpr("string(id) AS a", "string(id + 1) AS b", "pow(2, id) AS x")
     monkeypatch.setattr("deedhouse.storage.scratch.scratch_root", lambda _: str(tmp_path))
