@@ -161,11 +161,12 @@ class PartitionedTable:
         compared = join_nulls_equal(rows, matched.select(*key, whole.alias("previous"), "file_path"), key, "left")
         return compared.where(~F.col("previous").eqNullSafe(whole))
 
-    def apply(self, changes: DataFrame, key: Sequence[str]) -> None:
+    def apply(self, changes: DataFrame, key: Sequence[str], new: DataFrame | None = None) -> None:
         """Store a written copy of `changes`. A row whose year or departement changes leaves its old folder.
 
         Only files that hold an outdated row are rewritten, and a row that stays in its folder stays in its file.
-        The rest is appended. After a stop, computing and applying the changes again completes the work.
+        The rest is appended, together with any `new` rows, whose keys the caller knows not to be stored. After
+        a stop, computing the changes again, from the new rows too, and applying them completes the work.
         """
         outdated = changes.where(F.isnotnull("file_path"))
         stays = F.isnotnull("file_path") & F.expr(" AND ".join(f"{name} <=> previous.{name}" for name in PARTITION))
@@ -177,9 +178,11 @@ class PartitionedTable:
             content = kept.unionByName(changes.where(stays).drop("previous"), allowMissingColumns=True)
             numbers = literal_table(self.spark, enumerate(paths), _NUMBERED_FILES)
             self._rewrite_files(names, content.join(numbers, "file_path"))
-        arriving = changes.where(~stays)
-        if not arriving.isEmpty():
-            self.append(arriving.drop("previous", "file_path"))
+        arriving = changes.where(~stays).drop("previous", "file_path")
+        if new is not None:
+            self.append(arriving.unionByName(new))
+        elif not arriving.isEmpty():
+            self.append(arriving)
 
     def _rewrite_files(self, names: Sequence[str], rows: DataFrame) -> None:
         """Make the rows whose `file` is n the whole content of the n-th of the files `names`."""

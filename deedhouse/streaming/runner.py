@@ -15,9 +15,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def read_raw_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -53,7 +53,8 @@ def start_on_changed_sales(
     """Start a job that hands the sales which each batch adds or touches, and its number, to `store`.
 
     Cleaning a stream keeps one row per sale, which must not have to fit on the heap. So the state goes
-    to RocksDB unless the session names a state store.
+    to RocksDB unless the session names a state store. A job that keeps running logs its changes to the state.
+    One that catches up and ends saves RocksDB's files instead, or every run would first replay the logs of others.
     """
-    with preferring(sales.sparkSession, _STATE_ON_DISK):
+    with preferring(sales.sparkSession, {**_STATE_ON_DISK, _LOG_CHANGES: "true" if interval else "false"}):
         return start(sales.writeStream.outputMode("update").foreachBatch(store), target, interval)

@@ -53,14 +53,18 @@ def stream_warehouse(
 
     def load(batch: DataFrame, number: int) -> None:
         repeated = _begin_batch(warehouse.spark, f"{notes}/begun", number)
-        with staged(batch, reader=warehouse.spark) as sales, staged(warehouse.admit(sales)) as facts:
-            known = sales if repeated else sales.where("seen_before")
-            folders = None if inherited else folders_of(known.select(F.inline("partitions")))
+        maybe_stored = F.lit(True) if repeated or inherited else F.col("seen_before")
+        # Of the sales that cannot be stored yet, the earlier partitions are of no use.
+        batch = batch.withColumn("partitions", F.when(maybe_stored, F.col("partitions")))
+        with staged(batch, reader=warehouse.spark) as sales:
+            facts = warehouse.admit(sales, "seen_before")
+            folders = None if inherited else folders_of(sales.select(F.inline("partitions")))
+            known, new = (facts.where(which).drop("seen_before") for which in (maybe_stored, ~maybe_stored))
             if folders == set():
-                warehouse.facts.append(facts)
+                warehouse.facts.append(new)
                 return
-            with staged(warehouse.facts.changes(facts, SALE_KEY, within=folders)) as changes:
-                warehouse.facts.apply(changes, SALE_KEY)
+            with staged(known) as known, staged(warehouse.facts.changes(known, SALE_KEY, within=folders)) as changes:
+                warehouse.facts.apply(changes, SALE_KEY, new)
 
     partitions = F.collect_set(F.struct(F.year("date_mutation").alias("year"), "code_departement"))
     sales = clean_sales(with_batch_time(raw), partitions=partitions, seen_before=F.min(BATCH_TIME) < F.max(BATCH_TIME))

@@ -155,6 +155,24 @@ def test_a_batch_opens_only_the_partitions_of_sales_seen_before(spark, feed):
     assert_same_rows(warehouse.sales().drop("region").collect(), clean_sales(feed.so_far()).collect())
 
 
+def test_only_sales_seen_before_are_compared_with_stored_facts(spark, feed, monkeypatch):
+    compared, changes = [], PartitionedTable.changes
+
+    def watched(table, rows, *arguments, **options):
+        compared.extend(row.id_mutation for row in rows.collect())
+        return changes(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(PartitionedTable, "changes", watched)
+    feed.deliver(raw_row(id_mutation="A"))
+    feed.run(stream_warehouse)
+    feed.deliver(raw_row(id_mutation="A", date_mutation="2021-01-01"), *[raw_row(id_mutation=name) for name in "BC"])
+    feed.run(stream_warehouse)
+    assert compared == ["A"]
+    assert not list(Path(feed.target).rglob("*.changelog"))
+    stored = Warehouse(spark, feed.target).sales().drop("region")
+    assert_same_rows(stored.collect(), clean_sales(feed.so_far()).collect())
+
+
 def test_a_stream_into_a_filled_warehouse_doubles_no_fact(spark, feed):
     warehouse = rebuild(raw_frame(spark, raw_row(code_departement="75")), feed.target)
     feed.deliver(raw_row())
