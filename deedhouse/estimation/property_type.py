@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,10 @@ class TypeClassifier:
         """Add `predicted_type` and `flat_probability`. The sales' own type is not looked at."""
         placed = sales.join(self.communes, "code_commune", "left").fillna(0, ["flats", "homes"])
         features = _features(F.col("flats"), F.col("homes"), self.flat_share)
-        probability = vector_to_array(F.col("probability"))[1]
-        return self.model.transform(placed.withColumn("features", features)).select(
+        # The model refers to its session, which Spark cannot send to tasks once it has served an `Observation`.
+        terms = (feature * float(slope) for feature, slope in zip(features, self.model.coefficients.toArray()))
+        probability = 1 - 1 / (1 + F.exp(sum(terms) + self.model.intercept))
+        return placed.select(
             *sales.columns,
             F.when(probability >= 0.5, FLAT).otherwise(HOUSE).alias("predicted_type"),
             probability.alias("flat_probability"),
@@ -51,24 +53,23 @@ def fit_type_classifier(training: DataFrame) -> TypeClassifier | None:
     # A training sale is taken out of its commune's counts, or its own label would leak into them.
     placed = labelled.join(communes, "code_commune", "left")
     other_flats, other_homes = (F.coalesce(F.expr(count), F.lit(0)) for count in ("flats - label", "homes - 1"))
-    examples = placed.select("label", _features(other_flats, other_homes, flat_share).alias("features"))
+    features = array_to_vector(F.array(*_features(other_flats, other_homes, flat_share)))
+    examples = placed.select("label", features.alias("features"))
     model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
     return TypeClassifier(model, communes, flat_share)
 
 
-def _features(flats: Column, homes: Column, flat_share: float) -> Column:
+def _features(flats: Column, homes: Column, flat_share: float) -> list[Column]:
     rooms = F.when(F.col("nombre_pieces_principales").between(*_USUAL_ROOMS), F.col("nombre_pieces_principales"))
     local_odds = (flats + _PRIOR_SALES * flat_share) / (homes - flats + _PRIOR_SALES * (1 - flat_share))
-    return array_to_vector(
-        F.array(
-            _log_within("surface_reelle_bati", *_USUAL_AREA_M2),
-            _log_within("prix_m2", *PLAUSIBLE_EUR_M2),
-            F.coalesce(F.log(rooms), F.lit(0.0)),
-            rooms.isNull().cast("double"),
-            F.log(local_odds),
-            F.log1p(homes),
-        )
-    )
+    return [
+        _log_within("surface_reelle_bati", *_USUAL_AREA_M2),
+        _log_within("prix_m2", *PLAUSIBLE_EUR_M2),
+        F.coalesce(F.log(rooms), F.lit(0.0)),
+        rooms.isNull().cast("double"),
+        F.log(local_odds),
+        F.log1p(homes),
+    ]
 
 
 def _log_within(name: str, low: int, high: int) -> Column:

@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from deedhouse.analyses import queries as analyses
@@ -186,6 +187,14 @@ def test_models_learn_from_a_single_sale(spark, tmp_path):
     assert queries.impute_property_type(spark, data_dir).first().predicted_type == "Maison"
 
 
+def test_types_are_predicted_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    own = spark.newSession()
+    own.range(1).observe(Observation(), F.count("*")).collect()
+    later = raw_row(id_mutation="later", date_mutation="2024-05-05")
+    data_dir = write_tables(tmp_path, mutation_rows=[raw_row(), later])
+    assert queries.impute_property_type(own, data_dir).first().predicted_type == "Maison"
+
+
 def test_segments_are_tight_and_numbered_by_price(spark, sample_dir):
     found = queries.commune_market_segments(spark, sample_dir).collect()
     expected = []
