@@ -7,12 +7,17 @@ the log backoff of every seen context, plus a gain for every seen n-gram. Each n
 event and the context of the next word, and so needs just one *weight*: its gain plus its log backoff. The log
 probability of a text is then a plain sum over its n-grams, which shards of the model can add up apart.
 
+The last two words of an n-gram choose its shard (Brants et al. 2007), so the counts of its suffixes follow from
+the shard's own rows. Only the totals of contexts and of single words are exchanged. Counts take far less room than
+weights, so the model keeps counts, and a shard is weighed when it is read.
+
 There are about as many n-grams as words, so they are shuffled and stored in sorted, compressed packets. Each
-n-gram is a column per word, the oldest first, and a common word is written as its rank in place of its hash.
+n-gram is a column per word: the last but one, the last, and then the others backwards, which makes its suffixes
+its first columns. A single word has a blank before it. A common word is written as its rank in place of its hash.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -25,23 +30,40 @@ from pyspark.sql import functions as F
 
 from deedhouse.errors import InvalidArgumentError
 from deedhouse.llm.batches import prefer_small_batches, ranges, starts_of, text_ranges, utf8_bytes
-from deedhouse.llm.packets import PACKETS, Columns, concatenated, deal, map_packets, pack, unpack, waves
+from deedhouse.llm.packets import (
+    PACKETS,
+    Columns,
+    concatenated,
+    deal,
+    map_packets,
+    pack,
+    picked,
+    runs,
+    sort_order,
+    summed,
+    unpack,
+)
 from deedhouse.llm.rows import column, require_positive, valid_text
 from deedhouse.session import SPLIT_HOT_KEYS, preferring
-from deedhouse.storage.scratch import snapshot, staged, workspace
+from deedhouse.storage.scratch import snapshot, staged
 
 KEY_BITS = 52
 #: Weights are whole multiples of this, so that their sums are the same in any order.
 WEIGHT_UNIT = 2.0**-24
 
+Weigh = Callable[[int, pa.Table], Iterator[Columns]]
+
 _MAX_ORDER = 8
 _ROTATION = 7
+# So much text is split into words at a time, which keeps the work within a processor's cache.
+_SPLIT_BYTES = 1 << 18
 _TRAINING_BYTES = 2 << 20
 _SHARD_NGRAMS = 1 << 19
 _MAX_RANKED_WORDS = 1 << 19
 _SALT = np.uint64(0x9E3779B97F4A7C15)
-# In place of a shard, these mark a packet of finished weights and one that longer n-grams still need.
-_FINISHED, _UNFINISHED = 0, 1
+_BLANK = -1
+# The `part` of a model that holds the counts of the longest n-grams, and that of single words.
+_COUNTS, _WORDS = 0, 1
 # Arbitrary codes for the start and the end of a text, among the 64-bit hashes of words.
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
@@ -55,27 +77,137 @@ _WHILE_TRAINING = {
 }
 
 
+class _HashIndex:
+    """Finds evenly spread 64-bit hashes by their top bits, several times faster than a binary search."""
+
+    def __init__(self, hashes: np.ndarray):
+        order, bits = np.argsort(hashes), len(hashes).bit_length() + 1
+        self._shift, self._places = 64 - bits, np.append(order, -1).astype(np.int32)
+        self._sorted = np.append(hashes[order], ~np.uint64(0))
+        sizes = np.bincount((self._sorted[:-1] >> self._shift).view(np.int64), minlength=1 << bits)
+        self._firsts = starts_of(sizes).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among those that were indexed, or -1."""
+        at = self._firsts.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._sorted.take(at) < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._sorted.take(at[behind]) < hashes[behind]]
+        return (self._places.take(at) + 1) * (self._sorted.take(at) == hashes) - 1
+
+
+class Vocabulary(NamedTuple):
+    """The `hashes` of common words by rank, and the stretch of a line of 2³² places that each has for its followers.
+
+    A stretch is as wide as the word is common, so even cuts of the line share a frequent word among many shards
+    and leave most others whole. One more stretch, the whole line, serves all other words.
+    """
+
+    hashes: np.ndarray
+    by_hash: _HashIndex
+    starts: np.ndarray
+    widths: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, times: np.ndarray) -> "Vocabulary":
+        widths, order = (times / times.sum() * 2**32).astype(np.int64), np.argsort(hashes)
+        starts = np.zeros(len(hashes) + 1, np.uint64)
+        starts[order] = starts_of(widths[order])
+        return cls(hashes, _HashIndex(hashes), starts, np.append(widths, 2**32).astype(np.uint64))
+
+    def encode(self, texts: pa.Array, order: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a few texts at a time: their range, and their `word_hashes` with ranks for the common words."""
+        before = starts_of(pc.binary_length(texts).fill_null(0).to_numpy())
+        for start, length in zip(*runs([before // _SPLIT_BYTES])):
+            hashes, counts = word_hashes(texts.slice(start, length), order)
+            ranks = self.by_hash.find(hashes)
+            yield slice(start, start + length), np.where(ranks < 0, hashes.view(np.int64), ranks), counts
+
+    def ranks(self, codes: np.ndarray) -> np.ndarray:
+        """The rank of each word. All words that are not common share the one after the last."""
+        return np.minimum(codes.view(np.uint64), len(self.hashes)).view(np.int64)
+
+    def shard_of(self, words: Columns, shards: int) -> np.ndarray:
+        """In which of so many even cuts of the line each n-gram lies."""
+        ranks = self.ranks(words[0])
+        places = self.starts.take(ranks) + ((_mixed(words[:2]) >> 32) * self.widths.take(ranks) >> 32)
+        return (places * shards >> 32).view(np.int64)
+
+
+class Lookup:
+    """Some amounts for each of the distinct n-grams, all of one length, that a task holds."""
+
+    def __init__(self, words: Columns, *amounts: np.ndarray):
+        self._keys, self._amounts = _HashIndex(_mixed(words)), [np.append(values, 0) for values in amounts]
+
+    def amounts(self, words: Columns) -> Columns:
+        """The amounts of these n-grams, with 0 for those that are not here."""
+        return picked(self._amounts, self._keys.find(_mixed(words)))
+
+
 class NgramModel(NamedTuple):
-    """Written `packets` of `size` n-grams of up to `order` words: sorted, hashed keys with weights and counts."""
+    """`size` n-grams of up to `order` words, as written `packets` in so many `shards`.
+
+    Their `part` 0 counts the longest n-grams and part 1 single words. Each further part n has the totals of the
+    contexts of n-grams of n words. A packet whose `home` is another shard is a copy of sums that were made there.
+    `taken` has the discounts for each length, from 1.
+    """
 
     packets: DataFrame
     size: int
     order: int
-    unknown_log_probability: float
+    shards: int
+    vocabulary: Broadcast
+    taken: np.ndarray
+    word_total: int
+    unknown_probability: float
+
+    @property
+    def unknown_log_probability(self) -> float:
+        return math.log(self.unknown_probability)
+
+    @property
+    def weigh(self) -> Weigh:
+        """A function for tasks: from a shard and its packets to its words, weights and counts, length by length."""
+        return partial(_weigh, self._replace(packets=None))
 
     @property
     def weights(self) -> DataFrame:
-        """The `key`, `weight` and `count` of every n-gram."""
-        return self.counted_at_least(0)
+        """The hashed `key`, `weight` and `count` of every n-gram."""
+        vocabulary = self.vocabulary
+
+        def rows(grams: Columns) -> pa.RecordBatch:
+            return pa.record_batch([_key(grams[:-2], vocabulary.value), *grams[-2:]], ["key", "weight", "count"])
+
+        listed = self._map_weights(self.packets, rows, "key long, weight long, count long")
+        return listed.withColumn("weight", F.col("weight").cast("int"))
 
     def counted_at_least(self, times: int) -> DataFrame:
         """The rows of `weights` that have at least this count."""
+        return self.weights.where(F.col("count") >= times)
+
+    def common_word_weights(self) -> np.ndarray:
+        """The weight of the single word of each rank, with 0 for the rank that the other words share."""
+        others = len(self.vocabulary.value.hashes)
 
         def rows(grams: Columns) -> pa.RecordBatch:
-            return pa.record_batch(list(grams), ["key", "weight", "count"]).filter(grams[-1] >= times)
+            return pa.record_batch(list(grams[1:3]), ["rank", "weight"]).filter(grams[1].view(np.uint64) < others)
 
-        listed = map_packets(self.packets, rows, "key long, weight long, count long")
-        return listed.withColumn("weight", F.col("weight").cast("int"))
+        single = self.packets.where(F.col("part").isin(_WORDS, 2) & (F.col("home") == F.col("shard")))
+        with staged(self._map_weights(single, rows, "rank long, weight long")) as written:
+            found = written.toArrow()
+        weights = np.zeros(others + 1, np.int64)
+        weights[found["rank"].to_numpy()] = found["weight"].to_numpy()
+        return weights
+
+    def _map_weights(self, packets: DataFrame, step: Callable[[Columns], pa.RecordBatch], schema: str) -> DataFrame:
+        weigh = self.weigh
+
+        def apply(shard: tuple[pa.Scalar, ...], stored: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(map(step, weigh(shard[0].as_py(), stored)))
+
+        return packets.groupBy("shard").applyInArrow(apply, schema)
 
 
 def train_ngram_model(
@@ -101,25 +233,24 @@ def train_ngram_model(
         cutoff = texts.select("draw").distinct().orderBy("draw").limit(max_documents).agg(F.max("draw")).first()[0]
         texts = texts.where(F.col("draw") <= F.lit(cutoff))
 
-    spark, texts = trusted.sparkSession, texts.select("text")
-    with preferring(spark, _WHILE_TRAINING), workspace(spark) as work:
-        common, words = _common_words(texts)
-        ranked, shards = spark.sparkContext.broadcast(common), max(1, math.ceil(words / _SHARD_NGRAMS))
-
-        # Below the top order, an n-gram counts the different words that it follows.
-        grams, counts = _text_ngrams(texts, order, ranked, shards), []
-        for _ in range(order):
-            counts.insert(0, work.table(grams.groupBy("shard").applyInArrow(_add_counts, PACKETS)))
-            grams = map_packets(counts[0], lambda longer: _count_by_context(longer[1:-1], shards))
-
-        single, unknown = _estimate_words(counts[0])
-        levels = [(grams, length, _discounts_of(grams)[0]) for length, grams in enumerate(counts[1:], 2)]
-        if levels:
-            finished = [_weigh(single, levels, ranked, shards, wave) for wave in waves(shards)]
-        else:
-            finished = [snapshot(map_packets(single, partial(_finish_words, ranked)))]
-    packets = reduce(DataFrame.union, finished)
-    return NgramModel(packets, packets.agg(F.sum("size")).first()[0] or 0, order, math.log(unknown))
+    with preferring(trusted.sparkSession, _WHILE_TRAINING):
+        with staged(texts.select("text")) as texts:
+            common, words = _common_words(texts)
+            vocabulary = trusted.sparkSession.sparkContext.broadcast(common)
+            shards = max(1, math.ceil(words / _SHARD_NGRAMS))
+            grams = _text_ngrams(texts, order, vocabulary, shards)
+            counts = snapshot(grams.groupBy("shard").applyInArrow(_add_counts, PACKETS))
+        totals = snapshot(_shared_totals(counts, order, vocabulary, shards))
+
+    having, word_total = _counts_of_counts(counts, totals, order)
+    taken = np.array([discounts(*numbers[:4]) for numbers in having])
+    # Each word gets an even share of the discounts of single words, as does an unknown one.
+    once, twice, *oftener = having[0]
+    spared = _backoff(taken[0], word_total, once, twice, sum(oftener)) if word_total else 1.0
+    # Runs of starts are never counted, but they are contexts.
+    size = sum(map(sum, having)) + (order - 1 if word_total else 0)
+    packets = counts.withColumns({"part": F.lit(_COUNTS), "home": F.col("shard")}).unionByName(totals)
+    return NgramModel(packets, size, order, shards, vocabulary, taken, word_total, spared / (sum(having[0]) + 1))
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -148,13 +279,15 @@ def word_hashes(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, counts
 
 
-def ngram_keys(hashes: np.ndarray, places: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """The keys of the n-grams that end at these places, for each length from 1 to `order`."""
-    combined = hashes[places]
-    for back in range(order):
-        if back:
-            combined ^= _turned(hashes[places - back], back)
-        yield combined >> (64 - KEY_BITS)
+def ngrams_at(codes: np.ndarray, places: np.ndarray, length: int) -> Columns:
+    """The n-grams of two words or more that end at these places."""
+    return [codes[places - back] for back in (1, 0, *range(2, length))]
+
+
+def single_words(codes: np.ndarray, width: int = 2) -> Columns:
+    """Words as n-grams of their own, with blanks in the other columns."""
+    blanks = np.full(len(codes), _BLANK)
+    return [blanks, codes, *[blanks] * (width - 2)]
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -183,83 +316,66 @@ def _turned(hashes: np.ndarray, back: int) -> np.ndarray:
     return hashes << (back * _ROTATION) | hashes >> ((64 - back * _ROTATION) % 64)
 
 
-def _key(words: Columns, common: np.ndarray) -> np.ndarray:
-    """The hash of which `ngram_keys` keeps the top bits."""
-    combined = np.zeros(len(words[0]), np.uint64)
-    for back, codes in enumerate(reversed(words)):
-        hashes = codes.astype(np.uint64)
-        is_rank = hashes < len(common)
-        hashes[is_rank] = common[codes[is_rank]]
-        combined ^= _turned(hashes, back)
-    return combined
+def _mixed(words: Columns) -> np.ndarray:
+    return reduce(lambda so_far, codes: ((so_far ^ so_far >> 32) + codes.view(np.uint64)) * _SALT, words, _SALT)
 
 
-def _shard_of(words: Columns, shards: int, salt: np.uint64 = _SALT) -> np.ndarray:
-    mixed = reduce(lambda so_far, codes: _scrambled(so_far + codes.view(np.uint64)), words, salt)
-    return ((mixed >> 32) * shards >> 32).view(np.int64)
+def _key(words: Columns, vocabulary: Vocabulary) -> np.ndarray:
+    """A hash of each n-gram that does not depend on the ranks of its words."""
+    combined, common = np.zeros(len(words[0]), np.uint64), vocabulary.hashes.view(np.int64)
+    for back, codes in zip((1, 0, *range(2, len(words))), words):
+        hashes, is_rank = np.where(codes == _BLANK, 0, codes), codes.view(np.uint64) < len(common)
+        hashes[is_rank] = common[codes[is_rank]]
+        combined ^= _turned(hashes.view(np.uint64), back)
+    return (combined >> (64 - KEY_BITS)).view(np.int64)
 
 
 def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (whole["text"][part] for whole in rows for part in text_ranges(whole["text"], _TRAINING_BYTES))
 
 
-def _common_words(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The hashes of a bounded number of words, the commonest first, and the length of all texts in words.
+def _common_words(texts: DataFrame) -> tuple[Vocabulary, int]:
+    """A bounded number of words, the commonest first, and the length of all texts in words.
 
-    They only make packets smaller: any other word is counted just the same, under its hash.
+    Words that are equally common are all taken or all left. Ranks only make packets smaller and shards even: any
+    other word is counted just the same, under its hash.
     """
 
     def tally(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(rows):
-            hashes, times = np.unique(word_hashes(block, 1)[0].view(np.int64), return_counts=True)
+            hashes, times = np.unique(word_hashes(block, 2)[0].view(np.int64), return_counts=True)
             yield pa.record_batch({"word": hashes, "times": times})
 
     tallies = texts.mapInArrow(tally, "word long, times long")
     with staged(tallies.groupBy("word").agg(F.sum("times").alias("times"))) as words:
-        total = words.agg(F.sum("times")).first()[0] or 0
-        contenders = words.where(F.col("times") >= total / (16 * _MAX_RANKED_WORDS))
-        common = contenders.orderBy(F.desc("times"), "word").limit(_MAX_RANKED_WORDS).toArrow()
-    return common["word"].to_numpy().astype(np.uint64), total
+        times, having = np.array(sorted(words.groupBy("times").count().collect()), np.int64).reshape(-1, 2)[::-1].T
+        left = times[np.cumsum(having) > _MAX_RANKED_WORDS].max(initial=0)
+        common = words.where(F.col("times") > int(left)).toArrow()
+    common = common.sort_by([("times", "descending"), ("word", "ascending")])
+    return Vocabulary.of(common["word"].to_numpy().astype(np.uint64), common["times"].to_numpy()), int(times @ having)
 
 
-def _text_ngrams(texts: DataFrame, order: int, ranked: Broadcast, shards: int) -> DataFrame:
-    def slide(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(rows):
-            hashes, counts = word_hashes(block, order)
-            ranks = pc.index_in(hashes, pa.array(ranked.value)).fill_null(-1).to_numpy()
-            codes = np.where(ranks < 0, hashes.view(np.int64), ranks)
-            places = ranges(starts_of(counts + order), counts + (counts > 0))
-            yield _count_by_context([codes[places + ahead] for ahead in range(order)], shards)
-
-    return texts.mapInArrow(slide, PACKETS)
-
-
-def _run_starts(columns: Columns) -> np.ndarray:
-    starts = np.ones(len(columns[0]), bool)
-    starts[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
-    return np.flatnonzero(starts)
-
-
-def _summed(keys: Columns, *amounts: np.ndarray) -> Columns:
-    """The distinct keys in order, and the sums of their amounts."""
-    order = np.lexsort(keys[::-1])
-    keys = [values[order] for values in keys]
-    starts = _run_starts(keys)
-    return [*(values[starts] for values in keys), *(np.add.reduceat(values[order], starts) for values in amounts)]
+def _text_ngrams(texts: DataFrame, order: int, vocabulary: Broadcast, shards: int) -> DataFrame:
+    def slide(block: pa.Array) -> Iterator[Columns]:
+        for _, codes, counts in vocabulary.value.encode(block, order):
+            places = ranges(starts_of(counts + order) + order - 1, counts + (counts > 0))
+            yield ngrams_at(codes, places, order) if order > 1 else single_words(codes[places])
 
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(rows):
+            words = concatenated(slide(block), max(2, order))
+            grams = summed(words, np.ones(len(words[0]), np.int64))
+            yield deal(grams, vocabulary.value.shard_of(grams, shards))
 
-def _count_by_context(words: Columns, shards: int) -> pa.RecordBatch:
-    """Count n-grams, and deal those of one context to one shard. Single words have no context and are spread."""
-    grams = _summed(words, np.ones(len(words[0]), np.int64))
-    return deal(grams, _shard_of(grams[:-2] or grams[:1], shards), range(shards))
+    return texts.mapInArrow(count, PACKETS)
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_counts(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Total a shard's counts as they arrive, so that it holds little more than its distinct n-grams."""
 
     def total(parts: Sequence[Columns]) -> Columns:
         *words, count = concatenated(parts, len(parts[0]))
-        return _summed(words, count)
+        return summed(words, count)
 
     parts, waiting = [], 0
     for grams in (grams for batch in batches for grams in unpack(batch)):
@@ -267,101 +383,136 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts, waiting = [total(parts)], 0
         parts.append(grams)
         waiting += len(grams[0])
-    yield pack([(_UNFINISHED, total(parts))])
-
+    yield pack([(shard[0].as_py(), total(parts))])
 
-def _discounts_of(counts: DataFrame) -> tuple[np.ndarray, list[int], int]:
-    """The discounts for counts of 1, 2 and more, how many n-grams take each, and the sum of all counts."""
-    names = ["once", "twice", "thrice", "four_times", "oftener", "total"]
 
-    def tally(grams: Columns) -> pa.RecordBatch:
-        having = np.bincount(np.minimum(grams[-1], 5), minlength=6)[1:]
-        return pa.record_batch([[number] for number in (*having, grams[-1].sum())], names)
+def _levels(longest: Columns, order: int) -> list[Columns]:
+    """A shard's n-grams of each length from 2. Below the top order, one counts the different words that it follows."""
+    levels = [longest] if order > 1 else []
+    for length in range(order - 1, 1, -1):
+        starts, count = runs(levels[0][:length])
+        levels.insert(0, [*picked(levels[0][:length], starts), count])
+    return levels
 
-    tallies = map_packets(counts, tally, ", ".join(f"{name} long" for name in names))
-    *having, total = (number or 0 for number in tallies.groupBy().sum().first())
-    return np.array(discounts(*having[:4])), [*having[:2], sum(having[2:])], total
 
+def _contexts(grams: Columns) -> tuple[Columns, Columns, np.ndarray]:
+    """The distinct contexts, their totals, and which is each n-gram's.
 
-def _estimate_words(counts: DataFrame) -> tuple[DataFrame, float]:
-    """The estimates of single words, and the even share of their discounts that each gets, as does an unknown one."""
-    taken, having, total = _discounts_of(counts)
-    unknown = (_backoff(taken, total, *having) if total else 1.0) / (sum(having) + 1)
-
-    def estimate(grams: Columns) -> pa.RecordBatch:
-        return pack([(_UNFINISHED, [*grams, *_estimate(grams[-1], total, taken, unknown)])])
-
-    return map_packets(counts, estimate), unknown
-
-
-def _weigh(single: DataFrame, levels: Sequence[tuple], ranked: Broadcast, shards: int, wave: range) -> DataFrame:
-    """The written weights of the n-grams whose last word is in the wave. All their suffixes are in it too."""
-    estimates, finished = single, []
-    with workspace(single.sparkSession) as work:
-        for level in levels[:-1]:
-            both = work.table(_interpolate(estimates, *level, ranked, shards, wave, longest=False))
-            finished.append(both.where(F.col("shard") == _FINISHED))
-            estimates = both.where(F.col("shard") == _UNFINISHED)
-        finished.append(_interpolate(estimates, *levels[-1], ranked, shards, wave, longest=True))
-        return snapshot(reduce(DataFrame.union, finished))
-
-
-def _interpolate(
-    estimates: DataFrame,
-    counts: DataFrame,
-    length: int,
-    taken: np.ndarray,
-    ranked: Broadcast,
-    shards: int,
-    wave: range,
-    longest: bool,
-) -> DataFrame:
-    """Join n-grams of `length` words to the `estimates` of their suffixes, which gives their own.
-
-    An estimate is the words, count, probability and gain. The same join finishes the weights of the shorter
-    n-grams, by adding their backoffs. The `longest` are nobody's context, so their gains are their weights.
+    The totals are the sum of the counts, and how many of them are 1, 2 and more.
     """
+    last, _, *earlier, count = grams
+    words = [earlier[0], last, *earlier[1:]] if earlier else single_words(last)
+    order = sort_order(words)
+    starts, followers = runs(picked(words, order))
+    which = np.empty_like(order)
+    which[order] = np.repeat(np.arange(len(starts)), followers)
+    twice, oftener = (np.bincount(which[having], minlength=len(starts)) for having in (count == 2, count > 2))
+    totals = [np.add.reduceat(count[order], starts), followers - twice - oftener, twice, oftener]
+    return picked(words, order[starts]), totals, which
 
-    def send(rows: Columns, words: Columns) -> pa.RecordBatch:
-        turn = _shard_of(words[-1:], shards, _END)
-        due = (turn >= wave.start) & (turn < wave.stop)
-        return deal(rows, np.where(due, _shard_of(words, len(wave)), -1), range(len(wave)))
-
-    def by_suffix(grams: Columns) -> pa.RecordBatch:
-        starts, totals = _context_totals(grams)
-        followers = np.diff(starts, append=len(grams[0]))
-        return send([*grams, *(np.repeat(values, followers) for values in totals)], grams[1:-1])
 
-    def by_words(rows: Columns) -> pa.RecordBatch:
-        return send(rows, rows[: length - 1])
-
-    def backoffs(grams: Columns) -> pa.RecordBatch:
-        starts, totals = _context_totals(grams)
-        nothing, weight = np.zeros(len(starts), np.int64), _weight(_backoff(taken, *totals))
-        return by_words([*(codes[starts] for codes in grams[:-2]), nothing, nothing, weight])
-
-    def join(grams: pa.Table, terms: pa.Table) -> pa.Table:
-        rows = concatenated(unpack(terms), length + 2)
-        keys, times, probabilities, weights = _summed([_key(rows[:-3], ranked.value)], *rows[-3:])
-        rows = concatenated(unpack(grams), length + 5)
-        words, (count, total, *having) = rows[:length], rows[length:]
-        shorter = probabilities[np.searchsorted(keys, _key(words[1:], ranked.value))].astype(np.int32).view(np.float32)
-        probability, gain = _estimate(count, total, taken, _backoff(taken, total, *having) * shorter)
-        if longest:
-            own = _finished(_key(words, ranked.value), gain, count)
-        else:
-            own = _UNFINISHED, _summed(words, count, probability, gain)
-        return pa.Table.from_batches([pack([_finished(keys, weights, times), own])])
-
-    terms = map_packets(estimates, by_words).union(map_packets(counts, backoffs))
-    return map_packets(counts, by_suffix).groupBy("shard").cogroup(terms.groupBy("shard")).applyInArrow(join, PACKETS)
+def _shared_totals(counts: DataFrame, order: int, vocabulary: Broadcast, shards: int) -> DataFrame:
+    """The counts of single words and the totals of contexts, over all shards.
 
+    Each is added up in the shard where it lies as an n-gram, and is sent back to any that saw only a part of it.
+    """
 
-def _context_totals(grams: Columns) -> tuple[np.ndarray, Columns]:
-    """Where each context starts among sorted n-grams, its total count, and how many count 1, 2 and more."""
-    starts, count = _run_starts(grams[:-2]), grams[-1]
-    parts = (count, count == 1, count == 2, count > 2)
-    return starts, [np.add.reduceat(part, starts, dtype=np.int64) for part in parts]
+    def subtotals(longest: Columns) -> list[Columns]:
+        if order == 1:
+            return [longest]
+        levels = _levels(longest, order)
+        words, followed = np.unique(levels[0][1], return_counts=True)
+        return [[*single_words(words), followed], *([*some, *totals] for some, totals, _ in map(_contexts, levels))]
+
+    def send(shard: int, longest: Columns) -> pa.RecordBatch:
+        dealt = (deal(rows, vocabulary.value.shard_of(rows, shards)) for rows in subtotals(longest))
+        return pa.concat_batches([_labelled(packets, part, shard) for part, packets in enumerate(dealt, _WORDS)])
+
+    schema = f"{PACKETS}, part int, home int"
+    return map_packets(counts, send, schema).groupBy("shard", "part").applyInArrow(_add_subtotals, schema)
+
+
+def _add_subtotals(key: tuple[pa.Scalar, ...], packets: pa.Table) -> pa.Table:
+    shard, part = (value.as_py() for value in key)
+    words, subtotals = _totals_in(packets, part)
+    order = sort_order(words)
+    words, senders = picked(words, order), np.repeat(packets["home"].to_numpy(), packets["size"].to_numpy())[order]
+    starts, copies = runs(words)
+    totals = [*picked(words, starts), *(np.add.reduceat(values, starts) for values in picked(subtotals, order))]
+    which = np.repeat(np.arange(len(starts)), copies)
+    owed = np.flatnonzero((copies[which] > 1) & (senders != shard))
+    kept, returned = pack([(shard, totals)]), deal(picked(totals, which[owed]), senders[owed])
+    return pa.Table.from_batches([_labelled(kept, part, shard), _labelled(returned, part, shard)])
+
+
+def _labelled(packets: pa.RecordBatch, part: int, home: int) -> pa.RecordBatch:
+    parts, homes = (pa.array([label] * len(packets), pa.int32()) for label in (part, home))
+    return packets.append_column("part", parts).append_column("home", homes)
+
+
+def _totals_in(packets: pa.Table, part: int) -> tuple[Columns, Columns]:
+    """The words in the packets of one part, and their count or their four totals."""
+    width = max(2, part - 1)
+    rows = concatenated(unpack(_having(packets, "part", part)), width + (1 if part == _WORDS else 4))
+    return rows[:width], rows[width:]
+
+
+def _having(packets: pa.Table, name: str, value: int) -> pa.Table:
+    return packets.filter(pc.equal(packets[name], value))
+
+
+def _counts_of_counts(counts: DataFrame, totals: DataFrame, order: int) -> tuple[list[list[int]], int]:
+    """For each length, how many n-grams count 1, 2, 3, 4 and more. Then the sum of the counts of single words."""
+    names = ["length", "once", "twice", "thrice", "four_times", "oftener", "total"]
+
+    def tally(first: int, levels: Sequence[Columns]) -> pa.RecordBatch:
+        rows = [
+            (length, *np.bincount(np.minimum(count, 5), minlength=6)[1:], count.sum())
+            for length, (*_, count) in enumerate(levels, first)
+        ]
+        return pa.record_batch(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
+
+    schema = ", ".join(f"{name} long" for name in names)
+    words = totals.where((F.col("part") == _WORDS) & (F.col("home") == F.col("shard")))
+    single = map_packets(words, lambda _, rows: tally(1, [rows]), schema)
+    longer = map_packets(counts, lambda _, longest: tally(2, _levels(longest, order)), schema)
+    sums = sorted(single.union(longer).groupBy("length").sum(*names[1:]).collect()) or [[0] * len(names)] * order
+    return [list(row[1:-1]) for row in sums], sums[0][-1]
+
+
+def _weigh(model: NgramModel, shard: int, packets: pa.Table) -> Iterator[Columns]:
+    """The words, weights and counts of one shard's n-grams, for each length in turn."""
+
+    def estimate_words(count: np.ndarray) -> Columns:
+        return _estimate(count, model.word_total, model.taken[0], model.unknown_probability)
+
+    def whole(part: int, words: Columns, subtotals: Columns) -> Columns:
+        # A subtotal that no other shard has added to was not sent back, and is whole already.
+        shared, totals = _totals_in(packets, part)
+        return [*map(np.maximum, subtotals, Lookup(shared, *totals).amounts(words))]
+
+    own = _having(packets, "home", shard)
+    words, [count] = _totals_in(own, _WORDS)
+    shorter = [*words, estimate_words(count)[1], count]
+    longest = concatenated(unpack(_having(packets, "part", _COUNTS)), max(2, model.order) + 1)
+    for length, grams in enumerate(_levels(longest, model.order), 2):
+        (*words, count), taken = grams, model.taken[length - 1]
+        if length == 2:
+            last, which, followed = np.unique(words[1], return_inverse=True, return_counts=True)
+            suffix = estimate_words(*whole(_WORDS, single_words(last), [followed]))[0][which]
+        contexts, subtotals, which = _contexts(grams)
+        totals = whole(length, contexts, subtotals)
+        probability, gain = _estimate(count, totals[0][which], taken, _backoff(taken, *totals)[which] * suffix)
+        if length < model.order:
+            suffix = np.repeat(probability, count)
+
+        # Their backoffs finish the weights of the shorter n-grams. The longest are nobody's context.
+        contexts, totals = _totals_in(own, length)
+        backoffs = [*contexts, _weight(_backoff(taken, *totals)), np.zeros_like(totals[0])]
+        terms = concatenated([shorter, backoffs], len(shorter))
+        yield summed(terms[:-2], *terms[-2:])
+        shorter = [*words, gain, count]
+    yield shorter
 
 
 def _backoff(taken: np.ndarray, total: np.ndarray | int, *having: np.ndarray | int) -> np.ndarray:
@@ -369,20 +520,10 @@ def _backoff(taken: np.ndarray, total: np.ndarray | int, *having: np.ndarray | i
 
 
 def _estimate(count: np.ndarray, total: np.ndarray | int, taken: np.ndarray, backed_off: np.ndarray | float) -> Columns:
-    """The probabilities of n-grams, as the bits of 32-bit floats, and their gains."""
+    """The probabilities of n-grams, as 32-bit floats, and their gains."""
     probability = (count - taken[np.minimum(count, 3) - 1]) / total + backed_off
-    return probability.astype(np.float32).view(np.int32).astype(np.int64), _weight(probability / backed_off)
+    return probability.astype(np.float32), _weight(probability / backed_off)
 
 
 def _weight(factor: np.ndarray) -> np.ndarray:
     return np.rint(np.log(factor) / WEIGHT_UNIT).astype(np.int64)
-
-
-def _finish_words(ranked: Broadcast, estimates: Columns) -> pa.RecordBatch:
-    word, count, _, gain = estimates
-    return pack([_finished(_key([word], ranked.value), gain, count)])
-
-
-def _finished(keys: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> tuple[int, Columns]:
-    order = np.argsort(keys)
-    return _FINISHED, [(keys[order] >> (64 - KEY_BITS)).view(np.int64), weights[order], counts[order]]

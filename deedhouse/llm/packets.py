@@ -7,40 +7,65 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-#: Arrays of 64-bit integers, equally long. They shrink best when sorted by the first.
+#: Arrays of 64-bit integers, equally long. They shrink best when sorted and mostly small.
 Columns = Sequence[np.ndarray]
 
 PACKETS = "shard int, size long, columns array<binary>"
 
 _SCHEMA = pa.schema({"shard": pa.int32(), "size": pa.int64(), "columns": pa.list_(pa.binary())})
 _MAX_WAVES = 4
+# Three columns of numbers below this, with as many others among them, fit one 64-bit sort key.
+_SMALL = 1 << 20
 
 
 def compress(values: np.ndarray) -> bytes:
-    """With the bytes of like significance side by side, small numbers shrink to little."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
-
-
-def decompress(packed: pa.Scalar, dtype: type = np.int64) -> np.ndarray:
+    """With the bytes of like significance side by side, small numbers or small steps shrink to little.
+
+    Values beyond 32 bits are kept apart, so that a few hashes do not widen a whole column.
+    """
+    narrow = values.astype(np.int32)
+    wide = narrow != values
+    narrow = narrow[~wide]
+    plain, steps = ((some << 1 ^ some >> 31).view(np.uint32) for some in (narrow, np.diff(narrow, prepend=np.int32(0))))
+    stepped = np.count_nonzero(steps > 255) < np.count_nonzero(plain > 255)
+    folded = steps if stepped else plain
+    planes = [(folded >> bit).astype(np.uint8) for bit in range(0, int(folded.max(initial=0)).bit_length(), 8)]
+    parts = [np.concatenate([[len(values), len(narrow), stepped], values[wide]]), np.packbits(wide), *planes]
+    stream = zstandard.ZstdCompressor(1).compressobj(sum(part.nbytes for part in parts))
+    # A block for each part gives it a code table of its own.
+    blocks = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    return b"".join([*blocks, stream.flush()])
+
+
+def decompress(packed: pa.Scalar) -> np.ndarray:
     """The values that were given to `compress`."""
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    data = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+    size, narrow, stepped = data[:24].view(np.int64).tolist()
+    marks = 24 + 8 * (size - narrow)
+    planes, folded = marks + (size + 7) // 8, np.zeros(narrow, np.uint32)
+    for end in range(len(data), planes, -max(1, narrow)):
+        folded = folded << 8 | data[end - narrow : end]
+    signed = (folded >> 1 ^ -(folded & 1)).view(np.int32)
+    wide, values = np.unpackbits(data[marks:planes], count=size).view(bool), np.empty(size, np.int64)
+    values[~wide] = (np.cumsum(signed, dtype=np.int32) if stepped else signed).astype(np.int64)
+    values[wide] = data[24:marks].view(np.int64)
+    return values
 
 
 def pack(parts: Iterable[tuple[int, Columns]]) -> pa.RecordBatch:
     """One packet for each pair of a shard and its rows, unless there are none."""
     packets = [
-        {"shard": shard, "size": len(first), "columns": [*map(compress, [np.diff(first, prepend=0), *others])]}
-        for shard, (first, *others) in parts
-        if len(first)
+        {"shard": shard, "size": len(columns[0]), "columns": [*map(compress, columns)]}
+        for shard, columns in parts
+        if len(columns[0])
     ]
     return pa.RecordBatch.from_pylist(packets, _SCHEMA)
 
 
 def unpack(packets: pa.RecordBatch | pa.Table) -> Iterator[Columns]:
     """The rows of each packet."""
-    for first, *others in packets["columns"]:
-        yield [np.cumsum(decompress(first)), *map(decompress, others)]
+    for columns in packets["columns"]:
+        yield [*map(decompress, columns)]
 
 
 def concatenated(parts: Iterable[Columns], width: int) -> Columns:
@@ -48,17 +73,56 @@ def concatenated(parts: Iterable[Columns], width: int) -> Columns:
     return [np.concatenate(pieces) for pieces in zip([np.empty(0, np.int64)] * width, *parts, strict=True)]
 
 
-def deal(columns: Columns, shards: np.ndarray, wanted: range) -> pa.RecordBatch:
-    """A packet for each of the `wanted` shards, given the shard of each row. Rows keep their order."""
-    rows = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
-    rows = rows[np.argsort(shards[rows].astype(np.min_scalar_type(wanted.stop)), kind="stable")]
+def picked(columns: Columns, rows: np.ndarray) -> Columns:
+    """The rows at these places."""
+    return [values.take(rows) for values in columns]
+
+
+def sort_order(keys: Columns) -> np.ndarray:
+    """An order that brings equal keys together, and equal first columns too. Small numbers ascend."""
+    joined = np.zeros(len(keys[0]), np.int64)
+    for values in keys:
+        digits, large = values.copy(), np.flatnonzero(values.view(np.uint64) >= _SMALL)
+        digits[large] = _SMALL + np.unique(values[large], return_inverse=True)[1]
+        bits = int(digits.max(initial=0)).bit_length()
+        if int(joined.max(initial=0)).bit_length() + bits > 63:
+            joined = np.unique(joined, return_inverse=True)[1]
+        joined = joined << bits | digits
+    return np.argsort(joined)
+
+
+def runs(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and its length."""
+    changed = np.ones(len(keys[0]), bool)
+    changed[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in keys])
+    starts = np.flatnonzero(changed)
+    return starts, np.diff(starts, append=len(changed))
+
+
+def summed(keys: Columns, *amounts: np.ndarray) -> Columns:
+    """The distinct keys in their `sort_order`, and the sums of their amounts."""
+    order = sort_order(keys)
+    keys = picked(keys, order)
+    starts, _ = runs(keys)
+    return [*picked(keys, starts), *(np.add.reduceat(values[order], starts, dtype=np.int64) for values in amounts)]
+
+
+def deal(columns: Columns, shards: np.ndarray, rows: np.ndarray | None = None) -> pa.RecordBatch:
+    """A packet for each shard, given the shard of each row. They hold these `rows` in this order, or else all."""
+    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    rows = np.argsort(shards, kind="stable") if rows is None else rows.take(np.argsort(shards[rows], kind="stable"))
     parts = np.split(rows, np.flatnonzero(np.diff(shards[rows])) + 1)
-    return pack((int(shards[part[0]]), [values[part] for values in columns]) for part in parts if len(part))
+    return pack((int(shards[part[0]]), picked(columns, part)) for part in parts if len(part))
+
+
+def map_packets(packets: DataFrame, step: Callable[[int, Columns], pa.RecordBatch], schema: str = PACKETS) -> DataFrame:
+    """What `step` makes of the shard and the rows of each packet."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(step, batch["shard"].to_pylist(), unpack(batch))
 
-def map_packets(packets: DataFrame, step: Callable[[Columns], pa.RecordBatch], schema: str = PACKETS) -> DataFrame:
-    """What `step` makes of the rows of each packet."""
-    return packets.mapInArrow(lambda batches: (step(rows) for batch in batches for rows in unpack(batch)), schema)
+    return packets.mapInArrow(apply, schema)
 
 
 def waves(shards: int) -> list[range]:

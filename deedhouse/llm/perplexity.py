@@ -1,75 +1,71 @@
 """Judging documents by their perplexity under a model of trusted text, language by language (Wenzek et al. 2020).
 
-No task holds the model. A block of documents becomes sorted, compressed lists of n-gram keys, one for each
-shard of the model; a shard joins its lists to its weights and returns a subtotal per document. Two broadcasts
-of bounded size keep that shuffle well below the size of the text, and change no result. The hottest n-grams are
-weighed on the spot, and a Bloom filter holds back most of those that the model lacks. The shards take their
-turns in a few waves, each with a filter of its own, so that only a part of the shuffle is ever on disk.
+No task holds the model. A block of documents becomes sorted, compressed lists of n-grams, one for each shard of
+the model; a shard joins its lists to its weights and returns a subtotal per document. An n-gram lies in one shard
+with its suffixes, so each word of a text is one short row, however large the model. Common single words are
+weighed on the spot, from a broadcast of bounded size. The shards take their turns in a few waves, so that only a
+part of the shuffle is ever on disk.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.errors import InvalidArgumentError
-from deedhouse.llm.batches import prefer_small_batches, ranges, starts_of, text_ranges
-from deedhouse.llm.kneser_ney import KEY_BITS, WEIGHT_UNIT, NgramModel, ngram_keys, word_hashes
-from deedhouse.llm.packets import Columns, compress, concatenated, deal, decompress, map_packets, unpack, waves
+from deedhouse.llm.batches import prefer_small_batches, starts_of, text_ranges
+from deedhouse.llm.kneser_ney import WEIGHT_UNIT, Lookup, NgramModel, Weigh, ngrams_at, single_words
+from deedhouse.llm.packets import (
+    Columns,
+    compress,
+    concatenated,
+    deal,
+    decompress,
+    picked,
+    runs,
+    sort_order,
+    unpack,
+    waves,
+)
 from deedhouse.llm.rows import carry, column, identity, require_positive, restore, valid_text
 from deedhouse.operators.joins import attach, join_nulls_equal
 from deedhouse.operators.quantiles import Quantile, exact_quantiles
-from deedhouse.storage.scratch import snapshot, staged, workspace
+from deedhouse.storage.scratch import snapshot, workspace
 
-_BLOCK_BYTES = 2 << 20
-_DOCUMENT_BITS = 64 - KEY_BITS
-# The filter has at most 2²¹ words, or 16 MB, whatever the model. A fuller one only lets more through.
-_MAX_FILTER_BITS = 21
-_FILTER_PROBES = (0, 6, 12)
-# At most 8 MB of keys and weights.
-_MAX_HOT_NGRAMS = 1 << 19
-
-
-class _Weights(NamedTuple):
-    """Part of a model in memory, sorted by key and closed by a key above all others."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> "_Weights":
-        order = np.argsort(keys)
-        return cls(np.append(keys[order], 1 << KEY_BITS), np.append(values[order], 0))
-
-    def join(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are here, and their weights, with 0 for the others."""
-        places = np.searchsorted(self.keys, keys)
-        found = self.keys[places] == keys
-        return found, np.where(found, self.values[places], 0)
+# So much of every task's worth of text is looked at beforehand, to see which shards will be busy.
+_PROBE_BYTES = 1 << 20
 
 
 class _Wave(NamedTuple):
-    """Consecutive `shards`, each of which has the next `span` keys."""
+    """Consecutive `shards` out of a `total`, which come from making so many `cuts` of each stored shard."""
 
     shards: range
-    span: int
+    total: int
+    cuts: int
+    vocabulary: Broadcast
 
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >= self.shards.start * self.span) & (keys < self.shards.stop * self.span)
+    def shard_of(self, words: Columns) -> np.ndarray:
+        return self.vocabulary.value.shard_of(words, self.total)
 
-    def filter_word(self, keys: np.ndarray, words: int) -> np.ndarray:
-        """The word of each key in a filter of so many words."""
-        return (keys - self.shards.start * self.span) // (len(self.shards) * self.span // words + 1)
+    def held(self, words: Columns) -> np.ndarray:
+        """The places of those n-grams that are in the wave."""
+        shards = self.shard_of(words)
+        return np.flatnonzero((shards >= self.shards.start) & (shards < self.shards.stop))
 
-    def deal(self, columns: Columns) -> pa.RecordBatch:
-        return deal(columns, columns[0] // self.span, self.shards)
+    def packets(self, model: NgramModel) -> DataFrame:
+        """The stored packets from which each `shard` is cut."""
+        first, last, start = self.shards[0], self.shards[-1], F.col("shard") * self.cuts
+        stored = model.packets.where(F.col("shard").between(first // self.cuts, last // self.cuts))
+        copies = stored.withColumn("shard", F.explode(F.sequence(start, start + self.cuts - 1)))
+        return copies.where(F.col("shard").between(first, last))
 
 
 def score_perplexity(
@@ -82,25 +78,25 @@ def score_perplexity(
 ) -> DataFrame:
     """Add the `perplexity` of each whole text: per word, its end included. It is null for a text without words.
 
-    The model is cut into shards of about `shard_ngrams`. Each is copied to as many tasks as it takes for none to
-    get more n-grams than `task_text_bytes` of text hold. Neither size changes a result. Ids may be null or
+    The model is cut into shards of up to about `shard_ngrams`. Each is copied to as many tasks as it takes for none to
+    get many more n-grams than `task_text_bytes` of text hold. Neither size changes a result. Ids may be null or
     repeated, and equal texts get equal perplexities. An empty table gives an empty result.
     """
     require_positive(shard_ngrams=shard_ngrams, task_text_bytes=task_text_bytes)
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(identity(id_column, text_column).alias("document"), valid_text(text_column).alias("text"))
-    shards = max(1, math.ceil(model.size / shard_ngrams))
     text_bytes = documents.agg(F.sum(F.octet_length(column(text_column)))).first()[0] or 0
-    lanes = max(1, math.ceil(text_bytes / shards / task_text_bytes))
-    spark, hottest = documents.sparkSession, _hottest(model)
+    spark, tasks = documents.sparkSession, max(1, math.ceil(text_bytes / task_text_bytes))
+    # A large corpus is scored in waves even under a small model.
+    cuts = math.ceil(max(model.size / shard_ngrams, len(waves(tasks))) / model.shards)
+    whole = _Wave(range(model.shards * cuts), model.shards * cuts, cuts, model.vocabulary)
+    common = spark.sparkContext.broadcast(model.common_word_weights())
+    lanes = _lanes(texts.sample(min(1.0, _PROBE_BYTES / task_text_bytes), seed=0), model.order, whole, tasks, common)
 
     with workspace(spark) as work:
-        subtotals = []
-        for wave in (_Wave(some, (1 << KEY_BITS) // shards + 1) for some in waves(shards)):
-            bloom = _bloom_filter(model, wave, model.size * len(wave.shards) // shards)
-            shared = spark.sparkContext.broadcast((bloom, *hottest))
-            subtotals.append(work.table(_subtotals(texts, model, wave, lanes, shared)))
-            shared.destroy()
+        turns = (whole._replace(shards=some) for some in waves(whole.total))
+        subtotals = [work.table(_subtotals(texts, model, wave, lanes, common)) for wave in turns]
+        common.destroy()
         per_event = F.try_divide(F.sum(F.col("weight").cast("double")), F.sum("events")) * WEIGHT_UNIT
         perplexity = F.exp(-model.unknown_log_probability - per_event).alias("perplexity")
         scores = snapshot(reduce(DataFrame.union, subtotals).groupBy("document").agg(perplexity))
@@ -133,119 +129,125 @@ def classify_quality(
     return judged.select("doc_id", "lang", "perplexity", "threshold", keep.alias("keep"))
 
 
-def _subtotals(texts: DataFrame, model: NgramModel, wave: _Wave, lanes: int, shared: Broadcast) -> DataFrame:
+def _lanes(probe: DataFrame, order: int, whole: _Wave, tasks: int, common: Broadcast) -> Column:
+    """How many of the `tasks` a row's `shard` gets: an even share, or more if it is busier in the `probe` texts."""
+
+    def tally(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"][block] for batch in rows for block in text_ranges(batch["text"])):
+            uses, _ = _ngram_uses(texts, order, whole, common.value)
+            yield pa.record_batch(list(np.unique(whole.shard_of(uses), return_counts=True)), ["shard", "uses"])
+
+    busy = np.ones(whole.total)
+    if tasks > 1:
+        tallies = probe.select("text").mapInArrow(tally, "shard long, uses long")
+        for shard, uses in tallies.groupBy("shard").sum("uses").collect():
+            busy[shard] += uses
+    shares = np.maximum(busy, busy.mean()) / busy.sum()
+    return F.lit(np.ceil(shares * tasks).astype(np.int32))[F.col("shard")]
+
+
+def _subtotals(texts: DataFrame, model: NgramModel, wave: _Wave, lanes: Column, common: Broadcast) -> DataFrame:
     """The `weight` of each `document` in one wave. The first wave also counts its `events`."""
     order, name = model.order, texts.schema["document"].dataType.simpleString()
 
     def list_ngrams(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bloom, *hottest = shared.value
         for whole in rows:
-            for block in text_ranges(whole["text"], _BLOCK_BYTES, 1 << _DOCUMENT_BITS):
-                keys, users, events = _ngram_uses(whole["text"][block], order, wave, bloom)
-                hot, weights = _Weights(*hottest).join(keys)
-                settled = np.bincount(users, weights, len(events)).astype(np.int64)
-                known = np.concatenate([events * (wave.shards.start == 0), settled])
-                yield _ngram_lists(whole[block], known, wave, keys[~hot], users[~hot])
+            for block in text_ranges(whole["text"]):
+                yield _ngram_lists(whole[block], wave, *_ngram_uses(whole["text"][block], order, wave, common.value))
 
     # In this order a retried task forms the same blocks, however its rows arrive.
     ordered = texts.withColumn("hash", F.xxhash64("document")).sortWithinPartitions("hash", "document")
     per_block = f"block binary, documents array<{name}>, sums binary"
-    lists = ordered.mapInArrow(list_ngrams, f"shard int, {per_block}, keys binary, uses binary, users binary")
+    lists = ordered.mapInArrow(list_ngrams, f"shard int, columns array<binary>, {per_block}")
     # A whole input partition takes one lane, so a retried task sends each document the same way.
     lists = lists.withColumn("lane", F.spark_partition_id() % lanes)
-    weights = map_packets(model.packets, lambda grams: wave.deal(grams[:2]))
-    weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    meetings = lists.groupBy("shard", "lane").cogroup(weights.groupBy("shard", "lane"))
-    answers = meetings.applyInArrow(_add_weights, per_block)
+    packets = wave.packets(model).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # The model's packets have no block and so come first, after which the lists can pass through a few at a time.
+    both = lists.unionByName(packets, allowMissingColumns=True).repartition("shard", "lane")
+    meetings = both.sortWithinPartitions("shard", "lane", "block")
+    answers = meetings.mapInArrow(partial(_add_weights, model.weigh, wave), per_block)
     return answers.groupBy("block").applyInArrow(_add_shards, f"document {name}, events long, weight long")
 
 
-def _bloom_filter(model: NgramModel, wave: _Wave, size: int) -> np.ndarray:
-    """64-bit words, chosen by the top bits of a key, in which the low bits of about `size` keys have set three bits."""
-    length = 1 << min(_MAX_FILTER_BITS, (size // 4).bit_length())
-
-    def mark(shard: pa.Table) -> pa.Table:
-        keys = np.sort(*concatenated(unpack(shard), 1))
-        places = wave.filter_word(keys, length)
-        firsts = np.flatnonzero(np.diff(places, prepend=-1))
-        marks = np.bitwise_or.reduceat(_marks(keys), firsts)
-        return pa.table({"word": places[firsts].astype(np.int32), "marks": marks})
-
-    by_shard = map_packets(model.packets, lambda grams: wave.deal(grams[:1])).groupBy("shard")
-    with staged(by_shard.applyInArrow(mark, "word int, marks long")) as written:
-        filled = written.toArrow()
-    words = np.zeros(length, np.int64)
-    np.bitwise_or.at(words, filled["word"].to_numpy(), filled["marks"].to_numpy())
-    return words
-
-
-def _marks(keys: np.ndarray) -> np.ndarray:
-    return reduce(np.bitwise_or, [1 << (keys >> shift & 63) for shift in _FILTER_PROBES])
-
-
-def _hottest(model: NgramModel) -> _Weights:
-    """The n-grams counted most often, and at least twice: whole half octaves of counts, as many as the bound allows."""
-    band, repeated = F.floor(F.log2("count") * 2), model.counted_at_least(2)
-    sizes = sorted(repeated.groupBy(band).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), _MAX_HOT_NGRAMS, "right")
-    rows = repeated.where(band.isin([number for number, _ in sizes[:fitting]])).toArrow()
-    return _Weights.of(rows["key"].to_numpy(), rows["weight"].to_numpy())
-
-
-def _ngram_uses(texts: pa.Array, order: int, wave: _Wave, bloom: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The sorted keys of all n-grams that the wave may have, the text that uses each, and the events of each text."""
-    hashes, counts = word_hashes(texts, order)
-    events = counts + (counts > 0)
-    # The last start of a text predicts nothing, but it is the context of the first word.
-    lead = (counts > 0) * int(order > 1)
-    places = ranges(starts_of(counts + order) + order - 1 - lead, events + lead)
-    users = np.repeat(np.arange(len(texts), dtype=np.uint16), events + lead)
-    uses = []
-    for keys in ngram_keys(hashes, places, order):
-        held = np.flatnonzero(wave.holds(keys))
-        own = keys[held].view(np.int64)
-        wanted = held[_marks(own) & ~bloom[wave.filter_word(own, len(bloom))] == 0]
-        uses.append(keys[wanted] << _DOCUMENT_BITS | users[wanted])
-    uses = np.sort(np.concatenate(uses))
-    return (uses >> _DOCUMENT_BITS).view(np.int64), (uses & (1 << _DOCUMENT_BITS) - 1).astype(np.uint16), events
-
-
-def _ngram_lists(
-    block: pa.RecordBatch, known: np.ndarray, wave: _Wave, keys: np.ndarray, users: np.ndarray
-) -> pa.RecordBatch:
-    """A row for each shard: the distinct keys, the `uses` of each, and their `users` by place in the block.
-
-    Only the first row names the documents, and has their `sums` so far: all events, then all weights.
-    """
-    edges, count = np.searchsorted(keys, np.array(wave.shards[1:], np.int64) * wave.span), len(wave.shards)
-    distinct = [np.unique(part, return_counts=True) for part in np.split(keys, edges)]
+def _ngram_uses(texts: pa.Array, order: int, wave: _Wave, common: np.ndarray) -> tuple[Columns, np.ndarray]:
+    """The wave's n-grams with the text that uses each. Then the sums known here: all weights, all events."""
+    vocabulary, width, parts, known = wave.vocabulary.value, max(2, order), [], np.zeros((2, len(texts)), np.int64)
+    for some, codes, counts in vocabulary.encode(texts, order):
+        users, ranks = np.repeat(np.arange(some.start, some.stop), counts + order), vocabulary.ranks(codes)
+        # The last start of a text predicts nothing, but it is the context of the first word. The others are padding.
+        firsts, used = starts_of(counts + order), np.repeat(counts > 0, counts + order)
+        used[firsts[:, None] + np.arange(order - 2)] = False
+        if wave.shards.start == 0:
+            known[:, some] = np.add.reduceat(common.take(ranks) * used, firsts), counts + (counts > 0)
+        rare = np.flatnonzero(used & (ranks == len(vocabulary.hashes)))
+        alone = [*single_words(codes[rare], width), users[rare]]
+        parts.append(picked(alone, wave.held(alone)))
+        if order > 1:
+            held = wave.held([np.roll(codes, 1), codes])
+            places = held[used[held]]
+            parts.append([*ngrams_at(codes, places, order), users[places]])
+    return concatenated(parts, width + 1), known.ravel()
+
+
+def _ngram_lists(block: pa.RecordBatch, wave: _Wave, uses: Columns, known: np.ndarray) -> pa.RecordBatch:
+    """A row for each shard with its `uses`, after one for any shard that names the documents and has their sums."""
+    packets = deal(uses, wave.shard_of(uses), sort_order([*uses[:2], uses[-1]]))
+    digest, count = xxhash.xxh128(block["hash"].to_numpy().tobytes()), len(packets) + 1
+    anywhere = wave.shards[digest.intdigest() % len(wave.shards)]
     return pa.record_batch(
         {
-            "shard": pa.array(wave.shards, pa.int32()),
-            "block": [xxhash.xxh128_digest(block["hash"].to_numpy().tobytes())] * count,
+            "shard": pa.array([anywhere, *packets["shard"].to_pylist()], pa.int32()),
+            "columns": pa.concat_arrays([pa.array([[]], packets["columns"].type), packets["columns"]]),
+            "block": [digest.digest()] * count,
             "documents": pa.ListArray.from_arrays([0, *[len(block)] * count], block["document"]),
-            "sums": [compress(known), *[compress(np.zeros_like(known))] * (count - 1)],
-            "keys": [compress(np.diff(part, prepend=0)) for part, _ in distinct],
-            "uses": [compress(uses) for _, uses in distinct],
-            "users": [compress(np.diff(part, prepend=np.uint16(0))) for part in np.split(users, edges)],
+            "sums": [compress(known), *[None] * len(packets)],
         }
     )
 
 
-def _add_weights(lists: pa.Table, shard: pa.Table) -> pa.Table:
-    """Join the n-gram lists of many blocks to one shard of the model, and add the weights to each block's sums."""
-    known, answers = _Weights.of(*concatenated(unpack(shard), 2)), []
-    for row in range(len(lists)):
-        sums, steps, uses = (decompress(lists[name][row]) for name in ("sums", "keys", "uses"))
-        users = np.cumsum(decompress(lists["users"][row], np.uint16), dtype=np.uint16)
-        _, weights = known.join(np.cumsum(steps))
-        sums[len(sums) // 2 :] += np.bincount(users, np.repeat(weights, uses), len(sums) // 2).astype(np.int64)
-        answers.append(compress(sums))
-    return lists.select(["block", "documents"]).append_column("sums", pa.array(answers, pa.binary()))
+def _add_weights(weigh: Weigh, wave: _Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the n-gram lists of many blocks to each shard of the model in turn, and sum the weights by document."""
+    parts = (
+        batch.slice(start, length)
+        for batch in batches
+        for start, length in zip(*runs([batch["shard"].to_numpy(), batch["lane"].to_numpy()]))
+    )
+    for (shard, _), meeting in groupby(parts, lambda part: (part["shard"][0].as_py(), part["lane"][0].as_py())):
+        packets, lookups = [], None
+        for part in meeting:
+            if stored := part["block"].null_count:
+                packets.append(part[:stored])
+            if not len(lists := part[stored:]):
+                continue
+            if lookups is None:
+                grams = weigh(shard // wave.cuts, pa.Table.from_batches(packets, part.schema))
+                lookups = _lookups(grams, wave._replace(shards=range(shard, shard + 1)))
+            sums = [
+                known.as_py() or compress(_sum_by_user(uses, lookups))
+                for known, uses in zip(lists["sums"], unpack(lists))
+            ]
+            yield lists.select(["block", "documents"]).append_column("sums", pa.array(sums, pa.binary()))
+
+
+def _lookups(grams: Iterator[Columns], wave: _Wave) -> dict[int, Lookup]:
+    """The weights of the wave's n-grams by their number of columns, which single words share with pairs."""
+    lookups = {}
+    for width, same in groupby((picked(some[:-1], wave.held(some)) for some in grams), len):
+        *words, weights = concatenated(same, width)
+        lookups[len(words)] = Lookup(words, weights)
+    return lookups
+
+
+def _sum_by_user(uses: Columns, lookups: dict[int, Lookup]) -> np.ndarray:
+    weights = sum((lookup.amounts(uses[:length])[0] for length, lookup in lookups.items()), np.zeros(len(uses[-1])))
+    return np.bincount(uses[-1], weights).astype(np.int64)
 
 
 def _add_shards(answers: pa.Table) -> pa.Table:
     """Total the sums of one block. Blocks of equal documents are taken together, which keeps their ratios."""
-    events, weights = sum(map(decompress, answers["sums"])).reshape(2, -1)
-    documents = answers["documents"].combine_chunks().flatten()[: len(events)]
+    documents = max(answers["documents"], key=len).values
+    totals = np.zeros(2 * len(documents), np.int64)
+    for sums in map(decompress, answers["sums"]):
+        totals[: len(sums)] += sums
+    weights, events = totals.reshape(2, -1)
     return pa.table({"document": documents, "events": events, "weight": weights})

@@ -97,6 +97,38 @@ def test_training_shuffles_few_bytes_for_each_word(spark):
     assert shuffled_bytes(spark, lambda: train_ngram_model(trusted)) < 50 * 200 * 1_000
 
 
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_contexts_that_span_many_shards_get_their_whole_totals(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "_SHARD_NGRAMS", 200)
+    monkeypatch.setattr(kneser_ney, "_MAX_RANKED_WORDS", 40)
+    # Every other word is the same one, so its followers fill half of the shards.
+    rng = random.Random(4)
+    texts = [" ".join(f"the word{int(rng.expovariate(0.02))}" for _ in range(25)) for _ in range(60)]
+    documents = [Document(key, text) for key, text in enumerate(texts)]
+    model, plain = train_ngram_model(corpus.frame(spark, documents[:40]), order), PlainModel(texts[:40], order)
+    scored = score_perplexity(corpus.frame(spark, documents), model, shard_ngrams=model.size // 3 + 1).collect()
+    assert len(scored) == len(texts)
+    assert [row.perplexity for row in scored] == pytest.approx([plain.perplexity(row.text) for row in scored])
+
+
+def test_a_pair_that_crowds_one_shard_is_scored_the_same_by_its_copies(spark):
+    trusted = corpus.ordinary_documents(40, seed=5)
+    model, plain = train_ngram_model(corpus.frame(spark, trusted)), PlainModel([row.text for row in trusted], 3)
+    rows = corpus.frame(spark, [Document(row.doc_id, row.text + " ka ka" * 300) for row in trusted]).repartition(8)
+    scored = score_perplexity(rows, model, task_text_bytes=10_000).collect()
+    assert len(scored) == len(trusted)
+    assert [row.perplexity for row in scored] == pytest.approx([plain.perplexity(row.text) for row in scored])
+
+
+def test_a_model_is_built_kept_and_applied_in_few_bytes_for_each_word(spark):
+    rng, words, models = random.Random(3), [f"word{number}" for number in range(3_000)], []
+    rows = corpus.frame(spark, [Document(key, " ".join(rng.choices(words, k=1_000))) for key in range(200)])
+    built = shuffled_bytes(spark, lambda: models.append(train_ngram_model(rows)))
+    kept = sum(len(values) for packet in models[0].packets.collect() for values in packet["columns"])
+    applied = shuffled_bytes(spark, lambda: score_perplexity(rows, models[0]))
+    np.testing.assert_array_less(np.array([built, kept, applied]) / (200 * 1_000), [12, 9, 28])
+
+
 def test_the_sample_is_bounded(spark):
     trusted = corpus.frame(spark, [Document(number, f"word{number}") for number in range(50)])
     assert train_ngram_model(trusted, order=1, max_documents=7).size == 7 + len([END])
